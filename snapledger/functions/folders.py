@@ -14,10 +14,12 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 def folder_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
     """The date that folder values like 2024, Sep, 09 spell; null for other spellings and impossible dates."""
-    month_numbers = " ".join(f"WHEN '{name}' THEN '{number:02}'" for number, name in enumerate(MONTHS, 1))
-    return F.expr(rf"""
-        CASE WHEN concat({year}, '/', {day}) RLIKE r'^(?!0000)\d{{4}}/\d\d\z'
-        THEN try_cast(concat({year}, '-', CASE {month} {month_numbers} END, '-', {day}) AS DATE) END""")
+    months = " ".join(f"WHEN '{name}' THEN '-{number:02}-'" for number, name in enumerate(MONTHS, 1))
+    days = ", ".join(f"'{number:02}'" for number in range(1, 32))
+    # This runs for every row, so it does without a regular expression: the cast insists on four digits for the year.
+    return F.expr(f"""
+        CASE WHEN {day} IN ({days}) AND octet_length({year}) = 4 AND {year} != '0000'
+        THEN try_cast(concat({year}, CASE {month} {months} END, {day}) AS DATE) END""")
 
 
 def folder_values(date: str) -> dict[str, Column]:

@@ -27,8 +27,8 @@ _MARKUP = "(?is)" + "|".join(
 _LAST_HREF = rf"(?is)^<a(?:href(?![^\s/>=])({_VALUE})|{_ATTRIBUTE})*+>"
 _QUOTED_OR_BARE = r"""(?s)^\s*=+\s*(?:"(.*)"|'(.*)'|(.*))\z"""
 
-# The five parts of a URL (RFC 3986, appendix B), each with its delimiter, so that empty text means absent.
-_URL_PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
+_SCHEME = "[A-Za-z][A-Za-z0-9+.-]*:"
+_ORIGIN = f"^({_SCHEME})?(//[^/]*)?"
 
 
 @F.arrow_udf(ArrayType(StringType()))
@@ -57,20 +57,26 @@ def first_link(page: str, needle: str = ".csv") -> Column:
 
 def absolute_url(href: str, base: str) -> Column:
     """The link in column `href` resolved against column `base` by RFC 3986. A link with a scheme stays as written."""
-    scheme, host, path, query, fragment = _url_parts(f"ltrim({href})")
-    base_scheme, base_host, base_path, base_query, _ = _url_parts(base)
-    base_folder = rf"if({base_host} != '' AND {base_path} = '', '/', regexp_extract({base_path}, '(?s)^.*/', 0))"
-    merged = f"if({host} != '' OR startswith({path}, '/'), {path}, concat({base_folder}, {path}))"
+    link = f"ltrim({href})"
+    target, base_target = _before_query(link), _before_query(base)
+    base_folder = rf"""
+        if({base_target} RLIKE r'^[^/]*//[^/]*\z', concat({base_target}, '/'),
+           regexp_extract({base_target}, '(?s)^(.*/|{_SCHEME})?', 0))"""
+    joined = f"""
+        CASE WHEN startswith({link}, '//') THEN regexp_extract({base}, '^{_SCHEME}', 0)
+             WHEN startswith({link}, '/') THEN regexp_extract({base_target}, '{_ORIGIN}', 0)
+             ELSE {base_folder} END || {target}"""
+    path = f"regexp_replace(url, '{_ORIGIN}', '')"
+    cleaned = f"if(contains(url, '/.'), regexp_extract(url, '{_ORIGIN}', 0) || {_without_dot_segments(path)}, url)"
     return F.expr(f"""
-        CASE WHEN {scheme} != '' THEN ltrim({href})
-             WHEN {host} = '' AND {path} = ''
-             THEN concat({base_scheme}, {base_host}, {base_path}, if({query} = '', {base_query}, {query}), {fragment})
-             ELSE concat({base_scheme}, if({host} = '', {base_host}, {host}), {_without_dot_segments(merged)},
-                         {query}, {fragment}) END""")
+        CASE WHEN {link} RLIKE '^{_SCHEME}' THEN {link}
+             WHEN startswith({link}, '?') THEN {base_target} || {link}
+             WHEN {target} = '' THEN substring_index({base}, '#', 1) || {link}
+             ELSE transform(array({joined}), url -> {cleaned})[0] || substring({link}, length({target}) + 1) END""")
 
 
-def _url_parts(url: str) -> list[str]:
-    return [f"regexp_extract({url}, r'{_URL_PARTS}', {group})" for group in range(1, 6)]
+def _before_query(url: str) -> str:
+    return f"substring_index(substring_index({url}, '#', 1), '?', 1)"
 
 
 def _without_dot_segments(path: str) -> str:

@@ -40,4 +40,5 @@ def postcode(address: str) -> Column:
 
 def integer_serial(serial: str) -> Column:
     """A serial number after a trip through a 32-bit integer: '0042' gives '42', and 'A-12' or '12.5' give null."""
-    return F.expr(rf"CAST(try_cast(regexp_extract({serial}, r'^\s*([+-]?\d+)\s*\z', 1) AS INT) AS STRING)")
+    digits = rf"regexp_substr({serial}, r'^\s*[+-]?\d+\s*\z')"
+    return F.expr(f"CAST(try_cast({digits} AS INT) AS STRING)")

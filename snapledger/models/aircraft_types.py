@@ -14,6 +14,9 @@ from snapledger.views import aircraft_entries
 # Otherwise they are taken for two manufacturers.
 TYPO_RATIO = 3
 
+# A missing manufacturer is taken from the family if one manufacturer has this share of its aircraft.
+USUAL_SHARE = 0.8
+
 _TYPE = ["make", "family", "variant"]
 
 
@@ -33,8 +36,7 @@ def with_family(rows: DataFrame) -> DataFrame:
 def harmonized_aircraft(raw: DataFrame) -> DataFrame:
     """Each aircraft's spellings of its type, with their dates and their catalog `make`, `family` and `variant`.
 
-    A missing manufacturer is taken from the family if one manufacturer has most of its aircraft. What stays unknown is
-    empty text.
+    What stays unknown is empty text.
     """
     spelled = (
         aircraft_entries(raw)
@@ -48,7 +50,7 @@ def harmonized_aircraft(raw: DataFrame) -> DataFrame:
         .groupBy("family", "make")
         .count()
         .groupBy("family")
-        .agg(F.expr("if(2 * max(count) > sum(count), max_by(make, count), NULL) AS usual_make"))
+        .agg(F.expr(f"if(max(count) >= {USUAL_SHARE} * sum(count), max_by(make, count), NULL) AS usual_make"))
     )
     return named.join(usual, "family", "left").selectExpr(
         *spelled.columns, "coalesce(make, usual_make, '') AS make", "family", "variant"

@@ -1,7 +1,7 @@
 """From full dumps to changes, and from changes to spells.
 
-Dumps repeat almost everything, so `change_events` reduces them in one shuffle to the few moments at which something
-appears or disappears, and all further work is done on those. An event has these columns besides its keys:
+`change_events` reduces the dumps in one shuffle to the few moments at which something appears or disappears, and all
+further work is done on those. An event has these columns besides its keys:
 
     position   the first snapshot that shows the change; one past the last snapshot for what is still there
     previous   the last snapshot before the change; -1 if there is none
@@ -17,33 +17,14 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.columns import listed
 from snapledger.operators.groups import with_group_values
+from snapledger.operators.presence import at_positions, presence
 from snapledger.operators.snapshots import Calendar
 
-# Snapshots per 64-bit word. The lowest bit repeats the last snapshot of the word before.
-_SPAN = 63
-
 
 def change_events(rows: DataFrame, calendar: Calendar, keys: Sequence[str]) -> DataFrame:
-    """An event whenever a combination of `keys` appears in or disappears from the snapshots in `rows`.
-
-    The snapshots that hold a combination are gathered as bits, which a hash aggregate can do without sorting.
-    """
-    bits = (
-        calendar.positions(rows.sparkSession)
-        .selectExpr("*", f"explode(sequence(position div {_SPAN}, (position + 1) div {_SPAN})) AS _word")
-        .selectExpr("snapshot_date", "_word", f"shiftleft(1L, int(position - _word * {_SPAN} + 1)) AS _bit")
-    )
-    # `bits` has at most two rows per calendar day.
-    words = rows.join(F.broadcast(bits), "snapshot_date").groupBy(*keys, "_word").agg(F.expr("bit_or(_bit) AS _held"))
-    return (
-        words.selectExpr("*", f"explode(sequence(1, {_SPAN})) AS _at")
-        .where("getbit(_held, _at) != getbit(_held, _at - 1)")
-        .selectExpr(
-            "* EXCEPT (_word, _held, _at)",
-            f"int(_word * {_SPAN} + _at - 1) AS position",
-            f"int(_word * {_SPAN} + _at - 2) AS previous",
-            "if(getbit(_held, _at) = 1, 1L, -1L) AS delta",
-        )
+    """An event whenever a combination of `keys` appears in or disappears from the snapshots in `rows`."""
+    return at_positions(presence(rows, calendar, keys), "held ^ shiftleft(held, 1)").selectExpr(
+        "* EXCEPT (word, held, bit)", "position - 1 AS previous", "if(getbit(held, bit) = 1, 1L, -1L) AS delta"
     )
 
 

@@ -1,6 +1,6 @@
 """Connected components and shortest paths on a table of edges, with columns `source` and `target`."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -15,6 +15,12 @@ EDGES_PER_CHUNK = 1_000_000
 _LEVELS_PER_TABLE = 8
 
 
+def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
+    """Edges that connect the nodes of each group, as a star around its least node instead of pair by pair."""
+    starred = with_group_values(members, group, [node], F.min(node).alias("source"))
+    return starred.selectExpr("source", f"{node} AS target").where("source != target")
+
+
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add to each row its `component`, named by its least node, and `component_rows`, the rows of `nodes` in it.
 

@@ -36,12 +36,6 @@ def spelling_blocks(forms: DataFrame) -> DataFrame:
     return by_pattern.union(forms.select("form", sorted_words("form")))
 
 
-def spelling_links(forms: DataFrame) -> DataFrame:
-    """Edges (`source`, `target`) that connect the forms of each spelling block, as a star around its least form."""
-    blocks = with_group_values(spelling_blocks(forms), ["block"], ["form"], F.expr("min(form) AS source"))
-    return blocks.where("source != form").selectExpr("source", "form AS target")
-
-
 def similar_pairs(texts: DataFrame, threshold: Fraction, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """All pairs of distinct texts (`text`) whose trigram sets have a Jaccard similarity of at least `threshold`.
 

@@ -8,6 +8,7 @@ from typing import Literal, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.functions.columns import computed_once
 from snapledger.functions.folders import FOLDER_COLUMNS, folder_date, folder_of
 
 FolderOrder = Literal["date", "text"]
@@ -31,7 +32,7 @@ def on_dates(rows: DataFrame, dates: Iterable[datetime.date]) -> DataFrame:
 def folder_sizes(rows: DataFrame) -> DataFrame:
     """One row per folder: year, month, day, row_count and snapshot_date, which is null if it spells no date."""
     counts = rows.groupBy(*FOLDER_COLUMNS).agg(F.expr("count(*) AS row_count"))
-    return counts.withColumn("snapshot_date", folder_date())
+    return counts.withColumn("snapshot_date", computed_once(folder_date()))
 
 
 def snapshot_sizes(rows: DataFrame) -> DataFrame:
@@ -44,9 +45,10 @@ def latest_folder(rows: DataFrame, order: FolderOrder = "date") -> DataFrame:
 
     The 'text' order sorts (month, day) as text, so Sep beats Oct, and leaves the year null, meaning any year.
     """
-    folders = rows.select(*FOLDER_COLUMNS).distinct()
+    folders = folder_sizes(rows)
     if order == "date":
-        return dated(folders).orderBy(F.desc("snapshot_date")).limit(1).drop("snapshot_date")
+        newest = folders.where("snapshot_date IS NOT NULL").orderBy(F.desc("snapshot_date")).limit(1)
+        return newest.select(*FOLDER_COLUMNS)
     newest = folders.orderBy(F.desc("month"), F.desc("day")).limit(1)
     return newest.selectExpr("CAST(NULL AS STRING) AS year", "month", "day")
 

@@ -101,7 +101,10 @@ class Ledger(Store):
         came from, and a `reason` and `line` for rows that are already known to be bad. It is computed only once.
         """
         history, quarantine = self.append_history(change, rows)
-        first_seen = self.append_first_seen(change, change.read(HISTORY, [history]), history.rows)
+        accepted = change.read(HISTORY, [history])
+        if "load_id" not in rows.columns:
+            accepted = accepted.drop("load_id")
+        first_seen = self.append_first_seen(change, accepted, history.rows)
         log.info("Wrote %d rows, %d new records, %d rejected rows", history.rows, first_seen.rows, quarantine.rows)
         return Load(history, first_seen, quarantine)
 

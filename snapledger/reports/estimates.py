@@ -1,6 +1,6 @@
 """Estimates over the whole history from sketches: one scan, fixed memory and no shuffle of rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import record_hash
@@ -21,10 +21,10 @@ SUMMARIES = KeyedTable("snapshot_summaries", "snapshot_date date, row_count bigi
 
 def summarize_snapshots(store: Store, raw: DataFrame) -> None:
     """Store a HyperLogLog sketch of the records of each snapshot in `raw`, which need hold only the new snapshots."""
-    sketch = F.hll_sketch_agg(record_hash(RECORD), _HLL_LOG_SIZE).alias("sketch")
+    sketch = F.hll_sketch_agg("record", _HLL_LOG_SIZE).alias("sketch")
     with store.change() as change:
         SUMMARIES.create(change)
-        SUMMARIES.upsert(change, records(raw).groupBy("snapshot_date").agg(F.expr("count(*) AS row_count"), sketch))
+        SUMMARIES.upsert(change, _hashes_by_snapshot(raw).agg(F.expr("count(*) AS row_count"), sketch))
 
 
 def record_growth(store: Store) -> DataFrame:
@@ -44,9 +44,8 @@ def snapshot_overlap(raw: DataFrame) -> DataFrame:
     that sample that is in both. Equal snapshots therefore give exactly 1.
     """
     sketches, days = materialize_counted(
-        records(raw)
-        .groupBy("snapshot_date")
-        .agg(F.theta_sketch_agg(record_hash(RECORD), _THETA_LOG_SIZE).alias("sketch"))
+        _hashes_by_snapshot(raw)
+        .agg(F.theta_sketch_agg("record", _THETA_LOG_SIZE).alias("sketch"))
         .selectExpr("row_number() OVER (ORDER BY snapshot_date) AS day_no", "snapshot_date", "sketch")
     )
     return (
@@ -86,6 +85,10 @@ def frequent_parties(raw: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def _hashes_by_snapshot(raw: DataFrame) -> GroupedData:
+    return records(raw).select("snapshot_date", record_hash(RECORD).alias("record")).groupBy("snapshot_date")
+
+
 def approx_record_growth_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the first-seen table grows with each snapshot."""
     store = Store(spark, work_folder(spark, "summaries"))

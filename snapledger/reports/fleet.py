@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from snapledger.functions.columns import listed
 from snapledger.operators.graphs import with_components
 from snapledger.operators.groups import with_group_values
-from snapledger.operators.snapshots import latest_snapshot
+from snapledger.operators.presence import distinct_per_snapshot, presence
+from snapledger.operators.snapshots import Calendar, latest_snapshot
 from snapledger.register import AIRFRAME
 from snapledger.session import materialize
 from snapledger.sources.tables import read_table
@@ -15,18 +16,15 @@ from snapledger.views import aircraft_entries
 
 def fleet_rollup(raw: DataFrame) -> DataFrame:
     """Per snapshot, the distinct aircraft and owners of each model, each manufacturer and the whole fleet."""
-    entries = aircraft_entries(raw)
-    grouped = ["snapshot_date", "manufacturer", "type_aircraft"]
-    groups = entries.groupingSets([grouped, grouped[:2], grouped[:1]], *grouped).agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'model' WHEN 1 THEN 'manufacturer' ELSE 'total' END AS level"),
-        F.expr("count(DISTINCT registration) AS aircraft"),
-        F.expr("count(DISTINCT owner_lessor) AS owners"),
-    )
+    calendar, group = Calendar.of(raw), ["level", "manufacturer", "type_aircraft"]
+    levels = "stack(3, 'model', manufacturer, type_aircraft, 'manufacturer', manufacturer, NULL, 'total', NULL, NULL)"
+    members = presence(
+        aircraft_entries(raw), calendar, ["registration", "owner_lessor", "manufacturer", "type_aircraft"]
+    ).selectExpr("* EXCEPT (manufacturer, type_aircraft)", f"{levels} AS ({listed(group)})")
+    groups = materialize(distinct_per_snapshot(members, calendar, group, aircraft="registration", owners="owner_lessor"))
     # One row per calendar day.
-    totals = entries.groupBy("snapshot_date").agg(F.expr("count(DISTINCT registration) AS fleet"))
-    return groups.join(F.broadcast(totals), "snapshot_date").selectExpr(
-        "snapshot_date", "level", "manufacturer", "type_aircraft", "aircraft", "owners", "aircraft / fleet AS share"
-    )
+    totals = groups.where("level = 'total'").selectExpr("snapshot_date", "aircraft AS fleet")
+    return groups.join(F.broadcast(totals), "snapshot_date").selectExpr("* EXCEPT (fleet)", "aircraft / fleet AS share")
 
 
 def airfield_top_types(raw: DataFrame, places: int = 3) -> DataFrame:
@@ -109,20 +107,17 @@ def airframe_lineage(raw: DataFrame) -> DataFrame:
 
     An airframe that carries two marks in one snapshot is taken for a filler serial and links nothing.
     """
-    entries = aircraft_entries(raw)
-    carried = (
-        entries.dropna(subset=list(AIRFRAME))
-        .groupBy("registration", *AIRFRAME)
-        .agg(F.expr("collect_set(snapshot_date) AS dates"))
-        .selectExpr("* EXCEPT (dates)", "explode(dates) AS snapshot_date")
-    )
-    summary = F.expr("min(registration) AS source"), F.expr("count(*) = size(collect_set(snapshot_date)) AS genuine")
+    carried = materialize(presence(aircraft_entries(raw), Calendar.of(raw), ["registration", *AIRFRAME]))
+    overlap = F.expr("sum(bit_count(held)) > bit_count(bit_or(held)) AS overlap")
     links = (
-        with_group_values(carried, AIRFRAME, ["registration"], *summary)
-        .where("genuine")
-        .selectExpr("source", "registration AS target")
+        with_group_values(carried.dropna(), [*AIRFRAME, "word"], ["registration"], overlap)
+        .groupBy(*AIRFRAME)
+        # Marks that don't overlap can't outnumber the snapshots.
+        .agg(F.expr("collect_set(if(overlap, NULL, registration)) AS marks"), F.expr("bool_or(overlap) AS filler"))
+        .where("NOT filler")
+        .selectExpr("array_min(marks) AS source", "explode(marks) AS target")
     )
-    lineages = with_components(entries.select("registration").distinct(), "registration", links)
+    lineages = with_components(carried.select("registration").distinct(), "registration", links)
     return lineages.selectExpr("registration", "component AS lineage", "component_rows AS marks")
 
 

@@ -33,7 +33,7 @@ def alarm_episodes(metrics: DataFrame, threshold: int = 1) -> DataFrame:
 def job_outages(deliveries: DataFrame) -> DataFrame:
     """Each job's runs of failures, numbered in order, and the success that ended each."""
     job, order = ["account", "region", "job_name"], ["event_time", "job_run_id", "state"]
-    endings = (
+    endings = materialize(
         job_events(deliveries)
         .where(f"event_type = '{JOB_STATE_CHANGE}' AND state IN ('SUCCEEDED', 'FAILED', 'TIMEOUT')")
         .where(" AND ".join(f"{name} IS NOT NULL" for name in job + order))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.text import postcode
 from snapledger.operators.groups import with_group_values
-from snapledger.operators.snapshots import latest_snapshot, snapshot_sizes
+from snapledger.operators.presence import distinct_per_snapshot, presence
+from snapledger.operators.snapshots import Calendar, latest_snapshot, snapshot_sizes
 from snapledger.session import materialize
 from snapledger.sources.tables import read_table
 from snapledger.views import aircraft_entries
@@ -69,13 +70,11 @@ def creditor_exposure(raw: DataFrame) -> DataFrame:
 
 def owners_by_department(raw: DataFrame) -> DataFrame:
     """Distinct owners and aircraft per snapshot and postal department of the owner's address."""
-    department = F.coalesce(F.substring(postcode("owner_address"), 1, 2), F.lit("unknown")).alias("department")
-    return (
-        aircraft_entries(raw)
-        .where("owner_lessor IS NOT NULL")
-        .groupBy("snapshot_date", department)
-        .agg(F.expr("count(DISTINCT owner_lessor) AS owners"), F.expr("count(DISTINCT registration) AS aircraft"))
+    calendar, owned = Calendar.of(raw), aircraft_entries(raw).where("owner_lessor IS NOT NULL")
+    located = presence(owned, calendar, ["registration", "owner_lessor", "owner_address"]).withColumn(
+        "department", F.coalesce(F.substring(postcode("owner_address"), 1, 2), F.lit("unknown"))
     )
+    return distinct_per_snapshot(located, calendar, ["department"], owners="owner_lessor", aircraft="registration")
 
 
 def ownership_survival(raw: DataFrame) -> DataFrame:

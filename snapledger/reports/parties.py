@@ -5,10 +5,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.operators.graphs import nearest_origins, with_components
+from snapledger.operators.graphs import nearest_origins, star_edges, with_components
 from snapledger.operators.groups import with_group_values
-from snapledger.operators.similarity import similar_pairs, spelling_links
-from snapledger.operators.snapshots import latest_snapshot
+from snapledger.operators.presence import at_positions, presence
+from snapledger.operators.similarity import similar_pairs, spelling_blocks
+from snapledger.operators.snapshots import Calendar, latest_snapshot
 from snapledger.session import materialize
 from snapledger.sources.tables import read_table
 from snapledger.views import aircraft_entries, entries, party_mentions, with_plain_name
@@ -23,18 +24,21 @@ def party_directory(raw: DataFrame) -> DataFrame:
         .groupBy("name", "role", "address", "registration")
         .agg(F.expr("min(snapshot_date) AS first_date"), F.expr("max(snapshot_date) AS last_date"))
     )
+    named = materialize(with_plain_name(mentions, "name", "party"))
+    counts = named.groupBy("party").agg(
+        F.expr("count(DISTINCT name) AS spellings"), F.expr("count(DISTINCT registration) AS aircraft")
+    )
     latest_address = "min(if(address IS NULL, NULL, struct(-unix_date(last_date) AS age, address))).address"
     return (
-        with_plain_name(mentions, "name", "party")
-        .groupBy("party")
+        named.groupBy("party")
         .agg(
             F.expr("sort_array(collect_set(role)) AS roles"),
-            F.expr("count(DISTINCT name) AS spellings"),
-            F.expr("count(DISTINCT registration) AS aircraft"),
             F.expr("min(first_date) AS first_date"),
             F.expr("max(last_date) AS last_date"),
             F.expr(f"{latest_address} AS address"),
         )
+        .join(counts, "party")
+        .select("party", "roles", "spellings", "aircraft", "first_date", "last_date", "address")
     )
 
 
@@ -45,12 +49,12 @@ def party_networks(raw: DataFrame) -> DataFrame:
         .selectExpr("registration", "snapshot_date", "explode(array(owner_lessor, beneficiary)) AS party")
         .where("party IS NOT NULL")
     )
-    # The parties of one aircraft and day are linked as a star around the least of them, not pair by pair.
-    starred = with_group_values(
-        parties.distinct(), ["registration", "snapshot_date"], ["party"], F.expr("min(party) AS source")
-    )
-    links = starred.selectExpr("source", "party AS target")
-    networks = with_components(parties.select("party").distinct(), "party", links)
+    involved = materialize(presence(parties, Calendar.of(raw), ["registration", "party"]))
+    # Two parties that ever share an aircraft do so when the later of them arrives, so only those snapshots matter.
+    arrivals = F.expr("bit_or(held & ~shiftleft(held, 1)) AS arrivals"), F.expr("count(*) AS parties")
+    shared = with_group_values(involved, ["registration", "word"], ["party"], *arrivals).where("parties > 1")
+    links = star_edges(at_positions(shared, "held & arrivals"), ["registration", "position"], "party")
+    networks = with_components(involved.select("party").distinct(), "party", links)
     return networks.selectExpr("party", "component AS network", "component_rows AS network_size")
 
 
@@ -65,7 +69,8 @@ def lease_chain_exposure(raw: DataFrame) -> DataFrame:
 def owner_name_clusters(raw: DataFrame) -> DataFrame:
     """Each owner name's cluster of spellings, across case, accents, word order and chains of single typos."""
     names = materialize(with_plain_name(raw.selectExpr("proprietaire AS owner").distinct(), "owner", "form"))
-    clusters = with_components(names, "form", spelling_links(names.select("form").distinct()))
+    links = star_edges(spelling_blocks(names.select("form").distinct()), ["block"], "form")
+    clusters = with_components(names, "form", links)
     return clusters.selectExpr("owner", "component AS cluster", "component_rows AS spellings")
 
 

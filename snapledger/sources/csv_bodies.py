@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.columns import computed_once, quoted
 
-_FIRST_LINE = r'^(?:\r?\n)*+((?:(?<![^,;\n])(?:"[^"]*+")++|[^\r\n]|\r(?!\n))*+)'
-_FIELD = r'(?:"[^"]*+")*+(?:[^{delimiter}\r\n]++|\r(?!\n))*+'
-_LINE = rf"({_FIELD}(?:{{delimiter}}{_FIELD})*+)(?:\r?\n|\z)"
+# A line ends at a line break outside quotes, and a quote opens only at the start of a field.
+_LINE = r'(?:[^"\r\n]++|(?<![^{delimiter}\n])(?:"[^"]*+")++|"|\r(?!\n))++'
+# The content of a properly quoted field, or else the field as it stands, and the delimiter after it.
+_FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=")|(?<!")[^{delimiter}]*+)"?{delimiter}'
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def read_rows(files: DataFrame, columns: Sequence[str], empty: Literal["null", "
     carried = [quoted(name) for name in files.columns if name != "body"]
     wanted = F.lit([name.lower() for name in columns])
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    field = "nullif(get(fields, places[{}]), '')" if empty == "null" else "get(fields, places[{}])"
+    field = _unescaped("nullif(get(fields, places[{}]), '')" if empty == "null" else "get(fields, places[{}])")
     return (
         _split_files(files)
         .withColumns({"places": places, "width": F.size("header")})
@@ -53,7 +54,8 @@ def read_rows(files: DataFrame, columns: Sequence[str], empty: Literal["null", "
 
 def _split_files(files: DataFrame) -> DataFrame:
     """`files` with `encoding`, `delimiter`, `header` and the `lines` after the header in the place of `body`."""
-    all_lines = _for_delimiter(f"array_remove(regexp_extract_all(text, r'{_LINE}', 1), '')")
+    all_lines = _for_delimiter(f"regexp_extract_all(text, r'{_LINE}', 0)")
+    names = f"transform({_fields('first_line')}, name -> lower(trim({_unescaped('name')})))"
     return (
         files.selectExpr("*", "if(is_valid_utf8(CAST(body AS STRING)), 'UTF-8', 'ISO-8859-1') AS encoding")
         .selectExpr(
@@ -62,26 +64,28 @@ def _split_files(files: DataFrame) -> DataFrame:
                     WHEN startswith(body, X'EFBBBF') THEN CAST(substring(body, 4) AS STRING)
                     ELSE CAST(body AS STRING) END AS text""",
         )
-        .selectExpr("*", f"regexp_extract(text, r'{_FIRST_LINE}', 1) AS first_line")
+        .selectExpr("*", f"regexp_extract(text, r'{_LINE.format(delimiter=',;')}', 0) AS first_line")
         .selectExpr("*", "if(contains(first_line, ';'), ';', ',') AS delimiter")
         .selectExpr(
             "* EXCEPT (text, first_line)",
-            f"if(first_line = '', array(), transform({_fields('first_line')}, name -> lower(trim(name)))) AS header",
-            f"filter({all_lines}, (line, place) -> place > 0) AS lines",
+            f"if(first_line = '', array(), {names}) AS header",
+            f"slice({all_lines}, 2, {2**31 - 2}) AS lines",
         )
     )
 
 
 def _fields(line: str) -> str:
-    """SQL for the unquoted fields of a line. Most lines hold no quote and need only a split."""
+    """SQL for the fields of a line, without their outer quotes. Most lines hold no quote and need only a split."""
     return _for_delimiter(f"""
         if(contains({line}, '"'),
-           transform(
-               regexp_extract_all(concat({line}, '{{delimiter}}'), r'({_FIELD}){{delimiter}}', 1),
-               field -> if(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)),
+           regexp_extract_all(concat({line}, '{{delimiter}}'), r'{_FIELD}', 1),
            split({line}, '{{delimiter}}'))""")
 
 
+def _unescaped(field: str) -> str:
+    return f"""replace({field}, '""', '"')"""
+
+
 def _for_delimiter(template: str) -> str:
     """One branch per delimiter, which keeps the patterns constant so that each is compiled once per task."""
     return f"if(delimiter = ';', {template.format(delimiter=';')}, {template.format(delimiter=',')})"

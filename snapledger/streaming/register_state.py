@@ -8,7 +8,7 @@ from snapledger.functions.columns import text_columns
 from snapledger.operators.groups import with_group_values
 from snapledger.operators.mapping import apply_mapping
 from snapledger.register import RECORD, STORED_NAMES
-from snapledger.session import work_folder
+from snapledger.session import materialize, work_folder
 from snapledger.sources.store import Change, Store
 from snapledger.sources.tables import read_table, stream_table
 from snapledger.sources.upserts import MergedTable
@@ -19,23 +19,26 @@ CLAIM_ALERTS = "claim_alerts"
 _CLAIM = ["registration", "kind", "party"]
 
 
-def _last_known(rows: DataFrame) -> DataFrame:
-    """Each registration's distinct records at the latest `last_date` that it has."""
-    sightings = rows.groupBy(*RECORD).agg(F.expr("max(last_date) AS last_date"))
+def _last_sightings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*RECORD).agg(F.expr("max(last_date) AS last_date"))
+
+
+def _newest_per_aircraft(sightings: DataFrame) -> DataFrame:
     compared = with_group_values(sightings, ["registration"], RECORD, F.expr("max(last_date) AS newest"))
     return compared.where("last_date = newest").drop("newest")
 
 
-_CURRENT = MergedTable("current_register", _last_known)
+_CURRENT = MergedTable("current_register", lambda parts: _newest_per_aircraft(parts).distinct())
 
 
 def start_current_register(store: Store, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert by registration: newer rows replace older ones, rows of one date add up, and late old rows do nothing."""
 
     def upsert(change: Change, batch: DataFrame) -> None:
-        _CURRENT.upsert(change, _last_known(batch.where("registration != ''")))
+        sightings = materialize(_last_sightings(batch))
+        _CURRENT.upsert(change, _newest_per_aircraft(sightings.where("registration != ''")))
         # Rows without a mark aren't kept, but their snapshot still counts as the latest.
-        dates = [batch.selectExpr("string(max(last_date))").first()[0], change.marks.get("latest_snapshot")]
+        dates = [sightings.selectExpr("string(max(last_date))").first()[0], change.marks.get("latest_snapshot")]
         change.marks["latest_snapshot"] = max(filter(None, dates), default=None)
 
     with store.change() as change:

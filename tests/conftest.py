@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             # Short jobs finish sooner without the optimizing compiler.
             "spark.driver.extraJavaOptions": (
                 f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch}/derby.log"

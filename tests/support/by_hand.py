@@ -4,13 +4,14 @@ import csv
 import datetime as dt
 import io
 import re
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 from snapledger.register import SOURCE_COLUMNS
 from tests.support.awkward import dated_key
-from tests.support.tables import table_rows
+from tests.support.tables import defined_result, table_rows
 
 
 def hrefs(html):
@@ -48,6 +49,18 @@ def outcomes(folder):
         yield page | {"csv_url": url, "response": response, "status_code": status}
 
 
+def fetch_alarms(folder):
+    minutes = defaultdict(Counter)
+    for page in outcomes(folder):
+        kind = "page_failed" if failed(page) else page["status_code"]
+        minutes[page["fetched_at"].replace(second=0, microsecond=0)][kind] += 1
+    return [
+        (minute, kinds.total(), kinds["page_failed"], kinds[404], kinds[500])
+        for minute, kinds in minutes.items()
+        if kinds[200] < kinds.total()
+    ]
+
+
 def landed_downloads(folder):
     """The winning page of each key."""
     pages = sorted(outcomes(folder), key=lambda page: (page["fetched_at"], page["page_id"]))
@@ -87,6 +100,15 @@ class CsvFile:
         return [tuple(value and value[:255] for value in row) for row in fitting]
 
 
+def file_accounts(folder):
+    reconciled = defined_result("arrival_reconciliation", folder).to_pylist()
+    announced = {row["version_id"] for row in reconciled if row["status"] == "matched"}
+    for row in table_rows(folder, "landed_files"):
+        if row["version_id"] in announced and row["object_key"].endswith(".csv"):
+            file = CsvFile.parse(row["body"])
+            yield row["version_id"], row["object_key"], len(file.accepted()), len(file.rows) - len(file.accepted())
+
+
 def newest_csv_versions(folder):
     versions = sorted(table_rows(folder, "landed_files"), key=lambda row: (row["landed_at"], row["version_id"]))
     return {row["object_key"]: row for row in versions if row["object_key"].endswith(".csv")}

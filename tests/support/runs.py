@@ -1,0 +1,25 @@
+"""Running the named queries ahead of the tests that look at their results."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
+
+from snapledger.queries import named_queries
+
+
+class QueryRuns:
+    """Results as Arrow tables. On small tables a query mostly waits for Spark, so several run side by side."""
+
+    def __init__(self, spark):
+        self._spark = spark
+        self._pool = ThreadPoolExecutor(max_workers=5)
+        self._runs: dict[tuple[str, str], Future] = {}
+
+    def start(self, name, data_dir):
+        if (name, data_dir) not in self._runs:
+            self._runs[name, data_dir] = self._pool.submit(self._run, named_queries()[name], data_dir)
+        return self._runs[name, data_dir]
+
+    def close(self):
+        self._pool.shutdown(cancel_futures=True)
+
+    def _run(self, query, data_dir):
+        return query(self._spark.newSession(), data_dir).toArrow()

@@ -2,7 +2,7 @@
 
 import datetime as dt
 import hashlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from urllib.parse import urljoin
 
 import pytest
@@ -30,18 +30,6 @@ def download(spark, number, body, stem="A"):
     )
 
 
-def expected_fetch_alarms(data_dir):
-    minutes = defaultdict(Counter)
-    for page in by_hand.outcomes(data_dir):
-        kind = "page_failed" if by_hand.failed(page) else page["status_code"]
-        minutes[page["fetched_at"].replace(second=0, microsecond=0)][kind] += 1
-    return [
-        (minute, kinds.total(), kinds["page_failed"], kinds[404], kinds[500])
-        for minute, kinds in minutes.items()
-        if kinds[200] < kinds.total()
-    ]
-
-
 def test_first_link(spark, data_dir):
     expected = [(page["page_id"], by_hand.first_link(page["html"])) for page in table_rows(data_dir, "listing_pages")]
     assert_same_rows(first_link_query(spark, data_dir), expected)
@@ -66,7 +54,7 @@ def test_fetch_outcome(spark, data_dir):
 
 
 def test_fetch_alarm(spark, data_dir):
-    assert_same_rows(stream_fetch_alarm_query(spark, data_dir), expected_fetch_alarms(data_dir))
+    assert_same_rows(stream_fetch_alarm_query(spark, data_dir), by_hand.fetch_alarms(data_dir))
 
 
 def test_daily_acquisition(spark, data_dir):

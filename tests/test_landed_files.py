@@ -20,7 +20,7 @@ from snapledger.streaming.ingest import arrival_triggered_load_query
 from tests.support import by_hand
 from tests.support.awkward import dated_key
 from tests.support.by_hand import CsvFile
-from tests.support.tables import assert_same_rows, defined_result, frame, table_rows
+from tests.support.tables import assert_same_rows, frame
 
 NOON = dt.datetime(2024, 9, 9, 12)
 
@@ -29,15 +29,6 @@ def newest_files(data_dir):
     return [(key, row, CsvFile.parse(row["body"])) for key, row in by_hand.newest_csv_versions(data_dir).items()]
 
 
-def expected_file_accounts(data_dir):
-    reconciled = defined_result("arrival_reconciliation", data_dir).to_pylist()
-    announced = {row["version_id"] for row in reconciled if row["status"] == "matched"}
-    for row in table_rows(data_dir, "landed_files"):
-        if row["version_id"] in announced and row["object_key"].endswith(".csv"):
-            file = CsvFile.parse(row["body"])
-            yield row["version_id"], row["object_key"], len(file.accepted()), len(file.rows) - len(file.accepted())
-
-
 def test_catalog(spark, data_dir):
     expected = [
         (key, row["version_id"], *by_hand.folder_values(key), file.encoding, file.delimiter, file.header, len(file.rows))
@@ -85,7 +76,7 @@ def test_csv_register_load(spark, data_dir):
 
 
 def test_arrival_triggered_load(spark, data_dir):
-    assert_same_rows(arrival_triggered_load_query(spark, data_dir), expected_file_accounts(data_dir))
+    assert_same_rows(arrival_triggered_load_query(spark, data_dir), by_hand.file_accounts(data_dir))
 
 
 def test_later_crawls_take_only_new_and_replaced_files(spark, tmp_path):
