@@ -41,7 +41,8 @@ def fit_logistic(
         F.expr(f"double({label}) AS label"), F.expr(f"CAST(array({listed(features)}) AS ARRAY<DOUBLE>) AS features")
     ).agg(F.expr("double(count(*)) AS weight"))
     positive = ", ".join(f"{(typical_positive or {}).get(name, 0)}D" for name in features)
-    priors = examples.sparkSession.sql(f"VALUES (0D, array_repeat(0D, {len(features)}), 1D), (1D, array({positive}), 1D)")
+    negative = ", ".join("0D" for _ in features)
+    priors = examples.sparkSession.sql(f"VALUES (0D, array({negative}), 1D), (1D, array({positive}), 1D)")
     training = materialize(patterns.union(priors.coalesce(1))).withColumn("features", array_to_vector("features"))
     fitted = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4, family="binomial").fit(training)
     return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
@@ -54,7 +55,8 @@ def publish_scores(store: Store, table: str, scores: DataFrame, outcome: str, mo
     'quality:`table`' holds their numbers and, if both kinds occur, the area under the ROC curve.
     """
     with store.change() as change:
-        written = change.replace(table, scores, positives=f"count_if({outcome})", negatives=f"count_if(NOT ({outcome}))")
+        counts = {"positives": f"count_if({outcome})", "negatives": f"count_if(NOT ({outcome}))"}
+        written = change.replace(table, scores, **counts)
         quality = {**written.measures, "auc": None}
         if quality["positives"] and quality["negatives"]:
             held_out = change.read(table).selectExpr("score", f"double({outcome}) AS label").dropna()

@@ -49,7 +49,7 @@ def _spaced(dates: Sequence[datetime.date]) -> list[datetime.date]:
 
 
 def _listings(raw: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per aircraft and position: FEATURES, which only look back, and whether it `changed` hands by the next position."""
+    """Per aircraft and position: FEATURES, which only look back, and whether it `changed` hands by the next one."""
     burdens = {"leased": "beneficiary", "mortgaged": "creditor", "seized": "seizing_entity"}
     of_holding = "OVER (PARTITION BY registration, owner_lessor ORDER BY position)"
     of_aircraft = "OVER (PARTITION BY registration ORDER BY position)"

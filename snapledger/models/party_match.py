@@ -16,7 +16,14 @@ PAIR_SCORES = "pair_scores"
 # The named query trains on the pairs reviewed before this day and tests on the rest.
 QUERY_TEST_START = datetime.date(2024, 10, 1)
 
-_LIKENESSES = ("within_one_edit", "within_two_edits", "name_trigrams", "name_words", "address_trigrams", "same_postcode")
+_LIKENESSES = (
+    "within_one_edit",
+    "within_two_edits",
+    "name_trigrams",
+    "name_words",
+    "address_trigrams",
+    "same_postcode",
+)
 FEATURES = (*_LIKENESSES, "address_missing")
 
 

@@ -15,13 +15,17 @@ NullRule = Literal["equal", "distinct"]
 def first_seen(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), nulls: NullRule = "equal") -> DataFrame:
     """Each distinct combination of `keys` with its least `order` values.
 
-    Under the 'distinct' rule a row with a null key equals no other, as in a SQL unique constraint, so all such rows stay.
+    Under the 'distinct' rule a row with a null key equals no other, as in a SQL unique constraint, and always stays.
     """
     return insert_if_absent(None, rows, keys, order, nulls)
 
 
 def insert_if_absent(
-    stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str] = (), nulls: NullRule = "equal"
+    stored: DataFrame | None,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    nulls: NullRule = "equal",
 ) -> DataFrame:
     """The rows to insert: `first_seen` of the batch, without the records that `stored` holds.
 

@@ -1,7 +1,7 @@
 """Connected components and shortest paths on a table of edges, with columns `source` and `target`."""
 
+import itertools
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from snapledger.operators.groups import with_group_values
 from snapledger.session import materialize, materialize_counted
 
 EDGES_PER_CHUNK = 1_000_000
-_LEVELS_PER_TABLE = 8
+_PLAIN_PASSES = 8
 
 
 def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
@@ -36,8 +36,8 @@ def component_labels(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -
     """`node` and `label` for every node that has a neighbour. Connected nodes, and only those, share a label.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node joins the neighbour with
-    the least hash, and the edges are redrawn between the groups. The nodes shrink by a constant factor per pass, however
-    long the chains are, and the edges never grow.
+    the least hash, and the edges are redrawn between the groups. The nodes shrink by a constant factor per pass,
+    however long the chains are, and the edges never grow.
     """
     edges, remaining = materialize_counted(_undirected(edges))
     passes = []
@@ -58,22 +58,39 @@ def component_labels(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` that directed edges reach from the nodes in `origins`: the fewest `hops`, and the nearest `origin`.
 
-    Ties go to the least origin. This is a breadth-first search from all origins at once, one job per hop.
+    Ties go to the least origin. Each pass offers every node's distance to its neighbours, until no offer improves on
+    anything. A search that goes on for long also gets one shortcut per node, twice as long in each pass, so that a
+    chain takes a logarithmic number of passes.
     """
-    edges = materialize(edges.where("source != target").distinct())
-    frontier, size = materialize_counted(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
-    levels = [frontier]
-    while size:
-        frontier, size = materialize_counted(
-            edges.join(frontier.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(origin) AS origin"))
-            .join(reduce(DataFrame.union, levels), "node", "left_anti")
-        )
-        levels.append(frontier)
-        if len(levels) > _LEVELS_PER_TABLE:
-            levels = [materialize(reduce(DataFrame.union, levels))]
-    return reduce(DataFrame.union, levels)
+    edges, edge_count = materialize_counted(edges.where("source != target").distinct().withColumn("length", F.lit(1)))
+    reached = origins.selectExpr("node", "0 AS hops", "node AS origin").distinct()
+    shortcuts = edges.groupBy("target", "length").agg(F.expr("min(source) AS source"))
+    for passes in itertools.count(1):
+        steps = edges
+        if _PLAIN_PASSES < passes <= _PLAIN_PASSES + edge_count.bit_length():
+            shortcuts = materialize(_doubled(shortcuts))
+            steps = edges.unionByName(shortcuts)
+        reached, improved = materialize_counted(_relaxed(reached, steps), "improved")
+        if not improved:
+            return reached.drop("improved")
+
+
+def _relaxed(reached: DataFrame, steps: DataFrame) -> DataFrame:
+    """The best of what each node has and what it is offered over one step, and whether that `improved` on it."""
+    offers = steps.join(reached.withColumnRenamed("node", "source"), "source")
+    return (
+        reached.selectExpr("node", "hops", "origin", "false AS improved")
+        .union(offers.selectExpr("target", "hops + length", "origin", "true"))
+        .groupBy("node")
+        .agg(F.expr("min(struct(hops, origin, improved)) AS best"))
+        .select("node", "best.*")
+    )
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    first_halves = shortcuts.selectExpr("source", "target AS middle")
+    second_halves = shortcuts.selectExpr("source AS middle", "target", "2 * length AS length")
+    return second_halves.join(first_halves, "middle").drop("middle")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

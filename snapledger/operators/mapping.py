@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from snapledger.functions.columns import quoted
 from snapledger.functions.text import integer_serial
@@ -36,7 +35,7 @@ def normalize_serial(rows: DataFrame, column: str, mode: Literal["text", "intege
 
 
 def stamp_load_time(rows: DataFrame, load_ts: datetime.datetime) -> DataFrame:
-    """Add the load time as `timestamp`. It is an argument, not the clock, so that a repeated task gives the same rows."""
+    """Add the load time as `timestamp`. It is an argument, not the clock, so that a rerun gives the same rows."""
     return rows.withColumn("timestamp", timestamp_literal(load_ts))
 
 

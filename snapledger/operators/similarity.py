@@ -57,7 +57,8 @@ def similar_pairs(texts: DataFrame, threshold: Fraction, bucket_size: int = BUCK
 
     pairs = reduce(DataFrame.union, candidates).distinct()
     for side in "ab":
-        pairs = pairs.join(sets.selectExpr(*(f"{name} AS {name}_{side}" for name in ("id", "text", "grams"))), f"id_{side}")
+        one_side = sets.selectExpr(f"id AS id_{side}", f"text AS text_{side}", f"grams AS grams_{side}")
+        pairs = pairs.join(one_side, f"id_{side}")
     return (
         pairs.selectExpr("*", "size(array_intersect(grams_a, grams_b)) AS in_both")
         .selectExpr("*", "size(grams_a) + size(grams_b) - in_both AS in_either")
@@ -88,7 +89,8 @@ def _split_buckets(members: DataFrame, depth: int, threshold: Fraction) -> DataF
     Places past the end of a short text stand for padding that all texts share.
     """
     may_differ = f"size(grams) * {threshold.denominator - threshold.numerator}L div {threshold.denominator}"
-    moved = members.selectExpr("*", f"explode(sequence(place + 1, int({may_differ}) + {depth - 1})) AS next").selectExpr(
+    places = f"sequence(place + 1, int({may_differ}) + {depth - 1})"
+    moved = members.selectExpr("*", f"explode({places}) AS next").selectExpr(
         "id",
         "signature",
         "size(grams) AS gram_count",

@@ -1,7 +1,6 @@
 """The daily download: from page visits and the responses that followed them to files under dated keys."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapledger.functions.columns import computed_once
 from snapledger.functions.folders import object_key

@@ -61,8 +61,9 @@ def schema_drift(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
 def discover_schema(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
     """One row per name in any header: in how many files, where and when it occurs, and whether it is expected."""
     return (
-        headers.selectExpr("landed_at", "header", "explode(array_distinct(header)) AS column_name")
-        .selectExpr("landed_at", "column_name", "int(array_position(header, column_name)) AS position")
+        headers.selectExpr("object_key", "landed_at", "posexplode(header) AS (place, column_name)")
+        .groupBy("object_key", "landed_at", "column_name")
+        .agg(F.expr("min(place) + 1 AS position"))
         .groupBy("column_name")
         .agg(
             F.expr("count(*) AS files"),

@@ -12,6 +12,7 @@ from snapledger.plans.ledger import FIRST_SEEN, HISTORY, LOADS, Ledger, Load
 from snapledger.register import LEGACY, RECORD, STANDARD, STORED_NAMES, Profile
 from snapledger.session import work_folder
 from snapledger.sources.tables import read_table, table_path
+from snapledger.views import validated
 
 # The named queries load at a fixed time, so that their results repeat.
 QUERY_LOAD_TIME = datetime.datetime(2025, 1, 2, 0, 5)
@@ -34,6 +35,12 @@ def load_once(ledger: Ledger, rows: DataFrame, load_id: int, load_ts: datetime.d
         return ledger.load(change, stamp_load_time(rows, load_ts).select("*", identifier))
 
 
+def stamp_load_time_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the daily load: the newest snapshot's rows, stamped, each with any reason to reject it."""
+    rows = apply_mapping(latest_snapshot(read_table(spark, data_dir, "registry_raw")), STORED_NAMES)
+    return validated(stamp_load_time(rows, QUERY_LOAD_TIME), STANDARD)
+
+
 def daily_register_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the daily load adds to the two stored tables."""
     return _rows_added_by_daily_load(spark, data_dir, STANDARD)

@@ -6,13 +6,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.functions.columns import text_columns
-from snapledger.operators.mapping import apply_mapping, fit_lengths, normalize_serial
+from snapledger.operators.mapping import apply_mapping
 from snapledger.operators.snapshots import latest_snapshot
-from snapledger.register import MAX_LENGTH, RECORD, STANDARD, STORED_NAMES, Profile
+from snapledger.register import RECORD, STANDARD, STORED_NAMES, Profile
 from snapledger.session import runs_in_one_process, work_folder
 from snapledger.sources.jdbc import Database, append_rows, read_text_table
 from snapledger.sources.store import Store
 from snapledger.sources.tables import read_table
+from snapledger.views import validated
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ def export_latest_snapshot(
     The store keeps what was sent and, with the reason, what was held back.
     """
     rows = apply_mapping(latest_snapshot(raw, profile.folder_order), STORED_NAMES)
-    checked = fit_lengths(normalize_serial(rows, "serial_number", profile.serials), RECORD, MAX_LENGTH, profile.overlong)
+    checked = validated(rows, profile)
     with store.change() as change:
         change.create(EXPORTED, text_columns(RECORD))
         change.create(REJECTED, text_columns([*RECORD, "reason"]))

@@ -12,11 +12,11 @@ from snapledger.functions.columns import text_columns
 from snapledger.operators.first_seen import insert_if_absent
 from snapledger.operators.ids import with_ids
 from snapledger.operators.joins import narrowed_to
-from snapledger.operators.mapping import fit_lengths, normalize_serial
-from snapledger.register import MAX_LENGTH, RECORD, STANDARD, Profile
+from snapledger.register import RECORD, STANDARD, Profile
 from snapledger.sources.folder import Folder
 from snapledger.sources.store import Change, Part, Store
 from snapledger.sources.tables import SCHEMAS, STORED_SCHEMA
+from snapledger.views import validated
 
 log = logging.getLogger(__name__)
 
@@ -110,8 +110,7 @@ class Ledger(Store):
 
     def append_history(self, change: Change, rows: DataFrame) -> list[Part]:
         """Validate and number the rows and write them to history or quarantine, in one pass without a shuffle."""
-        converted = normalize_serial(rows, "serial_number", self.profile.serials)
-        checked = fit_lengths(converted, RECORD, MAX_LENGTH, self.profile.overlong)
+        checked = validated(rows, self.profile)
         routed = checked.selectExpr("*", f"if(reason IS NULL, '{HISTORY}', '{QUARANTINE}') AS target")
         parts = change.append_split([HISTORY, QUARANTINE], with_ids(routed, _last_id(change, HISTORY)), **PART_MEASURES)
         _note_ids(change, HISTORY, parts[0])

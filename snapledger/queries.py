@@ -1,4 +1,4 @@
-"""The named queries: functions of a session and a folder of input tables, called NAME_query, that return a DataFrame."""
+"""The named queries. NAME_query takes a session and a folder of input tables, and returns a DataFrame."""
 
 import importlib
 import pkgutil

@@ -69,7 +69,8 @@ def field_changes(raw: DataFrame) -> DataFrame:
             F.expr("sort_array(collect_list(value) FILTER (WHERE is_held)) AS new_values"),
         )
         .withColumns({"snapshot_date": calendar.date_at("position"), "previous_date": calendar.date_at("previous")})
-        .selectExpr("registration", "snapshot_date", "field AS column_name", "previous_date", "old_values", "new_values")
+        .withColumnRenamed("field", "column_name")
+        .select("registration", "snapshot_date", "column_name", "previous_date", "old_values", "new_values")
     )
 
 
@@ -123,7 +124,7 @@ def _value_spells(raw: DataFrame, calendar: Calendar, fields: dict[str, str]) ->
     values = ", ".join(f"'{field}', {column}" for field, column in fields.items())
     by_value = (
         skip_unlisted(events, "registration")
-        .selectExpr("registration", "position", "previous", "delta", f"stack({len(fields)}, {values}) AS (field, value)")
+        .selectExpr("*", f"stack({len(fields)}, {values}) AS (field, value)")
         .where("value IS NOT NULL")
     )
     keys = ["registration", "field", "value"]

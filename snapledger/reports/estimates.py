@@ -16,6 +16,8 @@ from snapledger.views import records
 _HLL_LOG_SIZE = 14
 _THETA_LOG_SIZE = 12
 
+_DAYS_PER_TILE = 16
+
 SUMMARIES = KeyedTable("snapshot_summaries", "snapshot_date date, row_count bigint, sketch binary", ["snapshot_date"])
 
 
@@ -46,13 +48,16 @@ def snapshot_overlap(raw: DataFrame) -> DataFrame:
     sketches, days = materialize_counted(
         _hashes_by_snapshot(raw)
         .agg(F.theta_sketch_agg("record", _THETA_LOG_SIZE).alias("sketch"))
-        .selectExpr("row_number() OVER (ORDER BY snapshot_date) AS day_no", "snapshot_date", "sketch")
+        .selectExpr("*", f"row_number() OVER (ORDER BY snapshot_date) div {_DAYS_PER_TILE} AS tile")
+    )
+    # The result has a row per pair of days. A sketch travels once per tile of later days, not once per pair.
+    earlier = sketches.selectExpr(
+        "snapshot_date AS date_a", "sketch AS a", f"explode(sequence(tile, {days // _DAYS_PER_TILE})) AS tile"
     )
+    later = sketches.toDF("date_b", "b", "tile").hint("merge")
     return (
-        sketches.where(f"day_no < {days}")
-        .repartition(raw.sparkSession.sparkContext.defaultParallelism, "day_no")
-        .selectExpr(f"explode(sequence(day_no + 1, {days})) AS day_no", "snapshot_date AS date_a", "sketch AS a")
-        .join(sketches.toDF("day_no", "date_b", "b"), "day_no")
+        earlier.join(later, "tile")
+        .where("date_a < date_b")
         .selectExpr("*", f"theta_union(a, b, {_THETA_LOG_SIZE}) AS either")
         .selectExpr(
             "date_a",

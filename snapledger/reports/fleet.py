@@ -21,7 +21,8 @@ def fleet_rollup(raw: DataFrame) -> DataFrame:
     members = presence(
         aircraft_entries(raw), calendar, ["registration", "owner_lessor", "manufacturer", "type_aircraft"]
     ).selectExpr("* EXCEPT (manufacturer, type_aircraft)", f"{levels} AS ({listed(group)})")
-    groups = materialize(distinct_per_snapshot(members, calendar, group, aircraft="registration", owners="owner_lessor"))
+    counted = {"aircraft": "registration", "owners": "owner_lessor"}
+    groups = materialize(distinct_per_snapshot(members, calendar, group, **counted))
     # One row per calendar day.
     totals = groups.where("level = 'total'").selectExpr("snapshot_date", "aircraft AS fleet")
     return groups.join(F.broadcast(totals), "snapshot_date").selectExpr("* EXCEPT (fleet)", "aircraft / fleet AS share")
@@ -66,8 +67,8 @@ def airfield_moves(raw: DataFrame) -> DataFrame:
 def reregistered_airframes(raw: DataFrame) -> DataFrame:
     """Successive marks of an airframe of which the old one ended before the new one began.
 
-    Such marks have different first dates, so the old one is the last of the marks that began on its date and the new one
-    the first of the next. Ordering dates instead of marks keeps a filler serial with very many marks from one task.
+    Such marks have different first dates, so the old one is the last of the marks that began on its date and the new
+    one the first of the next. Ordering dates instead of marks spares one task the very many marks of a filler serial.
     """
     holdings = materialize(
         aircraft_entries(raw)
@@ -90,7 +91,8 @@ def reregistered_airframes(raw: DataFrame) -> DataFrame:
             "first_date AS new_first_date",
         )
     )
-    old_end, new_start = [*AIRFRAME, "old_registration", "old_last_date"], [*AIRFRAME, "new_registration", "new_first_date"]
+    old_end = [*AIRFRAME, "old_registration", "old_last_date"]
+    new_start = [*AIRFRAME, "new_registration", "new_first_date"]
     last_owners = holdings.withColumnsRenamed({"registration": "old_registration", "last_date": "old_last_date"})
     first_owners = holdings.withColumnsRenamed({"registration": "new_registration", "first_date": "new_first_date"})
     kept = (

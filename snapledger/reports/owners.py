@@ -24,7 +24,10 @@ def owner_fleets(raw: DataFrame) -> DataFrame:
     fleets = materialize(
         with_group_values(holdings, ["registration"], ["owner"], F.expr("count(*) > 1 AS co_owned"))
         .groupBy("owner")
-        .agg(F.expr("count(*) AS aircraft"), *(F.expr(f"count_if({name}) AS {name}") for name in ["co_owned", *burdens]))
+        .agg(
+            F.expr("count(*) AS aircraft"),
+            *(F.expr(f"count_if({name}) AS {name}") for name in ["co_owned", *burdens]),
+        )
     )
     # Sizes are ranked instead of owners: n holdings allow fewer than sqrt(2n) different sizes.
     ranks = (

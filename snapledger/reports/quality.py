@@ -17,7 +17,10 @@ from snapledger.views import aircraft_entries, records
 
 
 def length_check(raw: DataFrame) -> DataFrame:
-    """Every value that doesn't fit its column, and whether a load would cut it or reject its row."""
+    """Every value that doesn't fit its column, and whether a load would cut it or reject its row.
+
+    A rejected row is set aside or fails its load, as the load's `Profile.overlong` says.
+    """
     marked = raw.selectExpr("*", "immatriculation AS registration")
     return overlong_values(marked, SOURCE_COLUMNS, MAX_LENGTH, keep=[*FOLDER_COLUMNS, "registration"])
 

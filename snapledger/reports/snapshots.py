@@ -10,14 +10,7 @@ from snapledger.functions.folders import FOLDER_COLUMNS
 from snapledger.operators.first_seen import first_seen
 from snapledger.operators.ids import with_repeatable_ids
 from snapledger.operators.mapping import apply_mapping
-from snapledger.operators.snapshots import (
-    dated,
-    folder_sizes,
-    latest_folder,
-    latest_snapshot,
-    on_dates,
-    snapshot_sizes,
-)
+from snapledger.operators.snapshots import dated, folder_sizes, latest_folder, latest_snapshot, on_dates, snapshot_sizes
 from snapledger.register import RECORD, STORED_NAMES
 from snapledger.sources.tables import read_table
 from snapledger.views import records

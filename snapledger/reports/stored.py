@@ -48,22 +48,19 @@ def store_audit(history: DataFrame, first_seen: DataFrame) -> DataFrame:
 def repeated_loads(history: DataFrame) -> DataFrame:
     """Per load (the rows of one timestamp): its size, its new records, and the earliest earlier load that is the same.
 
-    Loads are compared by a digest that doesn't depend on row order: the exact sums, over their rows, of four 60-bit
-    pieces of each record's SHA-256.
+    Records are identified by their SHA-256, and loads by a digest that doesn't depend on row order: the exact sums,
+    over their rows, of four 60-bit pieces of it.
     """
-    held = history.groupBy("timestamp", *RECORD).agg(F.expr("count(*) AS copies"))
-    pieces = [f"sum(copies * CAST(conv(substring(sha, {1 + 15 * n}, 15), 16, 10) AS DECIMAL(19)))" for n in range(4)]
-    contents = (
-        held.selectExpr("*", f"sha2(to_json(array({listed(RECORD)})), 256) AS sha")
-        .groupBy("timestamp")
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("count(*) AS distinct_records"),
-            F.expr(f"concat_ws(' ', {', '.join(pieces)}) AS digest"),
-        )
+    sha = F.expr(f"unhex(sha2(to_json(array({listed(RECORD)})), 256)) AS sha")
+    held = materialize(history.groupBy("timestamp", sha).agg(F.expr("count(*) AS copies")))
+    sums = (f"sum(copies * CAST(conv(substr(hex(sha), {at}, 15), 16, 10) AS DECIMAL(19)))" for at in (1, 16, 31, 46))
+    contents = held.groupBy("timestamp").agg(
+        F.expr("sum(copies) AS row_count"),
+        F.expr("count(*) AS distinct_records"),
+        F.expr(f"concat_ws(' ', {', '.join(sums)}) AS digest"),
     )
     novelties = (
-        history.groupBy(*RECORD)
+        held.groupBy("sha")
         .agg(F.expr("min(timestamp) AS timestamp"))
         .groupBy("timestamp")
         .agg(F.expr("count(*) AS new_records"))

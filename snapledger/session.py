@@ -18,6 +18,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Streams and iterative jobs run the same plans again and again; the default cache is too small to keep them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,15 +47,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/snapledger-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write `rows` to the shared folder and return the written table with its number of rows.
+def materialize_counted(rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
+    """Write `rows` to the shared folder; return the written table and how many rows meet the condition `counted`.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer the table's true size.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "table")
     written = Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
+    rows.observe(written, F.expr(f"count_if({counted}) AS rows")).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), written.get["rows"]
 
 

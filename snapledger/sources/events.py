@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import computed_once
+from snapledger.functions.columns import computed_once, text_columns
 from snapledger.register import LANDING_BUCKET
 
 # Sources and types as the event bus spells them.
@@ -50,7 +50,7 @@ def job_events(deliveries: DataFrame) -> DataFrame:
 
 def _events(deliveries: DataFrame, source: str, detail: str) -> DataFrame:
     """The deliveries whose payload is a valid JSON object from `source`, with the payload's fields as columns."""
-    event = f"source string, `detail-type` string, account string, region string, `time` string, detail struct<{detail}>"
+    event = f"{text_columns(['source', 'detail-type', 'account', 'region', 'time'])}, detail struct<{detail}>"
     # from_json ignores whatever follows the first value. A marker placed after the payload shows that nothing does.
     marked = F.concat(F.lit("["), "payload", F.lit(', {"source": "end"}]'))
     parsed = computed_once(F.from_json(marked, f"array<struct<{event}>>", _STRICT_JSON))

@@ -56,7 +56,8 @@ def start_arrival_load(
 def file_accounts(ledger: Ledger) -> DataFrame:
     """For each loaded version of a file, how many of its rows went to history and how many were rejected."""
     files, accepted, rejected = (
-        ledger.read(table).selectExpr(*VERSION_KEY, f"'{table}' AS kind") for table in (LOADED_FILES, HISTORY, QUARANTINE)
+        ledger.read(table).selectExpr(*VERSION_KEY, f"'{table}' AS kind")
+        for table in (LOADED_FILES, HISTORY, QUARANTINE)
     )
     return (
         files.union(accepted)

@@ -36,7 +36,9 @@ JOB_RUNS = KeyedTable(
     ["job_run_id"],
 )
 OPEN_CRAWLS = KeyedTable(
-    "crawls_without_load", "account string, region string, crawled_at timestamp_ntz", ["account", "region", "crawled_at"]
+    "crawls_without_load",
+    "account string, region string, crawled_at timestamp_ntz",
+    ["account", "region", "crawled_at"],
 )
 
 

@@ -48,7 +48,7 @@ def start_current_register(store: Store, raw: DataFrame, every: str | None = Non
 
 
 def current_register(store: Store) -> DataFrame:
-    """Each aircraft's last known records, their `last_date`, and whether the latest snapshot still has it (`active`)."""
+    """Each aircraft's last known records, their `last_date`, and whether that is the latest of all (`active`)."""
     latest = F.lit(store.marks.get("latest_snapshot")).cast("date")
     return _CURRENT.read(store).withColumn("active", F.col("last_date") == latest)
 
@@ -64,7 +64,8 @@ def start_claim_alerts(store: Store, raw: DataFrame, known_rows: DataFrame, ever
 
     def alert(change: Change, batch: DataFrame) -> None:
         old = claims(known_rows).union(change.read(CLAIM_ALERTS)).selectExpr("*", "true AS known")
-        seen = batch.selectExpr("*", "false AS known").union(old).groupBy(*_CLAIM).agg(F.expr("bool_or(known) AS known"))
+        both = batch.selectExpr("*", "false AS known").union(old)
+        seen = both.groupBy(*_CLAIM).agg(F.expr("bool_or(known) AS known"))
         change.append(CLAIM_ALERTS, seen.where("NOT known").drop("known"))
 
     with store.change() as change:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from snapledger.functions.columns import computed_once
 from snapledger.functions.text import plain_form
-from snapledger.operators.mapping import apply_mapping
+from snapledger.operators.mapping import apply_mapping, fit_lengths, normalize_serial
 from snapledger.operators.snapshots import dated
-from snapledger.register import PARTY_ROLES, STORED_NAMES
+from snapledger.register import MAX_LENGTH, PARTY_ROLES, RECORD, STORED_NAMES, Profile
 
 
 def records(raw: DataFrame) -> DataFrame:
@@ -32,6 +32,12 @@ def party_mentions(raw: DataFrame) -> DataFrame:
     return entries(raw).selectExpr("snapshot_date", "registration", mentions).where("name IS NOT NULL")
 
 
+def validated(rows: DataFrame, profile: Profile) -> DataFrame:
+    """Rows with the stored columns as a load would store them, and the `reason` for each that it would reject."""
+    converted = normalize_serial(rows, "serial_number", profile.serials)
+    return fit_lengths(converted, RECORD, MAX_LENGTH, profile.overlong)
+
+
 def with_plain_name(rows: DataFrame, name: str, plain: str) -> DataFrame:
     """Add the plain form of column `name` as `plain`, and leave out the rows where nothing of it remains."""
     return rows.withColumn(plain, computed_once(plain_form(name))).where(f"{plain} != ''")

@@ -1,26 +1,39 @@
+"""Fixtures. A test marked `query(name)` gets that named query's rows on its `data_dir` as `result`.
+
+On small tables a query mostly waits for Spark. So the marked tests come last, and their queries run side by side in the
+background while the other tests go ahead.
+"""
+
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from snapledger.queries import named_queries
 from snapledger.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
 
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda test: test.get_closest_marker("query") is not None)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # Short jobs finish sooner without the optimizing compiler.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "snapledger-tests",
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
-            # Short jobs finish sooner without the optimizing compiler.
-            "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch}/derby.log"
-            ),
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.stream.error.file={scratch}/derby.log",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests use one with daylight saving time.
@@ -50,3 +63,22 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(request, spark):
+    def run(name, folder):
+        return named_queries()[name](spark.newSession(), folder).toArrow().to_pylist()
+
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {
+        test: pool.submit(run, *marker.args, request.getfixturevalue(test.callspec.params["data_dir"]))
+        for test in request.session.items
+        for marker in test.iter_markers("query")
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, query_runs, data_dir):
+    return query_runs[request.node].result()

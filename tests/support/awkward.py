@@ -144,7 +144,8 @@ def _stored_tables(rng, raw):
 def _csv_body(rng):
     if rng.random() < 0.15:
         return rng.choice([b"", b"\r\n\n", b"\xef\xbb\xbf", b"<html>a;b</html>", b"immatriculation\n", b'""\n \n""\n'])
-    header = rng.sample(SOURCE_COLUMNS, rng.choice([1, 12, 13, 13])) + rng.choice([[], ["ÉTAT"], ["modele", ""], ["a\nb"]])
+    header = rng.sample(SOURCE_COLUMNS, rng.choice([1, 12, 13, 13]))
+    header += rng.choice([[], ["ÉTAT"], ["modele", ""], ["a\nb"]])
     text = io.StringIO()
     line_end = rng.choice(["\n", "\r\n"])
     quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
@@ -181,7 +182,8 @@ def _downloads(rng):
 
 
 def _landed_files(rng):
-    keys = [dated_key(stem, dt.date(2024, 2, 25) + dt.timedelta(days)) for stem in ["A", "a", "_B c%", "C_1"] for days in range(9)]
+    dates = [dt.date(2024, 2, 25) + dt.timedelta(days) for days in range(9)]
+    keys = [dated_key(stem, date) for stem in ["A", "a", "_B c%", "C_1"] for date in dates]
     keys = rng.sample(keys, 26) + [
         dated_key("A", dt.date(2024, 3, 9)) + ".tmp",
         dated_key("", dt.date(2024, 3, 9)),
@@ -206,7 +208,8 @@ def _deliveries(rng, events):
     for event in events + rng.choices(events, k=len(events) // 5):
         kept = {name: value for name, value in event.items() if rng.random() > 0.02}
         text = json.dumps(kept, indent=rng.choice([None, 1]))
-        payloads.append(rng.choice([text] * 25 + [text[:-1], f"{text} x", f"[{text}]", text.replace('"', "'"), text * 2]))
+        corrupted = [text[:-1], f"{text} x", f"[{text}]", text.replace('"', "'"), text * 2]
+        payloads.append(rng.choice([text] * 25 + corrupted))
     rng.shuffle(payloads)
     return [(number, NIGHT + dt.timedelta(seconds=rng.uniform(-9, 9e4)), text) for number, text in enumerate(payloads)]
 
@@ -241,7 +244,7 @@ def _job_events(rng):
             "jobRunId": rng.choice([f"run{rng.randrange(70)}"] * 15 + [None]),
             "glueCatalogId": rng.choice(["1", None]),
             "state": state,
-            "errorMessage": rng.choice([None, "", "\nlate", 'Row 12 of 3.5 "é"\r\n at 7', "Row 9 of 44.1 \"é\"\r", "٣"]),
+            "errorMessage": rng.choice([None, "", "\nlate", 'Row 12 of 3.5 "é"\r\n at 7', 'Row 9 of 44.1 "é"\r', "٣"]),
         }
         events.append(
             {
@@ -259,7 +262,7 @@ def _job_events(rng):
 def _run_metrics(rng):
     rows = [
         (
-            NIGHT + dt.timedelta(days=rng.randrange(2), minutes=rng.randrange(70), microseconds=rng.choice([0, -1, 5e6])),
+            NIGHT + dt.timedelta(rng.randrange(2), minutes=rng.randrange(70), microseconds=rng.choice([0, -1, 5e6])),
             rng.choice([0, 1, 1, 3, -1, None]),
             rng.choice(["fetch", "fetch", "Fetch", ""]),
             rng.choice([rng.uniform(0, 130_000)] * 6 + [120_000.0, float("nan"), None]),

@@ -11,7 +11,7 @@ from urllib.parse import urljoin
 
 from snapledger.register import SOURCE_COLUMNS
 from tests.support.awkward import dated_key
-from tests.support.tables import defined_result, table_rows
+from tests.support.tables import defined_rows, table_rows
 
 
 def hrefs(html):
@@ -101,7 +101,7 @@ class CsvFile:
 
 
 def file_accounts(folder):
-    reconciled = defined_result("arrival_reconciliation", folder).to_pylist()
+    reconciled = defined_rows("arrival_reconciliation", folder)
     announced = {row["version_id"] for row in reconciled if row["status"] == "matched"}
     for row in table_rows(folder, "landed_files"):
         if row["version_id"] in announced and row["object_key"].endswith(".csv"):

@@ -76,12 +76,12 @@ def assert_same_rows(actual, expected):
     assert not surplus and not missing, f"surplus: {surplus.most_common(3)}, missing: {missing.most_common(3)}"
 
 
-def defined_result(name, folder):
-    """What a query's SQL definition gives on a folder of input tables, as an Arrow table."""
+def defined_rows(name, folder):
+    """What a query's SQL definition gives on a folder of input tables."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        return pa.table(database.sql(sql_definitions()[name]))
+        return pa.table(database.sql(sql_definitions()[name])).to_pylist()
 
 
 def _comparable(value):

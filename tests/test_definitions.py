@@ -4,34 +4,22 @@ import pytest
 
 from snapledger.definitions import sql_definitions
 from snapledger.queries import named_queries
-from tests.support.runs import QueryRuns
-from tests.support.tables import assert_same_rows, defined_result
-
-
-@pytest.fixture(scope="module")
-def runs(request, spark):
-    """Starts the query of every selected test of this module."""
-    started = QueryRuns(spark)
-    for test in request.session.items:
-        if test.module is request.module:
-            started.start(test.callspec.params["name"], request.getfixturevalue(test.callspec.params["tables"]))
-    yield started
-    started.close()
-
-
-@pytest.mark.parametrize("name", sql_definitions())
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_query_returns_what_its_definition_states(request, runs, tables, name):
-    folder = request.getfixturevalue(tables)
-    result, expected = runs.start(name, folder).result(), defined_result(name, folder)
-    assert expected.num_rows, "the data doesn't exercise this query"
-    assert result.column_names == expected.column_names
-    assert_same_rows(result.to_pylist(), expected.to_pylist())
-
-
-@pytest.mark.parametrize("name", named_queries())
-@pytest.mark.parametrize("tables", ["empty_dir"])
-def test_query_copes_with_empty_tables(request, runs, tables, name):
-    folder = request.getfixturevalue(tables)
-    expected = defined_result(name, folder).to_pylist() if name in sql_definitions() else []
-    assert_same_rows(runs.start(name, folder).result().to_pylist(), expected)
+from tests.support.tables import assert_same_rows, defined_rows
+
+
+def each_of(names):
+    return pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.query(name)) for name in names])
+
+
+@each_of(sql_definitions())
+def test_query_returns_what_its_definition_states(name, result, data_dir):
+    expected = defined_rows(name, data_dir)
+    assert expected, "the data doesn't exercise this query"
+    assert_same_rows(result, expected)
+    assert list(result[0]) == list(expected[0])
+
+
+@each_of(named_queries())
+@pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
+def test_query_copes_with_empty_tables(name, result, data_dir):
+    assert_same_rows(result, defined_rows(name, data_dir) if name in sql_definitions() else [])

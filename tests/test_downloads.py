@@ -7,13 +7,11 @@ from urllib.parse import urljoin
 
 import pytest
 
-from snapledger.plans.acquisition import OUTCOMES, acquire, daily_acquisition_query, fetch_outcome_query
-from snapledger.plans.file_load import download_and_load, page_to_ledger_query
+from snapledger.plans.acquisition import OUTCOMES, acquire
+from snapledger.plans.file_load import download_and_load
 from snapledger.plans.ledger import HISTORY, QUARANTINE, Ledger
 from snapledger.plans.recovery_drill import LoadStopped, StoppingLedger
-from snapledger.reports.visits import first_link_query, resolve_links_query
 from snapledger.sources.store import Store
-from snapledger.streaming.download_monitor import stream_fetch_alarm_query
 from tests.support import by_hand
 from tests.support.tables import assert_same_rows, frame, table_rows
 
@@ -30,48 +28,54 @@ def download(spark, number, body, stem="A"):
     )
 
 
-def test_first_link(spark, data_dir):
+@pytest.mark.query("first_link")
+def test_first_link(result, data_dir):
     expected = [(page["page_id"], by_hand.first_link(page["html"])) for page in table_rows(data_dir, "listing_pages")]
-    assert_same_rows(first_link_query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_resolve_links(spark, data_dir):
+@pytest.mark.query("resolve_links")
+def test_resolve_links(result, data_dir):
     expected = [
         (page["page_id"], number, href, urljoin(page["base_url"], href))
         for page in table_rows(data_dir, "listing_pages")
         for number, href in enumerate(by_hand.hrefs(page["html"]), 1)
     ]
-    assert_same_rows(resolve_links_query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_fetch_outcome(spark, data_dir):
+@pytest.mark.query("fetch_outcome")
+def test_fetch_outcome(result, data_dir):
     expected = [
         (page["page_id"], page["csv_url"], page["response"] and page["response"]["response_id"], page["status_code"])
         for page in by_hand.outcomes(data_dir)
     ]
     assert {status for *_, status in expected} == {200, 404, 500}
-    assert_same_rows(fetch_outcome_query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_fetch_alarm(spark, data_dir):
-    assert_same_rows(stream_fetch_alarm_query(spark, data_dir), by_hand.fetch_alarms(data_dir))
+@pytest.mark.query("stream_fetch_alarm")
+def test_fetch_alarm(result, data_dir):
+    assert_same_rows(result, by_hand.fetch_alarms(data_dir))
 
 
-def test_daily_acquisition(spark, data_dir):
+@pytest.mark.query("daily_acquisition")
+def test_daily_acquisition(result, data_dir):
     expected = []
     for key, page in by_hand.landed_downloads(data_dir).items():
         body = page["response"]["body"] or b""
         expected.append((key, page["page_id"], len(body), hashlib.sha256(body).hexdigest()))
-    assert_same_rows(daily_acquisition_query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_page_to_ledger(spark, data_dir):
+@pytest.mark.query("page_to_ledger")
+def test_page_to_ledger(result, data_dir):
     dates = defaultdict(list)
     for page in by_hand.landed_downloads(data_dir).values():
         for record in by_hand.CsvFile.parse(page["response"]["body"]).accepted():
             dates[record].append(page["fetched_at"].date())
     expected = [(*record, min(seen), len(seen)) for record, seen in dates.items()]
-    assert_same_rows(page_to_ledger_query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_only_a_later_download_replaces_the_file_of_its_day(spark, tmp_path):

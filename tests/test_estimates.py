@@ -9,7 +9,6 @@ import pytest
 
 from snapledger.register import PARTY_ROLES, SOURCE_COLUMNS, STORED_NAMES
 from snapledger.reports import estimates
-from snapledger.reports.operations import approx_duration_quantiles_query
 from snapledger.sources.store import Store
 from snapledger.sources.tables import read_table
 from snapledger.views import records
@@ -29,8 +28,9 @@ def numbered_snapshot(spark, day, numbers, tasks):
     return spark.range(*numbers, 1, tasks).selectExpr(*values, "'2024' AS year", "'Jan' AS month", f"'0{day}' AS day")
 
 
-def test_record_growth(spark, data_dir):
-    estimated = {row["snapshot_date"]: row for row in dicts(estimates.approx_record_growth_query(spark, data_dir))}
+@pytest.mark.query("approx_record_growth")
+def test_record_growth(spark, result, data_dir):
+    estimated = {row["snapshot_date"]: row for row in result}
     seen = set()
     for date, rows in records_by_date(spark, data_dir).items():
         seen.update(rows)
@@ -49,10 +49,11 @@ def test_record_growth_needs_only_the_new_snapshot(spark, tmp_path):
     assert growth == pytest.approx([60_000, 100_000], rel=0.05)
 
 
-def test_snapshot_overlap(spark, data_dir):
+@pytest.mark.query("approx_snapshot_overlap")
+def test_snapshot_overlap(spark, result, data_dir):
     sets = {date: set(rows) for date, rows in records_by_date(spark, data_dir).items()}
     exact = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(sets, 2)}
-    found = dicts(estimates.approx_snapshot_overlap_query(spark, data_dir))
+    found = result
     assert {(row["date_a"], row["date_b"]): row["similarity"] for row in found} == pytest.approx(exact, abs=0.05)
 
 
@@ -62,12 +63,14 @@ def test_large_equal_snapshots_overlap_exactly_whatever_their_layout(spark):
         .union(numbered_snapshot(spark, 2, (0, 60_000), 7))
         .union(numbered_snapshot(spark, 3, (20_000, 80_000), 2))
     )
-    found = {(row["date_a"].day, row["date_b"].day): row["similarity"] for row in dicts(estimates.snapshot_overlap(raw))}
+    overlaps = dicts(estimates.snapshot_overlap(raw))
+    found = {(row["date_a"].day, row["date_b"].day): row["similarity"] for row in overlaps}
     assert found == {(1, 2): 1.0, (1, 3): pytest.approx(0.5, abs=0.05), (2, 3): pytest.approx(0.5, abs=0.05)}
 
 
-def test_frequent_parties(spark, data_dir):
-    found = dicts(estimates.approx_frequent_parties_query(spark, data_dir))
+@pytest.mark.query("approx_frequent_parties")
+def test_frequent_parties(result, data_dir):
+    found = result
     rows = [{STORED_NAMES[name]: row[name] for name in SOURCE_COLUMNS} for row in table_rows(data_dir, "registry_raw")]
     for role, (column, _) in PARTY_ROLES.items():
         counts = Counter(row[column] for row in rows if row[column])
@@ -85,12 +88,13 @@ def test_a_frequent_party_is_found_among_very_many_rare_ones(spark):
     assert (found["party"], found["estimated_rows"]) == ("frequent", pytest.approx(2000, abs=1000))
 
 
-def test_duration_quantiles(spark, data_dir):
+@pytest.mark.query("approx_duration_quantiles")
+def test_duration_quantiles(result, data_dir):
     days: dict[dt.date, list[float]] = defaultdict(list)
     for row in table_rows(data_dir, "run_metrics"):
         if row["duration_ms"] is not None and not math.isnan(row["duration_ms"]):
             days[row["ts"].date()].append(row["duration_ms"])
-    for row in dicts(approx_duration_quantiles_query(spark, data_dir)):
+    for row in result:
         durations = sorted(days.pop(row["run_date"]))
         assert (row["calls"], row["at_limit"]) == (len(durations), sum(value >= 120_000 for value in durations))
         for name, quantile in {"p50": 0.5, "p95": 0.95, "p99": 0.99}.items():

@@ -57,7 +57,8 @@ def test_integer_serial(spark):
 @given(st.lists(st.none() | st.text("aZ9 -_'\t\néÉéßİØǅДя한²\U0001f6e9", max_size=12), min_size=20))
 def test_plain_form(spark, texts):
     def plain(text):
-        bare = "".join(char for char in unicodedata.normalize("NFD", text or "") if unicodedata.category(char)[0] != "M")
+        decomposed = unicodedata.normalize("NFD", text or "")
+        bare = "".join(char for char in decomposed if not unicodedata.category(char).startswith("M"))
         return re.sub(r"[\W_]+", " ", bare.lower()).strip()
 
     assert_maps(spark, "text string", plain_form("text"), [(text, plain(text)) for text in texts])

@@ -3,20 +3,14 @@
 import datetime as dt
 from collections import defaultdict
 
-from snapledger.plans.crawl import (
-    CATALOG,
-    DRIFT_LOG,
-    catalog_crawl_query,
-    crawl,
-    schema_discover_query,
-    schema_drift_query,
-)
-from snapledger.plans.file_load import csv_register_load_query, load_newest_files
-from snapledger.plans.landing import MALFORMED_ROWS, scan_landed_files, snapshot_scan_query
+import pytest
+
+from snapledger.plans.crawl import CATALOG, DRIFT_LOG, crawl
+from snapledger.plans.file_load import load_newest_files
+from snapledger.plans.landing import MALFORMED_ROWS, scan_landed_files
 from snapledger.plans.ledger import FIRST_SEEN, HISTORY, QUARANTINE, Ledger
 from snapledger.register import SOURCE_COLUMNS
 from snapledger.sources.store import Store
-from snapledger.streaming.ingest import arrival_triggered_load_query
 from tests.support import by_hand
 from tests.support.awkward import dated_key
 from tests.support.by_hand import CsvFile
@@ -29,15 +23,18 @@ def newest_files(data_dir):
     return [(key, row, CsvFile.parse(row["body"])) for key, row in by_hand.newest_csv_versions(data_dir).items()]
 
 
-def test_catalog(spark, data_dir):
+@pytest.mark.query("catalog_crawl")
+def test_catalog(result, data_dir):
     expected = [
-        (key, row["version_id"], *by_hand.folder_values(key), file.encoding, file.delimiter, file.header, len(file.rows))
+        (key, row["version_id"], *by_hand.folder_values(key))
+        + (file.encoding, file.delimiter, file.header, len(file.rows))
         for key, row, file in newest_files(data_dir)
     ]
-    assert_same_rows(catalog_crawl_query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_schema_discover(spark, data_dir):
+@pytest.mark.query("schema_discover")
+def test_schema_discover(result, data_dir):
     sightings = defaultdict(list)
     for _, row, file in newest_files(data_dir):
         for name in set(file.header):
@@ -46,37 +43,41 @@ def test_schema_discover(spark, data_dir):
     for name, seen in sightings.items():
         places, times = zip(*seen)
         expected.append((name, len(seen), min(places), max(places), min(times), max(times), name in SOURCE_COLUMNS))
-    assert_same_rows(schema_discover_query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_schema_drift(spark, data_dir):
+@pytest.mark.query("schema_drift")
+def test_schema_drift(result, data_dir):
     expected = [
         (key, name, "added" if name in file.header else "missing")
         for key, _, file in newest_files(data_dir)
         for name in set(file.header) ^ set(SOURCE_COLUMNS)
     ]
-    assert_same_rows(schema_drift_query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_snapshot_scan(spark, data_dir):
+@pytest.mark.query("snapshot_scan")
+def test_snapshot_scan(result, data_dir):
     expected = [
         (key, *record, *by_hand.folder_values(key))
         for key, _, file in newest_files(data_dir)
         for record in file.well_formed()
     ]
-    assert_same_rows(snapshot_scan_query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_csv_register_load(spark, data_dir):
+@pytest.mark.query("csv_register_load")
+def test_csv_register_load(result, data_dir):
     dated = {by_hand.stem_and_date(key): file for key, _, file in newest_files(data_dir) if by_hand.stem_and_date(key)}
     latest = dict(sorted(dated))
     expected = [(stem, date, *record) for stem, date in latest.items() for record in dated[stem, date].accepted()]
     assert expected
-    assert_same_rows(csv_register_load_query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_arrival_triggered_load(spark, data_dir):
-    assert_same_rows(arrival_triggered_load_query(spark, data_dir), by_hand.file_accounts(data_dir))
+@pytest.mark.query("arrival_triggered_load")
+def test_arrival_triggered_load(result, data_dir):
+    assert_same_rows(result, by_hand.file_accounts(data_dir))
 
 
 def test_later_crawls_take_only_new_and_replaced_files(spark, tmp_path):
@@ -95,7 +96,8 @@ def test_later_crawls_take_only_new_and_replaced_files(spark, tmp_path):
 
 def test_scan_sets_malformed_rows_aside(spark, tmp_path):
     store = Store(spark, tmp_path)
-    files = frame(spark, "landed_files", [("v1", "a.csv", NOON, b"modele;x\nTB9;1\nTB10\n"), ("v2", "b.csv", NOON, b"")])
+    versions = [("v1", "a.csv", NOON, b"modele;x\nTB9;1\nTB10\n"), ("v2", "b.csv", NOON, b"")]
+    files = frame(spark, "landed_files", versions)
     assert_same_rows(scan_landed_files(store, files).select("modele"), [("TB9",)])
     assert_same_rows(store.read(MALFORMED_ROWS), [("a.csv", "v1", "malformed: 1 fields, not 2", "TB10")])
 

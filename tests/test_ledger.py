@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from snapledger.operators.snapshots import Calendar
-from snapledger.plans.daily_load import daily_register_load_legacy_query, daily_register_load_query, load_latest_snapshot
+from snapledger.plans.daily_load import load_latest_snapshot
 from snapledger.plans.export import REJECTED, export_latest_snapshot
 from snapledger.plans.ledger import FIRST_SEEN, HISTORY, QUARANTINE, Ledger
 from snapledger.plans.maintenance import repair_first_seen, roll_back_day
@@ -20,7 +20,7 @@ from snapledger.register import LEGACY, RECORD, SOURCE_COLUMNS, STANDARD
 from snapledger.sources.jdbc import Database, append_rows
 from snapledger.sources.store import Store
 from snapledger.sources.tables import read_table
-from tests.support.tables import assert_same_rows, defined_result, dicts, frame, raw_row, table_rows
+from tests.support.tables import assert_same_rows, defined_rows, dicts, frame, raw_row, table_rows
 
 
 def snapshot(spark, day, *owners):
@@ -50,13 +50,22 @@ def assert_added(result, data_dir, **expected):
         assert min(row["id"] for row in added) > max(row["id"] for row in table_rows(data_dir, f"stored_{target}"))
 
 
-def test_daily_load(spark, data_dir):
-    accepted = [tuple(row.values()) for row in defined_result("jdbc_append", data_dir).to_pylist()]
+@pytest.mark.query("daily_register_load")
+def test_daily_load(result, data_dir):
+    accepted = [tuple(row.values()) for row in defined_rows("jdbc_append", data_dir)]
     unseen = set(accepted) - stored_records(data_dir)
-    assert_added(daily_register_load_query(spark, data_dir), data_dir, history=accepted, first_seen=unseen)
+    assert_added(result, data_dir, history=accepted, first_seen=unseen)
 
 
-def test_daily_load_under_the_legacy_profile(spark, data_dir):
+@pytest.mark.query("stamp_load_time")
+def test_dry_run_accepts_what_the_daily_load_does(result, data_dir):
+    accepted = [(*row.values(), dt.datetime(2025, 1, 2, 0, 5), None) for row in defined_rows("jdbc_append", data_dir)]
+    assert_same_rows([row for row in result if row["reason"] is None], accepted)
+    assert len(result) == len(defined_rows("latest_snapshot", data_dir))
+
+
+@pytest.mark.query("daily_register_load_legacy")
+def test_daily_load_under_the_legacy_profile(result, data_dir):
     raw = table_rows(data_dir, "registry_raw")
     latest = max((row["month"], row["day"]) for row in raw)
     accepted = []
@@ -67,7 +76,7 @@ def test_daily_load_under_the_legacy_profile(spark, data_dir):
             accepted.append(tuple(row[name] and row[name][:255] for name in SOURCE_COLUMNS))
     unseen = [record for record in accepted if None in record]
     unseen += {record for record in accepted if None not in record} - stored_records(data_dir)
-    assert_added(daily_register_load_legacy_query(spark, data_dir), data_dir, history=accepted, first_seen=unseen)
+    assert_added(result, data_dir, history=accepted, first_seen=unseen)
 
 
 def test_a_record_that_returns_keeps_its_first_time_and_a_load_id_counts_once(spark, tmp_path):
@@ -105,7 +114,7 @@ def test_loading_orders_in_two_goes_equals_loading_them_at_once(spark, awkward_d
     version = ledger.version
     load_orders(ledger, raw, requests)
     assert ledger.version == version
-    assert_same_rows(load_accounts(ledger), defined_result("load_batch", awkward_dir).to_pylist())
+    assert_same_rows(load_accounts(ledger), defined_rows("load_batch", awkward_dir))
 
 
 def test_repair_removes_the_copies_that_legacy_loads_leave(spark, tmp_path):

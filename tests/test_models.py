@@ -32,8 +32,8 @@ def scores_by(key, scored):
 
 def fleet(spark, *types):
     """One snapshot with so many aircraft of each manufacturer and model."""
-    kinds = [(manufacturer, model) for count, manufacturer, model in types for _ in range(count)]
-    rows = [raw_row(DAY, registration=f"F-{n}", manufacturer=kind[0], type_aircraft=kind[1]) for n, kind in enumerate(kinds)]
+    kinds = [{"manufacturer": maker, "type_aircraft": model} for count, maker, model in types for _ in range(count)]
+    rows = [raw_row(DAY, registration=f"F-{number}", **kind) for number, kind in enumerate(kinds)]
     return frame(spark, "registry_raw", rows)
 
 
@@ -44,7 +44,8 @@ def matcher(spark, sample_dir):
 
 
 def test_pair_scores_separate_the_held_out_pairs(spark, sample_dir, tmp_path):
-    store, labels = Store(spark, tmp_path), {row["pair_id"]: row["same_party"] for row in table_rows(sample_dir, "party_pairs")}
+    store = Store(spark, tmp_path)
+    labels = {row["pair_id"]: row["same_party"] for row in table_rows(sample_dir, "party_pairs")}
     scored = dicts(score_pairs(store, read_table(spark, sample_dir, "party_pairs"), QUERY_TEST_START))
     area = area_under_curve([(row["score"], labels[row["pair_id"]]) for row in scored if row["subset"] == "test"])
     assert area >= 0.85
@@ -116,7 +117,8 @@ def test_manufacturers_are_predicted_for_new_aircraft(spark, data_dir, sample_di
 
 
 def test_gaps_and_outliers_among_manufacturers_get_a_proposal(spark):
-    raw = fleet(spark, (20, "Robin", "DR 400"), (1, "Socata", "DR 400"), (1, "", "DR-400 B"), (2, "X", "T1"), (1, "Y", "T1"))
+    clear = [(20, "Robin", "DR 400"), (1, "Socata", "DR 400"), (1, "", "DR-400 B")]
+    raw = fleet(spark, *clear, (2, "X", "T1"), (1, "Y", "T1"))
     assert_same_rows(
         doubtful_manufacturers(raw).select("registration", "finding", "predicted_manufacturer"),
         [("F-20", "doubtful", "Robin"), ("F-21", "missing", "Robin")],

@@ -15,7 +15,6 @@ from snapledger.operators.ids import with_repeatable_ids
 from snapledger.operators.mapping import apply_mapping, fit_lengths
 from snapledger.operators.sequences import POSITIONS_PER_BLOCK, consecutive_runs
 from snapledger.operators.similarity import similar_pairs, spelling_blocks
-from snapledger.reports.snapshots import assign_ids_query
 from snapledger.sources.tables import read_table
 from snapledger.views import records
 from tests.support.tables import assert_same_rows, dicts, frame, table_rows
@@ -64,8 +63,9 @@ def test_a_large_side_is_thinned_only_by_a_small_one(spark):
     assert joins.narrowed_to(large, small, ["id"], joins.BROADCAST_HASHES + 1) is large
 
 
-def test_ids_continue_the_stored_ones_and_rise_with_the_date(spark, data_dir):
-    rows = sorted(dicts(assign_ids_query(spark, data_dir)), key=lambda row: row["id"])
+@pytest.mark.query("assign_ids")
+def test_ids_continue_the_stored_ones_and_rise_with_the_date(spark, result, data_dir):
+    rows = sorted(result, key=lambda row: row["id"])
     ids, dates = [row.pop("id") for row in rows], [row["snapshot_date"] for row in rows]
     assert len(set(ids)) == len(ids)
     assert ids[0] > max(0, *(row["id"] for row in table_rows(data_dir, "stored_history")))
@@ -102,13 +102,14 @@ def test_forward_as_of_join(spark):
     for key, time, number in left:
         near = [(at, match) for k, at, match in right if key and k == key and 0 <= (at - time).total_seconds() <= 5]
         expected.append((number, min(near)[1] if near else None))
-    sides = frame(spark, "k string, t timestamp_ntz, n int", left), frame(spark, "k string, t timestamp_ntz, m int", right)
+    sides = (frame(spark, f"k string, t timestamp_ntz, {name} int", side) for name, side in zip("nm", (left, right)))
     assert_same_rows(joins.first_following(*sides, ["k"], "t", 5, ["m"]).select("n", "following.m"), expected)
 
 
 def test_components_of_long_chains_and_hubs_when_no_task_sees_the_graph(spark):
     groups = [[f"chain{n:03}" for n in range(300)], [f"star{n}" for n in range(200)], ["x", "y"]]
-    edges = [*itertools.pairwise(groups[0]), *((name, "star7") for name in groups[1]), ("x", "y"), ("y", "x"), ("z", "z")]
+    edges = [*itertools.pairwise(groups[0]), *((name, "star7") for name in groups[1])]
+    edges += [("x", "y"), ("y", "x"), ("z", "z")]
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     found = defaultdict(list)
@@ -117,9 +118,9 @@ def test_components_of_long_chains_and_hubs_when_no_task_sees_the_graph(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 
 
-def test_nearest_origins(spark):
+def test_nearest_origins_across_cycles_and_a_long_chain(spark):
     rng = random.Random(2)
-    nodes = [f"n{number:03}" for number in range(120)]
+    nodes = [f"n{number:03}" for number in range(250)]
     edges = [(rng.choice(nodes[:100]), rng.choice(nodes[:100])) for _ in range(150)]
     edges += [*itertools.pairwise(nodes[100:]), (nodes[-1], nodes[105]), ("ring1", "ring2"), ("ring2", "ring1")]
     origins = [*nodes[:5], nodes[100], "alone"]
@@ -151,7 +152,8 @@ def test_splitting_large_buckets_misses_no_similar_pair(spark, threshold, bucket
     texts = sorted({*random_words(4, 300, "ab", 9), *random_words(5, 300, "abc", 30), *("c" * n for n in range(3, 20))})
     grams = {text: {text[i : i + 3] for i in range(len(text) - 2)} for text in texts if len(text) > 2}
     likeness = {
-        (a, b): Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b])) for a, b in itertools.combinations(grams, 2)
+        (a, b): Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b]))
+        for a, b in itertools.combinations(grams, 2)
     }
     assert_same_rows(
         similar_pairs(frame(spark, "text string", zip(texts)), threshold, bucket_size),

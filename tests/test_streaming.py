@@ -13,7 +13,7 @@ from snapledger.reports.stored import with_history_rows
 from snapledger.sources.tables import read_table, stream_table
 from snapledger.streaming import download_monitor, ingest, job_monitor, register_state
 from tests.support import by_hand
-from tests.support.tables import assert_same_rows, defined_result, deliver, frame, raw_row, table_rows
+from tests.support.tables import assert_same_rows, defined_rows, deliver, frame, raw_row, table_rows
 
 PIECES = 3
 
@@ -44,7 +44,7 @@ def streamed(spark, awkward_dir, tmp_path):
 
 @pytest.fixture
 def expected(awkward_dir):
-    return lambda name: defined_result(name, awkward_dir).to_pylist()
+    return lambda name: defined_rows(name, awkward_dir)
 
 
 def test_ingest(streamed, expected):
