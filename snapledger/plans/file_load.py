@@ -24,12 +24,12 @@ FetchBodies = Callable[[DataFrame, int], DataFrame]
 
 
 def load_new_versions(ledger: Ledger, change: Change, versions: DataFrame, fetch: FetchBodies) -> Load | None:
-    """Load those of the distinct `versions` (object_key, version_id, timestamp) that weren't loaded before."""
-    unloaded = versions.select(*VERSION_KEY, "timestamp").join(change.read(LOADED_FILES), VERSION_KEY, "left_anti")
-    noted = change.append(LOADED_FILES, unloaded)
+    """Load those of the distinct `versions` (object_key, version_id, landed_at, timestamp) that are new."""
+    noted = change.append(LOADED_FILES, versions.join(change.read(LOADED_FILES), VERSION_KEY, "left_anti"))
     if not noted.rows:
         return None
-    rows = read_rows(fetch(change.read(LOADED_FILES, [noted]), noted.rows), SOURCE_COLUMNS)
+    files = fetch(change.read(LOADED_FILES, [noted]), noted.rows)
+    rows = read_rows(files, SOURCE_COLUMNS, ledger.profile.empty_fields)
     return ledger.load(change, apply_mapping(rows, STORED_NAMES, keep=[*VERSION_KEY, "timestamp", "reason", "line"]))
 
 
@@ -51,7 +51,7 @@ def download_and_load(
     """
     acquire(ledger, pages, responses, landing, prefix)
     landed = DOWNLOADS.read(ledger).selectExpr(
-        "object_key", "concat('response-', response_id) AS version_id", "fetched_at AS timestamp"
+        "object_key", "'response-' || response_id AS version_id", "fetched_at AS landed_at", "fetched_at AS timestamp"
     )
     with ledger.change() as change:
         return load_new_versions(ledger, change, landed, lambda keys, _: get_objects(keys, landing))
@@ -59,7 +59,7 @@ def download_and_load(
 
 def mirror_newest_files(versions: DataFrame, landing: str, prefix: str = KEY_PREFIX) -> int:
     """Copy each register's newest file from a bucket's inventory into a landing folder; return how many there were."""
-    newest, count = materialize_counted(newest_per_register(versions, prefix).select(*VERSION_KEY))
+    newest, count = materialize_counted(newest_per_register(versions, prefix).select(*VERSION_KEY, "landed_at"))
     return put_objects(with_bodies(newest, count, versions), landing).count()
 
 

@@ -7,7 +7,7 @@ from snapledger.operators.snapshots import Calendar, dated, on_dates
 from snapledger.register import SOURCE_COLUMNS
 from snapledger.session import materialize_counted, work_folder
 from snapledger.sources.csv_bodies import read_rows
-from snapledger.sources.csv_folders import land_day, land_snapshots, scan_snapshots
+from snapledger.sources.csv_folders import land_snapshots, scan_snapshots
 from snapledger.sources.inventory import VERSION_KEY, csv_versions, newest_versions, with_bodies
 from snapledger.sources.store import Store
 from snapledger.sources.tables import read_table
@@ -20,7 +20,7 @@ def scan_landed_files(store: Store, versions: DataFrame) -> DataFrame:
 
     Rows that don't fit their header are left out and written to the store with their file and the reason.
     """
-    newest, count = materialize_counted(newest_versions(csv_versions(versions.drop("body"))).select(*VERSION_KEY))
+    newest, count = materialize_counted(newest_versions(csv_versions(versions.drop("body"))))
     folders = key_folder_values("object_key")
     rows = read_rows(with_bodies(newest, count, versions).withColumns(folders), SOURCE_COLUMNS)
     with store.change() as change:
@@ -38,6 +38,6 @@ def snapshot_land_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every snapshot as CSV, land the newest again without its unmarked rows, and read all folders back."""
     raw, root = read_table(spark, data_dir, "registry_raw"), work_folder(spark, "landing")
     land_snapshots(dated(raw), root)
-    for newest in Calendar.of(raw).dates[-1:]:
-        land_day(on_dates(raw, [newest]).where("immatriculation != ''").selectExpr(*SOURCE_COLUMNS), root, newest)
+    newest = Calendar.of(raw).dates[-1:]
+    land_snapshots(dated(on_dates(raw, newest)).where("immatriculation != ''"), root, newest)
     return scan_snapshots(spark, root, SOURCE_COLUMNS)

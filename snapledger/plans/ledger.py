@@ -32,7 +32,7 @@ _SCHEMAS = {
     FIRST_SEEN: f"{STORED_SCHEMA}, load_id bigint",
     QUARANTINE: f"timestamp timestamp_ntz, {_ORIGIN}, reason string, line string, {text_columns(RECORD)}",
     LOADS: SCHEMAS["load_requests"],
-    LOADED_FILES: "object_key string, version_id string, timestamp timestamp_ntz",
+    LOADED_FILES: "object_key string, version_id string, landed_at timestamp_ntz, timestamp timestamp_ntz",
 }
 
 # Kept with each part, so that a load needn't scan for the next id, nor a rollback for the parts of a day.

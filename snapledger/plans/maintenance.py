@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.times import period_number
+from snapledger.functions.times import period_number, timestamp_literal
 from snapledger.operators.joins import narrowed_to
 from snapledger.operators.sequences import consecutive_runs, with_running_total
 from snapledger.plans.ledger import FIRST_SEEN, HISTORY, PART_MEASURES, Ledger
@@ -71,6 +71,13 @@ def compact_history(history: DataFrame) -> DataFrame:
     )
 
 
+def restore_load(compacted: DataFrame, load_ts: datetime.datetime) -> DataFrame:
+    """The records of the load at `load_ts` and the `copies` of each, from the compacted history."""
+    return compacted.where(timestamp_literal(load_ts).between(F.col("first_ts"), F.col("last_ts"))).select(
+        *RECORD, "copies"
+    )
+
+
 def write_compacted_history(ledger: Ledger) -> None:
     """Store the compacted form of the ledger's history as a table of its own."""
     with ledger.change() as change:

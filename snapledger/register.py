@@ -44,12 +44,14 @@ class Profile:
     serials: whether serial numbers stay text or pass through a 32-bit integer.
     nulls: whether nulls match each other when first-seen looks for a record.
     overlong: whether a value that doesn't fit its column sets the row aside or fails the load.
+    empty_fields: whether an empty field of a landed file is stored as null or as empty text.
     """
 
     folder_order: Literal["date", "text"] = "date"
     serials: Literal["text", "integer"] = "text"
     nulls: Literal["equal", "distinct"] = "equal"
     overlong: Literal["quarantine", "fail"] = "quarantine"
+    empty_fields: Literal["null", "text"] = "null"
 
 
 STANDARD = Profile()

@@ -1,12 +1,17 @@
-"""The health of the landing bucket: days without a file, files that don't change, and events that don't match."""
+"""The health of the landing bucket: files that are missing, stale or faulty, and events that don't match."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.functions.columns import computed_once
 from snapledger.functions.times import seconds_between
+from snapledger.operators.mapping import apply_mapping
+from snapledger.register import SOURCE_COLUMNS, STANDARD, STORED_NAMES
+from snapledger.sources.csv_bodies import read_rows
 from snapledger.sources.events import object_arrivals
 from snapledger.sources.inventory import VERSION_KEY, dated_versions, newest_versions
 from snapledger.sources.tables import read_table
+from snapledger.views import validated
 
 # A register has at most one key per calendar day.
 _BY_DAY = "OVER (PARTITION BY stem ORDER BY snapshot_date)"
@@ -50,6 +55,24 @@ def stale_files(versions: DataFrame) -> DataFrame:
     )
 
 
+def file_rejections(versions: DataFrame) -> DataFrame:
+    """Per register and reason, the rows that loads would reject from any of its file versions."""
+    carried = ["stem", "snapshot_date", "version_id", "reason"]
+    rows = apply_mapping(read_rows(dated_versions(versions), SOURCE_COLUMNS), STORED_NAMES, keep=carried)
+    return (
+        validated(rows, STANDARD)
+        .withColumn("reason", computed_once(F.col("reason")))
+        .where("reason IS NOT NULL")
+        .groupBy("stem", "reason")
+        .agg(
+            F.expr("count(*) AS rejected_rows"),
+            F.expr("count(DISTINCT version_id) AS files"),
+            F.expr("min(snapshot_date) AS first_date"),
+            F.expr("max(snapshot_date) AS last_date"),
+        )
+    )
+
+
 def arrival_reconciliation(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
     """Every version that is stored or announced, with its deliveries and how long the first one took."""
     announced = (
@@ -77,6 +100,11 @@ def stale_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_files(read_table(spark, data_dir, "landed_files"))
 
 
+def file_rejections_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which registers deliver rows that can't be loaded, and why."""
+    return file_rejections(read_table(spark, data_dir, "landed_files"))
+
+
 def arrival_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored versions matched with their arrival events."""
     deliveries, versions = read_table(spark, data_dir, "arrival_events"), read_table(spark, data_dir, "landed_files")

@@ -34,6 +34,25 @@ def partition_list(raw: DataFrame) -> DataFrame:
     )
 
 
+def load_coverage(raw: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every folder that exists or was ordered, with its loads, how late the first came, and the first fault found."""
+    ordered = requests.groupBy(*FOLDER_COLUMNS).agg(
+        F.expr("count(DISTINCT load_id) AS loads"), F.expr("min(load_ts) AS first_load_ts")
+    )
+    status = """
+        CASE WHEN row_count = 0 THEN 'no_folder'
+             WHEN loads = 0 THEN 'never_loaded'
+             WHEN loads > 1 THEN 'reloaded'
+             WHEN days_late > 0 THEN 'late'
+             ELSE 'ok' END AS status"""
+    return (
+        folder_sizes(raw)
+        .join(ordered, list(FOLDER_COLUMNS), "full")
+        .fillna(0)
+        .selectExpr("* EXCEPT (snapshot_date)", "datediff(date(first_load_ts), snapshot_date) AS days_late", status)
+    )
+
+
 def register_as_of(raw: DataFrame, requests: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
     """For the start of each day (`as_of`), the distinct records of the latest snapshot that had been loaded by then."""
     picks = (
@@ -63,6 +82,11 @@ def partition_list_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_list(read_table(spark, data_dir, "registry_raw"))
 
 
+def load_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which folders were loaded never, late or twice, and which orders name no folder."""
+    return load_coverage(read_table(spark, data_dir, "registry_raw"), read_table(spark, data_dir, "load_requests"))
+
+
 def latest_partition_key_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder that a load would take under each `folder_order`. The text order names no year."""
     raw = read_table(spark, data_dir, "registry_raw")

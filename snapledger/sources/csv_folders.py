@@ -1,17 +1,26 @@
-"""Snapshots as CSV files of one dialect in year=/month=/day= folders, read and written by Spark's CSV source."""
+"""Snapshots as CSV files of one dialect in year=/month=/day= folders, read and written by Spark's CSV source.
+
+Each landing writes a subfolder of its own into the folders of its days, and one commit then makes those the days'
+content. As in a versioned bucket, a day is thus replaced all at once, and a landing that fails destroys nothing.
+"""
 
 import datetime
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from snapledger.functions.columns import text_columns
 from snapledger.functions.folders import FOLDER_COLUMNS, folder_of, folder_values
+from snapledger.sources.store import Store
 
-# RFC 4180 quoting. A fixed line separator keeps the parser from normalizing line breaks inside values.
+# RFC 4180 quoting. Left to its defaults, the parser would normalize line breaks inside values and take a NUL next to
+# a quote for an escape.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -20,23 +29,43 @@ _DIALECT = {
 _WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": "1000000"}
 _READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
+_CURRENT = "current_landings"
 
-def land_snapshots(rows: DataFrame, root: str, date: str = "snapshot_date", **options: str) -> None:
-    """Write each row into the folder of its date. This replaces the days that occur in `rows`, and no others."""
-    writer = rows.withColumns(folder_values(date)).drop(date).write.partitionBy(*FOLDER_COLUMNS)
-    writer.options(**_WRITE_OPTIONS | options, partitionOverwriteMode="dynamic").csv(root, mode="overwrite")
 
+def land_snapshots(rows: DataFrame, root: str, days: Iterable[datetime.date] = (), **options: str) -> None:
+    """Write each row into the folder of its `snapshot_date`.
 
-def land_day(rows: DataFrame, root: str, date: datetime.date, **options: str) -> None:
-    """Make `rows`, even if there are none, the content of one day's folder."""
-    folder = "/".join(f"{name}={value}" for name, value in folder_of(date).items())
-    rows.write.options(**_WRITE_OPTIONS | options).csv(f"{root}/{folder}", mode="overwrite")
+    This replaces the days that occur in `rows` and those in `days`, which may be left without rows, and no others.
+    """
+    store, landing, landed = Store(rows.sparkSession, root), f"v{uuid.uuid4().hex[:12]}", Observation()
+    with store.change() as change:
+        (
+            rows.observe(landed, F.expr("collect_set(snapshot_date) AS days"))
+            .withColumns({**folder_values("snapshot_date"), "landing": F.lit(landing)})
+            .drop("snapshot_date")
+            .write.partitionBy(*FOLDER_COLUMNS, "landing")
+            .options(**_WRITE_OPTIONS | options)
+            .csv(store.root, mode="append")
+        )
+        current = change.marks.setdefault(_CURRENT, {})
+        for day in days:
+            current.pop(_day_folder(day), None)
+        current.update({_day_folder(day): landing for day in landed.get["days"]})
 
 
 def scan_snapshots(spark: SparkSession, root: str, columns: Sequence[str], **options: str) -> DataFrame:
-    """All landed rows with their folder values as text. Filters on the folder values skip whole folders.
+    """The rows last landed for each day, with their folder values as text. Filters on those skip whole folders.
 
-    Every header must name `columns` in order; files that may differ are read by `csv_bodies`.
+    Dated folders that something else filled are read whole. Every header must name `columns` in order; files that may
+    differ are read by `csv_bodies`.
     """
-    schema = text_columns([*columns, *FOLDER_COLUMNS])
-    return spark.read.schema(schema).options(**_READ_OPTIONS | options).csv(root)
+    store, schema = Store(spark, root), text_columns([*columns, *FOLDER_COLUMNS])
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS | options, basePath=store.root)
+    if _CURRENT not in store.marks:
+        return reader.csv(store.root)
+    folders = [f"{store.root}/{day}/landing={landing}" for day, landing in store.marks[_CURRENT].items()]
+    return reader.csv(folders).drop("landing")
+
+
+def _day_folder(day: datetime.date) -> str:
+    return "/".join(f"{name}={value}" for name, value in folder_of(day).items())

@@ -34,6 +34,10 @@ def newest_per_register(versions: DataFrame, prefix: str = KEY_PREFIX) -> DataFr
 
 
 def with_bodies(wanted: DataFrame, wanted_rows: int, versions: DataFrame) -> DataFrame:
-    """`wanted` with the `body` of each version it names. If it is small, the other bodies stay out of the shuffle."""
-    bodies = narrowed_to(versions.select(*VERSION_KEY, "body"), wanted, VERSION_KEY, wanted_rows)
-    return bodies.join(wanted, VERSION_KEY)
+    """`wanted` (object_key, version_id, landed_at and any other columns) with the `body` of each version.
+
+    The scan skips the parts of the inventory that are older than all wanted versions. If these are few, the other
+    bodies also stay out of the shuffle.
+    """
+    recent = versions.where(F.col("landed_at") >= wanted.selectExpr("min(landed_at)").scalar())
+    return narrowed_to(recent.select(*VERSION_KEY, "body"), wanted, VERSION_KEY, wanted_rows).join(wanted, VERSION_KEY)

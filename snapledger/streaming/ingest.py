@@ -44,7 +44,7 @@ def start_arrival_load(
 
     def load(change: Change, batch: DataFrame) -> None:
         inventory = read_inventory()
-        named = batch.distinct().join(inventory, VERSION_KEY, "left_semi")
+        named = inventory.drop("body").join(batch.distinct(), VERSION_KEY, "left_semi")
         stamped = stamp_load_time(named, datetime.datetime.now(datetime.UTC))
         load_new_versions(ledger, change, stamped, lambda keys, count: with_bodies(keys, count, inventory))
 

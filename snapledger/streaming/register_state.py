@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapledger.functions.columns import text_columns
 from snapledger.operators.groups import with_group_values
+from snapledger.operators.joins import narrowed_to
 from snapledger.operators.mapping import apply_mapping
 from snapledger.register import RECORD, STORED_NAMES
-from snapledger.session import materialize, work_folder
+from snapledger.session import materialize, materialize_counted, work_folder
 from snapledger.sources.store import Change, Store
 from snapledger.sources.tables import read_table, stream_table
 from snapledger.sources.upserts import MergedTable
@@ -16,6 +17,7 @@ from snapledger.streaming.sink import start_into_store
 from snapledger.views import records
 
 CLAIM_ALERTS = "claim_alerts"
+_KNOWN_CLAIMS = "known_claims"
 _CLAIM = ["registration", "kind", "party"]
 
 
@@ -60,16 +62,19 @@ def claims(rows: DataFrame) -> DataFrame:
 
 
 def start_claim_alerts(store: Store, raw: DataFrame, known_rows: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append an alert for each claim that is neither in `known_rows` nor was alerted before."""
+    """Append an alert for each claim that is neither in `known_rows` nor was alerted before.
+
+    The known claims are extracted once per start, so that a batch doesn't scan `known_rows`.
+    """
 
     def alert(change: Change, batch: DataFrame) -> None:
-        old = claims(known_rows).union(change.read(CLAIM_ALERTS)).selectExpr("*", "true AS known")
-        both = batch.selectExpr("*", "false AS known").union(old)
-        seen = both.groupBy(*_CLAIM).agg(F.expr("bool_or(known) AS known"))
-        change.append(CLAIM_ALERTS, seen.where("NOT known").drop("known"))
+        shown, count = materialize_counted(batch.distinct())
+        old = narrowed_to(change.read(_KNOWN_CLAIMS).union(change.read(CLAIM_ALERTS)), shown, _CLAIM, count)
+        change.append(CLAIM_ALERTS, shown.join(old, _CLAIM, "left_anti"))
 
     with store.change() as change:
         change.create(CLAIM_ALERTS, text_columns(_CLAIM))
+        change.replace(_KNOWN_CLAIMS, claims(known_rows).distinct())
     return start_into_store(claims(apply_mapping(raw, STORED_NAMES)), store, CLAIM_ALERTS, alert, every)
 
 

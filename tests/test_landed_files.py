@@ -1,7 +1,7 @@
 """Cataloguing, scanning and loading landed CSV files against row-by-row versions."""
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -14,7 +14,7 @@ from snapledger.sources.store import Store
 from tests.support import by_hand
 from tests.support.awkward import dated_key
 from tests.support.by_hand import CsvFile
-from tests.support.tables import assert_same_rows, frame
+from tests.support.tables import assert_same_rows, frame, table_rows
 
 NOON = dt.datetime(2024, 9, 9, 12)
 
@@ -80,6 +80,19 @@ def test_arrival_triggered_load(result, data_dir):
     assert_same_rows(result, by_hand.file_accounts(data_dir))
 
 
+@pytest.mark.query("file_rejections")
+def test_file_rejections(result, data_dir):
+    expected, found = Counter(), Counter()
+    for row in table_rows(data_dir, "landed_files"):
+        if named := by_hand.stem_and_date(row["object_key"]):
+            file = CsvFile.parse(row["body"])
+            expected[named[0], "malformed"] += len(file.rows) - len(file.well_formed())
+            expected[named[0], "longer than 255 characters"] += len(file.well_formed()) - len(file.accepted())
+    for row in result:
+        found[row["stem"], row["reason"].partition(":")[0]] += row["rejected_rows"]
+    assert found and found == expected
+
+
 def test_later_crawls_take_only_new_and_replaced_files(spark, tmp_path):
     store, header = Store(spark, tmp_path), ",".join(SOURCE_COLUMNS).encode()
     first = [("v2", "a.csv", NOON, header), ("v3", "b.csv", NOON, header)]

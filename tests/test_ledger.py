@@ -4,6 +4,7 @@ import dataclasses
 import datetime as dt
 import re
 import uuid
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -12,11 +13,12 @@ from snapledger.operators.snapshots import Calendar
 from snapledger.plans.daily_load import load_latest_snapshot
 from snapledger.plans.export import REJECTED, export_latest_snapshot
 from snapledger.plans.ledger import FIRST_SEEN, HISTORY, QUARANTINE, Ledger
-from snapledger.plans.maintenance import repair_first_seen, roll_back_day
+from snapledger.plans.maintenance import compact_history, repair_first_seen, restore_load, roll_back_day
 from snapledger.plans.ordered_loads import load_accounts, load_orders
 from snapledger.plans.recovery_drill import LoadStopped, StoppingLedger
 from snapledger.plans.validity import stored_periods, update_periods
 from snapledger.register import LEGACY, RECORD, SOURCE_COLUMNS, STANDARD
+from snapledger.session import materialize
 from snapledger.sources.jdbc import Database, append_rows
 from snapledger.sources.store import Store
 from snapledger.sources.tables import read_table
@@ -40,8 +42,7 @@ def stored_records(data_dir):
     return {tuple(row[name] for name in RECORD) for row in table_rows(data_dir, "stored_first_seen")}
 
 
-def assert_added(result, data_dir, **expected):
-    rows = dicts(result)
+def assert_added(rows, data_dir, **expected):
     assert {row["timestamp"] for row in rows} == {dt.datetime(2025, 1, 2, 0, 5)}
     for target, records in expected.items():
         added = [row for row in rows if row["target"] == target]
@@ -135,6 +136,15 @@ def test_rollback_rewrites_only_its_day_and_can_be_repeated(spark, tmp_path):
         assert_same_rows(owners_by_day(ledger, FIRST_SEEN), [("A", 1), ("B", 3)])
 
 
+def test_every_load_can_be_restored_from_the_compacted_history(spark, awkward_dir):
+    history = read_table(spark, awkward_dir, "stored_history")
+    compacted, loads = materialize(compact_history(history)), defaultdict(Counter)
+    for row in table_rows(awkward_dir, "stored_history"):
+        loads[row["timestamp"]][tuple(row[name] for name in RECORD)] += 1
+    for load_ts, records in loads.items():
+        assert_same_rows(restore_load(compacted, load_ts), [(*record, copies) for record, copies in records.items()])
+
+
 def test_periods_are_merged_day_by_day_and_rebuilt_for_a_late_snapshot(spark, tmp_path):
     store, days = Store(spark, tmp_path), {1: ["A", None], 2: ["B", None], 4: ["A"], 3: ["A", None]}
 
