@@ -60,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--output": dict(help="new folder for the result as Parquet; default: show the first rows"),
         "stream": dict(choices=STREAMS),
         "query": dict(choices=named_queries(), metavar="NAME", help="one of: %(choices)s"),
+        "name": dict(help="name of the table"),
         "statement": dict(help="SQL over register_history and register_first_seen"),
     }
     parser = argparse.ArgumentParser(prog="snapledger", description="Turn full dumps of a register into history.")
@@ -152,7 +153,7 @@ def _update_parties(spark: SparkSession, given: Arguments) -> None:
 
 def _stream(spark: SparkSession, given: Arguments) -> None:
     """Run a streaming job from where it last stopped."""
-    store = Ledger(spark, given.store)
+    store = Store(spark, given.store)
 
     def arriving(table: str) -> DataFrame:
         return stream_table(spark, given.data, table)
@@ -162,17 +163,17 @@ def _stream(spark: SparkSession, given: Arguments) -> None:
 
     match given.stream:
         case "ingest":
-            query = ingest.start_ingest(store, arriving("registry_raw"), given.every)
+            query = ingest.start_ingest(_ledger(spark, given), arriving("registry_raw"), given.every)
         case "arrivals":
-            events = arriving("arrival_events")
-            query = ingest.start_arrival_load(store, events, lambda: stored("landed_files"), every=given.every)
+            ledger, events = _ledger(spark, given), arriving("arrival_events")
+            query = ingest.start_arrival_load(ledger, events, lambda: stored("landed_files"), every=given.every)
         case "current-register":
             query = register_state.start_current_register(store, arriving("registry_raw"), given.every)
         case "claim-alerts":
             known = stored("stored_first_seen")
             query = register_state.start_claim_alerts(store, arriving("registry_raw"), known, given.every)
         case "failure-alerts":
-            query = job_monitor.start_failure_alerts(store.root, arriving("job_events"), given.every)
+            query = job_monitor.start_failure_alerts(store, arriving("job_events"), given.every)
         case "job-runs":
             query = job_monitor.start_job_runs(store, arriving("job_events"), given.every)
         case "crawl-watch":
@@ -190,6 +191,12 @@ def _run_query(spark: SparkSession, given: Arguments) -> None:
     _deliver(named_queries()[given.query](spark, given.data), given)
 
 
+def _read_table(spark: SparkSession, given: Arguments) -> None:
+    """Read a table of a store, such as quarantine, catalog, job_runs or parties."""
+    store = Store(spark, given.store)
+    _deliver(READERS[given.name](store) if given.name in READERS else store.read(given.name), given)
+
+
 def _run_sql(spark: SparkSession, given: Arguments) -> None:
     """Run a SQL statement over the ledger."""
     Ledger(spark, given.store).create_views()
@@ -233,6 +240,20 @@ STREAMS = (
     "fetch-alarm",
 )
 
+# The tables that are more than the sum of their stored parts.
+READERS = {
+    "outcomes": acquisition.OUTCOMES.read,
+    "downloads": acquisition.DOWNLOADS.read,
+    "catalog": crawl.CATALOG.read,
+    "periods": validity.stored_periods,
+    "current_register": register_state.current_register,
+    "failure_alerts": job_monitor.stored_alerts,
+    "job_runs": job_monitor.JOB_RUNS.read,
+    "crawls_without_load": job_monitor.OPEN_CRAWLS.read,
+    "error_alarms": download_monitor.ERROR_ALARMS.read,
+    "fetch_alarms": download_monitor.FETCH_ALARMS.read,
+}
+
 COMMANDS = {
     "setup": (_set_up, "--store --from-data"),
     "acquire": (_acquire, "--data --store --landing --prefix"),
@@ -248,7 +269,8 @@ COMMANDS = {
     "compact": (_compact, "--store"),
     "periods": (_update_periods, "--source --format --store"),
     "parties": (_update_parties, "--data --store"),
-    "stream": (_stream, "stream --data --store --every"),
+    "stream": (_stream, "stream --data --store --every --profile --overlong"),
     "query": (_run_query, "query --data --output"),
+    "table": (_read_table, "name --store --output"),
     "sql": (_run_sql, "statement --store --output"),
 }

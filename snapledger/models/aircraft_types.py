@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.text import plain_form
 from snapledger.operators.groups import greatest_per_group, with_group_values
 from snapledger.operators.similarity import spelling_blocks
-from snapledger.session import materialize
+from snapledger.session import materialize, materialize_lookup
 from snapledger.sources.tables import read_table
 from snapledger.views import aircraft_entries
 
@@ -44,8 +44,8 @@ def harmonized_aircraft(raw: DataFrame) -> DataFrame:
         .agg(F.expr("min(snapshot_date) AS first_date"), F.expr("max(snapshot_date) AS last_date"))
     )
     aircraft = materialize(with_family(spelled.withColumn("form", plain_form("manufacturer"))))
-    named = aircraft.join(materialize(_makes(aircraft)), "form", "left")
-    usual = materialize(
+    named = aircraft.join(materialize_lookup(_makes(aircraft)), "form", "left")
+    usual = materialize_lookup(
         named.where("make IS NOT NULL AND family != ''")
         .groupBy("family", "make")
         .count()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapledger.models.aircraft_types import with_family
 from snapledger.operators.snapshots import Calendar, latest_snapshot, on_dates
-from snapledger.session import materialize, work_folder
+from snapledger.session import materialize, materialize_lookup, work_folder
 from snapledger.sources.store import Store
 from snapledger.sources.tables import read_table
 from snapledger.views import aircraft_entries, entries
@@ -23,7 +23,7 @@ DOUBT_CONFIDENCE = 0.8
 def learn_rules(examples: DataFrame) -> DataFrame:
     """For each clue in the model names of `examples`, its commonest manufacturer and that one's smoothed share."""
     votes = examples.dropna(subset=["manufacturer", "type_aircraft"]).groupBy("manufacturer", "type_aircraft").count()
-    return materialize(
+    return materialize_lookup(
         _with_clues(votes)
         .groupBy("vagueness", "clue", "manufacturer")
         .agg(F.expr("sum(count) AS votes"))
@@ -44,7 +44,7 @@ def with_predictions(rows: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(vagueness, predicted_manufacturer, confidence)) AS rule"))
         .selectExpr("type_aircraft", "rule.predicted_manufacturer", "rule.confidence")
     )
-    return rows.join(materialize(best), "type_aircraft", "left")
+    return rows.join(materialize_lookup(best), "type_aircraft", "left")
 
 
 def impute_manufacturers(store: Store, raw: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def impute_manufacturers(store: Store, raw: DataFrame) -> DataFrame:
     dates = Calendar.of(raw).dates
     earliest = entries(on_dates(raw, dates[:1]))
     newest = aircraft_entries(on_dates(raw, dates[-1:])).where("type_aircraft IS NOT NULL")
-    known = materialize(earliest.selectExpr("registration", "false AS is_new").distinct())
+    known = materialize_lookup(earliest.selectExpr("registration", "false AS is_new").distinct())
     predictions = (
         with_predictions(newest, learn_rules(earliest))
         .groupBy("registration", "type_aircraft", "predicted_manufacturer", "confidence")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators.groups import with_group_values
-from snapledger.session import materialize, materialize_counted
+from snapledger.session import materialize, materialize_counted, materialize_lookup
 
 EDGES_PER_CHUNK = 1_000_000
 _PLAIN_PASSES = 8
@@ -42,7 +42,7 @@ def component_labels(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -
     edges, remaining = materialize_counted(_undirected(edges))
     passes = []
     while remaining:
-        groups = materialize(_group_neighbours(edges, len(passes), edges_per_chunk))
+        groups = materialize_lookup(_group_neighbours(edges, len(passes), edges_per_chunk))
         passes.append(groups)
         for end in ("source", "target"):
             edges = edges.join(groups.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
@@ -51,7 +51,7 @@ def component_labels(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -
     labels = passes.pop() if passes else edges.toDF("node", "label")
     for groups in reversed(passes):
         followed = groups.join(labels.toDF("label", "later_label"), "label", "left")
-        labels = materialize(followed.selectExpr("node", "coalesce(later_label, label) AS label"))
+        labels = materialize_lookup(followed.selectExpr("node", "coalesce(later_label, label) AS label"))
     return labels
 
 
@@ -70,7 +70,7 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
         if _PLAIN_PASSES < passes <= _PLAIN_PASSES + edge_count.bit_length():
             shortcuts = materialize(_doubled(shortcuts))
             steps = edges.unionByName(shortcuts)
-        reached, improved = materialize_counted(_relaxed(reached, steps), "improved")
+        reached, improved = materialize_counted(_relaxed(reached, steps), "count_if(improved)")
         if not improved:
             return reached.drop("improved")
 

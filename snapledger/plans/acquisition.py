@@ -99,7 +99,8 @@ def fetch_outcome_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_acquisition_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all downloads in an empty folder, and give the size and checksum of each file as read back."""
     store, landing = Store(spark, work_folder(spark, "downloads")), work_folder(spark, "landing")
-    acquire(store, read_table(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "file_responses"), landing)
-    return get_objects(DOWNLOADS.read(store).select("object_key", "page_id"), landing).selectExpr(
+    pages, responses = read_table(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "file_responses")
+    landed = acquire(store, pages, responses, landing)
+    return get_objects(DOWNLOADS.read(store).select("object_key", "page_id"), landed, landing).selectExpr(
         "object_key", "page_id", "bigint(octet_length(body)) AS size_bytes", "sha2(body, 256) AS sha256"
     )

@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +40,7 @@ def load_newest_files(
     """Load the latest-dated file of each register in a landing folder. Only those files are opened."""
     newest = stamp_load_time(newest_per_register(list_objects(ledger.spark, landing, prefix), prefix), load_ts)
     with ledger.change() as change:
-        return load_new_versions(ledger, change, newest, lambda keys, _: get_objects(keys, landing))
+        return load_new_versions(ledger, change, newest, partial(get_objects, root=landing))
 
 
 def download_and_load(
@@ -54,7 +55,7 @@ def download_and_load(
         "object_key", "'response-' || response_id AS version_id", "fetched_at AS landed_at", "fetched_at AS timestamp"
     )
     with ledger.change() as change:
-        return load_new_versions(ledger, change, landed, lambda keys, _: get_objects(keys, landing))
+        return load_new_versions(ledger, change, landed, partial(get_objects, root=landing))
 
 
 def mirror_newest_files(versions: DataFrame, landing: str, prefix: str = KEY_PREFIX) -> int:

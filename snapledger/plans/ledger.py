@@ -61,10 +61,11 @@ class Ledger(Store):
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """A change that first creates all tables, if they are absent."""
+        """A change that first creates the tables that are absent and tidies up the others."""
         with super().change() as change:
             for table, schema in _SCHEMAS.items():
                 change.create(table, schema)
+                change.fold_small_parts(table, **(PART_MEASURES if table in (HISTORY, FIRST_SEEN) else {}))
             yield change
 
     def set_up(self, **earlier_rows: DataFrame) -> None:

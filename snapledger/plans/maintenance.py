@@ -10,7 +10,7 @@ from snapledger.operators.joins import narrowed_to
 from snapledger.operators.sequences import consecutive_runs, with_running_total
 from snapledger.plans.ledger import FIRST_SEEN, HISTORY, PART_MEASURES, Ledger
 from snapledger.register import RECORD
-from snapledger.session import materialize, work_folder
+from snapledger.session import materialize_lookup, work_folder
 from snapledger.sources.store import Change, Part
 from snapledger.sources.tables import STORED_SCHEMA, table_path
 
@@ -61,7 +61,8 @@ def compact_history(history: DataFrame) -> DataFrame:
     Gives the record, first_ts, last_ts, loads and copies, from which each load's rows can be restored.
     """
     hour = period_number("timestamp", 3600)
-    loads = materialize(with_running_total(history.select("timestamp").distinct(), "load_no", "1", ["timestamp"], hour))
+    load_times = history.select("timestamp").distinct()
+    loads = materialize_lookup(with_running_total(load_times, "load_no", "1", ["timestamp"], hour))
     held = history.groupBy("timestamp", *RECORD).agg(F.expr("count(*) AS copies")).join(loads, "timestamp")
     return (
         consecutive_runs(held, [*RECORD, "copies"], "load_no")
@@ -73,9 +74,8 @@ def compact_history(history: DataFrame) -> DataFrame:
 
 def restore_load(compacted: DataFrame, load_ts: datetime.datetime) -> DataFrame:
     """The records of the load at `load_ts` and the `copies` of each, from the compacted history."""
-    return compacted.where(timestamp_literal(load_ts).between(F.col("first_ts"), F.col("last_ts"))).select(
-        *RECORD, "copies"
-    )
+    in_load = timestamp_literal(load_ts).between(F.col("first_ts"), F.col("last_ts"))
+    return compacted.where(in_load).select(*RECORD, "copies")
 
 
 def write_compacted_history(ledger: Ledger) -> None:

@@ -15,8 +15,8 @@ from snapledger.session import materialize, work_folder
 from snapledger.sources.store import Change
 from snapledger.sources.tables import read_table, table_path
 
-# For up to this many orders, their folder values are fetched and become filters that let the scan skip other folders.
-_ORDERS_TO_PRUNE_BY = 1000
+# Up to this many orders are broadcast, and their folder values become filters that let the scan skip other folders.
+_FEW_ORDERS = 10_000
 
 
 def load_orders(ledger: Ledger, raw: DataFrame, requests: DataFrame) -> Load:
@@ -52,9 +52,10 @@ def _take_new_orders(change: Change, raw: DataFrame, requests: DataFrame) -> Dat
     """Note the orders that are new, and return the rows they ask for."""
     noted = change.append(LOADS, requests.distinct().join(change.read(LOADS), "load_id", "left_anti"))
     orders = change.read(LOADS, [noted]).withColumnRenamed("load_ts", "timestamp")
-    if noted.rows <= _ORDERS_TO_PRUNE_BY:
+    if noted.rows <= _FEW_ORDERS:
         for name, values in zip(FOLDER_COLUMNS, orders.agg(*map(F.collect_set, FOLDER_COLUMNS)).first()):
             raw = raw.where(F.col(name).isin(values))
+        orders = F.broadcast(orders)
     return apply_mapping(raw.join(orders, list(FOLDER_COLUMNS)), STORED_NAMES, keep=["load_id", "timestamp"])
 
 

@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BROADCAST_BYTES = 32 << 20
+
 
 def build_session(app_name: str = "snapledger", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results don't depend on them."""
@@ -47,18 +49,28 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/snapledger-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize_counted(rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
-    """Write `rows` to the shared folder; return the written table and how many rows meet the condition `counted`.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder and return the written table.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer the table's true size.
     """
+    return materialize_counted(rows)[0]
+
+
+def materialize_counted(rows: DataFrame, count: str = "count(*)") -> tuple[DataFrame, int]:
+    """`materialize`, and the value of the SQL aggregate `count`, which is taken during the write."""
     spark = rows.sparkSession
     path = work_folder(spark, "table")
     written = Observation()
-    rows.observe(written, F.expr(f"count_if({counted}) AS rows")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), written.get["rows"]
+    rows.observe(written, F.expr(f"{count} AS counted")).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), written.get["counted"]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and return the written table."""
-    return materialize_counted(rows)[0]
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """`materialize` a flat table for joining, marked for broadcast if its measured size allows.
+
+    A larger one is joined by shuffle, and being a plain scan it leaves Spark free to split the join's hot keys.
+    """
+    sizes = (f"coalesce(octet_length(`{name}`), 0) + 8L" if kind == "string" else "8L" for name, kind in rows.dtypes)
+    table, size = materialize_counted(rows, f"coalesce(sum({' + '.join(sizes)}), 0)")
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table

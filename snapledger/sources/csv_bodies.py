@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.columns import computed_once, quoted
 
 # A line ends at a line break outside quotes, and a quote opens only at the start of a field.
-_LINE = r'(?:[^"\r\n]++|(?<![^{delimiter}\n])(?:"[^"]*+")++|"|\r(?!\n))++'
+_LINE = r'(?:[^"\r\n]++|(?<![^{delimiter}\n])(?:"[^"]*+")++|"|\r(?!\n|\z))++'
 # The content of a properly quoted field, or else the field as it stands, and the delimiter after it.
 _FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=")|(?<!")[^{delimiter}]*+)"?{delimiter}'
 

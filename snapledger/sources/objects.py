@@ -19,6 +19,7 @@ from snapledger.sources.folder import Folder
 Batches = Iterator[pa.RecordBatch]
 
 _BATCH_BYTES = 16 << 20
+_FILES_PER_TASK = 500
 
 
 def put_objects(files: DataFrame, root: str) -> DataFrame:
@@ -43,8 +44,8 @@ def put_objects(files: DataFrame, root: str) -> DataFrame:
     return files.withColumn("_path", _object_path(base)).mapInArrow(put, files.drop("body").schema)
 
 
-def get_objects(keys: DataFrame, root: str) -> DataFrame:
-    """`keys` with the `body` stored under each `object_key`."""
+def get_objects(keys: DataFrame, key_count: int, root: str) -> DataFrame:
+    """`keys`, of which there are about `key_count`, with the `body` stored under each `object_key`."""
     storage, base = _open(keys.sparkSession, root)
 
     def get(batches: Batches) -> Batches:
@@ -60,7 +61,8 @@ def get_objects(keys: DataFrame, root: str) -> DataFrame:
                     bodies, size = [], 0
 
     # Keys are tiny next to their files, so Spark would not spread them by itself.
-    spread = keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "object_key")
+    tasks = max(keys.sparkSession.sparkContext.defaultParallelism, key_count // _FILES_PER_TASK)
+    spread = keys.repartition(min(tasks, max(key_count, 1)), "object_key")
     schema = StructType([*keys.schema, StructField("body", BinaryType())])
     return spread.withColumn("_path", _object_path(base)).mapInArrow(get, schema)
 

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from snapledger.functions.columns import quoted
 from snapledger.sources.folder import Folder
 
+SMALL_PART_ROWS = 1_000_000
+MAX_SMALL_PARTS = 64
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer committed first. Nothing of this change is visible, and it can be run again."""
@@ -108,6 +111,12 @@ class Change(_Tables):
             kept = [] if parts is None else [part for part in self.parts(table) if part not in parts]
             self._listing["tables"][table]["parts"] = [asdict(part) for part in kept]
 
+    def fold_small_parts(self, table: str, **measures: str) -> None:
+        """Rewrite a table's small parts as one once there are many, so that frequent appends don't slow reads down."""
+        small = [part for part in self.parts(table) if part.rows < SMALL_PART_ROWS]
+        if len(small) >= MAX_SMALL_PARTS:
+            self.replace(table, self.read(table, small).hint("rebalance"), small, **measures)
+
     def _write(
         self, table: str, rows: DataFrame, measures: dict[str, str], partition_by: list[str] | None = None
     ) -> tuple[str, dict[str, Any]]:

@@ -37,12 +37,13 @@ class KeyedTable:
     """A table with one row per key, in which a later write replaces or deletes an earlier one."""
 
     def __init__(self, name: str, schema: str, keys: Sequence[str]):
+        self.name = name
         self._schema = schema
         self._keys = keys
         self._versions = MergedTable(name, self._newest_versions)
 
     def create(self, change: Change) -> None:
-        change.create(self._versions.name, f"{self._schema}, _version bigint, _deleted boolean")
+        change.create(self.name, f"{self._schema}, _version bigint, _deleted boolean")
 
     def read(self, store: Store | Change) -> DataFrame:
         return self._versions.read(store).where("NOT _deleted").drop("_version", "_deleted")

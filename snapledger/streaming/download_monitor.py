@@ -13,7 +13,7 @@ from snapledger.plans.acquisition import (
     page_visits,
     with_outcomes,
 )
-from snapledger.session import materialize, work_folder
+from snapledger.session import materialize_lookup, work_folder
 from snapledger.sources.store import Change, Store
 from snapledger.sources.tables import stream_table
 from snapledger.sources.upserts import KeyedTable
@@ -31,6 +31,7 @@ FETCH_ALARMS = KeyedTable(
 )
 
 _VISITS, _ANSWERS = "visits", "answers"
+# A request bears on the visits from `first_minute` to its own `minute`.
 _REQUEST = "csv_url string, fetched_at timestamp_ntz, first_minute bigint, minute bigint"
 
 
@@ -79,14 +80,21 @@ def start_fetch_alarm(store: Store, pages: DataFrame, responses: DataFrame, ever
 
 def _recount_minutes(change: Change, batch: DataFrame) -> None:
     tables = [_VISITS, _ANSWERS]
+    had_visits = bool(change.parts(_VISITS))
+    for table in tables:
+        change.fold_small_parts(table)
     parts = change.append_split(tables, batch, earliest="min(first_minute)", latest="max(minute)")
     if not any(part.rows for part in parts):
         return
+    # Parquet statistics let this filter skip nearly all of what earlier batches stored.
     in_span = "minute >= {earliest} AND first_minute <= {latest}".format(**parts[0].measures)
     visits, answers = (change.read(table).where(in_span) for table in tables)
-    if change.parts(_VISITS) != parts[:1]:
-        affected = change.read(_VISITS, parts).selectExpr("explode(sequence(first_minute, minute)) AS minute")
-        visits = visits.join(materialize(affected.distinct()), "minute", "left_semi")
+    if had_visits:
+        by_visits, by_answers = (
+            change.read(table, [part]).selectExpr("explode(sequence(first_minute, minute)) AS minute")
+            for table, part in zip(tables, parts)
+        )
+        visits = visits.join(materialize_lookup(by_visits.union(by_answers).distinct()), "minute", "left_semi")
     counts = (
         with_outcomes(visits, answers)
         .groupBy(period_start("minute", 60).alias("window_start"))

@@ -5,6 +5,7 @@ A record is never forgotten, so what has been seen is kept in the first-seen tab
 
 import datetime
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def start_arrival_load(
         inventory = read_inventory()
         named = inventory.drop("body").join(batch.distinct(), VERSION_KEY, "left_semi")
         stamped = stamp_load_time(named, datetime.datetime.now(datetime.UTC))
-        load_new_versions(ledger, change, stamped, lambda keys, count: with_bodies(keys, count, inventory))
+        load_new_versions(ledger, change, stamped, partial(with_bodies, versions=inventory))
 
     ledger.set_up()
     announced = csv_versions(object_arrivals(deliveries, bucket)).select(*VERSION_KEY)

@@ -24,7 +24,8 @@ ALERT_TEMPLATE = (
     "The job with ID {job_run_id} for {job_name} in Glue catalog {catalog_id} has failed with status {state}. "
     "Reason: {error_message}. Please investigate further."
 )
-ALERT_SCHEMA = "delivery_id bigint, job_name string, job_run_id string, message string"
+FAILURE_ALERTS = "failure_alerts"
+_ALERT_SCHEMA = "delivery_id bigint, job_name string, job_run_id string, message string"
 
 # A successful crawl should start a load within this time.
 START_SECONDS = 180
@@ -50,10 +51,15 @@ def failure_alerts(deliveries: DataFrame) -> DataFrame:
     return failures.select("delivery_id", "job_name", "job_run_id", message.alias("message"))
 
 
-def start_failure_alerts(root: str, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append the alerts to the Parquet table `root`/failure_alerts. Spark's file sink makes that exactly once."""
-    writer = checkpointed(failure_alerts(deliveries), f"{root}/_streams/failure_alerts", every)
-    return writer.start(f"{root}/failure_alerts", format="parquet")
+def start_failure_alerts(store: Store, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append the alerts to a Parquet table in the store's folder. Spark's file sink makes that exactly once."""
+    writer = checkpointed(failure_alerts(deliveries), store, FAILURE_ALERTS, every)
+    return writer.start(f"{store.root}/{FAILURE_ALERTS}", format="parquet")
+
+
+def stored_alerts(store: Store) -> DataFrame:
+    """The failure alerts written so far."""
+    return store.spark.read.schema(_ALERT_SCHEMA).parquet(f"{store.root}/{FAILURE_ALERTS}")
 
 
 def job_runs(deliveries: DataFrame) -> DataFrame:
@@ -120,9 +126,9 @@ def start_crawl_watch(store: Store, deliveries: DataFrame, every: str | None = N
 
 def failure_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts written while streaming the job events."""
-    root = work_folder(spark, "alerts")
-    start_failure_alerts(root, stream_table(spark, data_dir, "job_events")).awaitTermination()
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/failure_alerts")
+    store = Store(spark, work_folder(spark, "alerts"))
+    start_failure_alerts(store, stream_table(spark, data_dir, "job_events")).awaitTermination()
+    return stored_alerts(store)
 
 
 def stream_job_runs_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,7 @@ def start_claim_alerts(store: Store, raw: DataFrame, known_rows: DataFrame, ever
     """
 
     def alert(change: Change, batch: DataFrame) -> None:
+        change.fold_small_parts(CLAIM_ALERTS)
         shown, count = materialize_counted(batch.distinct())
         old = narrowed_to(change.read(_KNOWN_CLAIMS).union(change.read(CLAIM_ALERTS)), shown, _CLAIM, count)
         change.append(CLAIM_ALERTS, shown.join(old, _CLAIM, "left_anti"))

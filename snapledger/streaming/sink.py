@@ -8,9 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from snapledger.sources.store import Change, Store
 
 
-def checkpointed(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that looks for new data `every` so often, like '1 minute', or stops when it has caught up."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+def checkpointed(stream: DataFrame, store: Store, name: str, every: str | None) -> DataStreamWriter:
+    """A writer that looks for new data `every` so often, like '1 minute', or stops when it has caught up.
+
+    Its checkpoint lies in the store under `name`, and starting it again resumes from there.
+    """
+    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_streams/{name}")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
@@ -20,7 +23,7 @@ def start_into_store(
     """Start a stream that passes each batch, or the groups that it updated, to `apply` within one change.
 
     Spark repeats a batch that was cut off. The batch number is committed together with the writes, so a repeat either
-    redoes everything or nothing. The checkpoint lies in the store under `name`; starting again resumes from it.
+    redoes everything or nothing.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -34,5 +37,4 @@ def start_into_store(
                 # Stateful operators save their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
-    writer = checkpointed(stream, f"{store.root}/_streams/{name}", every)
-    return writer.outputMode("update").foreachBatch(commit).start()
+    return checkpointed(stream, store, name, every).outputMode("update").foreachBatch(commit).start()

@@ -28,7 +28,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "snapledger-tests",
         {
-            "spark.master": "local[*]",
+            # A task gets two attempts, so that tests can make the first one fail.
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.stream.error.file={scratch}/derby.log",

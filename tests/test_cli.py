@@ -6,7 +6,6 @@ import pytest
 
 from snapledger.cli import build_parser
 from snapledger.plans.ledger import FIRST_SEEN, HISTORY, Ledger
-from snapledger.streaming.download_monitor import ERROR_ALARMS
 from tests.support.tables import assert_same_rows, defined_rows, raw_row, write_tables
 
 
@@ -39,6 +38,7 @@ def test_land_load_roll_back_and_query(spark, run, tmp_path):
 
 def test_stream_and_named_query(spark, run, awkward_dir, tmp_path):
     run("stream", "error-alarm", "--data", awkward_dir, "--store", tmp_path / "store")
-    run("query", "partition_list", "--data", awkward_dir, "--output", tmp_path / "out")
-    assert_same_rows(ERROR_ALARMS.read(Ledger(spark, tmp_path / "store")), defined_rows("error_alarm", awkward_dir))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), defined_rows("partition_list", awkward_dir))
+    run("table", "error_alarms", "--store", tmp_path / "store", "--output", tmp_path / "error_alarm")
+    run("query", "partition_list", "--data", awkward_dir, "--output", tmp_path / "partition_list")
+    for name in ("error_alarm", "partition_list"):
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), defined_rows(name, awkward_dir))

@@ -7,10 +7,11 @@ import uuid
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 
 from snapledger.operators.snapshots import Calendar
-from snapledger.plans.daily_load import load_latest_snapshot
+from snapledger.plans.daily_load import load_latest_snapshot, load_once
 from snapledger.plans.export import REJECTED, export_latest_snapshot
 from snapledger.plans.ledger import FIRST_SEEN, HISTORY, QUARANTINE, Ledger
 from snapledger.plans.maintenance import compact_history, repair_first_seen, restore_load, roll_back_day
@@ -101,6 +102,19 @@ def test_a_stopped_load_has_written_history_but_shows_nothing(spark, tmp_path):
     assert Ledger(spark, tmp_path).read(HISTORY).isEmpty()
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 300, 1, 3).selectExpr(*(f"string(id % 100) AS {name}" for name in RECORD))
+    ledger = Ledger(spark, tmp_path)
+    added = load_once(ledger, rows.mapInArrow(die_once, rows.schema), 1, dt.datetime(2024, 1, 1))
+    assert (added.history.rows, added.first_seen.rows) == (300, 100)
+    assert_same_rows(ledger.read(HISTORY).selectExpr("count(*)", "count(DISTINCT id)"), [(300, 300)])
+
+
 def test_a_strict_load_fails_on_a_value_that_does_not_fit(spark, tmp_path):
     with pytest.raises(SparkRuntimeException, match="longer than 255 characters: owner_lessor"):
         load(Ledger(spark, tmp_path, dataclasses.replace(STANDARD, overlong="fail")), 1, "A", "x" * 256)

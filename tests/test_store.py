@@ -60,6 +60,26 @@ def test_upserts_replace_and_delete_and_are_folded(spark, tmp_path):
     assert len(store.parts("t")) < 5
 
 
+def test_many_small_parts_are_folded_into_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("snapledger.sources.store.MAX_SMALL_PARTS", 3)
+    with Store(spark, tmp_path).change() as change:
+        for number, parts in enumerate([1, 2, 1]):
+            change.append("a", spark.range(number, number + 1))
+            change.fold_small_parts("a", last="max(id)")
+            assert len(change.parts("a")) == parts
+        assert change.parts("a")[0].measures == {"last": 2}
+        assert_same_rows(change.read("a"), [(0,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("length, broadcast", [(10, True), (session.BROADCAST_BYTES // 1000, False)])
+def test_a_lookup_is_broadcast_by_its_size_before_compression(spark, capsys, length, broadcast):
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lookup = session.materialize_lookup(unaided.range(1000).selectExpr("id", f"repeat('x', {length}) AS text"))
+    unaided.range(5).join(lookup, "id").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     table = session.materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

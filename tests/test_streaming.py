@@ -73,9 +73,9 @@ def test_claim_alerts(spark, awkward_dir, streamed, expected):
     assert_same_rows(store.read(register_state.CLAIM_ALERTS), expected("stream_seizure_alerts"))
 
 
-def test_failure_alerts(spark, streamed, expected):
-    store = streamed(lambda store, events: job_monitor.start_failure_alerts(store.root, events), "job_events")
-    assert_same_rows(spark.read.parquet(f"{store.root}/failure_alerts"), expected("failure_alerts"))
+def test_failure_alerts(streamed, expected):
+    store = streamed(job_monitor.start_failure_alerts, "job_events")
+    assert_same_rows(job_monitor.stored_alerts(store), expected("failure_alerts"))
 
 
 def test_job_runs(streamed, expected):
