@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import listed, record_hash, record_struct
+from snapledger.functions.columns import computed_once, listed, record_hash, record_struct
 from snapledger.functions.times import period_number
 
 # At eight bytes each, this many hashes make a broadcast of some tens of megabytes.
@@ -53,7 +53,7 @@ def first_following(
         .dropna(subset=[*keys, time])
         .groupBy(*keys, time)
         .agg(F.expr("min(_match) AS _match"))
-        .withColumn("_second", period_number(time, 1))
+        .withColumn("_second", computed_once(period_number(time, 1)))
     )
     in_same_second = instants.selectExpr(
         *keys, time, "_second", f"min(_match) OVER (PARTITION BY {key_list}, _second ORDER BY {time} DESC) AS _near"

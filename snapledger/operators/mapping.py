@@ -44,41 +44,42 @@ def fit_lengths(
 ) -> DataFrame:
     """Make values fit VARCHAR(`limit`) as a SQL database does: surplus spaces are cut, any other surplus is an error.
 
-    With 'quarantine', such a value stays whole and its row gets a `reason`, unless it has one; `reason` is null for
-    rows that fit. With 'fail', it raises an error when the rows are computed.
+    With 'quarantine', a row with such a value stays unchanged and gets a `reason`, unless it has one; `reason` is null
+    for rows that fit. With 'fail', it raises an error when the rows are computed.
     """
-    too_long = {name: _longer_than(f"rtrim({quoted(name)})", limit) for name in columns}
-    offenders = ", ".join(f"if({test}, '{name}', NULL)" for name, test in too_long.items())
-    reason = f"concat('longer than {limit} characters: ', concat_ws(', ', {offenders}))"
-    verdict = f"CASE WHEN {' OR '.join(too_long.values())} THEN {reason} END"
+    offenders = ", ".join(f"if({_longer_than(name, limit, 'rtrim')}, '{name}', NULL)" for name in columns)
+    reason = f"'longer than {limit} characters: ' || _offenders"
     if overlong == "fail":
-        verdict = f"CASE WHEN {verdict} IS NOT NULL THEN CAST(raise_error({reason}) AS STRING) END"
+        reason = f"CAST(raise_error({reason}) AS STRING)"
+    verdict = f"if(_offenders = '', NULL, {reason})"
     if "reason" in rows.columns:
         verdict = f"coalesce(reason, {verdict})"
 
     def fitted(name: str) -> str:
         value = quoted(name)
-        if name not in too_long:
+        if name not in columns:
             return value
-        return f"if(octet_length({value}) <= {limit} OR {too_long[name]}, {value}, left({value}, {limit})) AS {value}"
+        return f"if(octet_length({value}) > {limit} AND _offenders = '', left({value}, {limit}), {value}) AS {value}"
 
-    return rows.selectExpr(*(fitted(name) for name in rows.columns if name != "reason"), f"{verdict} AS reason")
+    return rows.selectExpr("*", f"concat_ws(', ', {offenders}) AS _offenders").selectExpr(
+        *(fitted(name) for name in rows.columns if name != "reason"), f"{verdict} AS reason"
+    )
 
 
 def overlong_values(rows: DataFrame, columns: Sequence[str], limit: int, keep: Sequence[str]) -> DataFrame:
     """One row per value longer than `limit`: `keep`, column_name, value_length and action, 'cut' or 'reject'."""
-    affected = rows.where(" OR ".join(_longer_than(quoted(name), limit) for name in columns))
+    affected = rows.where(" OR ".join(_longer_than(name, limit) for name in columns))
     return (
         affected.unpivot(list(keep), list(columns), "column_name", "value")
         .where(_longer_than("value", limit))
         .selectExpr(
             "* EXCEPT (value)",
             "char_length(value) AS value_length",
-            f"if({_longer_than('rtrim(value)', limit)}, 'reject', 'cut') AS action",
+            f"if({_longer_than('value', limit, 'rtrim')}, 'reject', 'cut') AS action",
         )
     )
 
 
-def _longer_than(value: str, limit: int) -> str:
+def _longer_than(column: str, limit: int, trim: Literal["", "rtrim"] = "") -> str:
     """Counting characters takes a scan and counting bytes doesn't, so the bytes are checked first."""
-    return f"(octet_length({value}) > {limit} AND char_length({value}) > {limit})"
+    return f"(octet_length({quoted(column)}) > {limit} AND char_length({trim}({quoted(column)})) > {limit})"

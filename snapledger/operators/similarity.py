@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapledger.functions.columns import computed_once
 from snapledger.functions.text import sorted_words, trigrams
 from snapledger.operators.groups import with_group_values
 from snapledger.session import materialize
@@ -13,27 +14,21 @@ from snapledger.session import materialize
 BUCKET_SIZE = 256
 _MAX_DEPTH = 3
 
-# The form with a wildcard put before (even slots) or in the place of (odd slots) one of its characters.
-_PATTERN = "concat(left(form, slot div 2), '*', substring(form, (slot + 1) div 2 + 1))"
 
-
-def spelling_blocks(forms: DataFrame) -> DataFrame:
+def spelling_blocks(forms: DataFrame, piece_length: int = 256) -> DataFrame:
     """Put distinct plain forms (`form`) into blocks (`block`) of respellings. `forms` is read three times.
 
     Two forms share a block exactly if they have the same words in any order, or differ by one inserted, deleted or
-    replaced character. In the second case they fit the same wildcard pattern. Few patterns are shared, so patterns are
-    matched by hash first, and only the shared ones are spelled out.
+    replaced character. In the second case they fit the same pattern with one '*'. Few patterns are shared, so patterns
+    are matched by hash first, and only the shared ones are spelled out.
     """
     identified = forms.selectExpr("form", "xxhash64(form) AS form_hash")
-    shared_slots = (
-        identified.selectExpr("*", "explode(sequence(0, 2 * length(form))) AS slot")
-        .selectExpr("form_hash", "slot", f"xxhash64({_PATTERN}) AS pattern_hash")
-        # A pattern fits at most one form per letter of the alphabet.
-        .selectExpr("form_hash", "slot", "count(*) OVER (PARTITION BY pattern_hash) AS forms")
-        .where("forms > 1")
+    # A pattern fits at most one form per letter of the alphabet, so these windows are small.
+    shared = _pattern_hashes(identified, piece_length).selectExpr(
+        "form_hash", "at", "replaced", "count(*) OVER (PARTITION BY pattern_hash) AS forms"
     )
-    by_pattern = identified.join(shared_slots, "form_hash").selectExpr("form", f"{_PATTERN} AS block")
-    return by_pattern.union(forms.select("form", sorted_words("form")))
+    by_pattern = identified.join(shared.where("forms > 1"), "form_hash").selectExpr("form", _pattern("form", "at"))
+    return by_pattern.union(forms.select("form", sorted_words("form"))).toDF("form", "block")
 
 
 def similar_pairs(texts: DataFrame, threshold: Fraction, bucket_size: int = BUCKET_SIZE) -> DataFrame:
@@ -44,7 +39,8 @@ def similar_pairs(texts: DataFrame, threshold: Fraction, bucket_size: int = BUCK
     only in the buckets of their rarest trigrams. A bucket of more than `bucket_size` texts is split by the next shared
     trigram, for which the same holds, and one that stays too large is cut into tiles. No pair is missed.
     """
-    sets = materialize(_trigram_sets(texts))
+    numbered = materialize(texts.selectExpr("monotonically_increasing_id() AS id", "text"))
+    sets = materialize(_trigram_sets(numbered))
     members = sets.selectExpr("*", "0L AS bucket", "-1 AS place")
     candidates = []
     for depth in range(1, _MAX_DEPTH + 1):
@@ -57,10 +53,10 @@ def similar_pairs(texts: DataFrame, threshold: Fraction, bucket_size: int = BUCK
 
     pairs = reduce(DataFrame.union, candidates).distinct()
     for side in "ab":
-        one_side = sets.selectExpr(f"id AS id_{side}", f"text AS text_{side}", f"grams AS grams_{side}")
+        one_side = numbered.select("*", trigrams("text")).toDF(f"id_{side}", f"text_{side}", f"grams_{side}")
         pairs = pairs.join(one_side, f"id_{side}")
     return (
-        pairs.selectExpr("*", "size(array_intersect(grams_a, grams_b)) AS in_both")
+        pairs.withColumn("in_both", computed_once(F.expr("size(array_intersect(grams_a, grams_b))")))
         .selectExpr("*", "size(grams_a) + size(grams_b) - in_both AS in_either")
         .where(f"in_both * {threshold.denominator}L >= in_either * {threshold.numerator}L")
         .selectExpr(
@@ -69,17 +65,37 @@ def similar_pairs(texts: DataFrame, threshold: Fraction, bucket_size: int = BUCK
     )
 
 
+def _pattern(text: str, at: str) -> str:
+    """SQL for the text with a wildcard after `at` characters, in the place of `replaced` (0 or 1) characters."""
+    return f"concat(left({text}, {at}), '*', substring({text}, {at} + replaced + 1))"
+
+
+def _pattern_hashes(forms: DataFrame, piece_length: int) -> DataFrame:
+    """A `pattern_hash` for each `at` and `replaced` of each form.
+
+    What surrounds the wildcard's piece of the pattern is hashed once per piece, so very long forms stay cheap.
+    """
+    piece = f"substring(form, start + 1, {piece_length - 1} + replaced)"
+    surroundings = f"xxhash64(left(form, start), substring(form, start + {piece_length} + replaced))"
+    return (
+        forms.selectExpr("*", f"explode(sequence(0, length(form), {piece_length})) AS start")
+        .selectExpr("*", "explode(if(start < length(form), array(0, 1), array(0))) AS replaced")
+        .selectExpr("*", f"stack(1, {piece}, {surroundings}) AS (piece, surroundings)")
+        .selectExpr("*", "explode(sequence(0, length(piece) - replaced)) AS step")
+        .selectExpr("*", "start + step AS at", f"xxhash64(surroundings, {_pattern('piece', 'step')}) AS pattern_hash")
+    )
+
+
 def _trigram_sets(texts: DataFrame) -> DataFrame:
-    """Per text an `id`, its `grams` from rare to common, and a `signature` with one bit set for each of them."""
-    grams = texts.select("text", F.explode(trigrams("text")).alias("gram"))
+    """Per `id` the text's `grams` from rare to common, and a `signature` with one bit set for each of them."""
+    grams = texts.select("id", F.explode(trigrams("text")).alias("gram"))
     return (
-        with_group_values(grams, ["gram"], ["text"], F.expr("count(*) AS uses"))
-        .groupBy("text")
+        with_group_values(grams, ["gram"], ["id"], F.expr("count(*) AS uses"))
+        .groupBy("id")
         .agg(
             F.expr("sort_array(collect_list(struct(uses, gram))).gram AS grams"),
             F.expr("bit_or(shiftleft(1L, pmod(hash(gram), 64))) AS signature"),
         )
-        .selectExpr("monotonically_increasing_id() AS id", "*")
     )
 
 

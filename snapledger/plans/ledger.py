@@ -119,7 +119,9 @@ class Ledger(Store):
 
     def append_first_seen(self, change: Change, rows: DataFrame, row_count: int) -> Part:
         """Add the records among `row_count` rows that first-seen lacks, each with the time of its earliest row."""
-        stored = narrowed_to(change.read(FIRST_SEEN), rows, RECORD, row_count) if change.parts(FIRST_SEEN) else None
+        stored = change.read(FIRST_SEEN)
+        if sum(part.rows for part in change.parts(FIRST_SEEN)) > 4 * row_count:
+            stored = narrowed_to(stored, rows, RECORD, row_count)
         order = [name for name in ("timestamp", "load_id") if name in rows.columns]
         unseen = insert_if_absent(stored, rows, RECORD, order, self.profile.nulls)
         part = change.append(FIRST_SEEN, with_ids(unseen, _last_id(change, FIRST_SEEN)), **PART_MEASURES)

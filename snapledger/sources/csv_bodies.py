@@ -37,17 +37,20 @@ def read_rows(files: DataFrame, columns: Sequence[str], empty: Literal["null", "
     carried = [quoted(name) for name in files.columns if name != "body"]
     wanted = F.lit([name.lower() for name in columns])
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    field = _unescaped("nullif(get(fields, places[{}]), '')" if empty == "null" else "get(fields, places[{}])")
+    field = _unescaped("nullif(get(fields, place), '')" if empty == "null" else "get(fields, place)")
     return (
         _split_files(files)
         .withColumns({"places": places, "width": F.size("header")})
-        .selectExpr(*carried, "delimiter", "places", "width", "explode(lines) AS line")
+        # For a plain explode the optimizer would add a filter on `lines` that splits every file twice more.
+        .selectExpr(*carried, "delimiter", "places", "width", "explode_outer(lines) AS line")
+        .where("line IS NOT NULL")
         .withColumn("fields", computed_once(F.expr(_fields("line"))))
+        .selectExpr("*", f"if(size(fields) = width, transform(places, place -> {field}), NULL) AS bound")
         .selectExpr(
             *carried,
-            *(f"if(size(fields) = width, {field.format(i)}, NULL) AS {quoted(name)}" for i, name in enumerate(columns)),
-            "if(size(fields) = width, NULL, concat('malformed: ', size(fields), ' fields, not ', width)) AS reason",
-            "if(size(fields) = width, NULL, line) AS line",
+            *(f"get(bound, {number}) AS {quoted(name)}" for number, name in enumerate(columns)),
+            "if(bound IS NULL, concat('malformed: ', size(fields), ' fields, not ', width), NULL) AS reason",
+            "if(bound IS NULL, line, NULL) AS line",
         )
     )
 

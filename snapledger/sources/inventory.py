@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapledger.functions.columns import computed_once
 from snapledger.functions.folders import key_stem_and_date, object_key
 from snapledger.operators.groups import greatest_per_group
 from snapledger.operators.joins import narrowed_to
@@ -18,8 +19,10 @@ def csv_versions(versions: DataFrame) -> DataFrame:
 
 def dated_versions(versions: DataFrame, prefix: str = KEY_PREFIX) -> DataFrame:
     """The versions under a proper dated key, with that key's `stem` and `snapshot_date`."""
-    named = versions.withColumns(key_stem_and_date(prefix, "object_key")).where("snapshot_date IS NOT NULL")
-    return named.where(object_key(prefix, "stem", "snapshot_date") == F.col("object_key"))
+    stem, date = key_stem_and_date(prefix, "object_key").values()
+    named = versions.withColumns({"stem": stem, "snapshot_date": computed_once(date)})
+    is_proper = object_key(prefix, "stem", "snapshot_date") == F.col("object_key")
+    return named.where("snapshot_date IS NOT NULL").where(is_proper)
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:

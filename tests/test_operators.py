@@ -133,7 +133,8 @@ def test_nearest_origins_across_cycles_and_a_long_chain(spark):
     assert_same_rows(found, [(node, *best) for node, best in reached.items()])
 
 
-def test_forms_share_a_spelling_block_exactly_if_they_are_respellings(spark):
+@pytest.mark.parametrize("piece_length", [2, 3, 256])
+def test_forms_share_a_spelling_block_exactly_if_they_are_respellings(spark, piece_length):
     def respelled(a, b):
         shortened = [{word[:i] + word[i + 1 :] for i in range(len(word))} for word in (a, b)]
         replaced = len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
@@ -141,7 +142,7 @@ def test_forms_share_a_spelling_block_exactly_if_they_are_respellings(spark):
 
     forms = sorted({" ".join(word.split()) for word in random_words(3, 400, "ab\U0001d400 ", 7)} - {""})
     blocks = defaultdict(set)
-    for row in dicts(spelling_blocks(frame(spark, "form string", zip(forms)))):
+    for row in dicts(spelling_blocks(frame(spark, "form string", zip(forms)), piece_length)):
         blocks[row["block"]].add(row["form"])
     linked = {pair for block in blocks.values() for pair in itertools.combinations(sorted(block), 2)}
     assert linked == {pair for pair in itertools.combinations(forms, 2) if respelled(*pair)}

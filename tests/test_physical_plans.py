@@ -53,9 +53,9 @@ def test_the_change_feed_takes_one_shuffle_and_no_sort(large, awkward_dir, plan)
     assert "Sort" not in explained
 
 
-def test_csv_bodies_are_parsed_in_the_jvm_without_a_shuffle(large, awkward_dir, plan):
+def test_csv_bodies_are_parsed_once_in_the_jvm_without_a_shuffle(large, awkward_dir, plan):
     explained = plan(read_rows(read_table(large, awkward_dir, "landed_files"), SOURCE_COLUMNS))
-    assert not re.search("Exchange|Python|Arrow", explained)
+    assert not re.search("Exchange|Python|Arrow|Filter .*regexp", explained)
 
 
 def test_superseded_versions_are_dropped_before_the_shuffle(large, awkward_dir, plan):
