@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.models.party_master import merge_snapshots
 from snapledger.models.party_match import train_matcher, with_features
-from snapledger.operators.snapshots import Calendar, dated
+from snapledger.operators.snapshots import Calendar, dated, latest_snapshot
 from snapledger.plans import acquisition, crawl, daily_load, export, file_load, maintenance, ordered_loads, validity
 from snapledger.plans.ledger import Ledger
 from snapledger.plans.store_setup import set_up_ledger
 from snapledger.queries import named_queries
 from snapledger.register import KEY_PREFIX, PROFILES, SOURCE_COLUMNS, Profile
 from snapledger.session import build_session
-from snapledger.sources.csv_folders import land_snapshots, scan_snapshots
+from snapledger.sources.csv_folders import land_snapshots, landed_folders, scan_snapshots
 from snapledger.sources.jdbc import Database
 from snapledger.sources.store import Store
 from snapledger.sources.tables import SCHEMAS, read_table, stream_table
@@ -98,7 +98,7 @@ def _crawl(spark: SparkSession, given: Arguments) -> None:
 
 def _load(spark: SparkSession, given: Arguments) -> None:
     """Load the newest snapshot into the ledger."""
-    daily_load.load_latest_snapshot(_ledger(spark, given), _source(spark, given), given.load_id, given.load_time)
+    daily_load.load_latest_snapshot(_ledger(spark, given), _newest(spark, given), given.load_id, given.load_time)
 
 
 def _load_orders(spark: SparkSession, given: Arguments) -> None:
@@ -121,7 +121,7 @@ def _export(spark: SparkSession, given: Arguments) -> None:
     """Append the newest snapshot to a database table."""
     database = Database(given.url, json.loads(given.properties.read_text()) if given.properties else {})
     store = Store(spark, given.store)
-    export.export_latest_snapshot(store, _source(spark, given), database, given.table, _profile(given))
+    export.export_latest_snapshot(store, _newest(spark, given), database, given.table, _profile(given))
 
 
 def _repair(spark: SparkSession, given: Arguments) -> None:
@@ -209,6 +209,13 @@ def _source(spark: SparkSession, given: Arguments) -> DataFrame:
     return spark.read.schema(SCHEMAS["registry_raw"]).parquet(given.source)
 
 
+def _newest(spark: SparkSession, given: Arguments) -> DataFrame:
+    """The source for a job that takes the newest snapshot. Finding that in CSV would otherwise parse every file."""
+    folders = landed_folders(spark, given.source) if given.format == "csv" else None
+    source = _source(spark, given)
+    return source if folders is None else latest_snapshot(source, _profile(given).folder_order, folders)
+
+
 def _downloads(spark: SparkSession, given: Arguments) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, given.data, "listing_pages"), read_table(spark, given.data, "file_responses")
 

@@ -15,18 +15,19 @@ _ATTRIBUTE = rf"[\s/]++|[^\s/>][^\s/>=]*+{_VALUE}"
 _TAG_REST = rf"(?:{_ATTRIBUTE})*+>?+"
 _MARKUP = "(?is)" + "|".join(
     [
-        r"<!--.*?(?:--\s*+>|\z)",
-        r"<!\[CDATA\[.*?(?:\]\]>|\z)",
-        rf"<(script|style){_NAME_END}{_TAG_REST}(?:(?<=/>)|.*?(?:</\s*+\1\s*+>|\z))",
-        rf"(<a{_NAME_END}{_TAG_REST})",
-        rf"<[a-z][^\s/>]*+{_TAG_REST}",
-        r"<[!?/][^>]*+",
+        r"<!--.*?(?:--\s*+>|\z)",  # a comment
+        r"<!\[CDATA\[.*?(?:\]\]>|\z)",  # character data
+        rf"<(script|style){_NAME_END}{_TAG_REST}(?:(?<=/>)|.*?(?:</\s*+\1\s*+>|\z))",  # raw text and its tags
+        rf"(<a{_NAME_END}{_TAG_REST})",  # an anchor, as group 2
+        rf"<[a-z][^\s/>]*+{_TAG_REST}",  # any other start tag
+        r"<[!?/][^>]*+",  # a declaration or end tag
     ]
 )
 # A group inside a repetition keeps its last match, as a repeated attribute keeps its last value.
 _LAST_HREF = rf"(?is)^<a(?:href(?![^\s/>=])({_VALUE})|{_ATTRIBUTE})*+>"
 _QUOTED_OR_BARE = r"""(?s)^\s*=+\s*(?:"(.*)"|'(.*)'|(.*))\z"""
 
+# The start of a URL, up to its path.
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*:"
 _ORIGIN = f"^({_SCHEME})?(//[^/]*)?"
 
@@ -68,6 +69,7 @@ def absolute_url(href: str, base: str) -> Column:
              ELSE {base_folder} END || {target}"""
     path = f"regexp_replace(url, '{_ORIGIN}', '')"
     cleaned = f"if(contains(url, '/.'), regexp_extract(url, '{_ORIGIN}', 0) || {_without_dot_segments(path)}, url)"
+    # The transform of a one-element array gives the joined URL a name, so that it is computed once.
     return F.expr(f"""
         CASE WHEN {link} RLIKE '^{_SCHEME}' THEN {link}
              WHEN startswith({link}, '?') THEN {base_target} || {link}

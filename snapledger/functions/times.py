@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def timestamp_literal(moment: datetime.datetime) -> Column:
@@ -15,6 +16,16 @@ def timestamp_literal(moment: datetime.datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
+def utc_instant(time: str) -> Column:
+    """A zoneless UTC time as the kind of timestamp that watermarks need."""
+    return F.expr(f"timestamp_seconds(CAST({time} - {_EPOCH} AS DECIMAL(18, 6)))")
+
+
+def utc_time(instant: str) -> Column:
+    """The inverse of `utc_instant`."""
+    return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND")
+
+
 def period_number(time: str, seconds: int) -> Column:
     """The number of the clock period, `seconds` long, that holds the time."""
     return F.expr(f"CAST({time} - {_ORIGIN} AS BIGINT) div {seconds}")

@@ -105,12 +105,13 @@ def _group_neighbours(edges: DataFrame, seed: int, edges_per_chunk: int) -> Data
     division of the edges is correct, so Spark is free to split the edges of a hub over many tasks.
     """
 
-    def contract(chunk: pa.Table) -> pa.Table:
+    def label_chunk(chunk: pa.Table) -> pa.Table:
         ends = pa.chunked_array(chunk["source"].chunks + chunk["target"].chunks).cast(pa.large_string())
         ends = ends.combine_chunks().dictionary_encode()
         codes = ends.indices.to_numpy()
         hashes = np.empty(len(ends.dictionary), np.int64)
         hashes[codes] = np.concatenate([chunk["source_hash"].to_numpy(), chunk["target_hash"].to_numpy()])
+        # Nodes are numbered by hash. Each root hooks onto its least neighbouring root, and paths are then flattened.
         by_hash = np.argsort(hashes)
         sources, targets = np.split(np.argsort(by_hash)[codes], 2)
         roots = np.arange(len(by_hash))
@@ -122,20 +123,20 @@ def _group_neighbours(edges: DataFrame, seed: int, edges_per_chunk: int) -> Data
         nodes = ends.dictionary.take(by_hash).cast(chunk["source"].type)
         return pa.table({"node": nodes, "label": nodes.take(roots), "label_hash": hashes[by_hash][roots]})
 
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
             chunk.append(batch)
             if sum(map(len, chunk)) >= edges_per_chunk:
-                yield from contract(pa.Table.from_batches(chunk)).to_batches()
+                yield from label_chunk(pa.Table.from_batches(chunk)).to_batches()
                 chunk = []
         if chunk:
-            yield from contract(pa.Table.from_batches(chunk)).to_batches()
+            yield from label_chunk(pa.Table.from_batches(chunk)).to_batches()
 
     return (
         edges.hint("rebalance", "source")
         .selectExpr("*", f"xxhash64({seed}, source) AS source_hash", f"xxhash64({seed}, target) AS target_hash")
-        .mapInArrow(contract_chunks, "node string, label string, label_hash bigint")
+        .mapInArrow(label_chunks, "node string, label string, label_hash bigint")
         .groupBy("node")
         .agg(F.expr("min(struct(label_hash, label)).label AS label"))
     )

@@ -53,9 +53,12 @@ def latest_folder(rows: DataFrame, order: FolderOrder = "date") -> DataFrame:
     return newest.selectExpr("CAST(NULL AS STRING) AS year", "month", "day")
 
 
-def latest_snapshot(rows: DataFrame, order: FolderOrder = "date") -> DataFrame:
-    """The rows of the newest folder. Its key is fetched first, to give the scan a constant to prune by."""
-    folder = latest_folder(rows, order).first()
+def latest_snapshot(rows: DataFrame, order: FolderOrder = "date", folders: DataFrame | None = None) -> DataFrame:
+    """The rows of the newest folder. Its key is fetched first, to give the scan a constant to prune by.
+
+    The key comes from the folder columns of `rows`, or from a list of `folders` where reading those would be costly.
+    """
+    folder = latest_folder(rows if folders is None else folders, order).first()
     if folder is None:
         return rows.limit(0)
     for name, value in folder.asDict().items():

@@ -25,14 +25,19 @@ def load_latest_snapshot(ledger: Ledger, raw: DataFrame, load_id: int, load_ts:
 
 
 def load_once(ledger: Ledger, rows: DataFrame, load_id: int, load_ts: datetime.datetime) -> Load | None:
-    """Load rows with the stored columns. If `load_id` was loaded before, nothing changes and None is returned."""
+    """Load rows with the stored columns. If `load_id` was loaded before, nothing changes and None is returned.
+
+    A load that finds no rows doesn't use up its id, so it can be run again once the data has arrived.
+    """
     identifier = F.expr(f"{load_id:d}L AS load_id")
     with ledger.change() as change:
         if change.parts(LOADS) and not change.read(LOADS).where(f"load_id = {load_id:d}").isEmpty():
             return None
-        one_row = ledger.spark.range(0, 1, numPartitions=1)
-        change.append(LOADS, one_row.select(identifier, timestamp_literal(load_ts).alias("load_ts")))
-        return ledger.load(change, stamp_load_time(rows, load_ts).select("*", identifier))
+        load = ledger.load(change, stamp_load_time(rows, load_ts).select("*", identifier))
+        if load.history.rows or load.quarantine.rows:
+            one_row = ledger.spark.range(0, 1, numPartitions=1)
+            change.append(LOADS, one_row.select(identifier, timestamp_literal(load_ts).alias("load_ts")))
+        return load
 
 
 def stamp_load_time_query(spark: SparkSession, data_dir: str) -> DataFrame:

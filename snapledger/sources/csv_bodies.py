@@ -45,6 +45,7 @@ def read_rows(files: DataFrame, columns: Sequence[str], empty: Literal["null", "
         .selectExpr(*carried, "delimiter", "places", "width", "explode_outer(lines) AS line")
         .where("line IS NOT NULL")
         .withColumn("fields", computed_once(F.expr(_fields("line"))))
+        # One loop instead of an expression per column keeps the generated code small enough for the JIT compiler.
         .selectExpr("*", f"if(size(fields) = width, transform(places, place -> {field}), NULL) AS bound")
         .selectExpr(
             *carried,

@@ -1,7 +1,7 @@
 """Snapshots as CSV files of one dialect in year=/month=/day= folders, read and written by Spark's CSV source.
 
-Each landing writes a subfolder of its own into the folders of its days, and one commit then makes those the days'
-content. As in a versioned bucket, a day is thus replaced all at once, and a landing that fails destroys nothing.
+Each landing writes its dated folders below a new version folder, and one commit then makes them the content of their
+days. As in a versioned bucket, a day is thus replaced all at once, and a landing that fails destroys nothing.
 """
 
 import datetime
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import text_columns
-from snapledger.functions.folders import FOLDER_COLUMNS, folder_of, folder_values
+from snapledger.functions.folders import FOLDER_COLUMNS, folder_of, folder_values, key_folder_values
 from snapledger.sources.store import Store
 
 # RFC 4180 quoting. Left to its defaults, the parser would normalize line breaks inside values and take a NUL next to
@@ -41,11 +41,11 @@ def land_snapshots(rows: DataFrame, root: str, days: Iterable[datetime.date] = (
     with store.change() as change:
         (
             rows.observe(landed, F.expr("collect_set(snapshot_date) AS days"))
-            .withColumns({**folder_values("snapshot_date"), "landing": F.lit(landing)})
+            .withColumns(folder_values("snapshot_date"))
             .drop("snapshot_date")
-            .write.partitionBy(*FOLDER_COLUMNS, "landing")
+            .write.partitionBy(*FOLDER_COLUMNS)
             .options(**_WRITE_OPTIONS | options)
-            .csv(store.root, mode="append")
+            .csv(f"{store.root}/landing={landing}")
         )
         current = change.marks.setdefault(_CURRENT, {})
         for day in days:
@@ -63,9 +63,18 @@ def scan_snapshots(spark: SparkSession, root: str, columns: Sequence[str], **opt
     reader = spark.read.schema(schema).options(**_READ_OPTIONS | options, basePath=store.root)
     if _CURRENT not in store.marks:
         return reader.csv(store.root)
-    folders = [f"{store.root}/{day}/landing={landing}" for day, landing in store.marks[_CURRENT].items()]
+    folders = [f"{store.root}/landing={landing}/{day}" for day, landing in store.marks[_CURRENT].items()]
     return reader.csv(folders).drop("landing")
 
 
+def landed_folders(spark: SparkSession, root: str) -> DataFrame | None:
+    """The year, month and day of each landed day, without opening a file; None if something else filled the folders."""
+    current = Store(spark, root).marks.get(_CURRENT)
+    if current is None:
+        return None
+    days = spark.createDataFrame([(f"{day}/",) for day in current], "folder string")
+    return days.withColumns(key_folder_values("folder")).drop("folder")
+
+
 def _day_folder(day: datetime.date) -> str:
     return "/".join(f"{name}={value}" for name, value in folder_of(day).items())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapledger.functions.times import period_number, period_start
+from snapledger.functions.times import period_number, period_start, utc_instant, utc_time
 from snapledger.plans.acquisition import (
     NO_LINK,
     REQUEST_FAILED,
@@ -35,27 +35,38 @@ _VISITS, _ANSWERS = "visits", "answers"
 _REQUEST = "csv_url string, fetched_at timestamp_ntz, first_minute bigint, minute bigint"
 
 
-def error_sums(metrics: DataFrame, period: str = "1 minute") -> DataFrame:
-    """The errors per function and clock period, for a table or a stream. Calls without errors take up no state."""
+def error_sums(metrics: DataFrame, period: str = "1 minute", max_lateness: str | None = None) -> DataFrame:
+    """The errors per function and clock period, for a table or a stream. Calls without errors take up no state.
+
+    Rows count however late they are, unless `max_lateness`, like '7 days', lets a stream forget older periods.
+    """
+    errors = metrics.where("errors != 0").withColumn("ts", utc_instant("ts"))
+    if max_lateness:
+        errors = errors.withWatermark("ts", max_lateness)
+    bounds = (utc_time(f"window.{end}").alias(f"window_{end}") for end in ("start", "end"))
     return (
-        metrics.where("errors != 0")
-        .groupBy("function_name", F.window("ts", period))
+        errors.groupBy("function_name", F.window("ts", period))
         .agg(F.expr("sum(errors) AS error_sum"))
-        .selectExpr("function_name", "window.start AS window_start", "window.end AS window_end", "error_sum")
+        .select("function_name", *bounds, "error_sum")
     )
 
 
 def start_error_alarm(
-    store: Store, metrics: DataFrame, period: str = "1 minute", threshold: int = 1, every: str | None = None
+    store: Store,
+    metrics: DataFrame,
+    period: str = "1 minute",
+    threshold: int = 1,
+    max_lateness: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table of the periods in which a function's errors reach `threshold`. Rows count however late they are."""
+    """Keep a table of the periods in which a function's `error_sums` reach `threshold`."""
 
     def upsert(change: Change, sums: DataFrame) -> None:
         ERROR_ALARMS.upsert(change, sums, delete_where=f"error_sum < {threshold}")
 
     with store.change() as change:
         ERROR_ALARMS.create(change)
-    return start_into_store(error_sums(metrics, period), store, "error_alarm", upsert, every)
+    return start_into_store(error_sums(metrics, period, max_lateness), store, "error_alarm", upsert, every)
 
 
 def start_fetch_alarm(store: Store, pages: DataFrame, responses: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -94,6 +94,12 @@ def test_a_record_that_returns_keeps_its_first_time_and_a_load_id_counts_once(sp
     assert len({row[0] for row in history}) == 4
 
 
+def test_a_load_that_found_no_snapshot_can_be_run_again(spark, tmp_path):
+    ledger = Ledger(spark, tmp_path)
+    assert load(ledger, 1).history.rows == 0
+    assert load(ledger, 1, "A").history.rows == 1
+
+
 def test_a_stopped_load_has_written_history_but_shows_nothing(spark, tmp_path):
     Ledger(spark, tmp_path).set_up()
     with pytest.raises(LoadStopped):

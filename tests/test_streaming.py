@@ -93,6 +93,16 @@ def test_error_alarm(streamed, expected):
     assert_same_rows(download_monitor.ERROR_ALARMS.read(store), expected("error_alarm"))
 
 
+def test_a_bound_on_lateness_closes_old_minutes(spark, tmp_path):
+    store, noon = Ledger(spark, tmp_path / "store"), dt.datetime(2024, 1, 1, 12)
+    for _ in range(2):
+        deliver(tmp_path, "run_metrics", [(noon, 1, "fetch", 1.0), (noon + dt.timedelta(days=3), 1, "fetch", 1.0)])
+        metrics = stream_table(spark, tmp_path, "run_metrics")
+        download_monitor.start_error_alarm(store, metrics, max_lateness="1 day").awaitTermination()
+    alarms = download_monitor.ERROR_ALARMS.read(store)
+    assert_same_rows(alarms.selectExpr("day(window_start)", "error_sum"), [(1, 1), (4, 2)])
+
+
 def test_fetch_alarm(awkward_dir, streamed):
     store = streamed(download_monitor.start_fetch_alarm, "listing_pages", "file_responses")
     assert_same_rows(download_monitor.FETCH_ALARMS.read(store), by_hand.fetch_alarms(awkward_dir))
