@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, StringType
 # The pieces of markup that decide what counts as an anchor. Every quantifier that can span a page is possessive or
 # lazy, and every construct may end with the page, so a scan takes linear time however broken the markup is.
 _NAME_END = r"(?![^\s/>])"
-_VALUE = r"""(?:\s*+=++\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_VALUE = r"""(?:\s*+=++\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))?+"""
 _ATTRIBUTE = rf"[\s/]++|[^\s/>][^\s/>=]*+{_VALUE}"
 _TAG_REST = rf"(?:{_ATTRIBUTE})*+>?+"
 _MARKUP = "(?is)" + "|".join(

@@ -104,6 +104,7 @@ def test_long_and_unfinished_pages_are_read_to_their_end(spark):
         3: link + "<a " * 200_000,
         4: link + "<!--" * 200_000 + link,
         5: link + "<script>" * 200_000 + link,
+        6: link + '<a href="never closed.csv>' + "<p>" * 200_000,
     }
     found = frame(spark, "id int, html string", pages.items()).select("id", anchor_hrefs("html"))
     assert_same_rows(found, [(number, ["end.csv"]) for number in pages])
