@@ -104,6 +104,7 @@ class Ledger(Store):
         history, quarantine = self.append_history(change, rows)
         accepted = change.read(HISTORY, [history])
         if "load_id" not in rows.columns:
+            # Without a tie-breaker, each record's earliest row is found without sorting.
             accepted = accepted.drop("load_id")
         first_seen = self.append_first_seen(change, accepted, history.rows)
         log.info("Wrote %d rows, %d new records, %d rejected rows", history.rows, first_seen.rows, quarantine.rows)

@@ -156,6 +156,19 @@ def test_rollback_rewrites_only_its_day_and_can_be_repeated(spark, tmp_path):
         assert_same_rows(owners_by_day(ledger, FIRST_SEEN), [("A", 1), ("B", 3)])
 
 
+def test_rollback_finds_its_day_after_parts_were_folded(spark, tmp_path, monkeypatch):
+    ledger = Ledger(spark, tmp_path)
+    load(ledger, 1, "bad", "A")
+    load(ledger, 2, "A")
+    with monkeypatch.context() as patch:
+        patch.setattr("snapledger.sources.store.MAX_SMALL_PARTS", 2)
+        ledger.set_up()
+    assert len(ledger.parts(HISTORY)) == 1
+    roll_back_day(ledger, dt.date(2024, 1, 1))
+    for table in (HISTORY, FIRST_SEEN):
+        assert_same_rows(owners_by_day(ledger, table), [("A", 2)])
+
+
 def test_every_load_can_be_restored_from_the_compacted_history(spark, awkward_dir):
     history = read_table(spark, awkward_dir, "stored_history")
     compacted, loads = materialize(compact_history(history)), defaultdict(Counter)
@@ -199,6 +212,12 @@ def test_export_appends_and_sets_rejected_rows_aside(spark, tmp_path, database):
     assert_same_rows(store.read(REJECTED).select("reason"), [("longer than 255 characters: owner_lessor",)])
 
 
+def test_appending_to_an_existing_table_leaves_its_other_columns_to_their_defaults(spark, database):
+    frame(spark, "ID int, NAME string", [(1, "there")]).write.jdbc(database.url, "names")
+    append_rows(frame(spark, "name string", [("new",)]), 1, database, "names")
+    assert_same_rows(spark.read.jdbc(database.url, "names"), [(1, "there"), (None, "new")])
+
+
 def test_staged_rows_that_were_doubled_never_reach_the_table(spark, database):
     with pytest.raises(RuntimeError, match="never held exactly 1 rows"):
         append_rows(frame(spark, "name string", [("a",), ("a",)]), 1, database, "names")

@@ -1,8 +1,11 @@
 """Commits, upserts and the shared work folder."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from snapledger import session
+from snapledger.plans.export import URL_SETTING, configured_database
 from snapledger.sources.store import ConcurrentChange, Store
 from snapledger.sources.upserts import KeyedTable
 from tests.support.tables import assert_same_rows, frame
@@ -84,3 +87,12 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     table = session.materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in file for file in table.inputFiles())
+
+
+def test_a_cluster_gets_no_local_folder_or_database_by_default():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.work_folder(cluster, "table")
+    with pytest.raises(RuntimeError, match=URL_SETTING):
+        configured_database(cluster)
