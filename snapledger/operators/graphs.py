@@ -37,18 +37,19 @@ def component_labels(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node joins the neighbour with
     the least hash, and the edges are redrawn between the groups. The nodes shrink by a constant factor per pass,
-    however long the chains are, and the edges never grow.
+    however long the chains are, and the edges never grow. Once they fit one chunk, one more pass settles them.
     """
     edges, remaining = materialize_counted(_undirected(edges))
     passes = []
-    while remaining:
-        groups = materialize_lookup(_group_neighbours(edges, len(passes), edges_per_chunk))
+    while remaining > edges_per_chunk:
+        offers = _chunk_labels(edges.hint("rebalance", "source"), len(passes), edges_per_chunk)
+        groups = materialize_lookup(offers.groupBy("node").agg(F.expr("min(struct(label_hash, label)).label AS label")))
         passes.append(groups)
         for end in ("source", "target"):
             edges = edges.join(groups.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
         edges, remaining = materialize_counted(_undirected(edges))
 
-    labels = passes.pop() if passes else edges.toDF("node", "label")
+    labels = materialize_lookup(_chunk_labels(edges.coalesce(1), len(passes), edges_per_chunk).drop("label_hash"))
     for groups in reversed(passes):
         followed = groups.join(labels.toDF("label", "later_label"), "label", "left")
         labels = materialize_lookup(followed.selectExpr("node", "coalesce(later_label, label) AS label"))
@@ -98,16 +99,15 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return proper.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
 
 
-def _group_neighbours(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
-    """`node` and `label`, a node connected to it whose hash is no greater than that of any of its neighbours.
+def _chunk_labels(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """For each chunk and `node`: `label`, the node of least hash that the chunk connects it to, and `label_hash`.
 
     Each task follows the edges in a bounded chunk as far as they go, which often merges far more than neighbours. Any
     division of the edges is correct, so Spark is free to split the edges of a hub over many tasks.
     """
 
     def label_chunk(chunk: pa.Table) -> pa.Table:
-        ends = pa.chunked_array(chunk["source"].chunks + chunk["target"].chunks).cast(pa.large_string())
-        ends = ends.combine_chunks().dictionary_encode()
+        ends = pa.chunked_array(chunk["source"].chunks + chunk["target"].chunks).dictionary_encode().combine_chunks()
         codes = ends.indices.to_numpy()
         hashes = np.empty(len(ends.dictionary), np.int64)
         hashes[codes] = np.concatenate([chunk["source_hash"].to_numpy(), chunk["target_hash"].to_numpy()])
@@ -120,7 +120,7 @@ def _group_neighbours(edges: DataFrame, seed: int, edges_per_chunk: int) -> Data
             np.minimum.at(roots, joined[1], joined[0])
             while (roots[roots] != roots).any():
                 roots = roots[roots]
-        nodes = ends.dictionary.take(by_hash).cast(chunk["source"].type)
+        nodes = ends.dictionary.take(by_hash)
         return pa.table({"node": nodes, "label": nodes.take(roots), "label_hash": hashes[by_hash][roots]})
 
     def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,10 +133,8 @@ def _group_neighbours(edges: DataFrame, seed: int, edges_per_chunk: int) -> Data
         if chunk:
             yield from label_chunk(pa.Table.from_batches(chunk)).to_batches()
 
-    return (
-        edges.hint("rebalance", "source")
-        .selectExpr("*", f"xxhash64({seed}, source) AS source_hash", f"xxhash64({seed}, target) AS target_hash")
-        .mapInArrow(label_chunks, "node string, label string, label_hash bigint")
-        .groupBy("node")
-        .agg(F.expr("min(struct(label_hash, label)).label AS label"))
+    node_type = edges.schema["source"].dataType.simpleString()
+    hashes = (f"xxhash64({seed}, {end}) AS {end}_hash" for end in ("source", "target"))
+    return edges.selectExpr("*", *hashes).mapInArrow(
+        label_chunks, f"node {node_type}, label {node_type}, label_hash bigint"
     )

@@ -7,6 +7,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from snapledger.functions.columns import quoted
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -59,18 +62,41 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame, count: str = "count(*)") -> tuple[DataFrame, int]:
     """`materialize`, and the value of the SQL aggregate `count`, which is taken during the write."""
-    spark = rows.sparkSession
-    path = work_folder(spark, "table")
-    written = Observation()
-    rows.observe(written, F.expr(f"{count} AS counted")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), written.get["counted"]
+    table, (counted,) = _written(rows, count)
+    return table, counted
 
 
 def materialize_lookup(rows: DataFrame) -> DataFrame:
-    """`materialize` a flat table for joining, marked for broadcast if its measured size allows.
+    """`materialize` a table for joining, marked for broadcast if its measured size allows.
 
     A larger one is joined by shuffle, and being a plain scan it leaves Spark free to split the join's hot keys.
     """
-    sizes = (f"coalesce(octet_length(`{name}`), 0) + 8L" if kind == "string" else "8L" for name, kind in rows.dtypes)
-    table, size = materialize_counted(rows, f"coalesce(sum({' + '.join(sizes)}), 0)")
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return materialize_counted_lookup(rows)[0]
+
+
+def materialize_counted_lookup(rows: DataFrame, count: str = "count(*)") -> tuple[DataFrame, int]:
+    """`materialize_lookup`, and the value of the SQL aggregate `count`."""
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
+    table, (size, counted) = _written(rows, f"coalesce(sum({row_bytes}), 0)", count)
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table, counted
+
+
+def _written(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[int]]:
+    spark = rows.sparkSession
+    path = work_folder(spark, "table")
+    observation = Observation()
+    measures = {f"measure_{place}": F.expr(aggregate) for place, aggregate in enumerate(aggregates)}
+    rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())).write.parquet(path)
+    measured = observation.get
+    return spark.read.schema(rows.schema).parquet(path), [measured[name] for name in measures]
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """A SQL expression for about the room that `value` takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(octet_length({value}), 0) + 8L"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (room, item) -> room + {_bytes_of('item', kind.elementType)}), 8L)"
+    return "8L"
