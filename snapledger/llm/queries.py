@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapledger.llm.embedding_dedup import link_embeddings
 from snapledger.llm.jaccard_join import jaccard_join
 from snapledger.llm.language_id import identify_languages, train_language_model
+from snapledger.llm.licenses import scan_licenses
 from snapledger.llm.line_dedup import remove_repeated_chunks
 from snapledger.llm.mixing import plan_mix
+from snapledger.llm.quality import judge_quality
 from snapledger.llm.recipe import MIX, in_fold, language_vocabulary, packing_manifest
+from snapledger.llm.substring_dedup import remove_repeated_substrings
 from snapledger.llm.tables import read_table
+from snapledger.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +44,39 @@ def jaccard_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the chunks of lines that occurred before."""
     return remove_repeated_chunks(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_removed_lines")
+
+
+def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that hasn't seen the labels of the fifth that is `held_out`."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model).withColumn("held_out", held_out)
+    return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", "cues")
+
+
+def embedding_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links and its component of near duplicates."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings")).select("vec_id", "n_links", "component_id", "kept")
+
+
+def quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its rule statistics and whether it is kept."""
+    judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly", "threshold")
+
+
+def license_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licenses that it declares and where it does so."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "licenses", "matches")
+
+
+def substring_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it repeats earlier documents, and a digest of the rest."""
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
