@@ -4,8 +4,9 @@ After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
 
 1. Each distinct text is represented by `TOKENS` of its shingles, one per min-wise hash function. Two texts share each
    of these tokens with a probability that equals their similarity.
-2. A run puts all texts into buckets by one sampled token. A bucket that is too large samples 1 / threshold further
-   tokens on average and is split by each, and so on. The runs are as many as the target recall needs.
+2. A run puts all texts into buckets by two sampled tokens. A bucket that is too large samples 1 / threshold further
+   tokens on average and is split by each, and so on, unless its members are so alike that no split would part them.
+   The runs are as many as the target recall needs.
 3. Small buckets are compared by brute force on their tokens, which leaves clusters of candidates.
 4. Candidates are compared exactly, on all their shingles. They are dealt into tiles so that each pair meets in just one
    task, however many runs found it, and so that a huge group of near copies is spread over many tasks.
@@ -53,7 +54,8 @@ from snapledger.session import materialize, materialize_counted, materialize_cou
 
 TOKENS = 128
 
-# The first split of a run goes by a token's whole hash. Later ones need only tell a bucket's members apart.
+# The first split of a run goes by the whole hashes of its tokens. Later ones need only tell a bucket's members apart.
+_FIRST_TOKENS = 2
 _TAG = np.dtype("<u2")
 
 _SHINGLES_IN_CACHE = 1 << 15
@@ -66,7 +68,7 @@ class JoinSettings:
     """What counts as a link, and how the search is cut up.
 
     `recall` is the least probability of finding a pair that lies exactly on the `threshold` and whose buckets are split
-    to `max_depth`; all other pairs are likelier to be found. Buckets of up to `bucket_limit` texts aren't split further.
+    `max_depth` times; all other pairs are likelier to be found. Buckets of up to `bucket_limit` texts aren't split.
     A tile has about `tile_texts` texts or `tile_shingles` shingles, whichever is reached first.
     """
 
@@ -74,7 +76,7 @@ class JoinSettings:
     shingle_words: int = 5
     recall: float = 0.9999
     bucket_limit: int = 128
-    max_depth: int = 5
+    max_depth: int = 4
     tile_texts: int = 1024
     tile_shingles: int = 500_000
 
@@ -92,10 +94,11 @@ class JoinSettings:
         for _ in range(self.max_depth - 1):
             survival = shares * (1 - (1 - survival) ** whole * (1 - fraction * survival))
         odds = self._shared_token_odds() * (np.arange(TOKENS + 1) >= self.least_shared_tokens)
-        for runs in range(1, TOKENS + 1):
+        survival = survival * shares ** (_FIRST_TOKENS - 1)
+        for runs in range(1, TOKENS // _FIRST_TOKENS + 1):
             if odds @ (1 - (1 - survival) ** runs) >= self.recall:
                 return runs
-        raise ValueError(f"{TOKENS} runs don't reach the recall; lower it or max_depth, or raise the threshold")
+        raise ValueError("The tokens don't suffice for this recall; lower it or max_depth, or raise the threshold")
 
     def _shared_token_odds(self) -> np.ndarray:
         hit, miss = self.threshold, 1 - self.threshold
@@ -139,7 +142,7 @@ def _text_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _sampled_tokens(settings: JoinSettings) -> Column:
-    """The number of `shingles`, the `tags` of all tokens, and the bucket in which each run starts."""
+    """The number of `shingles`, the `tags` of all tokens, one of the `bits` of 64 of them, and each run's bucket."""
     multipliers = scramble(np.arange(TOKENS)) | np.uint64(1)
     runs = settings.runs
 
@@ -153,33 +156,49 @@ def _sampled_tokens(settings: JoinSettings) -> Column:
             block, starts = hashes[offsets[rows[0]] : offsets[rows[-1] + 1]], offsets[rows] - offsets[rows[0]]
             least[rows] = np.transpose([np.minimum.reduceat(block * multiplier, starts) for multiplier in multipliers])
         tokens, rows = scramble(least), np.arange(len(texts) + 1)
+        first_buckets = tokens[:, : runs * _FIRST_TOKENS].reshape(-1, _FIRST_TOKENS).sum(axis=1)
         return {
             "shingles": counts,
             "tags": binary_array(tokens.astype(_TAG).ravel(), TOKENS * rows).cast(pa.binary()),
-            "first_buckets": list_array(tokens[:, :runs].astype(np.int64).ravel(), runs * rows),
+            "bits": np.packbits(tokens[:, -64:] & np.uint64(1)).view(np.int64),
+            "first_buckets": list_array(first_buckets.view(np.int64), runs * rows),
         }
 
-    return text_struct("shingles bigint, tags binary, first_buckets array<bigint>", lambda: sample)
+    return text_struct("shingles bigint, tags binary, bits bigint, first_buckets array<bigint>", lambda: sample)
 
 
 def _chosen_paths(nodes: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """Split the buckets of all runs, a level at a time. A bucket is named by the hash of its path.
 
-    Returns `bucket` and `node` of the small buckets, and as clusters the buckets that are still large at the end. Those
-    share a token at every level, so they are mostly near copies and brute force on tokens would sort nothing out.
+    Returns `bucket` and `node` of the small buckets, and as clusters the large ones that aren't split further. Those are
+    mostly near copies, so brute force on their tokens would sort nothing out.
     """
-    members, tags, small = nodes.select("node", F.explode("first_buckets").alias("bucket")), None, []
-    is_large = f"size > {settings.bucket_limit}"
-    for depth in itertools.count(1):
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("root"))
-        sizes, large_buckets = materialize_counted_lookup(sizes.where("size > 1"), f"count_if({is_large})")
-        shared = materialize(members.join(sizes, "bucket"))
-        small.append(shared.where(f"NOT {is_large}").select("bucket", "node"))
-        large = shared.where(is_large)
-        if not large_buckets or depth >= settings.max_depth:
-            return functools.reduce(DataFrame.union, small), large.selectExpr("bucket AS cluster", "node", "root")
-        tags = tags or materialize_lookup(nodes.select("node", "tags").join(large, "node", "left_semi"))
-        members = large.join(tags, "node").select("node", F.explode(_child_buckets(settings)).alias("bucket"))
+    members, tags = nodes.select("node", "bits", F.explode("first_buckets").alias("bucket")), None
+    is_large = F.col("size") > settings.bucket_limit
+    # A bit differs for half of the tokens that two texts don't share.
+    likeness = F.expr("1 - avg(bit_count(bits ^ root_bits)) / 32 AS likeness")
+    small, unsplit = [], []
+    for depth in range(1, settings.max_depth + 1):
+        sizes = members.groupBy("bucket").agg(
+            F.count("*").alias("size"), F.min("node").alias("root"), F.min_by("bits", "node").alias("root_bits")
+        )
+        shared = materialize(members.join(materialize_lookup(sizes.where("size > 1")), "bucket"))
+        small.append(shared.where(~is_large))
+        large, mixed_buckets = shared.where(is_large), 0
+        if depth < settings.max_depth:
+            mixed = large.groupBy("bucket").agg(likeness).where(F.col("likeness") < settings.threshold)
+            mixed, mixed_buckets = materialize_counted_lookup(mixed.select("bucket"))
+        if not mixed_buckets:
+            unsplit.append(large)
+            break
+        unsplit.append(large.join(mixed, "bucket", "left_anti"))
+        splitting = large.join(mixed, "bucket")
+        tags = tags or materialize_lookup(nodes.select("node", "tags").join(splitting, "node", "left_semi"))
+        members = splitting.join(tags, "node").select("node", "bits", F.explode(_child_buckets(settings)).alias("bucket"))
+    return (
+        functools.reduce(DataFrame.unionByName, small).select("bucket", "node"),
+        functools.reduce(DataFrame.unionByName, unsplit).selectExpr("bucket AS cluster", "node", "root"),
+    )
 
 
 def _child_buckets(settings: JoinSettings) -> Column:
