@@ -141,7 +141,7 @@ def _indexed(nodes: DataFrame, shard_vectors: int) -> DataFrame:
 
 
 def _layer_rows(nodes: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """With each node's neighbour lists stored together: the offsets of the nodes' lists, and the lists of each layer."""
+    """With each node's neighbour lists stored together: the offsets of the nodes' lists, and each layer's lists."""
     sizes = hnsw.layer_sizes(nodes)
     offsets = offsets_of((np.arange(nodes)[:, None] < sizes).sum(axis=1))
     return offsets, [offsets[:size] + level for level, size in enumerate(sizes)]

@@ -1,15 +1,15 @@
 """Hierarchical navigable small-world graphs (Malkov and Yashunin, 2018) over the unit vectors of one shard.
 
 The vectors come in random order, so a layer simply holds the first of them, and node 0 is the entry point. A layer is a
-matrix with a row of neighbours per node, filled up with -1. Many queries walk the graph together, and nodes are inserted
-in batches, so that each step is a few array operations.
+matrix with a row of neighbours per node, filled up with -1. Many queries walk the graph together, and nodes are
+inserted in batches, so that each step is a few array operations.
 """
 
 import numpy as np
 
 from snapledger.llm.arrays import offsets_of, ranges, run_offsets
 
-# A new node picks this many neighbours, and may gain as many again. Each layer is this many times thinner than the last.
+# A new node picks this many neighbours, and may gain as many again. Layers thin out by the same factor.
 NEW_LINKS = 16
 DEGREE = 2 * NEW_LINKS
 
@@ -43,7 +43,9 @@ def build_layers(vectors: np.ndarray) -> list[np.ndarray]:
     return layers
 
 
-def search(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def search(
+    vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Descend greedily to the bottom layer and search it: the `beam` best nodes for each query, and their cosines."""
     nearest = np.zeros((len(queries), 1), np.int32)
     for layer in reversed(layers[1:]):
@@ -54,7 +56,7 @@ def search(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, b
 def beam_search(
     vectors: np.ndarray, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Keep each query's `beam` best nodes, and visit the neighbours of the best until all of them have been expanded."""
+    """Keep each query's `beam` best nodes, and visit the neighbours of the best until all have been expanded."""
     nodes, cosines = np.full((len(queries), beam), -1, np.int32), np.full((len(queries), beam), -np.inf, np.float32)
     is_open = np.zeros((len(queries), beam), bool)
     visited = np.zeros((len(queries), len(layer) + 1), bool)

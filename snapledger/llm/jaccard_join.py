@@ -80,12 +80,12 @@ class JoinSettings:
     tile_texts: int = 1024
     tile_shingles: int = 500_000
 
-    @functools.cached_property
+    @property
     def least_shared_tokens(self) -> int:
         """Pairs that share fewer tokens aren't candidates. This uses up a tenth of the allowed misses."""
         return int(np.searchsorted(np.cumsum(self._shared_token_odds()), (1 - self.recall) / 10))
 
-    @functools.cached_property
+    @property
     def runs(self) -> int:
         """The fewest runs that reach the recall. A pair's common paths are a branching process that has to survive."""
         shares = np.arange(TOKENS + 1) / TOKENS
@@ -170,8 +170,8 @@ def _sampled_tokens(settings: JoinSettings) -> Column:
 def _chosen_paths(nodes: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """Split the buckets of all runs, a level at a time. A bucket is named by the hash of its path.
 
-    Returns `bucket` and `node` of the small buckets, and as clusters the large ones that aren't split further. Those are
-    mostly near copies, so brute force on their tokens would sort nothing out.
+    Returns `bucket` and `node` of the small buckets, and as clusters the large ones that aren't split further. Those
+    are mostly near copies, so brute force on their tokens would sort nothing out.
     """
     members, tags = nodes.select("node", "bits", F.explode("first_buckets").alias("bucket")), None
     is_large = F.col("size") > settings.bucket_limit
@@ -194,7 +194,8 @@ def _chosen_paths(nodes: DataFrame, settings: JoinSettings) -> tuple[DataFrame,
         unsplit.append(large.join(mixed, "bucket", "left_anti"))
         splitting = large.join(mixed, "bucket")
         tags = tags or materialize_lookup(nodes.select("node", "tags").join(splitting, "node", "left_semi"))
-        members = splitting.join(tags, "node").select("node", "bits", F.explode(_child_buckets(settings)).alias("bucket"))
+        children = F.explode(_child_buckets(settings)).alias("bucket")
+        members = splitting.join(tags, "node").select("node", "bits", children)
     return (
         functools.reduce(DataFrame.unionByName, small).select("bucket", "node"),
         functools.reduce(DataFrame.unionByName, unsplit).selectExpr("bucket AS cluster", "node", "root"),

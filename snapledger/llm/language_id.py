@@ -138,7 +138,7 @@ class Lattice:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`probabilities` has a row per piece and a column per language; `priors` are the languages' shares of documents."""
+    """`probabilities` has a row per piece and a column per language; `priors` are the shares of the documents."""
 
     vocabulary: Vocabulary
     languages: list[str]
@@ -223,7 +223,8 @@ def _expected_counts(words: DataFrame, vocabulary: Vocabulary, probabilities: np
             for language in batch["language"].unique().to_pylist():
                 rows = batch.filter(pc.equal(batch["language"], language))
                 lattice = segmenter.lattice(rows["word"])
-                counts[:, language] += lattice.expected_counts(probabilities[:, language].copy(), rows["count"].to_numpy())
+                own = np.ascontiguousarray(probabilities[:, language])
+                counts[:, language] += lattice.expected_counts(own, rows["count"].to_numpy())
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})
 

@@ -26,7 +26,7 @@ _WINDOW_WIDTHS = (1, 2, 4, 8, 16)
 _WINDOWS_AT_ONCE = 4096
 _SIEVE_BITS = 22
 
-_MATCH = pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("containment", pa.float64())])
+_MATCH = pa.struct({"license": pa.string(), "start": pa.int64(), "end": pa.int64(), "containment": pa.float64()})
 _RESULT = "licenses array<string>, matches array<struct<license string, start bigint, end bigint, containment double>>"
 
 
@@ -107,7 +107,8 @@ class TemplateIndex:
         matches = [[] for _ in range(len(texts))]
         for text, found in passages.items():
             for passage in self._without_overlaps(found):
-                first, last = np.array([passage.first, passage.last + SHINGLE_WORDS - 1]) + words.offsets[text] - offsets[text]
+                shift = words.offsets[text] - offsets[text]
+                first, last = passage.first + shift, passage.last + shift + SHINGLE_WORDS - 1
                 matches[text].append(
                     {
                         "license": self._names[passage.template],

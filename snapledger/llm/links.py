@@ -74,7 +74,8 @@ def link_classes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
         nodes.join(tallies.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .where("links > 0 OR copies > 1")
         .join(labels, "node", "left")
-        .selectExpr("digest", "first_id", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(label, node) AS label")
+        .withColumns({"n_links": F.expr("coalesce(links, 0) + copies - 1"), "label": F.coalesce("label", "node")})
+        .select("digest", "first_id", "n_links", "label")
     )
     leader = F.expr("min(struct(isnull(first_id) AS no_id, first_id, digest)) AS leader")
     return members.join(materialize_lookup(members.groupBy("label").agg(leader)), "label").selectExpr(

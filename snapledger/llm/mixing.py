@@ -102,8 +102,8 @@ def _with_targets(sources: DataFrame, total_share: float, max_repeats: int) -> D
 def _with_tilts(histogram: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
     """Newton's method for all sources at once; a step is one aggregation of the words per source and size.
 
-    A document lies in one source, so the Hessian is diagonal. The cap puts kinks into the gradient, so each source keeps
-    an interval that holds its root and halves it where a Newton step would leave it.
+    A document lies in one source, so the Hessian is diagonal. The cap puts kinks into the gradient, so each source
+    keeps an interval that holds its root and halves it where a Newton step would leave it.
     """
     highest = math.log(max_repeats) + 1
     state = materialize_lookup(

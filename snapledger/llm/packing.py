@@ -1,8 +1,8 @@
 """Pack pieces of documents into training sequences of a fixed length, as a cutting-stock problem.
 
 Spark counts the pieces of each length. A linear program over that histogram says how many sequences to fill with which
-mix of lengths. Spark then ranks the pieces of each length, and a piece's rank names its sequence. Only the histogram and
-the plan pass between Spark and the solver, and neither grows with the corpus.
+mix of lengths. Spark then ranks the pieces of each length, and a piece's rank names its sequence. Only the histogram
+and the plan pass between Spark and the solver, and neither grows with the corpus.
 """
 
 import numpy as np
@@ -37,7 +37,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_classes: int = 256) ->
     )
     earlier_salts = Window.partitionBy("size").orderBy("salt")
     parts = materialize_lookup(
-        classed.groupBy("size", "salt").count().withColumn("before", F.sum("count").over(earlier_salts) - F.col("count"))
+        classed.groupBy("size", "salt")
+        .count()
+        .withColumn("before", F.sum("count").over(earlier_salts) - F.col("count"))
     )
     histogram = dict(parts.groupBy("size").sum("count").collect())
     if not histogram.keys() <= set(range(1, units + 1)):
@@ -67,7 +69,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_classes: int = 256) ->
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """One row per sequence of packed token pieces: sequence_id, `ids` padded to `capacity`, and the pieces' `lengths`."""
+    """One row per sequence of packed pieces: sequence_id, `ids` padded to `capacity`, and the pieces' `lengths`."""
     padding = np.array(pad_id, TOKEN_TYPE).tobytes()
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, piece: F.concat(ids, piece))

@@ -53,9 +53,9 @@ _SCORE_STEPS = 1000
 def rule_statistics(docs: DataFrame) -> DataFrame:
     """Add the COUNTS of each whole `text`, in place of any columns with their names. A null text has none of anything.
 
-    They are its words; the code points in them; SYMBOLS; lines with a word that equal an earlier line; words in a window
-    of three that the text holds more than once; ASCII capitals; SENTENCE_MARKS; words with a letter; and the short ones
-    among those, which stand in for the stop words of any language.
+    They are its words; the code points in them; SYMBOLS; lines with a word that equal an earlier line; words in a
+    window of three that the text holds more than once; ASCII capitals; SENTENCE_MARKS; words with a letter; and the
+    short ones among those, which stand in for the stop words of any language.
     """
     return with_fields(docs, text_struct(", ".join(f"{name} bigint" for name in COUNTS), lambda: _count))
 

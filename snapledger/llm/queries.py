@@ -56,7 +56,8 @@ def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector, its links and its component of near duplicates."""
-    return link_embeddings(read_table(spark, data_dir, "embeddings")).select("vec_id", "n_links", "component_id", "kept")
+    linked = link_embeddings(read_table(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
 
 
 def quality_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ start at anchors are sorted, about one in 14, and those with different anchors c
 
 1. Documents are dealt into shards. Each shard reports the hashes of its anchors and hears back which of them occur in
    more than one document. Text without such anchors takes no further part.
-2. Each repeated anchor goes to a bucket, in a *fragment* that holds the windows around it. The bucket sorts the suffixes
-   at its anchors, and the reversed texts before them. Two windows are equal if they lie in one LCP interval of both.
+2. Each repeated anchor goes to a bucket, in a *fragment* that holds the windows around it. The bucket sorts the
+   suffixes at its anchors, and the reversed texts before them. Two windows are equal if they lie in one LCP interval of
+   both.
 3. Each shard hears which of its windows an earlier document has, and cuts them out.
 
 A shard sends equal fragments only once. An anchor that is very common in differing surroundings would still overfill
@@ -39,7 +40,7 @@ _CHUNK_BITS = 17
 _GRAM_BASE = 0x9E3779B97F4A7C15
 _ROW_BYTES = 64
 
-# An anchor's key is its bucket in the high half and a tag in the low half. Keys may collide, which only adds candidates.
+# An anchor's key has its bucket in the high half and a tag in the low half. A collision only adds candidates.
 _TAG = np.dtype("<u4")
 _REPEAT = np.dtype([("key", "<u8"), ("is_hot", "?")])
 
@@ -52,7 +53,7 @@ _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end
 def remove_repeated_substrings(
     docs: DataFrame, min_length: int = 50, shard_bytes: int = 8 << 20, hot_anchor: int = 50_000
 ) -> DataFrame:
-    """Remove each UTF-8 byte covered by a string of `min_length` bytes that a document with a smaller doc_id also holds.
+    """Remove each UTF-8 byte covered by a string of `min_length` bytes that a document with a smaller doc_id holds.
 
     Returns for each row: doc_id, `n_bytes`, `removed` (the maximal runs, as start and end byte) and `kept`, the other
     bytes. That is binary, since a run may end inside a character. Strings are judged on the input and never cross
@@ -137,7 +138,8 @@ class _Steps:
         several = np.minimum.reduceat(doc_ids, runs[:-1]) != np.maximum.reduceat(doc_ids, runs[:-1])
         keys, counts = keys[order[runs[:-1]]], 2 * np.diff(runs) + several
         buckets, (tags, counts) = _blocks(keys >> np.uint64(32), keys.astype(_TAG), counts.astype(_TAG))
-        return pa.table({"bucket": buckets, "shard": np.full(len(buckets), shard.number), "tags": tags, "counts": counts})
+        senders = np.full(len(buckets), shard.number)
+        return pa.table({"bucket": buckets, "shard": senders, "tags": tags, "counts": counts})
 
     def find_repeats(self, blocks: pa.Table) -> pa.Table:
         (tags, sizes), (counts, _) = _records(blocks["tags"], _TAG), _records(blocks["counts"], _TAG)

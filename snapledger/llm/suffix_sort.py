@@ -1,8 +1,8 @@
 """Merge sort of suffixes that compares them by hashes.
 
-The common extension of two suffixes is found by binary search over the polynomial hashes of their prefixes, and the byte
-after it decides their order, so a comparison takes a logarithmic number of steps. Hashes may collide. The result is
-therefore checked against the bytes of each pair of neighbours, and sorted again with another base if it is wrong.
+The common extension of two suffixes is found by binary search over the polynomial hashes of their prefixes, and the
+byte after it decides their order, so a comparison takes a logarithmic number of steps. Hashes may collide. The result
+is therefore checked against the bytes of each pair of neighbours, and sorted again with another base if it is wrong.
 """
 
 import itertools

@@ -26,9 +26,9 @@ _BYTES_PER_CALL = 256 << 10
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenize each text, append `end_id`, and cut the ids after every `capacity` of them.
 
-    Returns doc_id, `start` (the document's ids before the piece), `length`, `doc_tokens` and `ids`. A null or empty text
-    is one piece that holds `end_id`. Every row is tokenized, whether its doc_id is null or repeated; other columns are
-    ignored. `tokenizer_path` is a file of the `tokenizers` library, needed only where the job is started.
+    Returns doc_id, `start` (the document's ids before the piece), `length`, `doc_tokens` and `ids`. A null or empty
+    text is one piece that holds `end_id`. Every row is tokenized, whether its doc_id is null or repeated; other columns
+    are ignored. `tokenizer_path` is a file of the `tokenizers` library, needed only where the job is started.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     by_word = _encodes_words_apart(json.loads(definition))

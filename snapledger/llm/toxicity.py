@@ -2,7 +2,8 @@
 
 No word list is built in. From labelled documents the model picks cues, which are words or beginnings of words, one at a
 time, each to explain toxic documents that those before it leave unexplained. A logistic regression then weighs how
-strong and how many the cues in a restored text are against its length, since a weak cue turns up in long texts by chance.
+strong and how many the cues in a restored text are against its length, since a weak cue turns up in long texts by
+chance.
 """
 
 from collections.abc import Iterator
@@ -71,7 +72,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     """Learn the character model from all `docs`, and the rest from those that `labels` marks `toxic` 0 or 1.
 
     At most `max_examples` labelled documents are used, picked by a hash of their id. Null labels and ids with both
-    labels are left out, and equal texts count once. Without examples every text gets the same low score.
+    labels are left out. Equal texts count once, and of several texts under one id only the least. Without examples
+    every text gets the same low score.
     """
     characters = train_character_model(docs)
     chosen = (
@@ -81,8 +83,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int =
         .limit(max_examples)
     )
     restored = text_struct("text string", lambda: lambda texts: {"text": restore_texts(texts, characters)})
-    examples = docs.select("doc_id", "text").join(materialize_lookup(chosen), "doc_id").drop("doc_id").distinct()
-    examples = materialize(with_fields(examples, restored))
+    labelled = docs.select("doc_id", "text").join(materialize_lookup(chosen), "doc_id")
+    texts = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")).drop("doc_id").distinct()
+    examples = materialize(with_fields(texts, restored))
     lexicon = _learn_lexicon(examples)
 
     def features(texts: pa.Array) -> dict:

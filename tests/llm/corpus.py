@@ -43,7 +43,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
-    """Null, empty, blank, unusual and very long texts; null and repeated ids; repeated rows; null languages and sources."""
+    """Null, empty, blank, unusual and very long texts, nulls in every other column, and repeated ids and rows."""
     chance = random.Random(99)
     twice, nameless = ("\n".join(prose(chance, 12) for _ in range(6)) for _ in range(2))
     texts = [

@@ -44,7 +44,8 @@ def links_by_hand(rows):
 
     def is_linked(one, other):
         comparable = rows[one][2] is not None and rows[one][2] == rows[other][2]
-        return comparable and len(directions[one]) == len(directions[other]) and directions[one] @ directions[other] >= 0.93
+        left, right = directions[one], directions[other]
+        return comparable and len(left) == len(right) and left @ right >= 0.93
 
     return classes_by_hand([row[0] for row in rows], is_linked)
 

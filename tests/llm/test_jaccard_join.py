@@ -20,7 +20,7 @@ def edited(chance, text, edits):
 
 
 def corpus():
-    """A crowd of near copies, exact copies, a drifting chain, pairs around the threshold and a widely shared passage."""
+    """A crowd of near copies, exact copies, a drifting chain, pairs around the threshold and a shared passage."""
     chance = random.Random(1)
     crowd, passage, chain = words(chance, 200), words(chance, 80), [words(chance, 150)]
     for _ in range(12):

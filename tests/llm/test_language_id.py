@@ -45,17 +45,22 @@ def test_forward_and_backward_sum_over_all_segmentations():
 def test_new_texts_are_identified_by_all_their_words(spark, model):
     chance = random.Random(3)
     cases = [(prose(chance, 6, lang).title() + " 42!", lang) for lang in list(SYLLABLES) * 20]
-    cases += [(f"{prose(chance, 3000)} {prose(chance, 9000, 'de')}", "de"), (prose(chance, 5000, "ru").replace(" ", ""), "ru")]
+    cases.append((f"{prose(chance, 3000)} {prose(chance, 9000, 'de')}", "de"))
+    cases.append((prose(chance, 5000, "ru").replace(" ", ""), "ru"))
     identified = identify_languages(documents(spark, [(None, text, "en") for text, _ in cases]), model)
     assert dict(records(identified, "text", "lang_pred")) == dict(cases)
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
     rows = [*odd_rows(), (1, "« — € ½ »")]
-    found = records(identify_languages(with_clashing_columns(documents(spark, rows, 8)), model), "text", "lang_pred", "score")
+    identified = identify_languages(with_clashing_columns(documents(spark, rows, partitions=8)), model)
+    found = records(identified, "text", "lang_pred", "score")
     assert len(found) == len(rows)
     for text, lang, score in found:
-        assert lang in SYLLABLES and 1 / 3 <= score <= 1 if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert lang in SYLLABLES and 1 / 3 <= score <= 1
+        else:
+            assert (lang, score) == ("und", 0)
 
 
 def test_a_tie_goes_to_the_first_language(spark):
@@ -67,7 +72,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_without_labelled_rows_everything_is_undetermined(spark, model):
     untrained = train_language_model(documents(spark, []), Vocabulary.of([]))
-    assert records(identify_languages(documents(spark, [(1, "words")]), untrained), "lang_pred", "score") == [("und", 0)]
+    identified = identify_languages(documents(spark, [(1, "words")]), untrained)
+    assert records(identified, "lang_pred", "score") == [("und", 0)]
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 

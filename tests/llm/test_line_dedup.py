@@ -51,7 +51,8 @@ def test_chunks_are_cut_at_the_local_minima_of_the_rolling_hash(spark, radius):
 def test_removal_matches_brute_force(spark):
     chance = random.Random(1)
     blocks = [lines(chance, 9), lines(chance, 4), lines(chance, 1), ["", " ", "", "\r"], ["same"] * 5]
-    texts = [sum((lines(chance, chance.randrange(3)) + chance.choice(blocks) for _ in range(3)), []) for _ in range(150)]
+    patches = [lines(chance, chance.randrange(3)) + chance.choice(blocks) for _ in range(450)]
+    texts = [sum(patches[start::150], []) for start in range(150)]
     rows = [(doc_id, "\n".join(text)) for doc_id, text in enumerate(texts + texts[:1] * 80)] + odd_rows()
     cleaned = remove_repeated_chunks(with_clashing_columns(documents(spark, rows)))
     assert records(cleaned.where("hash = 'extra'"), "doc_id", "text", "n_removed_lines") == cleaned_by_hand(rows)
@@ -65,7 +66,8 @@ def test_a_shifted_block_is_removed_but_for_its_edges_and_own_lines_stay(spark):
     first, *later = remove_repeated_chunks(docs).orderBy("doc_id").collect()
     assert first.n_removed_lines == 0
     for row, (before, after) in zip(later, own[1:]):
-        assert row.n_removed_lines >= 30 and [line for line in row.text.split("\n") if line not in block] == before + after
+        assert row.n_removed_lines >= 30
+        assert [line for line in row.text.split("\n") if line not in block] == before + after
 
 
 def test_no_documents(spark):

@@ -24,7 +24,7 @@ def targets_by_hand(sizes, weights, total, max_repeats):
         sharing = {source: weight for source, weight in weights.items() if source not in full}
         left = total - sum(full.values())
         shares = {source: weight and left * weight / sum(sharing.values()) for source, weight in sharing.items()}
-        over = {source: max_repeats * sizes[source] for source in shares if shares[source] > max_repeats * sizes[source]}
+        over = {source: room for source in shares if shares[source] > (room := max_repeats * sizes[source])}
         if not over:
             return full | shares
         full |= over
@@ -44,7 +44,9 @@ def plan(spark):
 
 def test_sources_reach_their_capped_targets(plan):
     groups = by_source(plan)
-    sizes = {source: sum(len((row[1] or "").encode().split()) for row in corpus() if row[3] == source) for source in groups}
+    sizes = Counter()
+    for _, text, _, source in corpus():
+        sizes[source] += len((text or "").encode().split())
     weights = dict(zip(sorted(groups, key=lambda source: (source is None, source)), [3, 1, 2] * 3))
     targets = targets_by_hand(sizes, weights, 1.5 * sum(sizes.values()), 2)
     assert sum(map(len, groups.values())) == len(corpus())
@@ -69,7 +71,8 @@ def test_the_mix_holds_the_planned_copies_whatever_the_layout_and_runs_no_python
     docs = with_clashing_columns(documents(spark, corpus()[::-1], partitions=7))
     mixed = mix_documents(docs, **SETTINGS)
     assert mixed.columns == docs.columns
-    assert Counter(records(mixed, "doc_id")) == Counter((row.doc_id,) for row in plan.collect() for _ in range(row.copies))
+    planned = Counter((row.doc_id,) for row in plan.collect() for _ in range(row.copies))
+    assert Counter(records(mixed, "doc_id")) == planned
     physical = mixed._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in physical and "InArrow" not in physical
 

@@ -40,7 +40,7 @@ def test_junk_that_passes_the_hard_rules_is_rejected_without_its_own_label(spark
 def test_without_bad_examples_only_the_hard_rules_reject(spark):
     chance = random.Random(2)
     half_repeated = [f"w{place}" for place in range(15)] * 2 + [f"v{place}" for place in range(30)]
-    edges = [(1, prose(chance, 49)), (2, prose(chance, 50)), (3, " ".join(half_repeated)), (4, " ".join(half_repeated[:-1]))]
+    edges = [*enumerate([prose(chance, 49), prose(chance, 50), *map(" ".join, [half_repeated, half_repeated[:-1]])], 1)]
     labels = spark.createDataFrame([(2, 0, 0), (2, 1, 0), (3, None, 0), (None, 0, 0), (9100, 1, 0)], SCHEMAS["labels"])
     judged = judge_quality(with_clashing_columns(documents(spark, edges + odd_rows())), labels)
     assert judged.count() == len(edges + odd_rows()) and judged.where("kept = base_failed").isEmpty()

@@ -41,7 +41,8 @@ def patchwork(count):
         start = chance.randrange(60)
         return chance.choice(passages)[start : start + chance.choice([24, 25, 26, 48, 49, 50, 51, 52, 75, 140])]
 
-    return [(doc_id - 20, "".join(patch() + prose(chance, chance.randrange(4)) for _ in range(4))) for doc_id in range(count)]
+    texts = ["".join(patch() + prose(chance, chance.randrange(4)) for _ in range(4)) for _ in range(count)]
+    return list(enumerate(texts, -20))
 
 
 @pytest.mark.parametrize("options", [{}, {"shard_bytes": 20_000, "hot_anchor": 15}], ids=["one shard", "hot anchors"])
@@ -79,7 +80,9 @@ def sorted_by_hand(suffixes, groups):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 2), st.lists(st.sampled_from([0, 1, 255]), min_size=6, max_size=6)), max_size=70))
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.lists(st.sampled_from([0, 1, 255]), min_size=6, max_size=6)), max_size=70)
+)
 def test_suffix_sort_matches_a_plain_sort(rows):
     groups, suffixes = [group for group, _ in rows], [bytes(suffix) for _, suffix in rows]
     found = sort_suffixes(np.frombuffer(b"".join(suffixes), np.uint8).reshape(-1, 6), np.array(groups, int))

@@ -24,7 +24,7 @@ DISGUISES = {
 def model(spark):
     chance = random.Random(1)
     insults = [chance.choice(list(DISGUISES)) if doc_id % 5 == 0 else "" for doc_id in range(300)]
-    rows = [(doc_id, f"{prose(chance, 30)} {insult} see 2024 {prose(chance, 9)}") for doc_id, insult in enumerate(insults)]
+    rows = list(enumerate(f"{prose(chance, 30)} {insult} see 2024 {prose(chance, 9)}" for insult in insults))
     labels = [(doc_id, None, int(bool(insult))) for doc_id, insult in enumerate(insults)]
     labels += [(1, None, 1), (2, None, None), (None, None, 1), (77777, None, 1), labels[5]]
     return train_toxicity_model(documents(spark, rows + odd_rows()), spark.createDataFrame(labels, SCHEMAS["labels"]))
