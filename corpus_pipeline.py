@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 written as Parquet to the shared folder and read again, so a lost executor costs no more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from snapledger.llm.line_dedup import remove_repeated_chunks
 from snapledger.llm.mixing import mix_documents
 from snapledger.llm.recipe import MIX, language_vocabulary, packing_manifest
 from snapledger.llm.tables import read_table
-from snapledger.session import materialize
+from snapledger.session import build_session, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -68,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the pieces and their places")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
