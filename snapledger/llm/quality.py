@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import binary_array, dense_ids, owners, run_sums, string_bytes
 from snapledger.llm.isolation_forest import IsolationForest
-from snapledger.llm.tables import agreed_labels
+from snapledger.llm.tables import agreed_labels, bounded_sample
 from snapledger.llm.texts import WORD_PATTERN, Words, split_words, text_struct, with_fields
-from snapledger.session import materialize
+from snapledger.session import materialize, materialize_counted
 
 SYMBOLS = b"#*$%&|<>"
 SENTENCE_MARKS = b".,;:!?"
@@ -63,17 +63,17 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 def judge_quality(docs: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 256) -> DataFrame:
     """For each row: doc_id, the COUNTS, `base_failed`, the forest's `anomaly` score, its `threshold`, and `kept`.
 
-    The forest grows on `trees` x `tree_rows` rows, picked by hash, and scores all rows. The threshold is the one that
-    misjudges the fewest of all rows that pass the hard rules and that `labels` gives `quality` 0 or 1. Null labels and
-    ids with both labels are left out; with no bad example, the forest rejects nothing.
+    The forest grows on at most `trees` x `tree_rows` rows, picked by hash, and scores all rows. The threshold is the
+    one that misjudges the fewest of all rows that pass the hard rules and that `labels` gives `quality` 0 or 1. Null
+    labels and ids with both labels are left out; with no bad example, the forest rejects nothing.
 
     Null and empty texts fail the hard rules. Rows with equal texts get equal verdicts, whatever their doc_id. Other
     columns are ignored.
     """
-    counted = rule_statistics(docs.select("doc_id", "text")).drop("text")
-    counted = materialize(counted.withColumn("base_failed", F.expr(BASE_FAILED)))
+    counted = rule_statistics(docs.select("doc_id", "text")).withColumn("base_failed", F.expr(BASE_FAILED))
+    counted, with_words = materialize_counted(counted.drop("text"), "count_if(n_words > 0)")
     features = F.array(*(F.expr(f"if(n_words > 0, {ratio}, 0)") for ratio in _FEATURES))
-    sample = counted.where("n_words > 0").orderBy(F.xxhash64(*counted.columns)).limit(trees * tree_rows)
+    sample = bounded_sample(counted.where("n_words > 0"), with_words, trees * tree_rows)
     forest = IsolationForest.fit(_matrix(sample.select(features).toArrow()[0].combine_chunks()), trees, tree_rows)
 
     @F.arrow_udf("double")

@@ -1,4 +1,4 @@
-"""The corpus tables, each a Parquet file or folder named after it, and the folder of tokenizer files."""
+"""The corpus tables, each a Parquet file or folder named after it; tokenizer files; and rows to learn from."""
 
 import os
 
@@ -33,3 +33,12 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
         .where("label = highest AND label IN (0, 1)")
         .drop("highest")
     )
+
+
+def bounded_sample(rows: DataFrame, row_count: int, size: int) -> DataFrame:
+    """At most `size` of the `row_count` rows, picked by a hash of their values.
+
+    A filter first thins them to about twice that many. A top-k alone would send `size` rows from every task to one.
+    """
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(max(row_count, 1)))
+    return rows.where(draw < 2 * size).orderBy(draw, *rows.columns).limit(size)

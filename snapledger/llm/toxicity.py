@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import list_array, offsets_of, owners, run_offsets
 from snapledger.llm.deobfuscation import CharacterModel, restore_texts, train_character_model
-from snapledger.llm.tables import agreed_labels
+from snapledger.llm.tables import agreed_labels, bounded_sample
 from snapledger.llm.texts import Words, split_words, text_slices, text_struct, with_fields
-from snapledger.session import materialize, materialize_lookup
+from snapledger.session import materialize, materialize_counted, materialize_lookup
 
 # A cue is this many characters of a word and the space after it, or all of them.
 _CUE_LENGTHS = (4, 5, 6, 7, 8, None)
 
-_CANDIDATES = 4000
 _SELECTIONS = 8
 
 # The probabilities with which a cue can make a text toxic. A cue with the last one is decisive.
@@ -68,25 +67,23 @@ class ToxicityModel:
     coefficients: np.ndarray
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 25_000) -> ToxicityModel:
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 25_000, max_cues: int = 4000
+) -> ToxicityModel:
     """Learn the character model from all `docs`, and the rest from those that `labels` marks `toxic` 0 or 1.
 
-    At most `max_examples` labelled documents are used, picked by a hash of their id. Null labels and ids with both
-    labels are left out. Equal texts count once, and of several texts under one id only the least. Without examples
-    every text gets the same low score.
+    At most `max_examples` labelled documents are used, picked by a hash of their id, and the cues are chosen among the
+    `max_cues` that lean most towards the toxic ones. Null labels and ids with both labels are left out. Equal texts
+    count once, and of several texts under one id only the least. Without examples every text gets the same low score.
     """
     characters = train_character_model(docs)
-    chosen = (
-        agreed_labels(labels, "toxic")
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    usable = agreed_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = bounded_sample(*materialize_counted(usable), max_examples)
     restored = text_struct("text string", lambda: lambda texts: {"text": restore_texts(texts, characters)})
     labelled = docs.select("doc_id", "text").join(materialize_lookup(chosen), "doc_id")
     texts = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")).drop("doc_id").distinct()
     examples = materialize(with_fields(texts, restored))
-    lexicon = _learn_lexicon(examples)
+    lexicon = _learn_lexicon(examples, _candidate_cues(examples, max_cues))
 
     def features(texts: pa.Array) -> dict:
         return {"values": list_array(lexicon.evidence(texts)[0].ravel(), _FEATURES * np.arange(len(texts) + 1))}
@@ -125,13 +122,12 @@ def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray
     return coefficients
 
 
-def _learn_lexicon(examples: DataFrame) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, candidates: list[str]) -> Lexicon:
     """Insults come in company, so a few of them explain all examples, yet a new text may hold only others.
 
     The selection is therefore repeated without the cues picked so far, and then takes only decisive ones. Taking all
     decisive cues at once would also take every rare word of a toxic text that has many near copies.
     """
-    candidates = _candidate_cues(examples)
 
     def held(texts: pa.Array) -> dict:
         words = split_words(texts)
@@ -157,16 +153,17 @@ def _forward_selection(
     cues: np.ndarray, example: np.ndarray, is_toxic: np.ndarray, strengths: np.ndarray, least_gain: float
 ) -> dict[int, float]:
     """Keep adding the cue and strength that most raise the likelihood of a noisy OR. Ties go to the lower number."""
-    in_clean = np.bincount(cues[~is_toxic[example]], minlength=_CANDIDATES)
+    width = cues.max(initial=0) + 1
+    in_clean = np.bincount(cues[~is_toxic[example]], minlength=width)
     toxic_cues, toxic_example = cues[is_toxic[example]], example[is_toxic[example]]
     unexplained, picked = np.ones(len(is_toxic)), {}
     while True:
         without_cue = is_toxic[unexplained == 1]
         harmless = (1 - (without_cue.sum() + 0.5) / (len(without_cue) + 1)) * unexplained
-        gains = np.zeros((len(strengths), _CANDIDATES))
+        gains = np.zeros((len(strengths), width))
         for level, strength in enumerate(strengths):
             rise = np.log1p(harmless * strength / (1 - harmless))
-            gains[level] = np.bincount(toxic_cues, rise[toxic_example], _CANDIDATES) + in_clean * np.log1p(-strength)
+            gains[level] = np.bincount(toxic_cues, rise[toxic_example], width) + in_clean * np.log1p(-strength)
         gains[:, list(picked)] = 0
         level, cue = np.unravel_index(gains.round(6).argmax(), gains.shape)
         if gains[level, cue] < least_gain:
@@ -175,7 +172,7 @@ def _forward_selection(
         unexplained[example[cues == cue]] *= 1 - strengths[level]
 
 
-def _candidate_cues(examples: DataFrame) -> list[str]:
+def _candidate_cues(examples: DataFrame, max_cues: int) -> list[str]:
     """The cues that lean most towards toxic examples by likelihood ratio; among equals, longer ones first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +192,7 @@ def _candidate_cues(examples: DataFrame) -> list[str]:
         .withColumn("rate", F.expr("toxic / total"))
         .where(f"toxic >= 2 AND rate > {share}D")
         .orderBy(F.expr(ratio).desc(), F.length("cue").desc(), "cue")
-        .limit(_CANDIDATES)
+        .limit(max_cues)
     )
     return [row.cue for row in best.collect()]
 
