@@ -26,7 +26,7 @@ from snapledger.llm.arrays import (
     run_offsets,
     string_bytes,
 )
-from snapledger.llm.texts import split_words, text_slices
+from snapledger.llm.texts import LATTICE_BYTES, split_words, text_slices, text_spans
 
 # Characters that are commonly written for the letters that they resemble.
 LOOKALIKES = {
@@ -130,7 +130,8 @@ def restore_texts(texts: pa.Array, model: CharacterModel) -> pa.Array:
     codes = words.codes.copy()
     codes[ranges(starts, lengths)] = len(spellings) + len(spaced)
     codes[starts] = len(spellings) + np.arange(len(spaced))
-    restored = _decode(pa.concat_arrays([spellings, spaced, pa.array([""])]), model)
+    entries = pa.concat_arrays([spellings, spaced, pa.array([""])])
+    restored = pa.concat_arrays([_decode(entries[span], model) for span in text_spans(entries, LATTICE_BYTES)])
     data, bounds = string_bytes(restored.take(codes))
     return pc.ascii_rtrim(binary_array(data, bounds[words.offsets]).cast(pa.string()), " ")
 

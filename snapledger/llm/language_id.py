@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import binary_array, cut_runs, offsets_of, owners, run_sums, string_bytes
 from snapledger.llm.texts import (
+    LATTICE_BYTES,
     TextFunction,
     Words,
     fold_ascii,
     split_words,
     text_slices,
+    text_spans,
     text_struct,
     with_fields,
 )
@@ -80,7 +82,19 @@ class Segmenter:
         self._child_rank = np.zeros(len(vocabulary.piece_at) * 256, np.uint8)
         self._child_rank[vocabulary.parents.astype(np.int64) * 256 + vocabulary.last_bytes] = ranks
 
-    def lattice(self, words: pa.Array) -> "Lattice":
+    def log_likelihoods(self, words: pa.Array, probabilities: np.ndarray) -> np.ndarray:
+        """Per word and language, given the probabilities per piece and language."""
+        result = np.zeros((len(words), probabilities.shape[1]))
+        for span in text_spans(words, LATTICE_BYTES):
+            result[span] = self._lattice(words[span]).log_likelihoods(probabilities)
+        return result
+
+    def expected_counts(self, words: pa.Array, word_counts: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+        """How often one language uses each piece for these words, by the forward-backward algorithm."""
+        spans = text_spans(words, LATTICE_BYTES)
+        return sum(self._lattice(words[span]).expected_counts(probabilities, word_counts[span]) for span in spans)
+
+    def _lattice(self, words: pa.Array) -> "_Lattice":
         data, bounds = string_bytes(words)
         part_bounds, part_counts = cut_runs(bounds, LONGEST_PART)
         # Each part gets a space before it, and after it a zero, which no piece holds.
@@ -99,11 +113,11 @@ class Segmenter:
                 starts, nodes, length = starts[going], self._children_after[nodes[going]] + ranks[going], length + 1
                 pieces = self._piece_at[nodes]
                 arcs.append((starts[pieces >= 0], length, pieces[pieces >= 0]))
-        return Lattice(arcs, slots, offsets_of(part_counts))
+        return _Lattice(arcs, slots, offsets_of(part_counts))
 
 
 @dataclass(frozen=True)
-class Lattice:
+class _Lattice:
     """All segmentations of some words. Arcs (start slots, length, pieces) come in the order of their starts."""
 
     arcs: list[tuple[np.ndarray, int, np.ndarray]]
@@ -111,11 +125,9 @@ class Lattice:
     word_parts: np.ndarray
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """Per word and language, given the probabilities per piece and language."""
         return run_sums(np.log(self._forward(probabilities)[self.slots[1:] - 1]), self.word_parts)
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """How often one language uses each piece for these words, by the forward-backward algorithm."""
         forward = self._forward(probabilities)
         backward = np.zeros_like(forward)
         ends = self.slots[1:] - 1
@@ -174,11 +186,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         def identify(texts: pa.Array) -> dict:
             words, has_letter = _folded_words(texts)
-            lattice = segmenter.lattice(words.vocabulary)
             evidence = np.tile(np.log(model.priors), (len(texts), 1))
             for first in range(0, len(model.languages), _LANGUAGES_AT_ONCE):
                 some = slice(first, first + _LANGUAGES_AT_ONCE)
-                per_word = lattice.log_likelihoods(np.ascontiguousarray(model.probabilities[:, some]))
+                per_word = segmenter.log_likelihoods(words.vocabulary, model.probabilities[:, some].copy())
                 evidence[:, some] += words.totals(per_word * has_letter[:, None])
             posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
             known = words.totals(has_letter) > 0
@@ -222,9 +233,8 @@ def _expected_counts(words: DataFrame, vocabulary: Vocabulary, probabilities: np
         for batch in batches:
             for language in batch["language"].unique().to_pylist():
                 rows = batch.filter(pc.equal(batch["language"], language))
-                lattice = segmenter.lattice(rows["word"])
-                own = np.ascontiguousarray(probabilities[:, language])
-                counts[:, language] += lattice.expected_counts(own, rows["count"].to_numpy())
+                own = probabilities[:, language].copy()
+                counts[:, language] += segmenter.expected_counts(rows["word"], rows["count"].to_numpy(), own)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})
 

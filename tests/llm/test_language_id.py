@@ -30,16 +30,16 @@ def test_forward_and_backward_sum_over_all_segmentations():
     vocabulary = Vocabulary.of([b" a", b"ab", b"aba", b"babab", b" ab", "é".encode(), b"a\xc3", b"AB"])
     words, counts = ["a", "ababab", "baé", "zz"], np.array([1, 2, 3, 4])
     probabilities = np.random.default_rng(2).dirichlet(np.ones(len(vocabulary.pieces)), 2).T
-    lattice = Segmenter(vocabulary).lattice(pa.array(words))
+    segmenter = Segmenter(vocabulary)
 
     expected_counts = np.zeros(len(vocabulary.pieces))
-    for word, count, found in zip(words, counts, lattice.log_likelihoods(probabilities)):
+    for word, count, found in zip(words, counts, segmenter.log_likelihoods(pa.array(words), probabilities)):
         paths = segmentations(f" {word}".encode(), vocabulary.pieces)
         odds = np.array([probabilities[path].prod(axis=0) for path in paths])
         assert np.allclose(found, np.log(odds.sum(axis=0)))
         for path, share in zip(paths, odds[:, 0] / odds[:, 0].sum()):
             np.add.at(expected_counts, path, count * share)
-    assert np.allclose(lattice.expected_counts(probabilities[:, 0], counts), expected_counts)
+    assert np.allclose(segmenter.expected_counts(pa.array(words), counts, probabilities[:, 0]), expected_counts)
 
 
 def test_new_texts_are_identified_by_all_their_words(spark, model):
