@@ -258,13 +258,9 @@ def _deal_into_cells(clusters: DataFrame, nodes: DataFrame, settings: JoinSettin
         )
     )
     members = clusters.join(tiled, "node")
-    reach = materialize_lookup(members.groupBy("cluster").agg(F.collect_set("tile").alias("tiles")))
-    return (
-        members.join(reach, "cluster")
-        .select(*tiled.columns, F.explode("tiles").alias("partner"))
-        .groupBy(*tiled.columns)
-        .agg(F.collect_set("partner").alias("partner_tiles"))
-    )
+    reach = materialize_lookup(members.groupBy("cluster").agg(F.sort_array(F.collect_set("tile")).alias("tiles")))
+    partners = F.array_distinct(F.flatten(F.collect_set("tiles"))).alias("partner_tiles")
+    return members.join(reach, "cluster").groupBy(*tiled.columns).agg(partners)
 
 
 def _verified_links(candidates: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
