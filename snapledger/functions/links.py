@@ -11,13 +11,16 @@ from pyspark.sql.types import ArrayType, StringType
 # lazy, and every construct may end with the page, so a scan takes linear time however broken the markup is.
 _NAME_END = r"(?![^\s/>])"
 _VALUE = r"""(?:\s*+=++\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))?+"""
-_ATTRIBUTE = rf"[\s/]++|[^\s/>][^\s/>=]*+{_VALUE}"
+_NAME_AND_VALUE = rf"[^\s/>][^\s/>=]*+{_VALUE}"
+_ATTRIBUTE = rf"[\s/]++|{_NAME_AND_VALUE}"
+# A slash at the end of a bare value belongs to the value and doesn't close the tag.
+_SELF_CLOSING_REST = rf"(?:\s++|/(?!>)|{_NAME_AND_VALUE})*+/>"
 _TAG_REST = rf"(?:{_ATTRIBUTE})*+>?+"
 _MARKUP = "(?is)" + "|".join(
     [
         r"<!--.*?(?:--\s*+>|\z)",  # a comment
         r"<!\[CDATA\[.*?(?:\]\]>|\z)",  # character data
-        rf"<(script|style){_NAME_END}{_TAG_REST}(?:(?<=/>)|.*?(?:</\s*+\1\s*+>|\z))",  # raw text and its tags
+        rf"<(script|style){_NAME_END}(?:{_SELF_CLOSING_REST}|{_TAG_REST}.*?(?:</\s*+\1\s*+>|\z))",  # raw text
         rf"(<a{_NAME_END}{_TAG_REST})",  # an anchor, as group 2
         rf"<[a-z][^\s/>]*+{_TAG_REST}",  # any other start tag
         r"<[!?/][^>]*+",  # a declaration or end tag

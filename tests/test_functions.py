@@ -95,6 +95,14 @@ def test_anchors_are_those_that_an_html_parser_finds(spark, pages):
     assert_maps(spark, "html string", anchor_hrefs("html"), [(page, by_hand.hrefs(page)) for page in pages])
 
 
+def test_a_slash_in_a_bare_value_does_not_close_a_script(spark):
+    # Made-up pages.
+    tags = ["<script src=/js/>", "<script src=/js/ />", "<script src='/js'/>", "<script defer/>", "<script / >"]
+    pages = [f"""{tag}write('<a href="no.csv">')</script><a href="a.csv">""" for tag in tags]
+    assert by_hand.hrefs(pages[0]) == ["a.csv"]
+    assert_maps(spark, "html string", anchor_hrefs("html"), [(page, by_hand.hrefs(page)) for page in pages])
+
+
 def test_long_and_unfinished_pages_are_read_to_their_end(spark):
     # Made-up pages that would overflow the stack or take quadratic time with backtracking patterns.
     link = '<a href="end.csv">'
