@@ -13,6 +13,7 @@ from snapledger.session import materialize, materialize_counted, materialize_loo
 
 EDGES_PER_CHUNK = 1_000_000
 _PLAIN_PASSES = 8
+_MOST_DOUBLINGS = 28
 
 
 def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
@@ -59,33 +60,54 @@ def component_labels(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` that directed edges reach from the nodes in `origins`: the fewest `hops`, and the nearest `origin`.
 
-    Ties go to the least origin. Each pass offers every node's distance to its neighbours, until no offer improves on
-    anything. A search that goes on for long also gets one shortcut per node, twice as long in each pass, so that a
-    chain takes a logarithmic number of passes.
+    Ties go to the least origin. The search is breadth first, and a pass writes only the nodes that it newly reaches.
+    What is left after a few passes lies on long chains, which are followed with shortcuts.
     """
-    edges, edge_count = materialize_counted(edges.where("source != target").distinct().withColumn("length", F.lit(1)))
-    reached = origins.selectExpr("node", "0 AS hops", "node AS origin").distinct()
-    shortcuts = edges.groupBy("target", "length").agg(F.expr("min(source) AS source"))
+    edges = materialize(edges.where("source != target").distinct().withColumn("length", F.lit(1)))
+    settled = frontier = materialize(origins.selectExpr("node", "0 AS hops", "node AS origin").distinct())
+    for _ in range(_PLAIN_PASSES):
+        offered = _best_per_node(_offers(frontier, edges)).drop("improved")
+        frontier, count = materialize_counted(offered.join(settled, "node", "left_anti"))
+        if not count:
+            return settled
+        settled = settled.union(frontier)
+
+    # Only edges into unsettled nodes still matter, and only if something can lead to their source.
+    edges = edges.join(settled.selectExpr("node AS target"), "target", "left_anti")
+    enterable = edges.selectExpr("target AS source").union(frontier.select("node"))
+    beyond = _follow_chains(frontier, materialize(edges.join(enterable, "source", "left_semi")))
+    return settled.union(beyond.where(f"hops > {_PLAIN_PASSES}"))
+
+
+def _follow_chains(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Relax the edges of the nodes that improved, and one shortcut into each node that doubles in length every pass.
+
+    A node's shortcut goes back through the predecessor with the fewest edges, so it follows a chain and not a hub.
+    """
+    fanned = with_group_values(edges, ["source"], ["target"], F.expr("count(*) AS fan"))
+    predecessor = F.expr("min_by(source, struct(fan, xxhash64(source))) AS source")
+    shortcuts = fanned.groupBy("target", "length").agg(predecessor)
+    reached = frontier.withColumn("improved", F.lit(True))
     for passes in itertools.count(1):
-        steps = edges
-        if _PLAIN_PASSES < passes <= _PLAIN_PASSES + edge_count.bit_length():
+        offers = _offers(reached.where("improved"), edges)
+        if passes <= _MOST_DOUBLINGS:
             shortcuts = materialize(_doubled(shortcuts))
-            steps = edges.unionByName(shortcuts)
-        reached, improved = materialize_counted(_relaxed(reached, steps), "count_if(improved)")
+            offers = offers.union(_offers(reached, shortcuts))
+        candidates = reached.withColumn("improved", F.lit(False)).union(offers)
+        reached, improved = materialize_counted(_best_per_node(candidates), "count_if(improved)")
         if not improved:
             return reached.drop("improved")
 
 
-def _relaxed(reached: DataFrame, steps: DataFrame) -> DataFrame:
-    """The best of what each node has and what it is offered over one step, and whether that `improved` on it."""
-    offers = steps.join(reached.withColumnRenamed("node", "source"), "source")
-    return (
-        reached.selectExpr("node", "hops", "origin", "false AS improved")
-        .union(offers.selectExpr("target", "hops + length", "origin", "true"))
-        .groupBy("node")
-        .agg(F.expr("min(struct(hops, origin, improved)) AS best"))
-        .select("node", "best.*")
-    )
+def _offers(reached: DataFrame, steps: DataFrame) -> DataFrame:
+    joined = steps.join(reached.withColumnRenamed("node", "source"), "source")
+    return joined.selectExpr("target AS node", "hops + length AS hops", "origin", "true AS improved")
+
+
+def _best_per_node(candidates: DataFrame) -> DataFrame:
+    """An offer that only equals what a node has is no improvement."""
+    best = F.expr("min(struct(hops, origin, improved)) AS best")
+    return candidates.groupBy("node").agg(best).select("node", "best.*")
 
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ import itertools
 import random
 from collections import defaultdict
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 
-from snapledger.operators import joins
+from snapledger.operators import graphs, joins
 from snapledger.operators.first_seen import insert_if_absent
 from snapledger.operators.graphs import component_labels, nearest_origins
 from snapledger.operators.ids import with_repeatable_ids
@@ -133,6 +134,16 @@ def test_nearest_origins_across_cycles_and_a_long_chain(spark):
     assert_same_rows(found, [(node, *best) for node, best in reached.items()])
 
 
+def test_hubs_that_point_into_a_chain_do_not_cost_a_pass_per_hop(spark, monkeypatch):
+    chain = [f"n{number:02}" for number in range(49)]
+    edges = [*itertools.pairwise(chain), ("B", "C"), ("C", "B"), *itertools.product("AB", chain[1:])]
+    passes = Mock(wraps=graphs.materialize_counted)
+    monkeypatch.setattr(graphs, "materialize_counted", passes)
+    found = nearest_origins(frame(spark, "node string", [(chain[0],)]), frame(spark, EDGES, edges))
+    assert_same_rows(found, [(node, hops, chain[0]) for hops, node in enumerate(chain)])
+    assert passes.call_count <= 14
+
+
 @pytest.mark.parametrize("piece_length", [2, 3, 256])
 def test_forms_share_a_spelling_block_exactly_if_they_are_respellings(spark, piece_length):
     def respelled(a, b):
