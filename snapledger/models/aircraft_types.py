@@ -1,19 +1,24 @@
 """Harmonizing free-text manufacturers and models into a catalog of families and variants."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.functions.folders import folder_date
 from snapledger.functions.text import plain_form
 from snapledger.operators.groups import greatest_per_group, with_group_values
+from snapledger.operators.mapping import apply_mapping
 from snapledger.operators.similarity import spelling_blocks
+from snapledger.register import STORED_NAMES
 from snapledger.session import materialize, materialize_lookup
 from snapledger.sources.tables import read_table
-from snapledger.views import aircraft_entries
 
 # A name one character away from another is its typo only if the other is at least this many times as common.
-# Otherwise they are taken for two manufacturers.
+# Otherwise they are taken for two names.
 TYPO_RATIO = 3
 
+# Shorter words of a model are codes, in which every letter matters.
+SHORTEST_MISSPELLED_WORD = 4
+
 # A missing manufacturer is taken from the family if one manufacturer has this share of its aircraft.
 USUAL_SHARE = 0.8
 
@@ -25,25 +30,23 @@ def with_family(rows: DataFrame) -> DataFrame:
 
     The variant is empty if nothing follows, and both are if there is no model.
     """
-    spaced = F.regexp_replace(F.upper(plain_form("type_aircraft")), r"(?<=\p{L})(?=\d)|(?<=\d)(?=\p{L})", " ")
-    return rows.withColumn("_designation", spaced).selectExpr(
-        "* EXCEPT (_designation)",
-        r"regexp_extract(_designation, r'^\D*\d*', 0) AS family",
-        r"regexp_replace(_designation, r'^\D*\d* ?', '') AS variant",
-    )
+    return _split_designation(rows.withColumn("designation", _designation("type_aircraft")))
 
 
 def harmonized_aircraft(raw: DataFrame) -> DataFrame:
-    """Each aircraft's spellings of its type, with their dates and their catalog `make`, `family` and `variant`.
+    """Each mark's spellings of its type, with their dates and their catalog `make`, `family` and `variant`.
 
-    What stays unknown is empty text.
+    All rows count, also those without a mark or a proper date. What stays unknown is empty text.
     """
+    spelling = ["registration", "manufacturer", "type_aircraft"]
     spelled = (
-        aircraft_entries(raw)
-        .groupBy("registration", "manufacturer", "type_aircraft")
+        apply_mapping(raw.withColumn("snapshot_date", folder_date()), STORED_NAMES, keep=["snapshot_date"])
+        .replace("", None, spelling)
+        .groupBy(*spelling)
         .agg(F.expr("min(snapshot_date) AS first_date"), F.expr("max(snapshot_date) AS last_date"))
     )
-    aircraft = materialize(with_family(spelled.withColumn("form", plain_form("manufacturer"))))
+    plain = spelled.withColumns({"form": plain_form("manufacturer"), "written": _designation("type_aircraft")})
+    aircraft = materialize(_split_designation(plain.withColumn("designation", F.col("written"))))
     named = aircraft.join(materialize_lookup(_makes(aircraft)), "form", "left")
     usual = materialize_lookup(
         named.where("make IS NOT NULL AND family != ''")
@@ -52,9 +55,11 @@ def harmonized_aircraft(raw: DataFrame) -> DataFrame:
         .groupBy("family")
         .agg(F.expr(f"if(max(count) >= {USUAL_SHARE} * sum(count), max_by(make, count), NULL) AS usual_make"))
     )
-    return named.join(usual, "family", "left").selectExpr(
-        *spelled.columns, "coalesce(make, usual_make, '') AS make", "family", "variant"
+    made = named.join(usual, "family", "left").selectExpr(
+        *spelled.columns, "coalesce(make, usual_make, '') AS make", "written"
     )
+    corrected = made.join(materialize_lookup(_corrected_designations(made)), ["make", "written"])
+    return _split_designation(corrected).select(*spelled.columns, *_TYPE)
 
 
 def type_catalog(raw: DataFrame) -> DataFrame:
@@ -84,12 +89,55 @@ def type_aliases(raw: DataFrame) -> DataFrame:
     return (
         harmonized_aircraft(raw)
         .groupBy("manufacturer", "type_aircraft", *_TYPE)
-        .agg(F.expr("count(*) AS aircraft"))
+        .agg(F.expr("count(registration) AS aircraft"))
         .replace("", None, _TYPE)
         .withColumnRenamed("make", "catalog_manufacturer")
     )
 
 
+def _designation(name: str) -> Column:
+    """A name in plain capitals, with a space wherever letters and digits meet."""
+    return F.regexp_replace(F.upper(plain_form(name)), r"(?<=\p{L})(?=\d)|(?<=\d)(?=\p{L})", " ")
+
+
+def _split_designation(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "* EXCEPT (designation)",
+        r"regexp_extract(designation, r'^\D*\d*', 0) AS family",
+        r"regexp_replace(designation, r'^\D*\d* ?', '') AS variant",
+    )
+
+
+def _corrected_designations(aircraft: DataFrame) -> DataFrame:
+    """For each make and `written` model, its `designation` without typos and without the make's name in front.
+
+    A word is a typo of a much commoner word of the same make that is one letter away. Numbers are never changed.
+    """
+    words = materialize(
+        aircraft.groupBy("make", "written").count().selectExpr("*", "posexplode(split(written, ' ')) AS (place, form)")
+    )
+    uses = materialize(
+        words.where(F.col("form").rlike(rf"^\p{{L}}{{{SHORTEST_MISSPELLED_WORD},}}$"))
+        .groupBy("make", "form")
+        .agg(F.expr("sum(count) AS uses"))
+    )
+    members = materialize(spelling_blocks(uses.select("form").distinct()).join(uses, "form"))
+    corrections = (
+        with_group_values(members, ["make", "block"], ["form"], F.expr("max(struct(uses, form)) AS lead"))
+        .where(f"lead.uses >= {TYPO_RATIO} * uses")
+        .groupBy("make", "form")
+        .agg(F.expr("max(lead).form AS correction"))
+    )
+    first_own = "greatest(1, int(array_position(transform(words, word -> array_contains(make_words, word)), false)))"
+    return (
+        words.join(corrections, ["make", "form"], "left")
+        .groupBy("make", "written")
+        .agg(F.expr("sort_array(collect_list(struct(place, coalesce(correction, form) AS word))).word AS words"))
+        .withColumn("make_words", F.split(_designation("make"), " "))
+        .selectExpr("make", "written", f"array_join(slice(words, {first_own}, size(words)), ' ') AS designation")
+    )
+
+
 def _makes(aircraft: DataFrame) -> DataFrame:
     """For each plain `form` of a manufacturer, the `make`: the commonest spelling of the form that it stands for."""
     forms = materialize(

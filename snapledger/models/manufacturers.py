@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.functions.text import plain_form
 from snapledger.models.aircraft_types import with_family
 from snapledger.operators.snapshots import Calendar, latest_snapshot, on_dates
 from snapledger.session import materialize, materialize_lookup, work_folder
@@ -73,14 +74,18 @@ def impute_manufacturers(store: Store, raw: DataFrame) -> DataFrame:
 
 
 def doubtful_manufacturers(raw: DataFrame) -> DataFrame:
-    """The newest snapshot's aircraft whose manufacturer is 'missing', or 'doubtful' in the light of all the others."""
+    """The newest snapshot's aircraft whose manufacturer is 'missing', or 'doubtful' in the light of all the others.
+
+    One that differs from the proposal only in case, accents or punctuation is 'respelled'.
+    """
     newest = aircraft_entries(latest_snapshot(raw)).where("type_aircraft IS NOT NULL")
     aircraft = materialize(newest.select("registration", "type_aircraft", "manufacturer").distinct())
     disagreeing = with_predictions(aircraft, learn_rules(aircraft)).where(
         f"manufacturer IS NULL OR (manufacturer != predicted_manufacturer AND confidence >= {DOUBT_CONFIDENCE}D)"
     )
-    finding = "if(manufacturer IS NULL, 'missing', 'doubtful') AS finding"
-    return disagreeing.selectExpr(*aircraft.columns, finding, "predicted_manufacturer", "confidence")
+    is_respelled = plain_form("manufacturer") == plain_form("predicted_manufacturer")
+    finding = F.when(F.isnull("manufacturer"), "missing").when(is_respelled, "respelled").otherwise("doubtful")
+    return disagreeing.select(*aircraft.columns, finding.alias("finding"), "predicted_manufacturer", "confidence")
 
 
 def _with_clues(models: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Predicting from the register's past which aircraft will change hands next."""
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,45 +14,36 @@ from snapledger.sources.tables import read_table
 from snapledger.views import aircraft_entries
 
 SALE_SCORES = "sale_scores"
-FEATURES = ("leased", "mortgaged", "seized", "co_owned", "newly_owned", "fleet_size")
+FEATURES = ("leased", "mortgaged", "seized", "co_owned", "newly_owned", "fleet_size", "log_days")
 
 # The named query predicts from what was known on this day.
 QUERY_BASE_DAY = datetime.date(2024, 6, 30)
 
-# Training looks at snapshots this far apart, so a score is the chance of a sale within about a month.
-_STEP = datetime.timedelta(days=28)
 
+def score_owner_changes(store: Store, raw: DataFrame, base_day: datetime.date, horizon_days: int = 28) -> DataFrame:
+    """For each aircraft of the last snapshot up to `base_day`, the chance that it changes hands within `horizon_days`.
 
-def score_owner_changes(store: Store, raw: DataFrame, base_day: datetime.date) -> DataFrame:
-    """Score the aircraft of the last snapshot up to `base_day`, having learned only from snapshots up to that one.
-
-    `changed` says whether none of its owners is left in the newest snapshot, and is null if it has no owners there. It
-    serves only to measure quality.
+    The model learns from every step between two snapshots up to that one. The length of the step is a feature, so daily
+    and monthly dumps can be mixed. `changed` says whether none of an aircraft's owners is left in the newest snapshot,
+    and is null if it has no owners there. It serves only to measure quality.
     """
     dates = Calendar.of(raw).dates
-    steps = _spaced([date for date in dates if date <= base_day])
-    base = len(steps) - 1
-    listings = materialize(_listings(raw, Calendar((*steps, *dates[-1:]))))
+    known = [date for date in dates if date <= base_day]
+    base = len(known) - 1
+    listings = materialize(_listings(raw, Calendar((*known, *dates[-1:]))))
     model = fit_logistic(listings.where(f"position < {base} AND changed IS NOT NULL"), FEATURES, "changed")
-    scores = listings.where(f"position = {base}").select("registration", model.probability().alias("score"), "changed")
+    current = listings.where(f"position = {base}").withColumn("log_days", F.ln(F.lit(horizon_days)))
+    scores = current.select("registration", model.probability().alias("score"), "changed")
     return publish_scores(store, SALE_SCORES, scores, "changed", model)
 
 
-def _spaced(dates: Sequence[datetime.date]) -> list[datetime.date]:
-    """The last date and, going back from it, each that is at least a step before the one taken last."""
-    taken = []
-    for date in reversed(dates):
-        if not taken or taken[-1] - date >= _STEP:
-            taken.append(date)
-    return taken[::-1]
-
-
 def _listings(raw: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per aircraft and position: FEATURES, which only look back, and whether it `changed` hands by the next one."""
+    """Per aircraft and position: FEATURES, which use no later rows, and whether it `changed` hands by the next."""
     burdens = {"leased": "beneficiary", "mortgaged": "creditor", "seized": "seizing_entity"}
     of_holding = "OVER (PARTITION BY registration, owner_lessor ORDER BY position)"
     of_aircraft = "OVER (PARTITION BY registration ORDER BY position)"
-    holdings = (
+    days_to_next = F.date_diff(calendar.date_at("position + 1"), calendar.date_at("position"))
+    holdings = materialize(
         aircraft_entries(on_dates(raw, calendar.dates))
         .where("owner_lessor IS NOT NULL")
         .join(F.broadcast(calendar.positions(raw.sparkSession)), "snapshot_date")
@@ -76,6 +66,7 @@ def _listings(raw: DataFrame, calendar: Calendar) -> DataFrame:
             F.expr("bool_or(held_after) AS kept"),
         )
         .selectExpr("*", f"if(lead(position) {of_aircraft} = position + 1, NOT kept, NULL) AS changed")
+        .withColumn("log_days", F.round(F.ln(days_to_next), 1))
     )
 
 

@@ -6,33 +6,40 @@ from the retired id to the surviving one. Parties are never split.
 """
 
 import datetime
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import computed_once
-from snapledger.functions.text import plain_form, sorted_words
+from snapledger.functions.text import plain_form, postcode, sorted_words
 from snapledger.models.logistic import LogisticModel
-from snapledger.models.party_match import train_matcher, with_features
+from snapledger.models.party_match import LONGEST_EXACT_NAME, QUERY_TEST_START, train_matcher, with_features
 from snapledger.operators.graphs import with_components
 from snapledger.operators.groups import with_group_values
 from snapledger.operators.ids import with_repeatable_ids
 from snapledger.operators.similarity import spelling_blocks
 from snapledger.operators.snapshots import Calendar, on_dates
 from snapledger.session import materialize, work_folder
-from snapledger.sources.store import Store
+from snapledger.sources.store import Change, Store
 from snapledger.sources.tables import read_table
 from snapledger.views import party_mentions, with_plain_name
 
+log = logging.getLogger(__name__)
+
 ENTRIES, PARTIES = "party_entries", "parties"
 _ENTRY_SCHEMA = (
-    "entry_id bigint, party_id bigint, name string, address string, mentions bigint, first_date date, last_date date"
+    "entry_id bigint, party_id bigint, name string, address string, mentions bigint, first_date date, "
+    "last_date date, form string, place string"
 )
 
 # One wrong match joins two parties for good, so it takes more than even odds.
 MATCH_PROBABILITY = 0.7
 
+# The new members of a large block are compared with the others in tiles of this many, by different tasks.
+_TILE_MEMBERS = 256
+
 
 def merge_snapshots(store: Store, raw: DataFrame, dates: Sequence[datetime.date], matcher: LogisticModel) -> None:
     """Merge the parties of those of the snapshots that weren't merged before. They may come in any order."""
@@ -42,12 +49,7 @@ def merge_snapshots(store: Store, raw: DataFrame, dates: Sequence[datetime.date]
         due = [date for date in dates if date.isoformat() not in merged]
         if change.has(PARTIES) and not due:
             return
-        last_id = max((part.measures["last_id"] for part in change.parts(ENTRIES)), default=0)
-        entries = materialize(_with_new_entries(change.read(ENTRIES), on_dates(raw, due), last_id))
-        regrouped = with_components(entries, "party", _matches(entries, last_id, matcher)).selectExpr(
-            "entry_id", "bigint(component) AS party_id", "name", "address", "mentions", "first_date", "last_date"
-        )
-        change.replace(ENTRIES, regrouped, last_id="max(entry_id)")
+        change.replace(ENTRIES, _merged(change, party_mentions(on_dates(raw, due)), matcher), last_id="max(entry_id)")
         change.replace(PARTIES, best_entries(change.read(ENTRIES)))
         change.marks["party_dates"] = sorted(merged | {date.isoformat() for date in due})
 
@@ -73,23 +75,54 @@ def best_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def _with_new_entries(stored: DataFrame, raw: DataFrame, last_id: int) -> DataFrame:
+def record_review_agreement(store: Store, pairs: DataFrame, matcher: LogisticModel) -> None:
+    """Measure the master's precision and recall on reviewed pairs, and keep them in the mark 'quality:parties'.
+
+    Reviewers also see spellings that no snapshot has. Those are merged into a trial copy of the master first.
+    """
+    compared = pairs.where("same_party IN (0, 1)")
+    sides = "stack(2, name_a, nullif(address_a, ''), name_b, nullif(address_b, '')) AS (name, address)"
+    trial = materialize(_merged(store, compared.selectExpr("current_date() AS snapshot_date", sides), matcher))
+    for side in "ab":
+        known = trial.selectExpr("struct(name, address) AS entry", f"party_id AS party_{side}")
+        entry = F.expr(f"struct(name_{side} AS name, nullif(address_{side}, '') AS address)")
+        compared = compared.withColumn("entry", entry).join(known, "entry")
+    found = "count_if(party_a = party_b AND same_party = 1)"
+    quality = compared.selectExpr(
+        "count(*) AS pairs",
+        f"try_divide({found}, count_if(party_a = party_b)) AS precision",
+        f"try_divide({found}, count_if(same_party = 1)) AS recall",
+    ).first()
+    with store.change() as change:
+        change.marks[f"quality:{PARTIES}"] = quality.asDict()
+    log.info("Held-out quality of %s: %s", PARTIES, quality.asDict())
+
+
+def _merged(store: Store | Change, mentions: DataFrame, matcher: LogisticModel) -> DataFrame:
+    """The stored entries and those of `mentions` (name, address, snapshot_date), each with its party_id."""
+    last_id = max((part.measures["last_id"] for part in store.parts(ENTRIES)), default=0)
+    entries = materialize(_with_new_entries(store.read(ENTRIES), mentions, last_id))
+    regrouped = with_components(entries, "party", _matches(entries, last_id, matcher))
+    return regrouped.selectExpr("* EXCEPT (party, component, component_rows)", "bigint(component) AS party_id")
+
+
+def _with_new_entries(stored: DataFrame, mentions: DataFrame, last_id: int) -> DataFrame:
     """All entries with their mentions brought up to date. A new one is a `party` of its own so far.
 
-    `party` is the id as text of fixed width, so that the least node of a component is its oldest party.
+    Only new entries are normalized. `party` is the id as text of fixed width, so that the least node of a component
+    is its oldest party.
     """
-    mentioned = party_mentions(raw).selectExpr(
+    mentioned = mentions.selectExpr(
         "name", "address", "1L AS mentions", "snapshot_date AS first_date", "snapshot_date AS last_date"
     )
     figures = {"entry_id": "min", "party_id": "min", "mentions": "sum", "first_date": "min", "last_date": "max"}
-    combined = (
-        stored.unionByName(mentioned, allowMissingColumns=True)
-        .groupBy("name", "address")
-        .agg(*(F.expr(f"{function}({name}) AS {name}") for name, function in figures.items()))
-    )
-    entries = materialize(with_plain_name(combined.withColumn("place", plain_form("address")), "name", "form"))
+    figures |= {"form": "min", "place": "min"}
+    # Summing up the mentions on their own keeps the texts of the stored entries out of that large aggregation.
+    combined = stored.unionByName(_per_entry(mentioned, figures), allowMissingColumns=True)
+    entries = materialize(_per_entry(combined, figures))
+    new = with_plain_name(entries.where("entry_id IS NULL").withColumn("place", plain_form("address")), "name", "form")
     values = ["name", "address", "mentions", "last_date", "form", "place"]
-    numbered = with_repeatable_ids(entries.where("entry_id IS NULL"), "first_date", values, last_id)
+    numbered = with_repeatable_ids(materialize(new), "first_date", values, last_id)
     return (
         entries.where("entry_id IS NOT NULL")
         .unionByName(numbered.selectExpr("id AS entry_id", "id AS party_id", "* EXCEPT (id)"))
@@ -97,42 +130,76 @@ def _with_new_entries(stored: DataFrame, raw: DataFrame, last_id: int) -> DataFr
     )
 
 
+def _per_entry(rows: DataFrame, figures: dict[str, str]) -> DataFrame:
+    totals = (F.expr(f"{function}({name}) AS {name}") for name, function in figures.items() if name in rows.columns)
+    return rows.groupBy("name", "address").agg(*totals)
+
+
 def _matches(entries: DataFrame, last_id: int, matcher: LogisticModel) -> DataFrame:
-    """Edges between parties, from putting each new entry to the model together with the oldest of each of its blocks.
+    """Edges between parties, from putting each new entry to the model with every member of its blocks.
 
-    A block is the entries whose names are respellings of each other, or that share an address and a word of the name.
+    Entries that the model can't tell apart share a `look`, and one of them is scored for all. If that one matches
+    anything, so do the others, which makes them one party.
     """
-    by_name = entries.join(spelling_blocks(entries.select("form").distinct()), "form")
+    exact_name = F.expr(f"if(length(form) <= {LONGEST_EXACT_NAME}, name, NULL) AS exact_name")
+    looked = entries.withColumn("look", F.struct("form", "place", postcode("address").alias("postcode"), exact_name))
+    looks = materialize(
+        looked.groupBy("look").agg(
+            F.expr("min(struct(entry_id, party, name, address)) AS entry"),
+            F.expr(f"max(entry_id) > {last_id} AS is_new"),
+            F.expr("count(*) > 1 AS is_shared"),
+        )
+    )
+    pairs = _candidate_pairs(looks).selectExpr(
+        "*", *(f"{side}.{field} AS {field}_{side}" for side in "ab" for field in ("name", "address"))
+    )
+    scored = with_features(pairs).withColumn("score", computed_once(matcher.probability()))
+    matched = materialize(scored.where(f"score >= {MATCH_PROBABILITY}").select("a", "b"))
+    matched_entries = matched.selectExpr("explode(array(a, b)) AS entry")
+    matched_looks = looks.where("is_shared").join(matched_entries, "entry", "left_semi")
+    alike = looked.join(matched_looks, "look").selectExpr("entry.party AS source", "party AS target")
+    return alike.union(matched.select("a.party", "b.party"))
+
+
+def _candidate_pairs(looks: DataFrame) -> DataFrame:
+    """The entries `a` and `b` of each two looks in one block of which at least one is new, and of a look with itself.
+
+    A block is the looks whose names are respellings of each other, or that share an address and a word of the name.
+    """
+    columns = ["entry", "is_new", "is_shared"]
+    named = looks.select("look.form", *columns)
+    by_name = named.join(spelling_blocks(named.select("form").distinct()), "form").select("block", *columns)
     by_address = (
-        entries.where("place != ''")
-        .withColumn("word", F.expr("explode(split(form, ' '))"))
-        .withColumn("block", F.concat_ws("@", "word", sorted_words("place")))
-        .drop("word")
+        looks.where("look.place != ''")
+        .withColumn("word", F.expr("explode(array_distinct(split(look.form, ' ')))"))
+        .select(F.concat_ws("@", "word", sorted_words("look.place")), *columns)
     )
-    members = materialize(by_name.unionByName(by_address).select("block", "entry_id", "party", "name", "address"))
-    oldest = F.expr("min(struct(entry_id, party, name, address)) AS oldest")
-    pairs = (
-        with_group_values(members, ["block"], ["entry_id"], oldest)
-        .where(f"entry_id > {last_id} AND entry_id != oldest.entry_id")
-        .selectExpr(
-            "oldest.party AS source",
-            "party AS target",
-            "oldest.name AS name_a",
-            "oldest.address AS address_a",
-            "name AS name_b",
-            "address AS address_b",
-        )
+    tiles = F.expr(f"ceil(count_if(is_new) / {_TILE_MEMBERS}) AS tiles")
+    members = materialize(
+        with_group_values(materialize(by_name.union(by_address)), ["block"], ["entry"], tiles).where("tiles > 0")
+    )
+    own_tile = "pmod(xxhash64(entry.entry_id), tiles) AS tile"
+    in_one_tile = members.where("is_new").selectExpr("block", own_tile, "entry AS a")
+    in_every_tile = members.selectExpr("*", "explode(sequence(0L, tiles - 1)) AS tile", "entry AS b")
+    return (
+        in_one_tile.join(in_every_tile, ["block", "tile"])
+        .where("NOT is_new OR a.entry_id > b.entry_id OR a.entry_id = b.entry_id AND is_shared")
+        .select("a", "b")
         .distinct()
     )
-    scored = with_features(pairs).withColumn("score", computed_once(matcher.probability()))
-    return scored.where(f"score >= {MATCH_PROBABILITY}").select("source", "target")
 
 
 def party_master_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table after it is built from the earlier snapshots and the newest is merged in."""
+    """The master table after it is built from the earlier snapshots and the newest is merged in.
+
+    The matcher learns from the earlier reviews, and the later ones measure the master's precision and recall.
+    """
     raw, store = read_table(spark, data_dir, "registry_raw"), Store(spark, work_folder(spark, "parties"))
-    matcher = train_matcher(with_features(read_table(spark, data_dir, "party_pairs")))
+    pairs = read_table(spark, data_dir, "party_pairs")
+    is_held_out = F.expr(f"date(reviewed_at) >= DATE '{QUERY_TEST_START}'")
+    matcher = train_matcher(with_features(pairs.where(~is_held_out)))
     dates = Calendar.of(raw).dates
     merge_snapshots(store, raw, dates[:-1], matcher)
     merge_snapshots(store, raw, dates[-1:], matcher)
+    record_review_agreement(store, pairs.where(is_held_out), matcher)
     return store.read(PARTIES)

@@ -26,6 +26,9 @@ _LIKENESSES = (
 )
 FEATURES = (*_LIKENESSES, "address_missing")
 
+# Features see plain forms and postcodes only, except that names up to this long are also compared as written.
+LONGEST_EXACT_NAME = 4
+
 
 def with_features(pairs: DataFrame) -> DataFrame:
     """Add FEATURES, from name_a, address_a, name_b and address_b. None of them depends on which side is which."""

@@ -6,12 +6,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from snapledger.models import party_master
 from snapledger.models.aircraft_types import type_aliases, type_catalog
 from snapledger.models.manufacturers import doubtful_manufacturers, impute_manufacturers
 from snapledger.models.owner_change import QUERY_BASE_DAY, score_owner_changes
-from snapledger.models.party_master import ENTRIES, PARTIES, merge_snapshots
+from snapledger.models.party_master import ENTRIES, PARTIES, merge_snapshots, record_review_agreement
 from snapledger.models.party_match import QUERY_TEST_START, score_pairs, train_matcher, with_features
-from snapledger.operators.snapshots import dated
+from snapledger.operators.snapshots import Calendar, dated
 from snapledger.sources.store import Store
 from snapledger.sources.tables import read_table
 from snapledger.views import entries
@@ -117,11 +118,11 @@ def test_manufacturers_are_predicted_for_new_aircraft(spark, data_dir, sample_di
 
 
 def test_gaps_and_outliers_among_manufacturers_get_a_proposal(spark):
-    clear = [(20, "Robin", "DR 400"), (1, "Socata", "DR 400"), (1, "", "DR-400 B")]
+    clear = [(20, "Robin", "DR 400"), (1, "Socata", "DR 400"), (1, "", "DR-400 B"), (1, "ROBIN", "DR 400")]
     raw = fleet(spark, *clear, (2, "X", "T1"), (1, "Y", "T1"))
     assert_same_rows(
         doubtful_manufacturers(raw).select("registration", "finding", "predicted_manufacturer"),
-        [("F-20", "doubtful", "Robin"), ("F-21", "missing", "Robin")],
+        [("F-20", "doubtful", "Robin"), ("F-21", "missing", "Robin"), ("F-22", "respelled", "Robin")],
     )
 
 
@@ -144,10 +145,46 @@ def test_type_catalog_folds_respellings_but_not_similar_manufacturers(spark):
     )
 
 
+def test_type_catalog_folds_misspelled_words_and_the_makers_name_but_no_numbers(spark):
+    raw = fleet(
+        spark,
+        *[(6, "Socata", "Rallye 100"), (1, "Socata", "Ralye 100"), (1, "Socata", "Rallye 110")],
+        (1, "Other", "Ralye 1"),
+        *[(5, "Cessna", "172 Skyhawk"), (1, "Cessna", "Cessna 172 Skyhawk"), (1, "Cessna", "172 Skyhaw")],
+        (1, "Cessna", "Cessna"),
+    )
+    assert_same_rows(
+        type_catalog(raw).select("manufacturer", "family", "variant", "aircraft"),
+        [
+            ("Socata", "RALLYE 100", None, 7),
+            ("Socata", "RALLYE 110", None, 1),
+            ("Other", "RALYE 1", None, 1),
+            ("Cessna", "172", "SKYHAWK", 7),
+            ("Cessna", "CESSNA", None, 1),
+        ],
+    )
+
+
 def test_every_spelling_of_a_type_has_one_catalog_entry(spark, awkward_dir):
-    raw = read_table(spark, awkward_dir, "registry_raw")
-    spellings = entries(raw).where("registration IS NOT NULL").select("manufacturer", "type_aircraft").distinct()
-    assert_same_rows(type_aliases(raw).select(*spellings.columns), spellings)
+    rows = table_rows(awkward_dir, "registry_raw")
+    rows += [raw_row(DAY, type_aircraft="No mark"), raw_row(DAY, type_aircraft="No date") | {"day": "32"}]
+    spellings = {(row["constructeur"] or None, row["modele"] or None) for row in rows}
+    aliases = type_aliases(frame(spark, "registry_raw", rows))
+    assert_same_rows(aliases.select("manufacturer", "type_aircraft"), spellings)
+
+
+def test_older_neighbours_at_one_address_do_not_split_a_match(spark, matcher, tmp_path, monkeypatch):
+    # The parties are made up. Tiles of two members make the block span several.
+    monkeypatch.setattr(party_master, "_TILE_MEMBERS", 2)
+    store, later = Store(spark, tmp_path), DAY.replace(day=2)
+    names = {"Marc": DAY, "Henriette": DAY, "Ursula": DAY, "Eloise": later, "Elodsa": later}
+    rows = [
+        raw_row(day, owner_lessor=f"DUPONTEL {name}", owner_address="1 rue Haute, 75001 Ville")
+        for name, day in names.items()
+    ]
+    merge_snapshots(store, frame(spark, "registry_raw", rows), [DAY, later], matcher)
+    party = {row["name"]: row["party_id"] for row in dicts(store.read(ENTRIES))}
+    assert party["DUPONTEL Eloise"] == party["DUPONTEL Elodsa"] and len(set(party.values())) == 4
 
 
 def test_party_ids_last_and_the_older_one_survives_a_merger(spark, matcher, tmp_path):
@@ -176,6 +213,15 @@ def test_party_ids_last_and_the_older_one_survives_a_merger(spark, matcher, tmp_
     )
 
 
+def test_the_master_of_the_register_agrees_with_held_out_reviews(spark, sample_dir, matcher, tmp_path):
+    store, raw = Store(spark, tmp_path), read_table(spark, sample_dir, "registry_raw")
+    merge_snapshots(store, raw, Calendar.of(raw).dates, matcher)
+    pairs = read_table(spark, sample_dir, "party_pairs")
+    record_review_agreement(store, pairs.where(f"date(reviewed_at) >= DATE '{QUERY_TEST_START}'"), matcher)
+    quality = store.marks["quality:parties"]
+    assert quality["pairs"] >= 20 and quality["precision"] >= 0.9 and quality["recall"] >= 0.85
+
+
 def test_master_table_agrees_with_held_out_reviews(spark, sample_dir, matcher, tmp_path):
     reviewed = [row for row in table_rows(sample_dir, "party_pairs") if row["reviewed_at"]]
     held_out = [row for row in reviewed if row["reviewed_at"].date() >= QUERY_TEST_START]
