@@ -22,20 +22,25 @@ URL_SETTING = "spark.snapledger.jdbc.url"
 
 
 def export_latest_snapshot(
-    store: Store, raw: DataFrame, database: Database, table: str, profile: Profile = STANDARD
+    store: Store, raw: DataFrame, database: Database, table: str, load_id: int, profile: Profile = STANDARD
 ) -> tuple[int, int]:
     """Append the newest snapshot's acceptable rows to `table`; return the numbers of appended and rejected rows.
 
-    The store keeps what was sent and, with the reason, what was held back.
+    The store keeps what was sent and, with the reason, what was held back. The database and the store each note
+    `load_id` with their rows, so a run that stopped between the two is completed by running it again.
     """
     rows = apply_mapping(latest_snapshot(raw, profile.folder_order), STORED_NAMES)
     checked = validated(rows, profile)
     with store.change() as change:
+        exported = change.marks.setdefault(f"exported:{table}", [])
+        if load_id in exported:
+            return 0, 0
+        exported.append(load_id)
         change.create(EXPORTED, text_columns(RECORD))
         change.create(REJECTED, text_columns([*RECORD, "reason"]))
         routed = checked.selectExpr("*", f"if(reason IS NULL, '{EXPORTED}', '{REJECTED}') AS target")
         accepted, rejected = change.append_split([EXPORTED, REJECTED], routed)
-        append_rows(change.read(EXPORTED, [accepted]), accepted.rows, database, table)
+        append_rows(change.read(EXPORTED, [accepted]), accepted.rows, database, table, load_id)
     if rejected.rows:
         log.warning("%d rows don't fit %s and were set aside in %s/%s", rejected.rows, table, store.root, rejected.path)
     return accepted.rows, rejected.rows
@@ -58,5 +63,5 @@ def jdbc_append_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the newest snapshot to a new table of the configured database, and read that table back."""
     database, table = configured_database(spark), f"register_{uuid.uuid4().hex[:12]}"
     store = Store(spark, work_folder(spark, "export"))
-    export_latest_snapshot(store, read_table(spark, data_dir, "registry_raw"), database, table)
+    export_latest_snapshot(store, read_table(spark, data_dir, "registry_raw"), database, table, load_id=1)
     return read_text_table(spark, database, table)
