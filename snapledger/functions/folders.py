@@ -36,6 +36,15 @@ def folder_of(date: datetime.date) -> dict[str, str]:
     return {"year": f"{date.year:04}", "month": MONTHS[date.month - 1], "day": f"{date.day:02}"}
 
 
+def date_of(year: str, month: str, day: str) -> datetime.date | None:
+    """The date whose folder has exactly these texts, if any."""
+    try:
+        date = datetime.date(int(year), MONTHS.index(month) + 1, int(day))
+    except (ValueError, OverflowError):
+        return None
+    return date if tuple(folder_of(date).values()) == (year, month, day) else None
+
+
 def object_key(prefix: str, stem: str, date: str) -> Column:
     """The key under which the file of the register in column `stem` is stored for the day in column `date`."""
     template = "%s/year=%s/month=%s/day=%s/%s_%s.csv"

@@ -1,6 +1,7 @@
 """Finding and picking snapshots in a table with year, month and day folder columns."""
 
 import datetime
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Literal, Self
@@ -9,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import computed_once
-from snapledger.functions.folders import FOLDER_COLUMNS, folder_date, folder_of
+from snapledger.functions.folders import FOLDER_COLUMNS, date_of, folder_date, folder_of
 
 FolderOrder = Literal["date", "text"]
 
+_FILE_IN_FOLDER = re.compile("".join(f"/{name}=([A-Za-z0-9]+)" for name in FOLDER_COLUMNS) + "/[^/]+$")
+
 
 def dated(rows: DataFrame) -> DataFrame:
     """The rows of folders that spell a real date, with that `snapshot_date`."""
@@ -40,33 +43,50 @@ def snapshot_sizes(rows: DataFrame) -> DataFrame:
     return folder_sizes(rows).where("snapshot_date IS NOT NULL").select("snapshot_date", "row_count")
 
 
-def latest_folder(rows: DataFrame, order: FolderOrder = "date") -> DataFrame:
-    """The year, month and day of the newest folder, or no row if there is none.
+def latest_folder(rows: DataFrame, order: FolderOrder = "date") -> dict[str, str] | None:
+    """The year, month and day of the newest folder that has rows, or None.
 
-    The 'text' order sorts (month, day) as text, so Sep beats Oct, and leaves the year null, meaning any year.
+    The 'text' order sorts (month, day) as text, so Sep beats Oct, and leaves the year out, meaning any year. In a table
+    that is partitioned by these columns the names come from the file listing, and no older folder is opened.
     """
-    folders = folder_sizes(rows)
+    listed = _listed_folders(rows)
+    if listed is None:
+        folders = folder_sizes(rows)
+        if order == "date":
+            ranked = folders.where("snapshot_date IS NOT NULL").orderBy(F.desc("snapshot_date")).select(*FOLDER_COLUMNS)
+        else:
+            ranked = folders.orderBy(F.desc("month"), F.desc("day")).select("month", "day")
+        return next((row.asDict() for row in ranked.take(1)), None)
+
     if order == "date":
-        newest = folders.where("snapshot_date IS NOT NULL").orderBy(F.desc("snapshot_date")).limit(1)
-        return newest.select(*FOLDER_COLUMNS)
-    newest = folders.orderBy(F.desc("month"), F.desc("day")).limit(1)
-    return newest.selectExpr("CAST(NULL AS STRING) AS year", "month", "day")
+        newest_first = map(folder_of, sorted(filter(None, (date_of(*folder) for folder in listed)), reverse=True))
+    else:
+        days = sorted({(month, day) for _, month, day in listed}, reverse=True)
+        newest_first = ({"month": month, "day": day} for month, day in days)
+    return next((folder for folder in newest_first if not _in_folder(rows, folder).isEmpty()), None)
 
 
-def latest_snapshot(rows: DataFrame, order: FolderOrder = "date", folders: DataFrame | None = None) -> DataFrame:
-    """The rows of the newest folder. Its key is fetched first, to give the scan a constant to prune by.
+def latest_snapshot(rows: DataFrame, order: FolderOrder = "date") -> DataFrame:
+    """The rows of the newest folder. Its key is fetched first, to give the scan a constant to prune by."""
+    folder = latest_folder(rows, order)
+    return rows.limit(0) if folder is None else _in_folder(rows, folder)
 
-    The key comes from the folder columns of `rows`, or from a list of `folders` where reading those would be costly.
-    """
-    folder = latest_folder(rows if folders is None else folders, order).first()
-    if folder is None:
-        return rows.limit(0)
-    for name, value in folder.asDict().items():
-        if value is not None:
-            rows = rows.where(F.col(name) == value)
+
+def _in_folder(rows: DataFrame, folder: dict[str, str]) -> DataFrame:
+    for name, value in folder.items():
+        rows = rows.where(F.col(name) == value)
     return rows
 
 
+def _listed_folders(rows: DataFrame) -> set[tuple[str, ...]] | None:
+    """The (year, month, day) of the files behind `rows`; None unless all rows come from files in such folders."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    if any(sources.apply(place).nodeName() != "LogicalRelation" for place in range(sources.size())):
+        return None
+    matches = [_FILE_IN_FOLDER.search(path) for path in rows.inputFiles()]
+    return {match.groups() for match in matches} if matches and all(matches) else None
+
+
 @dataclass(frozen=True)
 class Calendar:
     """The dates that have a snapshot, in order. A snapshot's position is its index here."""

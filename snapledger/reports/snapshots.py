@@ -3,6 +3,7 @@
 import datetime
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +91,9 @@ def load_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_partition_key_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder that a load would take under each `folder_order`. The text order names no year."""
     raw = read_table(spark, data_dir, "registry_raw")
-    by_date, by_text = (latest_folder(raw, by).selectExpr(f"'{by}' AS folder_order", "*") for by in ("date", "text"))
-    return by_date.union(by_text)
+    found = [{"folder_order": order} | folder for order in ("date", "text") if (folder := latest_folder(raw, order))]
+    schema = pa.schema(dict.fromkeys(["folder_order", *FOLDER_COLUMNS], pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist(found, schema))
 
 
 def apply_mapping_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Snapshots as CSV files of one dialect in year=/month=/day= folders, read and written by Spark's CSV source.
 
 Each landing writes its dated folders below a new version folder, and one commit then makes them the content of their
-days. As in a versioned bucket, a day is thus replaced all at once, and a landing that fails destroys nothing.
+days. As in a versioned bucket, a day is thus replaced all at once, and a landing that fails destroys nothing. Dated
+folders that something else put directly below the root count too, until a landing replaces their day.
 """
 
 import datetime
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import text_columns
-from snapledger.functions.folders import FOLDER_COLUMNS, folder_of, folder_values, key_folder_values
+from snapledger.functions.folders import FOLDER_COLUMNS, folder_of, folder_values
+from snapledger.sources.folder import Folder
 from snapledger.sources.store import Store
 
 # RFC 4180 quoting. Left to its defaults, the parser would normalize line breaks inside values and take a NUL next to
@@ -48,32 +50,28 @@ def land_snapshots(rows: DataFrame, root: str, days: Iterable[datetime.date] = (
             .csv(f"{store.root}/landing={landing}")
         )
         current = change.marks.setdefault(_CURRENT, {})
-        for day in days:
-            current.pop(_day_folder(day), None)
+        current.update({_day_folder(day): None for day in days})
         current.update({_day_folder(day): landing for day in landed.get["days"]})
 
 
 def scan_snapshots(spark: SparkSession, root: str, columns: Sequence[str], **options: str) -> DataFrame:
-    """The rows last landed for each day, with their folder values as text. Filters on those skip whole folders.
+    """The current rows of each day, with their folder values as text. Filters on those skip whole folders.
 
-    Dated folders that something else filled are read whole. Every header must name `columns` in order; files that may
-    differ are read by `csv_bodies`.
+    Every header must name `columns` in order; files that may differ are read by `csv_bodies`.
     """
     store, schema = Store(spark, root), text_columns([*columns, *FOLDER_COLUMNS])
     reader = spark.read.schema(schema).options(**_READ_OPTIONS | options, basePath=store.root)
-    if _CURRENT not in store.marks:
-        return reader.csv(store.root)
-    folders = [f"{store.root}/landing={landing}/{day}" for day, landing in store.marks[_CURRENT].items()]
-    return reader.csv(folders).drop("landing")
-
-
-def landed_folders(spark: SparkSession, root: str) -> DataFrame | None:
-    """The year, month and day of each landed day, without opening a file; None if something else filled the folders."""
-    current = Store(spark, root).marks.get(_CURRENT)
-    if current is None:
-        return None
-    days = spark.createDataFrame([(f"{day}/",) for day in current], "folder string")
-    return days.withColumns(key_folder_values("folder")).drop("folder")
+    current = store.marks.get(_CURRENT, {})
+    landed = [f"{store.root}/landing={landing}/{day}" for day, landing in current.items() if landing]
+    adopted = [f"{store.root}/{day}" for day in _plain_day_folders(Folder(spark, root)) if day not in current]
+    return reader.csv(landed).drop("landing").unionByName(reader.csv(adopted))
+
+
+def _plain_day_folders(root: Folder) -> list[str]:
+    paths = [""]
+    for level in FOLDER_COLUMNS:
+        paths = [f"{path}{name}/" for path in paths for name in root.subfolders(path) if name.startswith(f"{level}=")]
+    return [path.removesuffix("/") for path in paths]
 
 
 def _day_folder(day: datetime.date) -> str:

@@ -17,6 +17,14 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def is_file(self, name: str) -> bool:
+        return self.exists(name) and self._files.getFileStatus(self._path(name)).isFile()
+
+    def subfolders(self, name: str = "") -> list[str]:
+        """The names of the folders directly in `name`; none if that doesn't exist."""
+        entries = self._files.listStatus(self._path(name)) if self.exists(name) else []
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:
