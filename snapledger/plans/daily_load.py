@@ -33,7 +33,7 @@ def load_once(ledger: Ledger, rows: DataFrame, load_id: int, load_ts: datetime.d
     with ledger.change() as change:
         if change.parts(LOADS) and not change.read(LOADS).where(f"load_id = {load_id:d}").isEmpty():
             return None
-        load = ledger.load(change, stamp_load_time(rows, load_ts).select("*", identifier))
+        load = ledger.load(change, stamp_load_time(rows, load_ts), load_id)
         if load.history.rows or load.quarantine.rows:
             one_row = ledger.spark.range(0, 1, numPartitions=1)
             change.append(LOADS, one_row.select(identifier, timestamp_literal(load_ts).alias("load_ts")))

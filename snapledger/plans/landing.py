@@ -2,30 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapledger.functions.folders import key_folder_values
+from snapledger.functions.columns import text_columns
+from snapledger.functions.folders import FOLDER_COLUMNS, key_folder_values
 from snapledger.operators.snapshots import Calendar, dated, on_dates
 from snapledger.register import SOURCE_COLUMNS
-from snapledger.session import materialize_counted, work_folder
+from snapledger.session import work_folder
 from snapledger.sources.csv_bodies import read_rows
 from snapledger.sources.csv_folders import land_snapshots, scan_snapshots
-from snapledger.sources.inventory import VERSION_KEY, csv_versions, newest_versions, with_bodies
+from snapledger.sources.inventory import VERSION_KEY, csv_versions, current_versions
 from snapledger.sources.store import Store
 from snapledger.sources.tables import read_table
 
-MALFORMED_ROWS = "malformed_rows"
+SCANNED_ROWS, MALFORMED_ROWS = "scanned_rows", "malformed_rows"
 
 
 def scan_landed_files(store: Store, versions: DataFrame) -> DataFrame:
-    """All CSV keys at their newest version as one table: object_key, the register columns, year, month and day.
+    """All CSV keys at their newest version as one stored table: object_key, the register columns, year, month and day.
 
-    Rows that don't fit their header are left out and written to the store with their file and the reason.
+    Rows that don't fit their header go to another table, with their file and the reason. One read of the bodies fills
+    both tables.
     """
-    newest, count = materialize_counted(newest_versions(csv_versions(versions.drop("body"))))
-    folders = key_folder_values("object_key")
-    rows = read_rows(with_bodies(newest, count, versions).withColumns(folders), SOURCE_COLUMNS)
+    files = current_versions(csv_versions(versions)).withColumns(key_folder_values("object_key"))
+    rows = read_rows(files, SOURCE_COLUMNS)
+    columns = {
+        SCANNED_ROWS: ["object_key", *SOURCE_COLUMNS, *FOLDER_COLUMNS],
+        MALFORMED_ROWS: [*VERSION_KEY, "reason", "line"],
+    }
     with store.change() as change:
-        change.replace(MALFORMED_ROWS, rows.where("reason IS NOT NULL").select(*VERSION_KEY, "reason", "line"))
-    return rows.where("reason IS NULL").selectExpr("object_key", *SOURCE_COLUMNS, *folders)
+        for table, names in columns.items():
+            change.create(table, text_columns(names))
+            change.clear(table)
+        target = f"if(reason IS NULL, '{SCANNED_ROWS}', '{MALFORMED_ROWS}') AS target"
+        change.append_split(list(columns), rows.selectExpr("*", target))
+    return store.read(SCANNED_ROWS)
 
 
 def snapshot_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,18 +95,18 @@ class Ledger(Store):
         for table in (HISTORY, FIRST_SEEN):
             self.read(table).selectExpr("id", "timestamp", *RECORD).createOrReplaceTempView(f"{prefix}{table}")
 
-    def load(self, change: Change, rows: DataFrame) -> Load:
+    def load(self, change: Change, rows: DataFrame, load_id: int | None = None) -> Load:
         """Add every acceptable row to history, and every record not seen before to first-seen.
 
         `rows` has the stored columns and `timestamp`. It may have load_id, object_key and version_id to say where a row
-        came from, and a `reason` and `line` for rows that are already known to be bad. It is computed only once.
+        came from, and a `reason` and `line` for rows that are already known to be bad. It is computed only once. Give
+        an id that all rows share as `load_id`: a column would have to break ties, which takes a sort.
         """
-        history, quarantine = self.append_history(change, rows)
+        history, quarantine = self.append_history(change, _with_load_id(rows, load_id))
         accepted = change.read(HISTORY, [history])
         if "load_id" not in rows.columns:
-            # Without a tie-breaker, each record's earliest row is found without sorting.
             accepted = accepted.drop("load_id")
-        first_seen = self.append_first_seen(change, accepted, history.rows)
+        first_seen = self.append_first_seen(change, accepted, history.rows, load_id)
         log.info("Wrote %d rows, %d new records, %d rejected rows", history.rows, first_seen.rows, quarantine.rows)
         return Load(history, first_seen, quarantine)
 
@@ -118,18 +118,22 @@ class Ledger(Store):
         _note_ids(change, HISTORY, parts[0])
         return parts
 
-    def append_first_seen(self, change: Change, rows: DataFrame, row_count: int) -> Part:
+    def append_first_seen(self, change: Change, rows: DataFrame, row_count: int, load_id: int | None = None) -> Part:
         """Add the records among `row_count` rows that first-seen lacks, each with the time of its earliest row."""
         stored = change.read(FIRST_SEEN)
         if sum(part.rows for part in change.parts(FIRST_SEEN)) > 4 * row_count:
             stored = narrowed_to(stored, rows, RECORD, row_count)
         order = [name for name in ("timestamp", "load_id") if name in rows.columns]
-        unseen = insert_if_absent(stored, rows, RECORD, order, self.profile.nulls)
+        unseen = _with_load_id(insert_if_absent(stored, rows, RECORD, order, self.profile.nulls), load_id)
         part = change.append(FIRST_SEEN, with_ids(unseen, _last_id(change, FIRST_SEEN)), **PART_MEASURES)
         _note_ids(change, FIRST_SEEN, part)
         return part
 
 
+def _with_load_id(rows: DataFrame, load_id: int | None) -> DataFrame:
+    return rows if load_id is None else rows.selectExpr("*", f"{load_id:d}L AS load_id")
+
+
 def _last_id(change: Change, table: str) -> int:
     return change.marks.get(f"last_id:{table}", 0)
 

@@ -20,7 +20,7 @@ class LoadStopped(Exception):
 class StoppingLedger(Ledger):
     """A ledger whose loads stop after history is written and before first-seen is."""
 
-    def append_first_seen(self, change: Change, rows: DataFrame, row_count: int) -> Part:
+    def append_first_seen(self, change: Change, rows: DataFrame, row_count: int, load_id: int | None = None) -> Part:
         raise LoadStopped
 
 

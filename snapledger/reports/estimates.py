@@ -68,23 +68,27 @@ def snapshot_overlap(raw: DataFrame) -> DataFrame:
     )
 
 
-def frequent_parties(raw: DataFrame, share: float = 0.01) -> DataFrame:
+def frequent_parties(raw: DataFrame, share: float = 0.01, mergers: int = 512) -> DataFrame:
     """In each role, every party on at least `share` of its rows, and none on less than half of that.
 
     A frequent-items sketch of 40 / `share` counters errs by less than a tenth of `share`, so a cut at three quarters of
-    `share` separates the two.
+    `share` separates the two. The tasks' sketches are merged in two steps, so that the last task of a role gets at most
+    `mergers` of them however large the table is.
     """
-    cut = 0.75 * share
+    cut, counters = 0.75 * share, int(40 / share)
     names = (f"nullif({name}, '') AS {role}" for role, (name, _) in PARTY_ROLES.items())
     summaries = ", ".join(
-        f"'{role}', count({role}), "
-        f"approx_top_k({role}, {int(2 / cut)}, {int(40 / share)}) FILTER (WHERE {role} IS NOT NULL)"
+        f"'{role}', count({role}), approx_top_k_accumulate({role}, {counters}) FILTER (WHERE {role} IS NOT NULL)"
         for role in PARTY_ROLES
     )
+    parties = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {int(2 / cut)}) AS parties"
     return (
         apply_mapping(raw, STORED_NAMES)
-        .selectExpr(*names)
-        .agg(F.expr(f"stack({len(PARTY_ROLES)}, {summaries}) AS (role, role_rows, parties)"))
+        .selectExpr(*names, f"spark_partition_id() % {mergers} AS merger")
+        .groupBy("merger")
+        .agg(F.expr(f"stack({len(PARTY_ROLES)}, {summaries}) AS (role, role_rows, sketch)"))
+        .groupBy("role")
+        .agg(F.expr("sum(role_rows) AS role_rows"), F.expr(parties))
         .selectExpr("role", "inline(parties) AS (party, estimated_rows)", "role_rows")
         .where(f"estimated_rows >= {cut}D * role_rows")
     )

@@ -8,6 +8,7 @@ from snapledger.functions.folders import key_stem_and_date, object_key
 from snapledger.operators.groups import greatest_per_group
 from snapledger.operators.joins import narrowed_to
 from snapledger.register import KEY_PREFIX
+from snapledger.session import materialize_lookup
 
 VERSION_KEY = ["object_key", "version_id"]
 
@@ -30,6 +31,13 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return greatest_per_group(versions, ["object_key"], ["landed_at", "version_id"])
 
 
+def current_versions(versions: DataFrame) -> DataFrame:
+    """Like `newest_versions`, for use with bodies: the superseded versions, being few, are dropped during the scan."""
+    listed = versions.select(*VERSION_KEY, "landed_at")
+    superseded = listed.join(newest_versions(listed), VERSION_KEY, "left_anti").select(*VERSION_KEY)
+    return versions.join(materialize_lookup(superseded), VERSION_KEY, "left_anti")
+
+
 def newest_per_register(versions: DataFrame, prefix: str = KEY_PREFIX) -> DataFrame:
     """The newest version of each register's latest-dated key, without its body."""
     dated = dated_versions(versions.drop("body"), prefix)

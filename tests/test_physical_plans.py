@@ -1,5 +1,6 @@
 """Properties of the plans that matter at scale and that no result would reveal."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -9,10 +10,15 @@ from snapledger.operators.first_seen import insert_if_absent
 from snapledger.operators.groups import with_group_values
 from snapledger.operators.snapshots import dated, latest_snapshot
 from snapledger.plans.crawl import newest_headers
+from snapledger.plans.daily_load import load_latest_snapshot
+from snapledger.plans.landing import scan_landed_files
+from snapledger.plans.ledger import Ledger
 from snapledger.register import RECORD, SOURCE_COLUMNS
 from snapledger.reports.changes import snapshot_diff
+from snapledger.reports.estimates import frequent_parties
 from snapledger.sources.csv_bodies import read_rows
 from snapledger.sources.csv_folders import land_snapshots, scan_snapshots
+from snapledger.sources.store import Change
 from snapledger.sources.tables import read_table
 from snapledger.streaming.job_monitor import failure_alerts
 
@@ -36,6 +42,36 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan):
+    """The plans of all that is written to a store during the test."""
+    plans, write = [], Change._write
+
+    def explain_and_write(change, table, rows, *arguments, **options):
+        plans.append(plan(rows))
+        return write(change, table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Change, "_write", explain_and_write)
+    return plans
+
+
+def test_a_single_load_aggregates_without_sorting(large, awkward_dir, tmp_path, written_plans):
+    load_latest_snapshot(Ledger(large, tmp_path), read_table(large, awkward_dir, "registry_raw"), 1, dt.datetime.now())
+    assert "HashAggregate" in "".join(written_plans) and "SortAggregate" not in "".join(written_plans)
+
+
+def test_a_scan_reads_the_bodies_once_and_shuffles_none(large, awkward_dir, tmp_path, written_plans, plan):
+    scanned = scan_landed_files(Ledger(large, tmp_path), read_table(large, awkward_dir, "landed_files"))
+    (written,) = written_plans
+    assert written.count("body:binary") == 1 and "hashpartitioning" not in written and "body" not in plan(scanned)
+
+
+def test_sketches_are_merged_in_two_steps_and_never_all_in_one_task(large, awkward_dir, plan):
+    explained = plan(frequent_parties(read_table(large, awkward_dir, "registry_raw")))
+    shuffles = re.findall(r"Exchange (\w+)\W*([a-z]*)", explained)
+    assert shuffles == [("hashpartitioning", "role"), ("hashpartitioning", "merger")]
+
+
 def test_the_latest_snapshot_reads_only_its_folder(large, awkward_dir, tmp_path, plan):
     land_snapshots(dated(read_table(large, awkward_dir, "registry_raw")).where("month = 'Sep'"), str(tmp_path))
     latest = latest_snapshot(scan_snapshots(large, str(tmp_path), SOURCE_COLUMNS))
