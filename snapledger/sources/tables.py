@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.functions.columns import text_columns
 from snapledger.functions.folders import FOLDER_COLUMNS
 from snapledger.register import RECORD, SOURCE_COLUMNS
+from snapledger.sources.folder import Folder
 
 STORED_SCHEMA = f"id bigint, timestamp timestamp_ntz, {text_columns(RECORD)}"
 _DELIVERY_SCHEMA = "delivery_id bigint, received_at timestamp_ntz, payload string"
@@ -29,6 +30,11 @@ SCHEMAS = {
         "pair_id bigint, name_a string, address_a string, name_b string, address_b string, same_party int, "
         "reviewed_at timestamp_ntz"
     ),
+    "archived_loads": "load_id bigint, load_ts timestamp_ntz",
+    "archived_runs": (
+        f"run_id bigint, {text_columns(RECORD)}, first_ts timestamp_ntz, last_ts timestamp_ntz, loads bigint, "
+        "copies bigint"
+    ),
 }
 
 # A stream works a backlog off in batches of this size, so that a failure repeats a bounded amount of work.
@@ -46,8 +52,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """An input table as a stream of its files."""
-    # The file source refuses a path that is a single file, but takes a pattern that matches one.
+    """An input table as a stream of its files, with the values of any partition folders that they lie in."""
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    pattern = table_path(folder, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    # The file source refuses a path that is a single file, but takes a pattern that matches one.
+    is_file = Folder(spark, data_dir).is_file(f"{name}.parquet")
+    path = table_path(folder, f"{{{name}}}" if is_file else name)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)

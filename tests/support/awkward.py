@@ -83,10 +83,11 @@ def awkward_tables(seed):
         "listing_pages": pages,
         "file_responses": responses,
         "landed_files": files,
-        "arrival_events": _arrival_events(rng, files),
+        "arrival_events": _arrival_events(rng, files) + _deletion_events(random.Random(seed), files),
         "job_events": _job_events(rng),
         "run_metrics": _run_metrics(rng),
         "party_pairs": _party_pairs(rng),
+        **_archive(rng),
     }
 
 
@@ -231,6 +232,20 @@ def _arrival_events(rng, files):
     return _deliveries(rng, events)
 
 
+def _deletion_events(rng, files):
+    times = [f"{NIGHT + dt.timedelta(days=days):%FT%T}Z" for days in (-1, 0, 1, 2)] + ["2024-12-10 00:01:02", None]
+    events = [
+        {
+            "source": "aws.s3",
+            "detail-type": "Object Deleted",
+            "time": rng.choice(times),
+            "detail": {"bucket": {"name": rng.choice(["register-landing"] * 9 + ["other"])}, "object": {"key": key}},
+        }
+        for key in rng.choices([key for _, key, *_ in files[::2]] + ["never.csv", None] * 3, k=50)
+    ]
+    return [(1000 + number, *delivery) for number, *delivery in _deliveries(rng, events)]
+
+
 def _job_events(rng):
     kinds = [("Glue Crawler State Change", state) for state in ["Succeeded", "Succeeded", "Failed"]]
     kinds += [("Glue Job Run Status", "RUNNING")]
@@ -283,3 +298,14 @@ def _party_pairs(rng):
         name_b = name_a.upper() if same else name_b
         pairs.append((pair_id, name_a, rng.choice(ADDRESSES), name_b, rng.choice(ADDRESSES), label, rng.choice(times)))
     return pairs
+
+
+def _archive(rng):
+    times = [NIGHT + dt.timedelta(minutes=20 * step) for step in range(12)]
+    loads = [(number, rng.choice(times[2:-1])) for number in range(9)] + [(9, NIGHT - dt.timedelta(days=1))]
+    records = [tuple(_record(rng).values()) for _ in range(12)] + [(None,) * len(RECORD)]
+    runs = [
+        (number, *rng.choice(records), *rng.choices([*times, None], k=2), 1, rng.choice([1, 1, 1, 2, 3, 0, -1, None]))
+        for number in range(70)
+    ]
+    return {"archived_loads": loads + loads[:3], "archived_runs": runs}

@@ -13,10 +13,12 @@ from pyspark.errors import SparkRuntimeException
 from snapledger.operators.snapshots import Calendar
 from snapledger.plans.daily_load import load_latest_snapshot, load_once
 from snapledger.plans.export import REJECTED, export_latest_snapshot
+from snapledger.plans.history_restore import BROKEN_RUNS, RESTORED_HISTORY, restore_history, uncovered_loads
 from snapledger.plans.ledger import FIRST_SEEN, HISTORY, QUARANTINE, Ledger
 from snapledger.plans.maintenance import compact_history, repair_first_seen, restore_load, roll_back_day
 from snapledger.plans.ordered_loads import load_accounts, load_orders
 from snapledger.plans.recovery_drill import LoadStopped, StoppingLedger
+from snapledger.plans.serial_recovery import recover_serials
 from snapledger.plans.validity import stored_periods, update_periods
 from snapledger.register import LEGACY, RECORD, SOURCE_COLUMNS, STANDARD
 from snapledger.session import materialize
@@ -206,12 +208,20 @@ def database():
 
 def test_export_appends_and_sets_rejected_rows_aside(spark, tmp_path, database):
     store = Store(spark, tmp_path)
-    assert export_latest_snapshot(store, snapshot(spark, 1, "A", "x" * 256), database, "register") == (1, 1)
-    assert export_latest_snapshot(store, snapshot(spark, 2, "A", None), database, "register") == (2, 0)
+    assert export_latest_snapshot(store, snapshot(spark, 1, "A", "x" * 256), database, "register", 1) == (1, 1)
+    assert export_latest_snapshot(store, snapshot(spark, 2, "A", None), database, "register", 2) == (2, 0)
     assert_same_rows(spark.read.jdbc(database.url, "register").select("owner_lessor"), [("A",), ("A",), (None,)])
     assert_same_rows(store.read(REJECTED).select("reason"), [("longer than 255 characters: owner_lessor",)])
 
 
+def test_an_export_that_stopped_after_the_database_committed_is_completed_and_not_doubled(spark, tmp_path, database):
+    rows, store = snapshot(spark, 1, "A"), Store(spark, tmp_path / "store")
+    export_latest_snapshot(Store(spark, tmp_path / "never committed"), rows, database, "register", 7)
+    assert export_latest_snapshot(store, rows, database, "register", 7) == (1, 0)
+    assert export_latest_snapshot(store, rows, database, "register", 7) == (0, 0)
+    assert spark.read.jdbc(database.url, "register").count() == 1
+
+
 def test_appending_to_an_existing_table_leaves_its_other_columns_to_their_defaults(spark, database):
     frame(spark, "ID int, NAME string", [(1, "there")]).write.jdbc(database.url, "names")
     append_rows(frame(spark, "name string", [("new",)]), 1, database, "names")
@@ -224,3 +234,28 @@ def test_staged_rows_that_were_doubled_never_reach_the_table(spark, database):
     assert spark.read.jdbc(database.url, "names").isEmpty()
     tables = spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").select("TABLENAME")
     assert_same_rows(tables, [("NAMES",)])
+
+
+def test_loads_restored_apart_or_again_give_the_rows_of_one_restore(spark, awkward_dir, tmp_path):
+    store = Store(spark, tmp_path)
+    runs, loads = read_table(spark, awkward_dir, "archived_runs"), read_table(spark, awkward_dir, "archived_loads")
+    for some in (loads.where("load_id % 2 = 0"), loads, loads):
+        restore_history(store, runs, some)
+    assert store.version == 2
+    assert_same_rows(store.read(RESTORED_HISTORY), defined_rows("history_restore", awkward_dir))
+    assert_same_rows(uncovered_loads(store).select("load_id"), [(9,)])
+    broken = runs.where("NOT coalesce(first_ts <= last_ts AND copies > 0, false)")
+    assert_same_rows(store.read(BROKEN_RUNS).drop("reason"), broken)
+
+
+def test_serials_are_recovered_in_both_tables_at_once_and_only_once(spark, tmp_path):
+    serials = [("F-1", "0042"), ("F-2", "A-12"), ("F-3", "7"), ("F-4", "01"), ("F-4", "001"), (None, "09")]
+    rows = [raw_row(dt.date(2024, 1, 1), registration=mark, serial_number=serial) for mark, serial in serials]
+    ledger, raw = Ledger(spark, tmp_path, LEGACY), frame(spark, "registry_raw", rows)
+    load_latest_snapshot(ledger, raw, 1, dt.datetime(2024, 1, 2))
+    for version in (2, 3):
+        recover_serials(ledger, raw)
+        assert ledger.version == version
+        for table in (HISTORY, FIRST_SEEN):
+            expected = [*serials[:3], ("F-4", "1"), ("F-4", "1"), (None, "9")]
+            assert_same_rows(ledger.read(table).where("load_id = 1").select("registration", "serial_number"), expected)
