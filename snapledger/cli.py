@@ -12,18 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.models.party_master import merge_snapshots
 from snapledger.models.party_match import train_matcher, with_features
-from snapledger.operators.snapshots import Calendar, dated, latest_snapshot
+from snapledger.operators.snapshots import Calendar, dated
 from snapledger.plans import acquisition, crawl, daily_load, export, file_load, maintenance, ordered_loads, validity
+from snapledger.plans.history_restore import restore_history, uncovered_loads
 from snapledger.plans.ledger import Ledger
+from snapledger.plans.serial_recovery import recover_serials
 from snapledger.plans.store_setup import set_up_ledger
 from snapledger.queries import named_queries
 from snapledger.register import KEY_PREFIX, PROFILES, SOURCE_COLUMNS, Profile
 from snapledger.session import build_session
-from snapledger.sources.csv_folders import land_snapshots, landed_folders, scan_snapshots
+from snapledger.sources.csv_folders import land_snapshots, scan_snapshots
 from snapledger.sources.jdbc import Database
 from snapledger.sources.store import Store
 from snapledger.sources.tables import SCHEMAS, read_table, stream_table
-from snapledger.streaming import download_monitor, ingest, job_monitor, register_state
+from snapledger.streaming import download_monitor, ingest, job_monitor, landing_watch, register_state
 
 Arguments = argparse.Namespace
 
@@ -92,13 +94,25 @@ def _land(spark: SparkSession, given: Arguments) -> None:
 
 
 def _crawl(spark: SparkSession, given: Arguments) -> None:
-    """Catalog new and replaced files and log their schema drift."""
+    """Catalog the new and replaced files of a bucket's inventory and log their schema drift."""
     crawl.crawl(Store(spark, given.store), read_table(spark, given.data, "landed_files"))
 
 
+def _crawl_folder(spark: SparkSession, given: Arguments) -> None:
+    """Catalog the new and replaced files in the landing folder, and log those that are gone."""
+    with Store(spark, given.store).change() as change:
+        crawl.crawl_folder(change, given.landing, datetime.datetime.now(datetime.UTC), given.prefix)
+
+
+def _watch(spark: SparkSession, given: Arguments) -> None:
+    """Catalog and load every file that lands in the landing folder or is replaced there."""
+    ledger = _ledger(spark, given)
+    landing_watch.start_folder_ingest(ledger, given.landing, given.prefix, given.every).awaitTermination()
+
+
 def _load(spark: SparkSession, given: Arguments) -> None:
     """Load the newest snapshot into the ledger."""
-    daily_load.load_latest_snapshot(_ledger(spark, given), _newest(spark, given), given.load_id, given.load_time)
+    daily_load.load_latest_snapshot(_ledger(spark, given), _source(spark, given), given.load_id, given.load_time)
 
 
 def _load_orders(spark: SparkSession, given: Arguments) -> None:
@@ -121,7 +135,7 @@ def _export(spark: SparkSession, given: Arguments) -> None:
     """Append the newest snapshot to a database table."""
     database = Database(given.url, json.loads(given.properties.read_text()) if given.properties else {})
     store = Store(spark, given.store)
-    export.export_latest_snapshot(store, _newest(spark, given), database, given.table, _profile(given))
+    export.export_latest_snapshot(store, _source(spark, given), database, given.table, given.load_id, _profile(given))
 
 
 def _repair(spark: SparkSession, given: Arguments) -> None:
@@ -139,6 +153,17 @@ def _compact(spark: SparkSession, given: Arguments) -> None:
     maintenance.write_compacted_history(Ledger(spark, given.store))
 
 
+def _restore(spark: SparkSession, given: Arguments) -> None:
+    """Restore the listed loads from a compacted history."""
+    runs, loads = read_table(spark, given.data, "archived_runs"), read_table(spark, given.data, "archived_loads")
+    restore_history(Store(spark, given.store), runs, loads)
+
+
+def _recover_serials(spark: SparkSession, given: Arguments) -> None:
+    """Put back the serial numbers that legacy loads changed or lost."""
+    recover_serials(Ledger(spark, given.store), _source(spark, given))
+
+
 def _update_periods(spark: SparkSession, given: Arguments) -> None:
     """Bring the records' validity periods up to date."""
     raw = _source(spark, given)
@@ -167,6 +192,8 @@ def _stream(spark: SparkSession, given: Arguments) -> None:
         case "arrivals":
             ledger, events = _ledger(spark, given), arriving("arrival_events")
             query = ingest.start_arrival_load(ledger, events, lambda: stored("landed_files"), every=given.every)
+        case "deletions":
+            query = landing_watch.start_deletion_log(store, arriving("arrival_events"), every=given.every)
         case "current-register":
             query = register_state.start_current_register(store, arriving("registry_raw"), given.every)
         case "claim-alerts":
@@ -209,13 +236,6 @@ def _source(spark: SparkSession, given: Arguments) -> DataFrame:
     return spark.read.schema(SCHEMAS["registry_raw"]).parquet(given.source)
 
 
-def _newest(spark: SparkSession, given: Arguments) -> DataFrame:
-    """The source for a job that takes the newest snapshot. Finding that in CSV would otherwise parse every file."""
-    folders = landed_folders(spark, given.source) if given.format == "csv" else None
-    source = _source(spark, given)
-    return source if folders is None else latest_snapshot(source, _profile(given).folder_order, folders)
-
-
 def _downloads(spark: SparkSession, given: Arguments) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, given.data, "listing_pages"), read_table(spark, given.data, "file_responses")
 
@@ -238,6 +258,7 @@ def _deliver(result: DataFrame, given: Arguments) -> None:
 STREAMS = (
     "ingest",
     "arrivals",
+    "deletions",
     "current-register",
     "claim-alerts",
     "failure-alerts",
@@ -251,7 +272,10 @@ STREAMS = (
 READERS = {
     "outcomes": acquisition.OUTCOMES.read,
     "downloads": acquisition.DOWNLOADS.read,
+    "download_failures": acquisition.download_failures,
     "catalog": crawl.CATALOG.read,
+    "file_presence": crawl.file_presence,
+    "uncovered_loads": uncovered_loads,
     "periods": validity.stored_periods,
     "current_register": register_state.current_register,
     "failure_alerts": job_monitor.stored_alerts,
@@ -266,14 +290,18 @@ COMMANDS = {
     "acquire": (_acquire, "--data --store --landing --prefix"),
     "land": (_land, "--source --format --landing"),
     "crawl": (_crawl, "--data --store"),
+    "crawl-folder": (_crawl_folder, "--landing --prefix --store"),
+    "watch": (_watch, "--landing --prefix --store --every --profile --overlong"),
     "load": (_load, "--source --format --store --load-id --load-time --profile --overlong"),
     "load-orders": (_load_orders, "--data --store --profile --overlong"),
     "load-files": (_load_files, "--landing --prefix --store --load-time --profile --overlong"),
     "download-and-load": (_download_and_load, "--data --landing --prefix --store --profile --overlong"),
-    "export": (_export, "--source --format --store --url --table --properties --profile --overlong"),
+    "export": (_export, "--source --format --store --url --table --load-id --properties --profile --overlong"),
     "repair": (_repair, "--store"),
     "rollback": (_roll_back, "--store --day"),
     "compact": (_compact, "--store"),
+    "restore": (_restore, "--data --store"),
+    "recover-serials": (_recover_serials, "--source --format --store"),
     "periods": (_update_periods, "--source --format --store"),
     "parties": (_update_parties, "--data --store"),
     "stream": (_stream, "stream --data --store --every --profile --overlong"),

@@ -1,6 +1,7 @@
 """The daily download: from page visits and the responses that followed them to files under dated keys."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapledger.functions.columns import computed_once
 from snapledger.functions.folders import object_key
@@ -9,7 +10,7 @@ from snapledger.operators.groups import greatest_per_group
 from snapledger.operators.joins import first_following, narrowed_to
 from snapledger.register import KEY_PREFIX
 from snapledger.session import materialize, materialize_counted, work_folder
-from snapledger.sources.objects import get_objects, put_objects
+from snapledger.sources.objects import get_objects, is_storable, put_objects
 from snapledger.sources.store import Store
 from snapledger.sources.tables import read_table
 from snapledger.sources.upserts import KeyedTable
@@ -20,67 +21,98 @@ RESPONSE_SECONDS = 120
 # The status of a visit. A file that answers 404 is a failed request, not a missing link.
 LANDED, NO_LINK, REQUEST_FAILED = 200, 404, 500
 
+NO_LINK_MESSAGE = "CSV file link not found on the webpage."
+
 OUTCOMES = KeyedTable(
     "outcomes",
     "page_id bigint, stem string, fetched_at timestamp_ntz, page_failed boolean, csv_url string, response_id bigint, "
-    "status_code int",
+    "status_code int, stage string, url string, http_status int, cause string, message string",
     ["page_id"],
 )
 DOWNLOADS = KeyedTable(
     "downloads", "object_key string, page_id bigint, response_id bigint, fetched_at timestamp_ntz", ["object_key"]
 )
 
-_FAILED = "(http_status IS NULL OR http_status BETWEEN 400 AND 599)"
+
+def _failed(status: str) -> str:
+    return f"({status} IS NULL OR {status} BETWEEN 400 AND 599)"
 
 
 def page_visits(pages: DataFrame) -> DataFrame:
-    """page_id, stem, fetched_at, page_failed and csv_url, which is null if the page failed or has no link."""
+    """page_id, stem, fetched_at, page_url, page_status, page_failed and csv_url, null without a usable link."""
     return (
-        pages.selectExpr("* EXCEPT (html)", f"{_FAILED} AS page_failed", f"if({_FAILED}, NULL, html) AS html")
+        pages.withColumnsRenamed({"url": "page_url", "http_status": "page_status"})
+        .withColumn("page_failed", F.expr(_failed("page_status")))
+        .withColumn("html", F.expr("if(page_failed, NULL, html)"))
         .withColumn("href", computed_once(first_link("html")))
-        .select("page_id", "stem", "fetched_at", "page_failed", absolute_url("href", "base_url").alias("csv_url"))
+        .withColumn("csv_url", absolute_url("href", "base_url"))
+        .select("page_id", "stem", "fetched_at", "page_url", "page_status", "page_failed", "csv_url")
     )
 
 
 def file_answers(responses: DataFrame) -> DataFrame:
-    """csv_url, fetched_at, response_id and file_failed: all that matching needs of a response."""
-    return responses.selectExpr("url AS csv_url", "fetched_at", "response_id", f"{_FAILED} AS file_failed")
+    """csv_url, fetched_at, response_id and file_status: all that matching needs of a response."""
+    return responses.selectExpr("url AS csv_url", "fetched_at", "response_id", "http_status AS file_status")
 
 
 def with_outcomes(visits: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add each visit's response_id and status_code. `visits` is read twice."""
+    """Add each visit's response_id, file_status and status_code. `visits` is read twice."""
     matched = first_following(
-        visits, answers, ["csv_url"], "fetched_at", RESPONSE_SECONDS, ["response_id", "file_failed"]
+        visits, answers, ["csv_url"], "fetched_at", RESPONSE_SECONDS, ["response_id", "file_status"]
     )
     return matched.selectExpr(
         *visits.columns,
         "following.response_id AS response_id",
+        "following.file_status AS file_status",
         f"""CASE WHEN csv_url IS NULL AND NOT page_failed THEN {NO_LINK}
-                 WHEN NOT following.file_failed THEN {LANDED}
+                 WHEN NOT {_failed("following.file_status")} THEN {LANDED}
                  ELSE {REQUEST_FAILED} END AS status_code""",
     )
 
 
 def fetch_outcomes(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """The outcome of every page visit. Neither pages nor bodies are shuffled."""
-    return with_outcomes(materialize(page_visits(pages)), file_answers(responses))
+    """The outcome of every page visit, without shuffling pages or bodies.
+
+    A failure has the `stage` ('page', 'link' or 'file'), that request's `url` and `http_status`, a `cause` and a
+    `message`.
+    """
+    return (
+        with_outcomes(materialize(page_visits(pages)), file_answers(responses))
+        .selectExpr(
+            "*",
+            f"""CASE WHEN page_failed THEN 'page' WHEN status_code = {NO_LINK} THEN 'link'
+                     WHEN status_code = {REQUEST_FAILED} THEN 'file' END AS stage""",
+            "CASE WHEN stage = 'file' THEN csv_url WHEN stage IS NOT NULL THEN page_url END AS url",
+            "CASE WHEN stage = 'file' THEN file_status WHEN stage IS NOT NULL THEN page_status END AS http_status",
+        )
+        .selectExpr(
+            "* EXCEPT (page_url, page_status, file_status)",
+            """CASE WHEN stage IS NULL THEN NULL WHEN stage = 'link' THEN 'no_link'
+                    WHEN http_status IS NULL THEN 'no_answer' WHEN http_status < 500 THEN 'client_error'
+                    ELSE 'server_error' END AS cause""",
+            f"""if(stage = 'link', '{NO_LINK_MESSAGE}',
+                   'Request failed: ' || coalesce('HTTP ' || http_status, 'no answer') || ' from ' || url
+                   ) AS message""",
+        )
+    )
 
 
 def acquire(store: Store, pages: DataFrame, responses: DataFrame, landing: str, prefix: str = KEY_PREFIX) -> int:
     """Record every visit's outcome and land the latest successful download of each register and day.
 
-    Returns the number of files written. A file that is already in place isn't written again.
+    Returns the number of files written. A file that is already in place isn't written again. A download whose key no
+    storage could hold fails at the stage 'store' and stops no other; any error of the storage itself is raised.
     """
+    key = object_key(prefix, "stem", "snapshot_date")
     with store.change() as change:
         OUTCOMES.create(change)
         DOWNLOADS.create(change)
-        OUTCOMES.upsert(change, fetch_outcomes(pages, responses))
-        key = object_key(prefix, "stem", "snapshot_date").alias("object_key")
+        OUTCOMES.upsert(change, _failing_bad_keys(fetch_outcomes(pages, responses), key))
         downloads = (
             OUTCOMES.read(change)
             .where(f"status_code = {LANDED}")
             .selectExpr("*", "date(fetched_at) AS snapshot_date")
-            .select(key, "page_id", "response_id", "fetched_at")
+            .select(key.alias("object_key"), "page_id", "response_id", "fetched_at")
         )
         latest = greatest_per_group(downloads, ["object_key"], ["fetched_at", "page_id"])
         due, count = materialize_counted(latest.join(DOWNLOADS.read(change), latest.columns, "left_anti"))
@@ -90,12 +122,42 @@ def acquire(store: Store, pages: DataFrame, responses: DataFrame, landing: str,
         return count
 
 
+def download_failures(store: Store) -> DataFrame:
+    """Each visit that landed no file: page_id, stage, url, http_status, status_code, cause and message."""
+    failed = OUTCOMES.read(store).where(f"status_code != {LANDED}")
+    return failed.select("page_id", "stage", "url", "http_status", "status_code", "cause", "message")
+
+
+def _failing_bad_keys(outcomes: DataFrame, key: Column) -> DataFrame:
+    failure = {
+        "status_code": F.lit(REQUEST_FAILED),
+        "stage": F.lit("store"),
+        "url": F.col("csv_url"),
+        "cause": F.lit("bad_key"),
+        "message": F.concat(F.lit("No file can be stored under the key "), key),
+    }
+    return (
+        outcomes.selectExpr("*", "date(fetched_at) AS snapshot_date")
+        .withColumn("refused", computed_once((F.col("status_code") == LANDED) & ~is_storable(key)))
+        .withColumns({name: F.when(F.col("refused"), value).otherwise(F.col(name)) for name, value in failure.items()})
+        .select(*outcomes.columns)
+    )
+
+
 def fetch_outcome_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page visit fetched its file, found no link or ended in a failed request."""
     pages, responses = read_table(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "file_responses")
     return fetch_outcomes(pages, responses).select("page_id", "csv_url", "response_id", "status_code")
 
 
+def download_failure_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the download job, and give what it stored about each visit that fetched no file."""
+    store = Store(spark, work_folder(spark, "downloads"))
+    pages, responses = read_table(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "file_responses")
+    acquire(store, pages, responses, work_folder(spark, "landing"))
+    return download_failures(store).where("stage != 'store'")
+
+
 def daily_acquisition_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all downloads in an empty folder, and give the size and checksum of each file as read back."""
     store, landing = Store(spark, work_folder(spark, "downloads")), work_folder(spark, "landing")

@@ -1,42 +1,103 @@
-"""The crawl: a catalog of the landed files, and what their headers say about the schema."""
+"""The crawl: a catalog of the landed files, what their headers say about the schema, and a log of deleted files."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.folders import key_folder_values
+from snapledger.functions.times import timestamp_literal
 from snapledger.operators.groups import greatest_per_group
-from snapledger.register import SOURCE_COLUMNS
-from snapledger.session import materialize_counted, work_folder
+from snapledger.register import KEY_PREFIX, SOURCE_COLUMNS
+from snapledger.session import materialize, materialize_counted, work_folder
 from snapledger.sources.csv_bodies import describe_files
 from snapledger.sources.inventory import VERSION_KEY, csv_versions, newest_versions, with_bodies
+from snapledger.sources.objects import get_objects, list_objects
 from snapledger.sources.store import Change, Store
 from snapledger.sources.tables import read_table
 from snapledger.sources.upserts import KeyedTable
 
-CATALOG = KeyedTable(
-    "catalog",
+_ENTRY = (
     "object_key string, version_id string, landed_at timestamp_ntz, year string, month string, day string, "
-    "encoding string, delimiter string, header array<string>, data_rows bigint",
-    ["object_key"],
+    "encoding string, delimiter string, header array<string>, data_rows bigint, size_bytes bigint"
 )
+CATALOG = KeyedTable("catalog", _ENTRY, ["object_key"])
+
+# Every entry that the catalog ever had, the replaced ones included.
+CRAWLED_VERSIONS = "crawled_versions"
 DRIFT_LOG = "drift_log"
+DELETION_LOG = "deletion_log"
 
 
 def crawl(store: Store, versions: DataFrame) -> int:
-    """Catalog the CSV files that are new or were replaced since the last crawl, and return how many there were."""
+    """Catalog the CSV files of a bucket's inventory that are new or were replaced, and return how many there were."""
     with store.change() as change:
-        CATALOG.create(change)
+        create_catalog(change)
         listed = csv_versions(versions).selectExpr(*VERSION_KEY, "landed_at", "false AS known")
         known = CATALOG.read(change).selectExpr(*VERSION_KEY, "landed_at", "true AS known")
         newest = greatest_per_group(listed.union(known), ["object_key"], ["landed_at", "version_id", "known"])
         due, count = materialize_counted(newest.where("NOT known").drop("known"))
-        entries = describe_files(with_bodies(due, count, versions)).withColumns(key_folder_values("object_key"))
-        log_drift(change, CATALOG.upsert(change, entries))
+        _catalog_files(change, with_bodies(due, count, versions))
         return count
 
 
+def crawl_folder(change: Change, landing: str, now: datetime.datetime, prefix: str = KEY_PREFIX) -> DataFrame:
+    """Catalog the CSV files in a landing folder that are new or were replaced; only those are opened.
+
+    A cataloged file that is no longer there keeps its entry and is logged, once, as deleted at `now`. Returns the
+    object_key, version_id and landed_at of all CSV files that are there.
+    """
+    create_catalog(change)
+    present = materialize(csv_versions(list_objects(change.spark, landing, prefix)))
+    known = CATALOG.read(change).where(F.col("object_key").startswith(f"{prefix}/")).select(*VERSION_KEY)
+    due, count = materialize_counted(present.join(known, VERSION_KEY, "left_anti"))
+    if change.parts(CATALOG.name):
+        gone = known.join(present, "object_key", "left_anti").join(change.read(DELETION_LOG), VERSION_KEY, "left_anti")
+        change.append(DELETION_LOG, gone.withColumn("deleted_at", timestamp_literal(now)))
+    if count:
+        _catalog_files(change, get_objects(due, count, landing))
+    return present
+
+
+def create_catalog(change: Change) -> None:
+    """Declare the catalog and its logs where they are absent, and keep the logs from splintering."""
+    CATALOG.create(change)
+    change.create(CRAWLED_VERSIONS, _ENTRY)
+    change.create(DELETION_LOG, "object_key string, deleted_at timestamp_ntz, version_id string")
+    for table in (CRAWLED_VERSIONS, DELETION_LOG):
+        change.fold_small_parts(table)
+
+
+def log_deletions(change: Change, deletions: DataFrame) -> None:
+    """Add the reported deletions (object_key, deleted_at) that the log lacks. The catalog stays as it is."""
+    create_catalog(change)
+    change.append(DELETION_LOG, deletions.distinct().join(change.read(DELETION_LOG), deletions.columns, "left_anti"))
+
+
+def file_presence(store: Store) -> DataFrame:
+    """For each key that is cataloged or was deleted: its version, its deletions, the last one's time and a status."""
+    totals = F.expr("count(*) AS times"), F.expr("max(deleted_at) AS deleted_at")
+    deleted = store.read(DELETION_LOG).groupBy("object_key").agg(*totals)
+    return (
+        CATALOG.read(store)
+        .join(deleted, "object_key", "full")
+        .selectExpr(
+            *VERSION_KEY,
+            "coalesce(times, 0) AS deletions",
+            "deleted_at",
+            """CASE WHEN version_id IS NULL THEN 'uncataloged' WHEN deleted_at IS NULL THEN 'present'
+                    WHEN landed_at > deleted_at THEN 'relanded' ELSE 'gone' END AS status""",
+        )
+    )
+
+
+def _catalog_files(change: Change, files: DataFrame) -> None:
+    sized = files.selectExpr("*", "bigint(octet_length(body)) AS size_bytes")
+    written = change.append(CRAWLED_VERSIONS, describe_files(sized).withColumns(key_folder_values("object_key")))
+    log_drift(change, CATALOG.upsert(change, change.read(CRAWLED_VERSIONS, [written])))
+
+
 def log_drift(change: Change, headers: DataFrame) -> None:
     """Log how headers differ from the store's registered columns, which are fixed on first use and never follow."""
     registered = change.marks.setdefault("registered_columns", list(SOURCE_COLUMNS))
@@ -82,7 +143,7 @@ def catalog_crawl_query(spark: SparkSession, data_dir: str) -> DataFrame:
     last_day = versions.selectExpr("date(max(landed_at))").scalar()
     crawl(store, versions.where(F.expr("date(landed_at)") < last_day))
     crawl(store, versions)
-    return CATALOG.read(store).drop("landed_at")
+    return CATALOG.read(store).drop("landed_at", "size_bytes")
 
 
 def schema_discover_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from snapledger.register import LANDING_BUCKET
 # Sources and types as the event bus spells them.
 STORAGE_SOURCE = "aws.s3"
 OBJECT_CREATED = "Object Created"
+OBJECT_DELETED = "Object Deleted"
 JOB_SOURCE = "aws.glue"
 CRAWLER_STATE_CHANGE = "Glue Crawler State Change"
 JOB_RUN_STATUS = "Glue Job Run Status"
@@ -17,19 +18,26 @@ JOB_STATE_CHANGE = "Glue Job State Change"
 _ARRIVAL_DETAIL = "bucket struct<name string>, object struct<key string, `version-id` string>"
 _JOB_DETAIL = "jobName string, jobRunId string, glueCatalogId string, state string, errorMessage string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_EVENT_TIME = r"""
+    CASE WHEN `time` RLIKE r'^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z'
+    THEN try_cast(left(`time`, 19) AS TIMESTAMP_NTZ) END"""
 
 
 def object_arrivals(deliveries: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     """One row per delivered object-created event of `bucket`: received_at, object_key and version_id."""
     return (
-        _events(deliveries, STORAGE_SOURCE, _ARRIVAL_DETAIL)
-        .where(f"`detail-type` = '{OBJECT_CREATED}'")
-        .where(F.col("detail.bucket.name") == bucket)
+        _object_events(deliveries, OBJECT_CREATED, bucket)
         .selectExpr("received_at", "detail.object.key AS object_key", "detail.object.`version-id` AS version_id")
         .where("object_key IS NOT NULL AND version_id IS NOT NULL")
     )
 
 
+def object_deletions(deliveries: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
+    """One row per delivered object-deleted event of `bucket` that has a key and a time: object_key and deleted_at."""
+    deleted = _object_events(deliveries, OBJECT_DELETED, bucket)
+    return deleted.selectExpr("detail.object.key AS object_key", f"{_EVENT_TIME} AS deleted_at").dropna()
+
+
 def job_events(deliveries: DataFrame) -> DataFrame:
     """One row per delivered crawler or job event. `event_time` is null unless written like 2024-12-10T00:01:02Z."""
     return _events(deliveries, JOB_SOURCE, _JOB_DETAIL).selectExpr(
@@ -38,8 +46,7 @@ def job_events(deliveries: DataFrame) -> DataFrame:
         "`detail-type` AS event_type",
         "account",
         "region",
-        r"""CASE WHEN `time` RLIKE r'^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z'
-            THEN try_cast(left(`time`, 19) AS TIMESTAMP_NTZ) END AS event_time""",
+        f"{_EVENT_TIME} AS event_time",
         "detail.jobName AS job_name",
         "detail.jobRunId AS job_run_id",
         "detail.glueCatalogId AS catalog_id",
@@ -48,6 +55,11 @@ def job_events(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _object_events(deliveries: DataFrame, kind: str, bucket: str) -> DataFrame:
+    events = _events(deliveries, STORAGE_SOURCE, _ARRIVAL_DETAIL)
+    return events.where(f"`detail-type` = '{kind}'").where(F.col("detail.bucket.name") == bucket)
+
+
 def _events(deliveries: DataFrame, source: str, detail: str) -> DataFrame:
     """The deliveries whose payload is a valid JSON object from `source`, with the payload's fields as columns."""
     event = f"{text_columns(['source', 'detail-type', 'account', 'region', 'time'])}, detail struct<{detail}>"

@@ -22,6 +22,15 @@ _BATCH_BYTES = 16 << 20
 _FILES_PER_TASK = 500
 
 
+def is_storable(key: Column) -> Column:
+    """Whether file systems and object stores alike can hold a CSV file under this key.
+
+    A name has at most 255 bytes and no NUL, a key at most 1024 bytes, and no folder is named like a file.
+    """
+    names_fit = F.forall(F.split(key, "/"), lambda name: F.octet_length(name) <= 255)
+    return names_fit & (F.octet_length(key) <= 1024) & ~key.rlike(r"\x00|\.csv/")
+
+
 def put_objects(files: DataFrame, root: str) -> DataFrame:
     """Write each `body` byte for byte under its `object_key`, as the returned rows, the other columns, are computed.
 

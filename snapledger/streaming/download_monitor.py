@@ -35,14 +35,12 @@ _VISITS, _ANSWERS = "visits", "answers"
 _REQUEST = "csv_url string, fetched_at timestamp_ntz, first_minute bigint, minute bigint"
 
 
-def error_sums(metrics: DataFrame, period: str = "1 minute", max_lateness: str | None = None) -> DataFrame:
+def error_sums(metrics: DataFrame, period: str = "1 minute") -> DataFrame:
     """The errors per function and clock period, for a table or a stream. Calls without errors take up no state.
 
-    Rows count however late they are, unless `max_lateness`, like '7 days', lets a stream forget older periods.
+    Rows count however late they are.
     """
     errors = metrics.where("errors != 0").withColumn("ts", utc_instant("ts"))
-    if max_lateness:
-        errors = errors.withWatermark("ts", max_lateness)
     bounds = (utc_time(f"window.{end}").alias(f"window_{end}") for end in ("start", "end"))
     return (
         errors.groupBy("function_name", F.window("ts", period))
@@ -52,12 +50,7 @@ def error_sums(metrics: DataFrame, period: str = "1 minute", max_lateness: str |
 
 
 def start_error_alarm(
-    store: Store,
-    metrics: DataFrame,
-    period: str = "1 minute",
-    threshold: int = 1,
-    max_lateness: str | None = None,
-    every: str | None = None,
+    store: Store, metrics: DataFrame, period: str = "1 minute", threshold: int = 1, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of the periods in which a function's `error_sums` reach `threshold`."""
 
@@ -66,7 +59,7 @@ def start_error_alarm(
 
     with store.change() as change:
         ERROR_ALARMS.create(change)
-    return start_into_store(error_sums(metrics, period, max_lateness), store, "error_alarm", upsert, every)
+    return start_into_store(error_sums(metrics, period), store, "error_alarm", upsert, every)
 
 
 def start_fetch_alarm(store: Store, pages: DataFrame, responses: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -84,7 +77,7 @@ def start_fetch_alarm(store: Store, pages: DataFrame, responses: DataFrame, ever
     )
     with store.change() as change:
         change.create(_VISITS, f"{_REQUEST}, page_failed boolean")
-        change.create(_ANSWERS, f"{_REQUEST}, response_id bigint, file_failed boolean")
+        change.create(_ANSWERS, f"{_REQUEST}, response_id bigint, file_status int")
         FETCH_ALARMS.create(change)
     return start_into_store(requests, store, "fetch_alarm", _recount_minutes, every)
 

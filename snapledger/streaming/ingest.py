@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snapledger.functions.columns import text_columns
 from snapledger.operators.mapping import apply_mapping, stamp_load_time
 from snapledger.plans.file_load import load_new_versions
 from snapledger.plans.ledger import FIRST_SEEN, HISTORY, LOADED_FILES, QUARANTINE, Ledger
 from snapledger.register import LANDING_BUCKET, RECORD, STORED_NAMES
 from snapledger.reports.stored import with_history_rows
-from snapledger.session import work_folder
+from snapledger.session import materialize, work_folder
 from snapledger.sources.events import object_arrivals
 from snapledger.sources.inventory import VERSION_KEY, csv_versions, with_bodies
 from snapledger.sources.store import Change
 from snapledger.sources.tables import read_table, stream_table
 from snapledger.streaming.sink import start_into_store
 
+AWAITED_FILES = "awaited_files"
+
 
 def start_ingest(ledger: Ledger, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Load every row of a stream of raw register rows, stamped with the time of its batch."""
@@ -41,15 +44,22 @@ def start_arrival_load(
     bucket: str = LANDING_BUCKET,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load each CSV version when the first event that names it is delivered. The inventory is read anew per batch."""
+    """Load each CSV version once an event has named it and the inventory, which is read anew each time, lists it.
+
+    An event that comes before its inventory row waits in a table, and is tried again in each batch and at each start.
+    """
 
     def load(change: Change, batch: DataFrame) -> None:
-        inventory = read_inventory()
-        named = inventory.drop("body").join(batch.distinct(), VERSION_KEY, "left_semi")
+        inventory, wanted = read_inventory(), materialize(batch.union(change.read(AWAITED_FILES)).distinct())
+        named = inventory.drop("body").join(wanted, VERSION_KEY, "left_semi")
         stamped = stamp_load_time(named, datetime.datetime.now(datetime.UTC))
         load_new_versions(ledger, change, stamped, partial(with_bodies, versions=inventory))
+        change.replace(AWAITED_FILES, wanted.join(change.read(LOADED_FILES), VERSION_KEY, "left_anti"))
 
-    ledger.set_up()
+    with ledger.change() as change:
+        change.create(AWAITED_FILES, text_columns(VERSION_KEY))
+        if change.parts(AWAITED_FILES):
+            load(change, change.read(AWAITED_FILES).limit(0))
     announced = csv_versions(object_arrivals(deliveries, bucket)).select(*VERSION_KEY)
     return start_into_store(announced, ledger, "arrival_load", load, every)
 

@@ -6,6 +6,7 @@ import itertools
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from snapledger.operators.snapshots import latest_snapshot
 from snapledger.sources.csv_folders import land_snapshots, scan_snapshots
 from tests.support.tables import assert_same_rows, frame
 
@@ -40,3 +41,28 @@ def test_folders_from_elsewhere_are_read_in_their_own_dialect(spark, tmp_path):
     folder.mkdir(parents=True)
     (folder / "dump.csv").write_bytes('A;B\n"é;è";x\n'.encode("latin-1"))
     assert_same_rows(read_back(spark, tmp_path, sep=";", encoding="ISO-8859-1"), [("é;è", "x", "09")])
+
+
+def put_day(root, folder, text):
+    (root / folder).mkdir(parents=True)
+    (root / folder / "dump.csv").write_text(text)
+
+
+def test_folders_from_elsewhere_stay_readable_until_their_day_is_landed(spark, tmp_path):
+    for day in ("01", "02", "09"):
+        put_day(tmp_path, f"year=2024/month=Sep/day={day}", "a,b\nthere,1\n")
+    land_snapshots(frame(spark, SCHEMA, [("landed", "2", SECOND)]), tmp_path, days=[FIRST])
+    put_day(tmp_path, "year=2024/month=Sep/day=10", "a,b\nlater,3\n")
+    assert_same_rows(read_back(spark, tmp_path), [("landed", "2", "02"), ("there", "1", "09"), ("later", "3", "10")])
+
+
+def test_the_newest_folder_with_rows_is_found_without_opening_an_older_one(spark, tmp_path):
+    # The broken files are made up for the test; reading one raises an error.
+    for folder in ("year=2024/month=Aug/day=31", "year=2025/month=Feb/day=30"):
+        put_day(tmp_path, folder, "wrong,header,here\n1\n")
+    put_day(tmp_path, "year=2023/month=Sep/day=30", "a,b\nby text,1\n")
+    put_day(tmp_path, "year=2024/month=Oct/day=01", "a,b\nby date,2\n")
+    put_day(tmp_path, "year=2024/month=Oct/day=02", "a,b\n")
+    rows = scan_snapshots(spark, tmp_path, ["a", "b"])
+    for order in ("date", "text"):
+        assert_same_rows(latest_snapshot(rows, order).select("a"), [(f"by {order}",)])

@@ -3,15 +3,19 @@
 import datetime as dt
 import hashlib
 from collections import defaultdict
+from functools import reduce
 from urllib.parse import urljoin
 
 import pytest
+from pyspark.sql import DataFrame
 
-from snapledger.plans.acquisition import OUTCOMES, acquire
+from snapledger.plans.acquisition import OUTCOMES, acquire, download_failures
+from snapledger.plans.crawl import file_presence
 from snapledger.plans.file_load import download_and_load
 from snapledger.plans.ledger import HISTORY, QUARANTINE, Ledger
 from snapledger.plans.recovery_drill import LoadStopped, StoppingLedger
 from snapledger.sources.store import Store
+from snapledger.streaming.landing_watch import start_folder_ingest
 from tests.support import by_hand
 from tests.support.tables import assert_same_rows, frame, table_rows
 
@@ -54,6 +58,22 @@ def test_fetch_outcome(result, data_dir):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.query("download_failure_log")
+def test_download_failure_log(result, data_dir):
+    expected = []
+    for page in by_hand.outcomes(data_dir):
+        if page["status_code"] == 404:
+            message = "CSV file link not found on the webpage."
+            expected.append((page["page_id"], "link", page["url"], page["http_status"], 404, "no_link", message))
+        elif page["status_code"] == 500:
+            stage, request = ("file", page["response"]) if page["csv_url"] else ("page", page)
+            url, status = page["csv_url"] or page["url"], request and request["http_status"]
+            cause = "no_answer" if status is None else "client_error" if status < 500 else "server_error"
+            message = f"Request failed: {f'HTTP {status}' if status else 'no answer'} from {url}"
+            expected.append((page["page_id"], stage, url, status, 500, cause, message))
+    assert_same_rows(result, expected)
+
+
 @pytest.mark.query("stream_fetch_alarm")
 def test_fetch_alarm(result, data_dir):
     assert_same_rows(result, by_hand.fetch_alarms(data_dir))
@@ -99,6 +119,36 @@ def test_a_stem_cannot_leave_the_landing_folder(spark, tmp_path):
     assert file.resolve().is_relative_to(landing / "registry" / FOLDER)
 
 
+def test_a_key_that_cannot_be_stored_fails_only_its_own_page(spark, tmp_path):
+    stems = ["A", "é" * 150, "nul\0", "A_2024-09-09.csv/B"]
+    visits = [download(spark, number, b"x", stem) for number, stem in enumerate(stems)]
+    store, tables = Store(spark, tmp_path / "store"), (reduce(DataFrame.union, parts) for parts in zip(*visits))
+    assert acquire(store, *tables, tmp_path / "landing") == 1
+    failures = download_failures(store).select("page_id", "stage", "status_code", "cause")
+    assert_same_rows(failures, [(number, "store", 500, "bad_key") for number in (1, 2, 3)])
+
+
+def test_the_watcher_follows_the_folder_that_downloads_fill(spark, tmp_path):
+    ledger, landing = Ledger(spark, tmp_path / "store"), tmp_path / "landing"
+
+    def catch_up(watcher=ledger):
+        start_folder_ingest(watcher, landing).awaitTermination()
+
+    acquire(ledger, *download(spark, 1, b"modele\nTB9\n"), landing)
+    acquire(ledger, *download(spark, 2, b"", stem="B"), landing)
+    with pytest.raises(Exception, match="LoadStopped"):
+        catch_up(StoppingLedger(spark, tmp_path / "store"))
+    catch_up()
+    acquire(ledger, *download(spark, 3, b"modele\nTB9\n"), landing)
+    (landing / "registry" / FOLDER / "B_2024-09-09.csv").unlink()
+    catch_up()
+    catch_up()
+
+    assert_same_rows(ledger.read(HISTORY).select("type_aircraft"), [("TB9",), ("TB9",)])
+    presence = file_presence(ledger).selectExpr("right(object_key, 16)", "deletions", "status")
+    assert_same_rows(presence, [("A_2024-09-09.csv", 0, "present"), ("B_2024-09-09.csv", 1, "gone")])
+
+
 def test_chain_resumes_after_a_stop_and_loads_no_file_twice(spark, tmp_path):
     visit = download(spark, 1, b"immatriculation,modele\nF-1,TB9\nF-2\n")
     with pytest.raises(LoadStopped):

@@ -33,6 +33,25 @@ def test_catalog(result, data_dir):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.query("landing_folder_ingest")
+def test_landing_folder_ingest(result, data_dir):
+    versions = defaultdict(list)
+    for row in sorted(table_rows(data_dir, "landed_files"), key=lambda row: (row["landed_at"], row["version_id"])):
+        if by_hand.stem_and_date(row["object_key"]):
+            versions[row["object_key"]].append(row)
+    early = [rows[0] for rows in versions.values() if rows[0]["landed_at"] < dt.datetime(2024, 10, 1)]
+    expected, seen = [], set()
+    for number, delivery in enumerate([early, [rows[-1] for rows in versions.values() if rows[-1] not in early]], 1):
+        seen_before = set(seen)
+        for row in delivery:
+            file = CsvFile.parse(row["body"])
+            accepted = file.accepted()
+            counts = len(accepted), len(file.rows) - len(accepted), len(set(accepted) - seen_before)
+            expected.append((number, row["object_key"], len(row["body"]), file.header, *counts))
+            seen.update(accepted)
+    assert_same_rows(result, expected)
+
+
 @pytest.mark.query("schema_discover")
 def test_schema_discover(result, data_dir):
     sightings = defaultdict(list)

@@ -4,16 +4,19 @@ import datetime as dt
 import json
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
+from snapledger.functions.folders import FOLDER_COLUMNS
+from snapledger.plans.crawl import crawl, file_presence
 from snapledger.plans.ledger import FIRST_SEEN, HISTORY, Ledger
 from snapledger.plans.recovery_drill import StoppingLedger
 from snapledger.register import RECORD
 from snapledger.reports.stored import with_history_rows
 from snapledger.sources.tables import read_table, stream_table
-from snapledger.streaming import download_monitor, ingest, job_monitor, register_state
+from snapledger.streaming import download_monitor, ingest, job_monitor, landing_watch, register_state
 from tests.support import by_hand
-from tests.support.tables import assert_same_rows, defined_rows, deliver, frame, raw_row, table_rows
+from tests.support.tables import arrow_table, assert_same_rows, defined_rows, deliver, frame, raw_row, table_rows
 
 PIECES = 3
 
@@ -62,6 +65,37 @@ def test_arrival_load(spark, awkward_dir, streamed):
     assert_same_rows(ingest.file_accounts(streamed(start, "arrival_events")), by_hand.file_accounts(awkward_dir))
 
 
+def test_an_event_that_comes_before_its_inventory_row_is_loaded_once_that_is_there(spark, awkward_dir, tmp_path):
+    inventory, ledger = read_table(spark, awkward_dir, "landed_files"), Ledger(spark, tmp_path)
+    for known in (inventory.limit(0), inventory, inventory):
+        events = stream_table(spark, awkward_dir, "arrival_events")
+        ingest.start_arrival_load(ledger, events, lambda known=known: known).awaitTermination()
+    assert_same_rows(ingest.file_accounts(ledger), by_hand.file_accounts(awkward_dir))
+
+
+def test_deletion_log(spark, awkward_dir, streamed, expected):
+    store = streamed(landing_watch.start_deletion_log, "arrival_events")
+    crawl(store, read_table(spark, awkward_dir, "landed_files"))
+    assert_same_rows(file_presence(store), expected("catalog_deletion_log"))
+    assert len({row["status"] for row in expected("catalog_deletion_log")}) == 4
+
+
+def test_the_register_streams_read_dated_folders_that_arrive_over_time(spark, awkward_dir, expected, tmp_path):
+    # A folder's name can't hold an empty value.
+    rows = [row | {"day": row["day"] or "none"} for row in table_rows(awkward_dir, "registry_raw")]
+    ledger, known = Ledger(spark, tmp_path / "store"), read_table(spark, awkward_dir, "stored_first_seen")
+    for days in ([row for row in rows if row["day"] < "15"], [row for row in rows if row["day"] >= "15"]):
+        pq.write_to_dataset(arrow_table("registry_raw", days), tmp_path / "registry_raw.parquet", list(FOLDER_COLUMNS))
+        raw = stream_table(spark, tmp_path, "registry_raw")
+        ingest.start_ingest(ledger, raw).awaitTermination()
+        register_state.start_current_register(ledger, raw).awaitTermination()
+        register_state.start_claim_alerts(ledger, raw, known).awaitTermination()
+    counted = with_history_rows(ledger.read(FIRST_SEEN), ledger.read(HISTORY))
+    assert_same_rows(counted.select(*RECORD, "history_rows"), expected("stream_ingest"))
+    assert_same_rows(register_state.current_register(ledger), expected("stream_current_register"))
+    assert_same_rows(ledger.read(register_state.CLAIM_ALERTS), expected("stream_seizure_alerts"))
+
+
 def test_current_register(streamed, expected):
     store = streamed(register_state.start_current_register, "registry_raw")
     assert_same_rows(register_state.current_register(store), expected("stream_current_register"))
@@ -93,14 +127,13 @@ def test_error_alarm(streamed, expected):
     assert_same_rows(download_monitor.ERROR_ALARMS.read(store), expected("error_alarm"))
 
 
-def test_a_bound_on_lateness_closes_old_minutes(spark, tmp_path):
+def test_rows_count_however_late_they_are(spark, tmp_path):
     store, noon = Ledger(spark, tmp_path / "store"), dt.datetime(2024, 1, 1, 12)
     for _ in range(2):
-        deliver(tmp_path, "run_metrics", [(noon, 1, "fetch", 1.0), (noon + dt.timedelta(days=3), 1, "fetch", 1.0)])
-        metrics = stream_table(spark, tmp_path, "run_metrics")
-        download_monitor.start_error_alarm(store, metrics, max_lateness="1 day").awaitTermination()
+        deliver(tmp_path, "run_metrics", [(noon, 1, "fetch", 1.0), (noon.replace(year=2030), 1, "fetch", 1.0)])
+        download_monitor.start_error_alarm(store, stream_table(spark, tmp_path, "run_metrics")).awaitTermination()
     alarms = download_monitor.ERROR_ALARMS.read(store)
-    assert_same_rows(alarms.selectExpr("day(window_start)", "error_sum"), [(1, 1), (4, 2)])
+    assert_same_rows(alarms.selectExpr("year(window_start)", "error_sum"), [(2024, 2), (2030, 2)])
 
 
 def test_fetch_alarm(awkward_dir, streamed):
