@@ -26,6 +26,11 @@ def utc_time(instant: str) -> Column:
     return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND")
 
 
+def microseconds(time: str) -> Column:
+    """The microseconds from the start of 1970 to a zoneless time."""
+    return F.unix_micros(utc_instant(time))
+
+
 def period_number(time: str, seconds: int) -> Column:
     """The number of the clock period, `seconds` long, that holds the time."""
     return F.expr(f"CAST({time} - {_ORIGIN} AS BIGINT) div {seconds}")

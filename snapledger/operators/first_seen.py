@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import listed, quoted
+from snapledger.functions.times import microseconds
 from snapledger.operators.joins import RECORD_KEY, with_record_key
 
 NullRule = Literal["equal", "distinct"]
@@ -44,10 +45,14 @@ def insert_if_absent(
 
 
 def _earliest(keyed: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Spark can only take the minimum of a struct by sorting, so one is built only where there is a tie-breaker."""
+    """Spark can only take the minimum of a struct by sorting, so one is built only where no number can stand in."""
     if not order:
         return keyed.select(*RECORD_KEY).distinct()
     records = keyed.groupBy(*RECORD_KEY)
     if len(order) == 1:
         return records.agg(F.min(order[0]).alias(order[0]))
+    if [dict(keyed.dtypes)[name] for name in order] == ["timestamp_ntz", "bigint"]:
+        time, tie_breaker = map(quoted, order)
+        rank = microseconds(time) * F.expr(f"{2**64}BD") + F.coalesce(tie_breaker, F.lit(-(2**63)))
+        return records.agg(F.min(time).alias(order[0]), F.min_by(tie_breaker, rank).alias(order[1]))
     return records.agg(F.expr(f"min(struct({listed(order)})) AS _first")).select(*RECORD_KEY, "_first.*")

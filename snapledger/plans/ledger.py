@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.functions.columns import text_columns
 from snapledger.operators.first_seen import insert_if_absent
 from snapledger.operators.ids import with_ids
-from snapledger.operators.joins import narrowed_to
+from snapledger.operators.joins import BROADCAST_HASHES, narrowed_to
 from snapledger.register import RECORD, STANDARD, Profile
+from snapledger.session import materialize_counted
 from snapledger.sources.folder import Folder
 from snapledger.sources.store import Change, Part, Store
 from snapledger.sources.tables import SCHEMAS, STORED_SCHEMA
@@ -26,6 +27,9 @@ QUARANTINE = "quarantine"
 LOADS = "loads"
 LOADED_FILES = "loaded_files"
 
+# Names the history part of the newest load. Whatever rewrites that part gives it another path, which voids the mark.
+_LAST_LOAD = "last_load"
+
 _ORIGIN = "load_id bigint, object_key string, version_id string"
 _SCHEMAS = {
     HISTORY: f"{STORED_SCHEMA}, {_ORIGIN}",
@@ -100,13 +104,15 @@ class Ledger(Store):
 
         `rows` has the stored columns and `timestamp`. It may have load_id, object_key and version_id to say where a row
         came from, and a `reason` and `line` for rows that are already known to be bad. It is computed only once. Give
-        an id that all rows share as `load_id`: a column would have to break ties, which takes a sort.
+        an id that all rows share as `load_id`: a column would have to break ties, which costs more.
         """
         history, quarantine = self.append_history(change, _with_load_id(rows, load_id))
         accepted = change.read(HISTORY, [history])
         if "load_id" not in rows.columns:
             accepted = accepted.drop("load_id")
         first_seen = self.append_first_seen(change, accepted, history.rows, load_id)
+        if history.rows:
+            change.marks[_LAST_LOAD] = history.path
         log.info("Wrote %d rows, %d new records, %d rejected rows", history.rows, first_seen.rows, quarantine.rows)
         return Load(history, first_seen, quarantine)
 
@@ -119,11 +125,20 @@ class Ledger(Store):
         return parts
 
     def append_first_seen(self, change: Change, rows: DataFrame, row_count: int, load_id: int | None = None) -> Part:
-        """Add the records among `row_count` rows that first-seen lacks, each with the time of its earliest row."""
-        stored = change.read(FIRST_SEEN)
-        if sum(part.rows for part in change.parts(FIRST_SEEN)) > 4 * row_count:
-            stored = narrowed_to(stored, rows, RECORD, row_count)
+        """Add the records among `row_count` rows that first-seen lacks, each with the time of its earliest row.
+
+        A full dump mostly repeats the one before, whose records first-seen is known to hold. So a large batch is first
+        compared with the last load. If few records are left, first-seen is only scanned for them and not shuffled.
+        """
         order = [name for name in ("timestamp", "load_id") if name in rows.columns]
+        stored, stored_rows = change.read(FIRST_SEEN), sum(part.rows for part in change.parts(FIRST_SEEN))
+        few = min(stored_rows // 4, BROADCAST_HASHES)
+        last_load = [part for part in change.parts(HISTORY) if part.path == change.marks.get(_LAST_LOAD)]
+        if row_count > few and last_load and last_load[0].rows < stored_rows:
+            changed = insert_if_absent(change.read(HISTORY, last_load), rows, RECORD, order, self.profile.nulls)
+            rows, row_count = materialize_counted(changed)
+        if row_count <= few:
+            stored = narrowed_to(stored, rows, RECORD, row_count)
         unseen = _with_load_id(insert_if_absent(stored, rows, RECORD, order, self.profile.nulls), load_id)
         part = change.append(FIRST_SEEN, with_ids(unseen, _last_id(change, FIRST_SEEN)), **PART_MEASURES)
         _note_ids(change, FIRST_SEEN, part)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from snapledger.operators.first_seen import insert_if_absent
 from snapledger.operators.groups import with_group_values
+from snapledger.operators.mapping import apply_mapping
 from snapledger.operators.snapshots import dated, latest_snapshot
 from snapledger.plans.crawl import newest_headers
-from snapledger.plans.daily_load import load_latest_snapshot
+from snapledger.plans.daily_load import load_latest_snapshot, load_once
 from snapledger.plans.landing import scan_landed_files
-from snapledger.plans.ledger import Ledger
-from snapledger.register import RECORD, SOURCE_COLUMNS
+from snapledger.plans.ledger import FIRST_SEEN, Ledger
+from snapledger.plans.ordered_loads import load_orders
+from snapledger.register import RECORD, SOURCE_COLUMNS, STORED_NAMES
 from snapledger.reports.changes import snapshot_diff
 from snapledger.reports.estimates import frequent_parties
 from snapledger.sources.csv_bodies import read_rows
@@ -21,6 +23,7 @@ from snapledger.sources.csv_folders import land_snapshots, scan_snapshots
 from snapledger.sources.store import Change
 from snapledger.sources.tables import read_table
 from snapledger.streaming.job_monitor import failure_alerts
+from tests.support.tables import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -55,11 +58,22 @@ def written_plans(monkeypatch, plan):
     return plans
 
 
-def test_a_single_load_aggregates_without_sorting(large, awkward_dir, tmp_path, written_plans):
-    load_latest_snapshot(Ledger(large, tmp_path), read_table(large, awkward_dir, "registry_raw"), 1, dt.datetime.now())
+def test_loads_aggregate_without_sorting(large, awkward_dir, tmp_path, written_plans):
+    ledger, raw = Ledger(large, tmp_path), read_table(large, awkward_dir, "registry_raw")
+    load_latest_snapshot(ledger, raw, 1, dt.datetime(2025, 1, 1))
+    load_orders(ledger, raw, read_table(large, awkward_dir, "load_requests"))
     assert "HashAggregate" in "".join(written_plans) and "SortAggregate" not in "".join(written_plans)
 
 
+def test_a_daily_load_shuffles_two_days_and_only_scans_first_seen(large, tmp_path, written_plans):
+    ledger = Ledger(large, tmp_path)
+    for day, first_mark in enumerate([0, 1000, 990], 1):
+        dump = large.range(first_mark, first_mark + 1000 + 20 * day).selectExpr("string(id) AS immatriculation")
+        load_once(ledger, apply_mapping(dump, STORED_NAMES), day, dt.datetime(2025, 1, day))
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n((?!.*Exchange).*\n)*.*FileScan.*first_seen", written_plans[-2])
+    assert_same_rows(ledger.read(FIRST_SEEN).groupBy("load_id").count(), [(1, 1020), (2, 1020), (3, 10)])
+
+
 def test_a_scan_reads_the_bodies_once_and_shuffles_none(large, awkward_dir, tmp_path, written_plans, plan):
     scanned = scan_landed_files(Ledger(large, tmp_path), read_table(large, awkward_dir, "landed_files"))
     (written,) = written_plans
