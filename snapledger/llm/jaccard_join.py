@@ -87,19 +87,26 @@ class JoinSettings:
 
     @property
     def runs(self) -> int:
-        """The fewest runs that reach the recall. A pair's common paths are a branching process that has to survive."""
-        shares = np.arange(TOKENS + 1) / TOKENS
-        fraction, whole = math.modf(1 / self.threshold)
-        survival = shares
-        for _ in range(self.max_depth - 1):
-            survival = shares * (1 - (1 - survival) ** whole * (1 - fraction * survival))
+        """The fewest runs that reach the recall."""
         odds = self._shared_token_odds() * (np.arange(TOKENS + 1) >= self.least_shared_tokens)
-        survival = survival * shares ** (_FIRST_TOKENS - 1)
         for runs in range(1, TOKENS // _FIRST_TOKENS + 1):
-            if odds @ (1 - (1 - survival) ** runs) >= self.recall:
+            if odds @ (1 - (1 - self._survival()) ** runs) >= self.recall:
                 return runs
         raise ValueError("The tokens don't suffice for this recall; lower it or max_depth, or raise the threshold")
 
+    @property
+    def inseparable_likeness(self) -> float:
+        """Two texts this similar are expected to stay together in some run, so splitting their bucket saves nothing."""
+        return int(np.searchsorted(self.runs * self._survival(), 1)) / TOKENS
+
+    def _survival(self) -> np.ndarray:
+        """By shared tokens: the chance that a pair's common paths, a branching process, last through a whole run."""
+        survival = shares = np.arange(TOKENS + 1) / TOKENS
+        fraction, whole = math.modf(1 / self.threshold)
+        for _ in range(self.max_depth - 1):
+            survival = shares * (1 - (1 - survival) ** whole * (1 - fraction * survival))
+        return survival * shares ** (_FIRST_TOKENS - 1)
+
     def _shared_token_odds(self) -> np.ndarray:
         hit, miss = self.threshold, 1 - self.threshold
         return np.array([math.comb(TOKENS, k) * hit**k * miss ** (TOKENS - k) for k in range(TOKENS + 1)])
@@ -186,7 +193,7 @@ def _chosen_paths(nodes: DataFrame, settings: JoinSettings) -> tuple[DataFrame,
         small.append(shared.where(~is_large))
         large, mixed_buckets = shared.where(is_large), 0
         if depth < settings.max_depth:
-            mixed = large.groupBy("bucket").agg(likeness).where(F.col("likeness") < settings.threshold)
+            mixed = large.groupBy("bucket").agg(likeness).where(F.col("likeness") < settings.inseparable_likeness)
             mixed, mixed_buckets = materialize_counted_lookup(mixed.select("bucket"))
         if not mixed_buckets:
             unsplit.append(large)
