@@ -82,7 +82,8 @@ def test_deletion_log(spark, awkward_dir, streamed, expected):
 
 def test_the_register_streams_read_dated_folders_that_arrive_over_time(spark, awkward_dir, expected, tmp_path):
     # A folder's name can't hold an empty value.
-    rows = [row | {"day": row["day"] or "none"} for row in table_rows(awkward_dir, "registry_raw")]
+    flat = table_rows(awkward_dir, "registry_raw")
+    rows = [row | {name: row[name] or "none" for name in FOLDER_COLUMNS} for row in flat]
     ledger, known = Ledger(spark, tmp_path / "store"), read_table(spark, awkward_dir, "stored_first_seen")
     for days in ([row for row in rows if row["day"] < "15"], [row for row in rows if row["day"] >= "15"]):
         pq.write_to_dataset(arrow_table("registry_raw", days), tmp_path / "registry_raw.parquet", list(FOLDER_COLUMNS))
