@@ -31,16 +31,18 @@ def line_chunks(text: Column, radius: int = 1) -> Column:
 
     def chunk_starts(gaps: Column) -> Column:
         def is_start(place: Column) -> Column:
-            around = F.concat(F.slice(gaps, place - radius + 1, radius), F.slice(gaps, place + 2, radius))
+            around = (gaps[place + step] for step in range(-radius, radius + 1) if step)
             has_room = (place > radius) & (place < F.size(gaps) - radius)
-            return F.when(has_room, gaps[place] < F.array_min(around)).otherwise(place == 0)
+            return F.when(has_room, gaps[place] < F.least(*around)).otherwise(place == 0)
 
         return F.filter(F.sequence(F.lit(0), F.size(gaps) - 1), is_start)
 
     def chunks(lines: Column) -> Column:
         def between(starts: Column) -> Column:
             def chunk(start: Column, place: Column) -> Column:
-                return F.slice(lines, start + 1, F.coalesce(F.get(starts, place + 1), F.size(lines)) - start)
+                # Inside a lambda, `slice` would copy all the lines for every chunk.
+                stop = F.coalesce(F.get(starts, place + 1), F.size(lines))
+                return F.transform(F.sequence(start, stop - 1), lambda line: lines[line])
 
             return F.transform(starts, chunk)
 

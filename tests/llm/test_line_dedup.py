@@ -70,5 +70,11 @@ def test_a_shifted_block_is_removed_but_for_its_edges_and_own_lines_stay(spark):
         assert [line for line in row.text.split("\n") if line not in block] == before + after
 
 
+def test_texts_of_very_many_lines_take_linear_time(spark):
+    text = "\n".join(map(str, range(150_000)))
+    cleaned = remove_repeated_chunks(documents(spark, [(1, text), (2, text)]))
+    assert records(cleaned, "doc_id", "text", "n_removed_lines") == [(1, text, 0), (2, "", 150_000)]
+
+
 def test_no_documents(spark):
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
