@@ -26,7 +26,7 @@ from snapledger.llm.arrays import (
     run_offsets,
     string_bytes,
 )
-from snapledger.llm.texts import LATTICE_BYTES, split_words, text_slices, text_spans
+from snapledger.llm.texts import LATTICE_BYTES, split_words, text_slices, text_spans, text_struct, with_fields
 
 # Characters that are commonly written for the letters that they resemble.
 LOOKALIKES = {
@@ -112,6 +112,11 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
     return CharacterModel(costs.astype(np.float16))
 
 
+def deobfuscate(docs: DataFrame, model: CharacterModel) -> DataFrame:
+    """Put the result of `restore_texts` in the place of each row's `text`. Other columns are kept."""
+    return with_fields(docs, text_struct("text string", lambda: lambda texts: {"text": restore_texts(texts, model)}))
+
+
 def restore_texts(texts: pa.Array, model: CharacterModel) -> pa.Array:
     """The likeliest plain form of each text: lower-case words without punctuation, one space apart. Null gives ''.
 

@@ -7,6 +7,7 @@ force, and doubles the beam until the audit passes. Links are verified in double
 """
 
 import itertools
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,8 @@ from snapledger.llm.arrays import list_array, offsets_of, ranges
 from snapledger.llm.links import TALLY_SCHEMA, fold_copies, link_classes, tally_links, with_classes
 from snapledger.session import materialize, materialize_lookup
 
+log = logging.getLogger(__name__)
+
 _QUERIES_AT_ONCE = 512
 
 # A search goes on through nodes that miss the threshold by less than this, as more links may lie behind them.
@@ -62,12 +65,15 @@ def link_embeddings(embeddings: DataFrame, settings: SearchSettings = SearchSett
     def link_cell(cell: pa.Table) -> pa.Table:
         return _link_shards(cell, settings)
 
-    tallies = (
+    found = materialize(
         _indexed(nodes, settings.shard_vectors)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         .groupBy("group", F.least("shard", "partner"), F.greatest("shard", "partner"))
-        .applyInArrow(link_cell, TALLY_SCHEMA)
+        .applyInArrow(link_cell, f"{TALLY_SCHEMA}, beam bigint, recall double")
     )
+    audits = found.selectExpr("count(beam) AS searches", "max(beam) AS widest_beam", "min(recall) AS lowest_recall")
+    log.info("Recall audits: %s", audits.first().asDict())
+    tallies = found.where("node IS NOT NULL")
     linked = with_classes(embeddings, "vec_id", digest, link_classes(nodes, tallies), "component_id")
     return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -80,20 +86,17 @@ class Shard:
         self._rough = vectors.astype(np.float32)
         self._neighbours, self._offsets = hnsw.both_ways(layers[0])
 
-    def links(self, queries: np.ndarray, settings: SearchSettings) -> np.ndarray:
-        """A boolean matrix of queries by vectors, from a search whose beam passed the audit."""
-        return self.search(queries, self.audited_beam(queries, settings), settings.threshold)
-
-    def audited_beam(self, queries: np.ndarray, settings: SearchSettings) -> int:
-        """The first beam that passes. The shard's own vectors have to find themselves, so no audit is empty."""
+    def audit(self, queries: np.ndarray, settings: SearchSettings) -> tuple[int, float]:
+        """The first beam that passes, and its recall. Own vectors must find themselves, so no audit is empty."""
         probes = np.vstack([queries[-settings.audit_queries :], self.vectors[-settings.audit_queries :]])
         expected = (probes @ self.vectors.T >= settings.threshold).sum(axis=1)
         probes, expected = probes[expected > 0], expected[expected > 0]
         for doublings in itertools.count():
             beam = settings.first_beam << doublings
             shares = self.search(probes, beam, settings.threshold).sum(axis=1) / expected
-            if shares.sum() >= settings.recall * len(shares) or beam >= len(self.vectors):
-                return beam
+            recall = float(shares.mean()) if len(shares) else 1.0
+            if recall >= settings.recall or beam >= len(self.vectors):
+                return beam, recall
 
     def search(self, queries: np.ndarray, beam: int, threshold: float) -> np.ndarray:
         """Links found with this beam. It doesn't limit their number, since the search goes on from every hit."""
@@ -154,7 +157,7 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
 
 
 def _link_shards(cell: pa.Table, settings: SearchSettings) -> pa.Table:
-    """The tallies of the links within one shard, or between two."""
+    """The tallies of the links within one shard, or between two, and a row with the audit of each search."""
     cell = cell.sort_by([("shard", "ascending"), ("digest", "ascending")])
     shards = []
     for _, start, count in zip(*np.unique(cell["shard"].to_numpy(), return_index=True, return_counts=True)):
@@ -162,14 +165,22 @@ def _link_shards(cell: pa.Table, settings: SearchSettings) -> pa.Table:
         stacked = rows["neighbours"].combine_chunks().flatten().to_numpy().reshape(-1, hnsw.DEGREE)
         shards.append(Shard(_unit_vectors(rows), [stacked[places] for places in _layer_rows(count)[1]]))
 
-    first, last = shards[0], shards[-1]
+    first, last, audits = shards[0], shards[-1], []
+
+    def links(queries: Shard, index: Shard) -> np.ndarray:
+        beam, recall = index.audit(queries.vectors, settings)
+        audits.append({"beam": beam, "recall": recall})
+        return index.search(queries.vectors, beam, settings.threshold)
+
     if len(shards) == 2:
-        linked = last.links(first.vectors, settings)
-        linked |= first.links(last.vectors, settings).T
+        linked = links(first, last)
+        linked |= links(last, first).T
     elif cell["shard"][0] == cell["partner"][0]:
-        linked = first.links(first.vectors, settings)
+        linked = links(first, first)
         linked |= linked.T
     else:
         # By chance, no vector was dealt to the partner.
         linked = np.zeros((0, 0), bool)
-    return pa.table(tally_links(cell["node"].to_numpy(), cell["copies"].to_numpy(), linked))
+    tallies = pa.table(tally_links(cell["node"].to_numpy(), cell["copies"].to_numpy(), linked))
+    audit_rows = pa.Table.from_pylist(audits, pa.schema({"beam": pa.int64(), "recall": pa.float64()}))
+    return pa.concat_tables([tallies, audit_rows], promote_options="default")

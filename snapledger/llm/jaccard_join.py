@@ -145,7 +145,8 @@ def _text_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     nodes = fold_copies(with_fields(texts, _sampled_tokens(settings)).where("shingles > 0").drop("text"))
     small_buckets, unsplit_buckets = _chosen_paths(nodes, settings)
     clusters = materialize(_brute_force(small_buckets, nodes, settings).unionByName(unsplit_buckets).distinct())
-    return link_classes(nodes, _verified_links(_deal_into_cells(clusters, nodes, settings), texts, settings))
+    tallies = _verified_links(_deal_into_cells(clusters, nodes, settings), texts, settings)
+    return link_classes(nodes, materialize(tallies))
 
 
 def _sampled_tokens(settings: JoinSettings) -> Column:

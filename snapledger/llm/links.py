@@ -66,9 +66,8 @@ def fold_copies(rows: DataFrame) -> DataFrame:
 def link_classes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """For each `digest` with copies or links: `n_links`, `class_id` (the least id in reach) and whether it `leads`.
 
-    One digest leads each class: the one that holds `class_id`, and of several the least.
+    One digest leads each class: the one that holds `class_id`, and of several the least. `tallies` is read twice.
     """
-    tallies = materialize(tallies)
     labels = component_labels(tallies.selectExpr("root AS source", "node AS target"))
     members = materialize(
         nodes.join(tallies.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

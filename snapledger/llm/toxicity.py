@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import list_array, offsets_of, owners, run_offsets
-from snapledger.llm.deobfuscation import CharacterModel, restore_texts, train_character_model
+from snapledger.llm.deobfuscation import CharacterModel, deobfuscate, restore_texts, train_character_model
 from snapledger.llm.tables import agreed_labels, bounded_sample
 from snapledger.llm.texts import Words, split_words, text_slices, text_struct, with_fields
 from snapledger.session import materialize, materialize_counted, materialize_lookup
@@ -79,10 +79,9 @@ def train_toxicity_model(
     characters = train_character_model(docs)
     usable = agreed_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = bounded_sample(*materialize_counted(usable), max_examples)
-    restored = text_struct("text string", lambda: lambda texts: {"text": restore_texts(texts, characters)})
     labelled = docs.select("doc_id", "text").join(materialize_lookup(chosen), "doc_id")
     texts = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")).drop("doc_id").distinct()
-    examples = materialize(with_fields(texts, restored))
+    examples = materialize(deobfuscate(texts, characters))
     lexicon = _learn_lexicon(examples, _candidate_cues(examples, max_cues))
 
     def features(texts: pa.Array) -> dict:

@@ -82,8 +82,9 @@ def test_the_audit_widens_a_beam_that_misses_links():
 
     settings = SearchSettings(first_beam=1)
     assert recall(shard.search(queries, settings.first_beam, 0.93)) < 0.95
-    assert 1 < shard.audited_beam(queries, settings) <= 128
-    assert recall(shard.links(queries, settings)) >= 0.98
+    beam, audited_recall = shard.audit(queries, settings)
+    assert 1 < beam <= 128 and audited_recall >= settings.recall
+    assert recall(shard.search(queries, beam, 0.93)) >= 0.98
 
 
 def test_layers_link_only_their_own_nodes_and_each_only_once():

@@ -73,6 +73,12 @@ def test_a_query_gives_its_columns_for_every_row(spark, corpus_dir, query):
     assert in_order(row[0] for row in records(result, "*")) == in_order(row[0] for row in corpus())
 
 
+def test_a_table_without_a_single_word(spark, tmp_path):
+    folder = written(spark, tmp_path, [(1, None, "en"), (2, "", "en"), (3, " \n", "de")])
+    for query in [*LEADING_COLUMNS, queries.packing_query]:
+        assert [row[0] for row in records(query(spark, folder), "*")] == [1, 2, 3], query.__name__
+
+
 def test_the_packing_checksum_is_that_of_the_ids_as_four_bytes_each(spark, corpus_dir):
     text = corpus()[0][1]
     ids = Tokenizer.from_file(tokenizer_file(TOKENIZER)).encode(text, add_special_tokens=False).ids + [1]
