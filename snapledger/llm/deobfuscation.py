@@ -49,10 +49,13 @@ LOOKALIKES = {
     "€": "e",
 }
 
-# What the channel charges, in nats.
+# What the channel charges, in nats. Among letters a lookalike is more often a disguise than itself, and between
+# spaced-out letters only one gap in several is a break between words.
 _LOOKALIKE_COST = 1.5
+_LOOKALIKE_AS_WRITTEN_COST = 2.5
 _INSERTED_MARK_COST = 3.0
 _SPACING_COST = 0.2
+_SPACED_BREAK_COST = 2.5
 _DOUBLED_COST = 9.0
 _STRETCHED_COST = 0.2
 
@@ -196,17 +199,20 @@ def _lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     """Four readings of each character (as written, two letters, nothing) and their costs, infinite if impossible."""
     readings = _per_character(points, lambda character: [*_readings(character), _NOTHING], np.int32)
     costs = np.where(readings != _NOTHING, np.float32(_LOOKALIKE_COST), np.float32(np.inf))
-    costs[:, 0] = 0
+    is_lookalike = readings[:, 1] != _NOTHING
+    has_letter = np.logical_or.reduceat(_per_character(points, str.isalpha, bool), offsets[:-1])
+    costs[:, 0] = _LOOKALIKE_AS_WRITTEN_COST * (is_lookalike & np.repeat(has_letter, np.diff(offsets)))
 
     is_end = np.zeros(len(points), bool)
     is_end[offsets[1:] - 1] = True
     is_mark = readings[:, 0] == _SPACE
-    may_be_letter = ~is_mark | (readings[:, 1] != _NOTHING)
+    may_be_letter = ~is_mark | is_lookalike
     is_inserted = is_mark & ~is_end & np.roll(may_be_letter, 1) & np.roll(may_be_letter, -1)
     in_rhythm = np.roll(is_inserted, 2) | np.roll(is_inserted, -2)
     repeats = may_be_letter & (points == np.roll(points, 1))
     stretches = np.roll(repeats, 1) | np.roll(repeats, -1)
     costs[is_inserted, -1] = np.where(in_rhythm[is_inserted], _SPACING_COST, _INSERTED_MARK_COST)
+    costs[is_inserted & in_rhythm, 0] = _SPACED_BREAK_COST
     costs[repeats, -1] = np.where(stretches[repeats], _STRETCHED_COST, _DOUBLED_COST)
     return readings, costs
 
