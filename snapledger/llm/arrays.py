@@ -40,10 +40,11 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def cut_runs(offsets: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+def cut_runs(offsets: np.ndarray, longest: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cut runs into parts of at most `longest` elements: the parts' bounds, and the number of parts of each run."""
     parts = -(-np.diff(offsets) // longest)
-    return np.append(np.repeat(offsets[:-1], parts) + longest * ranges(0, parts), offsets[-1]), parts
+    steps = np.repeat(np.broadcast_to(longest, parts.shape), parts)
+    return np.append(np.repeat(offsets[:-1], parts) + steps * ranges(0, parts), offsets[-1]), parts
 
 
 def bounded_spans(weights: np.ndarray, limit: int) -> Iterator[slice]:

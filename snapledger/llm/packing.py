@@ -5,21 +5,49 @@ mix of lengths. Spark then ranks the pieces of each length, and a piece's rank n
 and the plan pass between Spark and the solver, and neither grows with the corpus.
 """
 
+from collections import Counter
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import offsets_of
-from snapledger.llm.cutting_stock import cut_stock
+from snapledger.llm.cutting_stock import cut_stock, solve_relaxation
 from snapledger.llm.texts import unused_name, with_fields
-from snapledger.llm.tokens import TOKEN_TYPE
+from snapledger.llm.tokens import TOKEN_TYPE, token_pieces
 from snapledger.session import materialize, materialize_lookup
 
+LENGTH_CLASSES = 256
+
 # The pieces of one length are ranked in this many independent parts, so a very common length is no hot key.
 _SALTS = 1024
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, length_classes: int = 256) -> DataFrame:
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int,
+    max_padding: float = 0.02,
+    carry: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """The `token_pieces` of all documents, placed by `pack_pieces`. `carry` can drop or digest columns in between.
+
+    Documents are cut only at multiples of `capacity`, unless their lengths fit together so badly that more than the
+    share `max_padding` would stay empty. Then they are tokenized again, and their tails cut just finely enough.
+    """
+
+    def counted(longest_tail: int) -> _CountedPieces:
+        pieces = carry(token_pieces(docs, tokenizer_path, end_id, capacity, longest_tail))
+        return _CountedPieces(pieces, capacity, LENGTH_CLASSES)
+
+    whole = counted(capacity)
+    longest_tail = _longest_tail(whole.histogram, whole.units, max_padding) * capacity // whole.units
+    return (whole if longest_tail == capacity else counted(longest_tail)).placed()
+
+
+def pack_pieces(pieces: DataFrame, capacity: int, length_classes: int = LENGTH_CLASSES) -> DataFrame:
     """Add to each piece its `sequence_id`, counted from 0, and its `offset` there, without gaps from 0.
 
     Each row needs a `length` from 1 to `capacity`; any other is an error. Lengths are rounded up to one of
@@ -27,45 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_classes: int = 256) ->
     drop those that aren't needed first; ones named like the results are replaced. Repeated rows each get a place, the
     result doesn't depend on the order or layout of the rows, and no pieces make no sequences.
     """
-    units = min(capacity, length_classes)
-    classed = materialize(
-        pieces.select(
-            F.struct("*").alias("piece"),
-            F.expr(f"(length * {units} + {capacity - 1}) div {capacity}").alias("size"),
-            F.xxhash64("*").alias("draw"),
-        ).withColumn("salt", F.pmod("draw", F.lit(_SALTS)))
-    )
-    earlier_salts = Window.partitionBy("size").orderBy("salt")
-    parts = materialize_lookup(
-        classed.groupBy("size", "salt")
-        .count()
-        .withColumn("before", F.sum("count").over(earlier_salts) - F.col("count"))
-    )
-    histogram = dict(parts.groupBy("size").sum("count").collect())
-    if not histogram.keys() <= set(range(1, units + 1)):
-        raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-
-    in_part = Window.partitionBy("size", "salt").orderBy("draw", "piece")
-    ranked = (
-        classed.withColumn("place", F.row_number().over(in_part))
-        .join(parts, ["size", "salt"])
-        .withColumn("rank", F.expr("before + place - 1"))
-    )
-    slots = pieces.sparkSession.createDataFrame(
-        _slots(histogram, units),
-        "size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, per_sequence bigint",
-    )
-    placed = (
-        # There are at most two patterns per length class.
-        ranked.join(F.broadcast(slots), "size")
-        .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr("piece", "size", "rank", "first_sequence + (rank - first_rank) div per_sequence AS sequence_id")
-    )
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    offset = F.sum("piece.length").over(in_sequence) - F.col("piece.length")
-    place = unused_name(pieces)
-    placed = placed.select("piece.*", F.struct("sequence_id", offset.alias("offset")).alias(place))
-    return with_fields(placed, F.col(place)).drop(place)
+    return _CountedPieces(pieces, capacity, length_classes).placed()
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -84,6 +74,65 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
+class _CountedPieces:
+    """Stored pieces and the `histogram` of their sizes, where a sequence has room for `units`."""
+
+    def __init__(self, pieces: DataFrame, capacity: int, length_classes: int):
+        self.units = min(capacity, length_classes)
+        self._place = unused_name(pieces)
+        self._pieces = materialize(
+            pieces.select(
+                F.struct("*").alias("piece"),
+                F.expr(f"(length * {self.units} + {capacity - 1}) div {capacity}").alias("size"),
+                F.xxhash64("*").alias("draw"),
+            ).withColumn("salt", F.pmod("draw", F.lit(_SALTS)))
+        )
+        before = F.sum("count").over(Window.partitionBy("size").orderBy("salt")) - F.col("count")
+        self._parts = materialize_lookup(self._pieces.groupBy("size", "salt").count().withColumn("before", before))
+        self.histogram = dict(self._parts.groupBy("size").sum("count").collect())
+        if not self.histogram.keys() <= set(range(1, self.units + 1)):
+            raise ValueError(f"Every piece needs a length from 1 to {capacity}")
+
+    def placed(self) -> DataFrame:
+        in_part = Window.partitionBy("size", "salt").orderBy("draw", "piece")
+        ranked = (
+            self._pieces.withColumn("place", F.row_number().over(in_part))
+            .join(self._parts, ["size", "salt"])
+            .withColumn("rank", F.expr("before + place - 1"))
+        )
+        slots = ranked.sparkSession.createDataFrame(
+            _slots(self.histogram, self.units),
+            "size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, per_sequence bigint",
+        )
+        assigned = (
+            # There are at most two patterns per length class.
+            ranked.join(F.broadcast(slots), "size")
+            .where("rank >= first_rank AND rank < end_rank")
+            .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
+        )
+        in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+        offset = F.sum("piece.length").over(in_sequence) - F.col("piece.length")
+        placed = assigned.select("piece.*", F.struct("sequence_id", offset.alias("offset")).alias(self._place))
+        return with_fields(placed, F.col(self._place)).drop(self._place)
+
+
+def _longest_tail(histogram: dict[int, int], capacity: int, max_padding: float) -> int:
+    """Halve the size at which tails are cut until the linear program fills all sequences but one well enough."""
+    longest = capacity
+    while histogram and longest > 1:
+        cut = Counter()
+        for size, count in histogram.items():
+            whole, rest = divmod(size, longest) if size < capacity else (0, size)
+            cut[longest] += whole * count
+            cut[rest] += count * (rest > 0)
+        sizes, demand = np.array(sorted((+cut).items())).T
+        sequences = solve_relaxation(sizes, demand, capacity, gap=max_padding / 4).uses.sum()
+        if sizes @ demand >= (1 - max_padding) * capacity * (sequences - 1):
+            break
+        longest //= 2
+    return longest
+
+
 def _slots(histogram: dict[int, int], capacity: int) -> list[list[int]]:
     """For each size in each pattern: the ranks that it takes, the pattern's first sequence and the pieces in each."""
     if not histogram:

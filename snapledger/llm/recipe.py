@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.language_id import Vocabulary
-from snapledger.llm.packing import pack_pieces
+from snapledger.llm.packing import pack_documents
 from snapledger.llm.tables import tokenizer_file
-from snapledger.llm.tokens import token_pieces
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
@@ -24,9 +23,11 @@ def language_vocabulary() -> Vocabulary:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(checked, SEQUENCE_TOKENS)
+
+    def with_checksum(pieces: DataFrame) -> DataFrame:
+        return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+
+    return pack_documents(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, carry=with_checksum)
 
 
 def in_fold(fold: int, folds: int) -> Column:

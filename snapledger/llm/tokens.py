@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from snapledger.llm.arrays import binary_array, cut_runs, offsets_of, owners, ranges, string_bytes
+from snapledger.llm.arrays import binary_array, cut_runs, offsets_of, string_bytes
 from snapledger.llm.texts import is_space, text_slices, text_spans
 
 # Token ids are stored as binary values, four bytes each.
@@ -23,8 +23,10 @@ _WORDS_PER_STRING = 256
 _BYTES_PER_CALL = 256 << 10
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
-    """Tokenize each text, append `end_id`, and cut the ids after every `capacity` of them.
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, longest_tail: int | None = None
+) -> DataFrame:
+    """Tokenize each text, append `end_id`, and cut after every `capacity` ids, and the rest after every `longest_tail`.
 
     Returns doc_id, `start` (the document's ids before the piece), `length`, `doc_tokens` and `ids`. A null or empty
     text is one piece that holds `end_id`. Every row is tokenized, whether its doc_id is null or repeated; other columns
@@ -40,12 +42,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
             texts = [part["text"] for part in parts]
             for part, (ids, offsets) in zip(parts, encoder.by_word(texts) if by_word else map(encoder.whole, texts)):
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-                bounds, piece_counts = cut_runs(offsets, capacity)
-                document = owners(offsets_of(piece_counts))
+                bounds, _ = cut_runs(offsets, capacity)
+                bounds, _ = cut_runs(bounds, np.where(np.diff(bounds) < capacity, longest_tail or capacity, capacity))
+                document = np.searchsorted(offsets, bounds[:-1], "right") - 1
                 yield pa.record_batch(
                     {
                         "doc_id": part["doc_id"].take(document),
-                        "start": capacity * ranges(0, piece_counts),
+                        "start": bounds[:-1] - offsets[document],
                         "length": np.diff(bounds),
                         "doc_tokens": np.diff(offsets)[document],
                         "ids": binary_array(ids, bounds).cast(pa.binary()),

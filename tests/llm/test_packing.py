@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from snapledger.llm.cutting_stock import best_knapsacks, cut_stock, solve_relaxation
-from snapledger.llm.packing import assemble_sequences, pack_pieces
+from snapledger.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from snapledger.llm.tables import tokenizer_file
 from snapledger.llm.tokens import TOKEN_TYPE, token_pieces
 from tests.llm.corpus import documents, in_order, odd_rows, prose, records, with_clashing_columns
@@ -39,7 +39,7 @@ def test_documents_can_be_read_back_from_nearly_full_sequences(spark):
     chance = random.Random(2)
     rows = [(doc_id, prose(chance, int(chance.expovariate(1 / 60)))) for doc_id in range(500)] + odd_rows()[9:] * 20
     path = tokenizer_file("byte_bpe_50k.json")
-    packed = pack_pieces(token_pieces(documents(spark, rows), path, 1, 128), 128)
+    packed = pack_documents(documents(spark, rows), path, 1, 128)
     sequences = {row[0]: row[1:] for row in records(assemble_sequences(packed, 128, 50256), "*")}
 
     places = records(packed, "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -51,6 +51,19 @@ def test_documents_can_be_read_back_from_nearly_full_sequences(spark):
     assert sum(place[2] for place in places) > 0.99 * 128 * len(sequences)
 
 
+def test_tails_that_fit_together_badly_are_cut_further(spark):
+    # Each document is one full sequence and a tail of just over a third of another.
+    rows, path = [(doc_id, " the of" * 85) for doc_id in range(200)], tokenizer_file("byte_bpe_50k.json")
+    pieces = pack_documents(documents(spark, rows), path, 1, 128)
+    packed = sorted(records(pieces, "doc_id", "start", "ids", "sequence_id"))
+    ids = defaultdict(bytes)
+    for doc_id, start, piece, _ in packed:
+        assert 4 * start == len(ids[doc_id])
+        ids[doc_id] += piece
+    assert ids == {doc_id: whole for doc_id, *_, whole in pieces_by_hand(rows, path, 1000)}
+    assert len(packed) == 3 * 200 and 200 * 171 > 0.98 * 128 * len({piece[-1] for piece in packed})
+
+
 def test_a_hot_length_is_packed_without_gaps_whatever_the_layout(spark):
     lengths = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, 37, pmod(xxhash64(id), 100) + 1) AS length")
     one, other = (
@@ -65,7 +78,7 @@ def test_a_hot_length_is_packed_without_gaps_whatever_the_layout(spark):
 
 
 def test_no_documents_make_no_sequences(spark):
-    assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, 64), 64).isEmpty()
+    assert pack_documents(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, 64).isEmpty()
 
 
 @pytest.mark.parametrize("length", ["0", "65", "bigint(null)"])
