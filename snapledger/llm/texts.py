@@ -15,10 +15,10 @@ from snapledger.llm.arrays import binary_array, bounded_spans, offsets_of, range
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Tasks work on this much text at a time, or on one longer document.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # A lattice takes some 60 times the room of its words, so lattices are built for fewer bytes at a time.
-LATTICE_BYTES = 512 << 10
+LATTICE_BYTES = 256 << 10
 
 _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
 

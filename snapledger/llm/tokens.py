@@ -18,7 +18,8 @@ from snapledger.llm.texts import is_space, text_slices, text_spans
 # Token ids are stored as binary values, four bytes each.
 TOKEN_TYPE = np.dtype("<u4")
 
-_SHARED_VOCABULARY_BYTES = 48 << 20
+# The distinct words of this much text are tokenized together. More saves time and costs memory.
+_SHARED_VOCABULARY_BYTES = 20 << 20
 _WORDS_PER_STRING = 256
 _BYTES_PER_CALL = 256 << 10
 
