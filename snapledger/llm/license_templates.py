@@ -1,68 +1,74 @@
-"""The wording by which texts commonly declare a license."""
+"""The wording by which texts commonly declare a license.
+
+Licenses of one family differ in a word or two, so a notice would pass for that of a sibling if its own were missing.
+Each family is therefore built from one pattern and a list of its members.
+"""
+
+# The conditions that Creative Commons licenses add to attribution: abbreviated, and written out.
+_COMMONS_CONDITIONS = {
+    "": "",
+    "-NC": "-NonCommercial",
+    "-NC-ND": "-NonCommercial-NoDerivatives",
+    "-NC-SA": "-NonCommercial-ShareAlike",
+    "-ND": "-NoDerivatives",
+    "-SA": "-ShareAlike",
+}
+
+# SPDX identifiers of the GNU licenses, with their titles and versions.
+_GNU_TITLES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("GNU General Public License", "1"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
 
 # SPDX identifiers with short declarations of each license and the standard notices that its publisher recommends.
-TEMPLATES = {
-    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3"],
+_NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
         """Unless required by applicable law or agreed to in writing, software distributed under the License is
         distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
     ],
-    "BSD-2-Clause": [
-        "SPDX-License-Identifier: BSD-2-Clause",
-        "licensed under the BSD 2-Clause License",
-    ],
+    "BSD-2-Clause": ["licensed under the BSD 2-Clause License"],
     "BSD-3-Clause": [
-        "SPDX-License-Identifier: BSD-3-Clause",
         "licensed under the BSD 3-Clause License",
         """nor the names of its contributors may be used to endorse or promote products derived from this software
         without specific prior written permission.""",
     ],
-    "CC-BY-4.0": [
-        "licensed under CC BY 4.0",
-        "licensed under a Creative Commons Attribution 4.0 International License",
-    ],
-    "CC-BY-NC-4.0": [
-        "licensed under CC BY-NC 4.0",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-NC-SA-4.0": [
-        "licensed under CC BY-NC-SA 4.0",
-        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-SA-4.0": [
-        "licensed under CC BY-SA 4.0",
-        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
+    **{
+        f"CC-BY{short}-4.0": [
+            f"licensed under CC BY{short} 4.0",
+            f"licensed under a Creative Commons Attribution{long} 4.0 International License",
+        ]
+        for short, long in _COMMONS_CONDITIONS.items()
+    },
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "GPL-2.0": [
-        "licensed under the GNU General Public License, version 2",
-        """you can redistribute it and/or modify it under the terms of the GNU General Public License as published by
-        the Free Software Foundation; either version 2 of the License""",
-    ],
-    "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3",
-        """you can redistribute it and/or modify it under the terms of the GNU General Public License as published by
-        the Free Software Foundation, either version 3 of the License""",
-    ],
+    **{
+        name: [
+            f"licensed under the {title}, version {version}",
+            f"""you can redistribute it and/or modify it under the terms of the {title} as published by the Free
+            Software Foundation; either version {version} of the License""",
+        ]
+        for name, (title, version) in _GNU_TITLES.items()
+    },
     "ISC": [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
     ],
-    "LGPL-3.0": [
-        "licensed under the GNU Lesser General Public License, version 3",
-        """you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as
-        published by the Free Software Foundation, either version 3 of the License""",
-    ],
-    "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
     "MIT": [
         "Released under the MIT License",
         "Licensed under the MIT License",
-        "SPDX-License-Identifier: MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction""",
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
+
+TEMPLATES = {
+    **{name: [*notices, f"SPDX-License-Identifier: {name}"] for name, notices in _NOTICES.items()},
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
+}

@@ -55,6 +55,24 @@ def test_several_notices_in_a_long_text_and_none_from_scattered_words(spark):
     assert nothing == [[], []]
 
 
+def test_a_license_is_not_taken_for_a_sibling_with_other_conditions(spark):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General "
+        "Public License as published by the Free Software Foundation, either version {} of the License."
+    )
+    notices = {
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+        "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "CC-BY-ND-4.0",
+        gnu.format("Affero", "3"): "AGPL-3.0",
+        gnu.format("Lesser", "2.1"): "LGPL-2.1",
+        "// SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0",
+        "# SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+    }
+    found = [[match["license"] for match in matches] for matches in scanned(spark, notices)]
+    assert found == [[name] for name in notices.values()]
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = scan_licenses(with_clashing_columns(documents(spark, odd_rows())))
     assert records(rows, "licenses", "matches", "score") == [([], [], "extra")] * len(odd_rows())
