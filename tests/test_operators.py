@@ -141,7 +141,8 @@ def test_hubs_that_point_into_a_chain_do_not_cost_a_pass_per_hop(spark, monkeypa
     monkeypatch.setattr(graphs, "materialize_counted", passes)
     found = nearest_origins(frame(spark, "node string", [(chain[0],)]), frame(spark, EDGES, edges))
     assert_same_rows(found, [(node, hops, chain[0]) for hops, node in enumerate(chain)])
-    assert passes.call_count <= 14
+    # Queries in the background write through the same function, each in a session of its own.
+    assert 0 < sum(call.args[0].sparkSession is spark for call in passes.call_args_list) <= 14
 
 
 @pytest.mark.parametrize("piece_length", [2, 3, 256])
