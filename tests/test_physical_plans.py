@@ -46,12 +46,13 @@ def plan(capsys):
 
 
 @pytest.fixture
-def written_plans(monkeypatch, plan):
-    """The plans of all that is written to a store during the test."""
+def written_plans(large, monkeypatch, plan):
+    """The plans of all that the test writes to a store. Queries in the background have other sessions."""
     plans, write = [], Change._write
 
     def explain_and_write(change, table, rows, *arguments, **options):
-        plans.append(plan(rows))
+        if rows.sparkSession is large:
+            plans.append(plan(rows))
         return write(change, table, rows, *arguments, **options)
 
     monkeypatch.setattr(Change, "_write", explain_and_write)
