@@ -2,7 +2,8 @@
 
 Each gap between two lines gets a rolling hash of the lines on either side, and a text is cut at the gaps whose hash is
 lower than that of their neighbours. A cut depends only on the few lines around it, so a block is cut in the same places
-wherever it stands, and an inserted line disturbs only the chunks next to it.
+wherever it stands, and an inserted line disturbs only the chunks next to it. Where the lowest hashes tie, as in a run
+of equal lines, the cuts follow at even steps from the first of them, so the run falls into equal chunks.
 """
 
 from collections.abc import Callable
@@ -18,8 +19,8 @@ from snapledger.session import materialize, materialize_lookup
 def line_chunks(text: Column, radius: int = 1) -> Column:
     """The lines of `text` in consecutive chunks, as an array of arrays; null for null.
 
-    A cut is the lowest of the `radius` gaps on each side of it. Chunks have 2 * radius + 1 lines on average, and more
-    than `radius` unless the whole text is shorter.
+    A cut has no lower gap among the `radius` on each side of it. Of a series of such gaps that tie, one in `radius` + 1
+    is cut. Chunks have 2 * radius + 1 lines on average, and more than `radius` unless the whole text is shorter.
     """
 
     def gap_hashes(line_hashes: Column) -> Column:
@@ -29,25 +30,23 @@ def line_chunks(text: Column, radius: int = 1) -> Column:
 
         return F.transform(line_hashes, rolled)
 
-    def chunk_starts(gaps: Column) -> Column:
+    def possible_starts(gaps: Column) -> Column:
         def is_start(place: Column) -> Column:
             around = (gaps[place + step] for step in range(-radius, radius + 1) if step)
             has_room = (place > radius) & (place < F.size(gaps) - radius)
-            return F.when(has_room, gaps[place] < F.least(*around)).otherwise(place == 0)
+            return F.when(has_room, gaps[place] <= F.least(*around)).otherwise(place == 0)
 
-        return F.filter(F.sequence(F.lit(0), F.size(gaps) - 1), is_start)
+        return F.filter(_places(gaps), is_start)
 
-    def chunks(lines: Column) -> Column:
-        def between(starts: Column) -> Column:
-            def chunk(start: Column, place: Column) -> Column:
-                # Inside a lambda, `slice` would copy all the lines for every chunk.
-                stop = F.coalesce(F.get(starts, place + 1), F.size(lines))
-                return F.transform(F.sequence(start, stop - 1), lambda line: lines[line])
+    def chunk_starts(possible: Column) -> Column:
+        def opens_series(place: Column) -> Column:
+            return (place == 0) | (possible[place] - F.get(possible, place - 1) > radius)
 
-            return F.transform(starts, chunk)
+        return F.flatten(_split_at(possible, F.filter(_places(possible), opens_series), step=radius + 1))
 
+    def chunks(lines: Column) -> Column:
         line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return _bound(_bound(_bound(line_hashes, gap_hashes), chunk_starts), between)
+        return _split_at(lines, _bound(_bound(_bound(line_hashes, gap_hashes), possible_starts), chunk_starts))
 
     return F.when(text.isNotNull(), _bound(F.split(text, "\n"), chunks))
 
@@ -94,6 +93,24 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 1) -> DataFrame:
     return with_fields(docs.join(removals, document == F.col(removal)["document"], "left"), outcome).drop(removal)
 
 
+def _places(items: Column) -> Column:
+    return F.transform(items, lambda _, place: place)
+
+
+def _split_at(items: Column, starts: Column, step: int = 1) -> Column:
+    """The parts of `items` that begin at the places `starts`, each thinned to one item in `step`."""
+
+    def parts(starts: Column) -> Column:
+        def part(start: Column, place: Column) -> Column:
+            # Inside a lambda, `slice` would copy all the items for every part.
+            stop = F.coalesce(F.get(starts, place + 1), F.size(items))
+            return F.transform(F.sequence(start, stop - 1, F.lit(step)), lambda item: items[item])
+
+        return F.transform(starts, part)
+
+    return _bound(starts, parts)
+
+
 def _outcome(text: Column, removed_lines: Column) -> Column:
     return F.struct(text.alias("text"), removed_lines.cast("bigint").alias("n_removed_lines"))
 

@@ -16,11 +16,13 @@ def chunks_by_hand(text, radius=1):
     lines = text.split("\n")
     hashes = [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in lines]
     gaps = [None, *(signed((before << 1 | before >> 63) ^ after) for before, after in zip(hashes, hashes[1:]))]
-    cuts = [
-        place
-        for place in range(radius + 1, len(lines) - radius)
-        if gaps[place] < min(gaps[place - radius : place] + gaps[place + 1 : place + radius + 1])
-    ]
+    cuts, last_lowest, ties = [], 0, 0
+    for place in range(radius + 1, len(hashes) - radius):
+        if gaps[place] == min(gaps[place - radius : place + radius + 1]):
+            ties = ties + 1 if place - last_lowest <= radius else 0
+            last_lowest = place
+            if ties % (radius + 1) == 0:
+                cuts.append(place)
     return [lines[start:stop] for start, stop in zip([0, *cuts], [*cuts, len(lines)])]
 
 
@@ -70,6 +72,26 @@ def test_a_shifted_block_is_removed_but_for_its_edges_and_own_lines_stay(spark):
         assert [line for line in row.text.split("\n") if line not in block] == before + after
 
 
+@pytest.mark.parametrize("count", [100, 101, 150_000])
+def test_a_run_of_equal_lines_shrinks_within_a_document_and_across_two(spark, count):
+    chance = random.Random(3)
+    own = [(lines(chance, 3), lines(chance, 3)), (lines(chance, 4), lines(chance, 2))]
+    docs = documents(spark, enumerate("\n".join(before + ["same"] * count + after) for before, after in own))
+    cleaned = remove_repeated_chunks(docs).orderBy("doc_id").collect()
+    # Up to five lines share a chunk with the run's neighbours, and the first document also keeps the first pair.
+    for row, (before, after), most in zip(cleaned, own, [7, 5], strict=True):
+        assert row.n_removed_lines >= count - most
+        assert [line for line in row.text.split("\n") if line != "same"] == before + after
+
+
+@pytest.mark.parametrize("radius, pattern", [(1, ["same"]), (3, ["same"]), (3, ["tick", "tock"])])
+def test_a_text_that_only_repeats_itself_shrinks_and_its_copy_goes(spark, radius, pattern):
+    text = "\n".join(pattern * 100)
+    first, copy = remove_repeated_chunks(documents(spark, [(1, text), (2, text)]), radius).orderBy("doc_id").collect()
+    assert set(first.text.split("\n")) == set(pattern) and first.n_removed_lines >= 85 * len(pattern)
+    assert copy.text == ""
+
+
 def test_texts_of_very_many_lines_take_linear_time(spark):
     text = "\n".join(map(str, range(150_000)))
     cleaned = remove_repeated_chunks(documents(spark, [(1, text), (2, text)]))
