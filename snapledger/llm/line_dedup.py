@@ -4,6 +4,9 @@ Each gap between two lines gets a rolling hash of the lines on either side, and
 lower than that of their neighbours. A cut depends only on the few lines around it, so a block is cut in the same places
 wherever it stands, and an inserted line disturbs only the chunks next to it. Where the lowest hashes tie, as in a run
 of equal lines, the cuts follow at even steps from the first of them, so the run falls into equal chunks.
+
+Blank lines are neither hashed nor counted nor compared. Each goes with the line before it, or at the start of a text
+with the first line, so the way paragraphs are set apart doesn't change which of them are removed.
 """
 
 from collections.abc import Callable
@@ -20,7 +23,7 @@ def line_chunks(text: Column, radius: int = 1) -> Column:
     """The lines of `text` in consecutive chunks, as an array of arrays; null for null.
 
     A cut has no lower gap among the `radius` on each side of it. Of a series of such gaps that tie, one in `radius` + 1
-    is cut. Chunks have 2 * radius + 1 lines on average, and more than `radius` unless the whole text is shorter.
+    is cut. Chunks have 2 * radius + 1 non-blank lines on average, and more than `radius` unless the text has fewer.
     """
 
     def gap_hashes(line_hashes: Column) -> Column:
@@ -45,26 +48,33 @@ def line_chunks(text: Column, radius: int = 1) -> Column:
         return F.flatten(_split_at(possible, F.filter(_places(possible), opens_series), step=radius + 1))
 
     def chunks(lines: Column) -> Column:
-        line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return _split_at(lines, _bound(_bound(_bound(line_hashes, gap_hashes), possible_starts), chunk_starts))
+        def first_lines(filled: Column) -> Column:
+            line_hashes = F.transform(filled, lambda line: F.xxhash64(lines[line]))
+            starts = _bound(_bound(_bound(line_hashes, gap_hashes), possible_starts), chunk_starts)
+            cuts = F.filter(starts, lambda start: start > 0)
+            return F.concat(F.array(F.lit(0)), F.transform(cuts, lambda cut: filled[cut]))
+
+        return _split_at(lines, _bound(F.filter(_places(lines), lambda line: _is_filled(lines[line])), first_lines))
 
     return F.when(text.isNotNull(), _bound(F.split(text, "\n"), chunks))
 
 
 def remove_repeated_chunks(docs: DataFrame, radius: int = 1) -> DataFrame:
-    """Take every chunk out of `text` that occurred before, byte for byte, and add `n_removed_lines`.
+    """Take every chunk out of `text` whose non-blank lines were one before, byte for byte, and add `n_removed_lines`.
 
-    The first occurrence stays: the one with the lowest doc_id (null last), and there the earliest. Only chunks with at
-    least two non-blank lines are removed, so a lone common line stays. A text that loses all its lines becomes empty.
-    Null and empty texts are unchanged. Rows with equal doc_id and text are one document and get one result; different
-    texts under one doc_id are ordered by their hash. Other columns are kept, but for one named like the result.
+    The first occurrence stays: the one with the lowest doc_id (null last), and there the earliest. A chunk has at least
+    two non-blank lines, so a lone common line stays; texts with fewer are unchanged, as are null ones. Blank lines go
+    with their chunk and count as removed. A text that loses all its lines becomes empty. Rows with equal doc_id and
+    text are one document and get one result; different texts under one doc_id are ordered by their hash. Other columns
+    are kept, but for one named like the result.
     """
     chunks = line_chunks(F.col("text"), radius)
     document = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     occurrences = (
         docs.select(document.alias("document"), "text")
         .select("document", F.posexplode(chunks).alias("place", "lines"))
-        .where(F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) >= 2)
+        .withColumn("lines", F.filter("lines", _is_filled))
+        .where(F.size("lines") >= 2)
         .select("document", "place", F.xxhash64("lines").alias("hash"), F.array_join("lines", "\n").alias("chunk"))
     )
     # Hashes pick the candidates, so the text of a unique chunk is never stored or compared.
@@ -93,6 +103,10 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 1) -> DataFrame:
     return with_fields(docs.join(removals, document == F.col(removal)["document"], "left"), outcome).drop(removal)
 
 
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def _places(items: Column) -> Column:
     return F.transform(items, lambda _, place: place)
 

@@ -14,7 +14,8 @@ def signed(value):
 
 def chunks_by_hand(text, radius=1):
     lines = text.split("\n")
-    hashes = [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in lines]
+    filled = [place for place, line in enumerate(lines) if line.encode().strip()]
+    hashes = [xxhash.xxh64_intdigest(lines[place].encode(), seed=42) for place in filled]
     gaps = [None, *(signed((before << 1 | before >> 63) ^ after) for before, after in zip(hashes, hashes[1:]))]
     cuts, last_lowest, ties = [], 0, 0
     for place in range(radius + 1, len(hashes) - radius):
@@ -22,7 +23,7 @@ def chunks_by_hand(text, radius=1):
             ties = ties + 1 if place - last_lowest <= radius else 0
             last_lowest = place
             if ties % (radius + 1) == 0:
-                cuts.append(place)
+                cuts.append(filled[place])
     return [lines[start:stop] for start, stop in zip([0, *cuts], [*cuts, len(lines)])]
 
 
@@ -31,10 +32,11 @@ def cleaned_by_hand(rows):
     distinct = {row[:2] for row in rows if row[1] is not None}
     for doc_id, text in sorted(distinct, key=lambda row: (row[0] is None, row[0])):
         staying = []
-        for chunk in map(tuple, chunks_by_hand(text)):
-            if chunk not in seen or sum(bool(line.encode().strip()) for line in chunk) < 2:
+        for chunk in chunks_by_hand(text):
+            filled = tuple(line for line in chunk if line.encode().strip())
+            if filled not in seen or len(filled) < 2:
                 staying += chunk
-            seen.add(chunk)
+            seen.add(filled)
         results[doc_id, text] = "\n".join(staying), text.count("\n") + 1 - len(staying)
     return in_order((row[0], *results.get(row[:2], (None, 0))) for row in rows)
 
@@ -92,6 +94,15 @@ def test_a_text_that_only_repeats_itself_shrinks_and_its_copy_goes(spark, radius
     assert copy.text == ""
 
 
+def test_a_copy_goes_whole_however_its_paragraphs_are_set_apart(spark):
+    paragraphs = lines(random.Random(4), 20)
+    original = "\n\n".join(paragraphs)
+    copies = [original, f"\n\n{original}\n", "\n".join(paragraphs), "\n \n\t\n".join(paragraphs)]
+    cleaned = remove_repeated_chunks(documents(spark, enumerate([original, *copies])))
+    emptied = [(doc_id, "", text.count("\n") + 1) for doc_id, text in enumerate(copies, 1)]
+    assert records(cleaned, "doc_id", "text", "n_removed_lines") == [(0, original, 0), *emptied]
+
+
 def test_texts_of_very_many_lines_take_linear_time(spark):
     text = "\n".join(map(str, range(150_000)))
     cleaned = remove_repeated_chunks(documents(spark, [(1, text), (2, text)]))

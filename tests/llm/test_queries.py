@@ -107,6 +107,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert records(pieces.where("start = 0"), "doc_id") == records(outputs["source_mix"], "doc_id")
 
 
+def test_nothing_of_an_exact_copy_with_blank_lines_between_its_paragraphs_is_packed(spark, tmp_path):
+    originals = [(doc_id, text.replace("\n", "\n\n"), lang, "web") for doc_id, text, lang, _ in corpus()[: len(CLEAN)]]
+    copies = [(EXACT_COPY + doc_id, *rest) for doc_id, *rest in originals[:10]]
+    pieces = corpus_pipeline.run(spark, written(spark, tmp_path, originals + copies))
+    assert {doc_id for (doc_id,) in records(pieces, "doc_id")} == set(CLEAN)
+
+
 def test_without_any_known_language_only_texts_without_letters_go(spark):
     docs = documents(spark, [(1, "words"), (2, "123"), (3, None)])
     assert records(corpus_pipeline.keep_identified_languages(spark, docs, "unused"), "doc_id") == [(1,)]
