@@ -32,8 +32,9 @@ _MARGIN = 0.05
 class SearchSettings:
     """What counts as a link, and how hard to look for it.
 
-    A search starts with a beam of `first_beam` nodes. Its audit takes `audit_queries` of the queries and as many of the
-    shard's own vectors, and passes if on average they find the share `recall` of the vectors that they link with.
+    A search starts with a beam of `first_beam` nodes. Its audit takes `audit_queries` of the queries and as many probes
+    that barely link with a vector of the shard, and passes if each kind finds on average the share `recall` of the
+    vectors that it links with.
     """
 
     threshold: float = 0.93
@@ -87,14 +88,22 @@ class Shard:
         self._neighbours, self._offsets = hnsw.both_ways(layers[0])
 
     def audit(self, queries: np.ndarray, settings: SearchSettings) -> tuple[int, float]:
-        """The first beam that passes, and its recall. Own vectors must find themselves, so no audit is empty."""
-        probes = np.vstack([queries[-settings.audit_queries :], self.vectors[-settings.audit_queries :]])
-        expected = (probes @ self.vectors.T >= settings.threshold).sum(axis=1)
-        probes, expected = probes[expected > 0], expected[expected > 0]
+        """The first beam that passes, and its recall. If `queries` is `self.vectors`, a self-match is no link.
+
+        Real links can be too rare to judge a beam by, so probes at the threshold to own vectors are tried as well. The
+        lower of the two recalls counts, so that neither kind can hide the other's misses.
+        """
+        sample = queries[-settings.audit_queries :]
+        probes = np.vstack([sample, _turned(self.vectors, settings.audit_queries, settings.threshold)])
+        expected = probes @ self.vectors.T >= settings.threshold
+        if queries is self.vectors:
+            np.fill_diagonal(expected[: len(sample), -len(sample) :], False)
+        linking = np.flatnonzero(expected.any(axis=1))
+        probes, expected, is_real = probes[linking], expected[linking], linking < len(sample)
         for doublings in itertools.count():
             beam = settings.first_beam << doublings
-            shares = self.search(probes, beam, settings.threshold).sum(axis=1) / expected
-            recall = float(shares.mean()) if len(shares) else 1.0
+            shares = (self.search(probes, beam, settings.threshold) & expected).sum(axis=1) / expected.sum(axis=1)
+            recall = min((float(shares[kind].mean()) for kind in (is_real, ~is_real) if kind.any()), default=1.0)
             if recall >= settings.recall or beam >= len(self.vectors):
                 return beam, recall
 
@@ -126,6 +135,19 @@ class Shard:
         return np.concatenate(links)
 
 
+def _turned(vectors: np.ndarray, count: int, threshold: float) -> np.ndarray:
+    """`count` draws from the unit `vectors`, each turned in a random direction as far as it still links with itself."""
+    chance = np.random.default_rng(0)
+    drawn = vectors[np.resize(chance.permutation(len(vectors)), count)]
+    if vectors.shape[1] == 1:
+        return drawn
+    aside = chance.normal(size=drawn.shape)
+    aside -= drawn * (aside * drawn).sum(axis=1, keepdims=True)
+    # Just above the threshold, so that rounding can't break the link.
+    cosine = np.clip(threshold + 1e-9, -1, 1)
+    return cosine * drawn + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
 def _indexed(nodes: DataFrame, shard_vectors: int) -> DataFrame:
     """The stored index: each node with its `shard`, the `shards` of its group, and its `neighbours` layer by layer."""
 

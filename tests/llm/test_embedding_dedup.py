@@ -87,6 +87,20 @@ def test_the_audit_widens_a_beam_that_misses_links():
     assert recall(shard.search(queries, beam, 0.93)) >= 0.98
 
 
+@pytest.mark.parametrize("within_shard", [False, True])
+def test_vectors_that_find_themselves_hide_no_missed_link(within_shard):
+    vectors = unit(np.random.default_rng(5).normal(size=(600, 32)))
+    twins = unit(vectors[100:102] + 0.3 * vectors[200:202])
+    if within_shard:
+        vectors = np.vstack([vectors, twins])
+    layers = hnsw.build_layers(vectors.astype(np.float32))
+    # The graph is damaged for the test: no path leads to the two vectors that the twins link with.
+    layers[0][100:102] = layers[0][np.isin(layers[0], [100, 101])] = -1
+    shard = Shard(vectors, layers)
+    beam, _ = shard.audit(shard.vectors if within_shard else twins, SearchSettings())
+    assert shard.search(twins, beam, 0.93)[[0, 1], [100, 101]].all()
+
+
 def test_layers_link_only_their_own_nodes_and_each_only_once():
     layers = hnsw.build_layers(unit(planted(400)))
     assert [len(layer) for layer in layers] == [638, 40, 3]
