@@ -13,7 +13,7 @@ from snapledger.llm.jaccard_join import drop_near_duplicates
 from snapledger.llm.language_id import identify_languages, train_language_model
 from snapledger.llm.line_dedup import remove_repeated_chunks
 from snapledger.llm.mixing import mix_documents
-from snapledger.llm.recipe import MIX, language_vocabulary, packing_manifest
+from snapledger.llm.recipe import MIX, language_vocabulary, packed_pieces
 from snapledger.llm.tables import read_table
 from snapledger.session import build_session, materialize
 
@@ -51,8 +51,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row of `docs`, with its sequence and its offset there."""
-    return packing_manifest(docs)
+    """One row per piece of each row of `docs`, with its token ids, its sequence and its offset there."""
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -76,7 +76,7 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus.")
     parser.add_argument("data", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the pieces and their places")
+    parser.add_argument("output", help="new folder for the pieces, their token ids and their places")
     arguments = parser.parse_args()
     run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapledger.llm.language_id import Vocabulary
 from snapledger.llm.packing import pack_documents
 from snapledger.llm.tables import tokenizer_file
+from snapledger.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
@@ -21,6 +22,25 @@ def language_vocabulary() -> Vocabulary:
     return Vocabulary.read(tokenizer_file(LANGUAGE_PIECES))
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece of each document with its place in the training sequences, its `ids` and their checksum.
+
+    Placing takes two shuffles, so the ids wait in a stored table and are joined back afterwards, which takes one.
+    """
+    stored = []
+
+    def with_key(pieces: DataFrame) -> DataFrame:
+        key = F.struct("doc_id", "start", F.unhex(F.sha2("ids", 256)).alias("digest"))
+        stored.append(materialize(pieces.withColumn("key", key)))
+        return stored[-1].drop("ids")
+
+    places = pack_documents(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, carry=with_key)
+    # If the documents had to be cut a second time, the later pieces are the ones that were placed.
+    placed = places.join(stored[-1].select("key", "ids").dropDuplicates(["key"]), "key")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
 

@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from snapledger.llm import queries
-from snapledger.llm.recipe import TOKENIZER
+from snapledger.llm.packing import assemble_sequences
+from snapledger.llm.recipe import SEQUENCE_TOKENS, TOKENIZER
 from snapledger.llm.tables import SCHEMAS, read_table, tokenizer_file
 from snapledger.session import materialize
 from tests.llm.corpus import SYLLABLES, documents, in_order, odd_rows, prose, records, with_clashing_columns
@@ -89,6 +90,25 @@ def test_the_packing_checksum_is_that_of_the_ids_as_four_bytes_each(spark, corpu
     assert records(pieces.where("doc_id = 0"), *names[1:5]) == [(0, len(ids), checksum, len(ids))]
 
 
+def test_the_last_stage_gives_the_ids_from_which_sequences_are_assembled(spark):
+    texts = [prose(random.Random(count), count) for count in (5, 300, 2000)]
+    pieces = materialize(corpus_pipeline.pack_sequences(spark, documents(spark, enumerate(texts)), "unused"))
+    sequences = dict(records(assemble_sequences(pieces, SEQUENCE_TOKENS, pad_id=0), "sequence_id", "ids"))
+    restored = [b""] * len(texts)
+    for piece in pieces.orderBy("start").collect():
+        ids = sequences[piece.sequence_id][4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert zlib.crc32(ids) == piece.ids_crc32
+        restored[piece.doc_id] += ids
+    encodings = Tokenizer.from_file(tokenizer_file(TOKENIZER)).encode_batch(texts, add_special_tokens=False)
+    assert restored == [b"".join(token.to_bytes(4, "little") for token in [*whole.ids, 1]) for whole in encodings]
+
+
+def test_the_last_stage_gives_ids_to_repeated_and_nameless_rows_too(spark, corpus_dir):
+    pieces = corpus_pipeline.pack_sequences(spark, read_table(spark, corpus_dir, "documents"), corpus_dir)
+    expected = records(queries.packing_query(spark, corpus_dir), "doc_id", "start", "length", "ids_crc32")
+    assert records(pieces.selectExpr("doc_id", "start", "length", "crc32(ids)"), "*") == expected
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     docs, outputs = read_table(spark, corpus_dir, "documents"), {}
     for name, stage in corpus_pipeline.STAGES:
