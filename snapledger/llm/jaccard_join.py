@@ -47,6 +47,7 @@ from snapledger.llm.links import (
     unite,
     with_classes,
 )
+from snapledger.llm.memory import releases_memory
 from snapledger.llm.texts import SLICE_BYTES, split_words, text_struct, unused_name, with_fields
 from snapledger.operators.graphs import component_labels
 from snapledger.operators.joins import narrowed_to
@@ -221,6 +222,7 @@ def _brute_force(buckets: DataFrame, nodes: DataFrame, settings: JoinSettings) -
     """`cluster`, `node` and `root` for the members of a bucket that chains of enough shared tokens connect."""
     least_shared = settings.least_shared_tokens
 
+    @releases_memory
     def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["members"].value_lengths().to_numpy()
@@ -274,6 +276,7 @@ def _deal_into_cells(clusters: DataFrame, nodes: DataFrame, settings: JoinSettin
 def _verified_links(candidates: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """The tallies of the exact links within each tile and between each pair of tiles."""
 
+    @releases_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = batch["members"]

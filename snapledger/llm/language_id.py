@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import binary_array, cut_runs, offsets_of, owners, run_sums, string_bytes
+from snapledger.llm.memory import releases_memory
 from snapledger.llm.texts import (
     LATTICE_BYTES,
     TextFunction,
@@ -212,6 +213,7 @@ def _folded_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
+    @releases_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, has_letter = _folded_words(batch["text"])
@@ -227,6 +229,7 @@ def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
 
 
 def _expected_counts(words: DataFrame, vocabulary: Vocabulary, probabilities: np.ndarray) -> np.ndarray:
+    @releases_memory
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(vocabulary)
         counts = np.zeros(probabilities.shape)

@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ LENGTH_CLASSES = 256
 # The pieces of one length are ranked in this many independent parts, so a very common length is no hot key.
 _SALTS = 1024
 
+_SLOTS = pa.schema(dict.fromkeys(["size", "first_rank", "end_rank", "first_sequence", "per_sequence"], pa.int64()))
+
 
 def pack_documents(
     docs: DataFrame,
@@ -100,10 +103,8 @@ class _CountedPieces:
             .join(self._parts, ["size", "salt"])
             .withColumn("rank", F.expr("before + place - 1"))
         )
-        slots = ranked.sparkSession.createDataFrame(
-            _slots(self.histogram, self.units),
-            "size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, per_sequence bigint",
-        )
+        # A list of rows would start a second pool of Python workers on every executor; an Arrow table starts none.
+        slots = ranked.sparkSession.createDataFrame(_slots(self.histogram, self.units))
         assigned = (
             # There are at most two patterns per length class.
             ranked.join(F.broadcast(slots), "size")
@@ -133,14 +134,14 @@ def _longest_tail(histogram: dict[int, int], capacity: int, max_padding: float)
     return longest
 
 
-def _slots(histogram: dict[int, int], capacity: int) -> list[list[int]]:
+def _slots(histogram: dict[int, int], capacity: int) -> pa.Table:
     """For each size in each pattern: the ranks that it takes, the pattern's first sequence and the pieces in each."""
     if not histogram:
-        return []
+        return _SLOTS.empty_table()
     sizes, demand = np.array(sorted(histogram.items())).T
     plan = cut_stock(sizes, demand, capacity)
     taken = plan.counts * plan.uses
     end_ranks = taken.cumsum(axis=1)
     held = size, pattern = np.nonzero(plan.counts)
     columns = sizes[size], (end_ranks - taken)[held], end_ranks[held], offsets_of(plan.uses)[pattern], plan.counts[held]
-    return np.column_stack(columns).tolist()
+    return pa.table(list(columns), schema=_SLOTS)

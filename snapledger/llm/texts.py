@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import binary_array, bounded_spans, offsets_of, ranges, run_sums, scramble, string_bytes
+from snapledger.llm.memory import releases_memory
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -97,6 +98,7 @@ def text_struct(schema: str, prepare: Callable[[], TextFunction], text: Column |
     Only the text goes to Python. Bytes that aren't valid UTF-8 arrive as replacement characters.
     """
 
+    @releases_memory
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from snapledger.llm.arrays import binary_array, cut_runs, offsets_of, string_bytes
+from snapledger.llm.memory import release_memory, releases_memory
 from snapledger.llm.texts import is_space, text_slices, text_spans
 
 # Token ids are stored as binary values, four bytes each.
@@ -36,6 +37,7 @@ def token_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     by_word = _encodes_words_apart(json.loads(definition))
 
+    @releases_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(definition)
         for batch in text_slices(batches, _SHARED_VOCABULARY_BYTES):
@@ -109,20 +111,28 @@ class _Encoder:
     def by_word(self, slices: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """What `whole` gives for each slice, but each distinct word of all the slices is tokenized only once."""
         encoded, word_offsets = self._distinct_words(slices)
+        release_memory()
         vocabulary = encoded.dictionary
-        data, bounds = string_bytes(vocabulary)
-        # Neighbours that meet at a word end can go through the tokenizer in one string, which is much faster.
-        apart = ~_word_ends(data)[bounds]
-        apart[::_WORDS_PER_STRING] = apart[-1] = True
-        ids, _ = self.whole(binary_array(data, bounds[apart]).cast(pa.large_string()))
-        ids_by_word = binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
-
+        spelled = [self._of_words(vocabulary[span]) for span in text_spans(vocabulary, _BYTES_PER_CALL)]
+        ids_by_word = pa.chunked_array(spelled, pa.large_binary()).combine_chunks()
         codes = encoded.indices
+        del encoded, vocabulary, spelled
+        release_memory()
+
         for offsets in word_offsets:
             id_bytes, id_bounds = string_bytes(ids_by_word.take(codes[: offsets[-1]]))
             codes = codes[offsets[-1] :]
             yield id_bytes.view(TOKEN_TYPE), id_bounds[offsets] // TOKEN_TYPE.itemsize
 
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as one binary value."""
+        data, bounds = string_bytes(words)
+        # Neighbours that meet at a word end can go through the tokenizer in one string, which is much faster.
+        apart = ~_word_ends(data)[bounds]
+        apart[::_WORDS_PER_STRING] = apart[-1] = True
+        ids, _ = self.whole(binary_array(data, bounds[apart]).cast(pa.large_string()))
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+
     @staticmethod
     def _distinct_words(slices: list[pa.Array]) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
         words, word_offsets = [], []

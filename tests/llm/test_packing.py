@@ -35,6 +35,13 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert records(pieces, *pieces.columns) == pieces_by_hand(rows, tokenizer_file(name), 2048)
 
 
+def test_many_distinct_words_are_tokenized_in_parts_without_changing_the_ids(spark):
+    chance, path = random.Random(3), tokenizer_file("byte_bpe_50k.json")
+    rows = [(doc_id, "".join(chance.choices("abcdefghé語7'. \n", k=4000))) for doc_id in range(200)]
+    pieces = token_pieces(documents(spark, rows).coalesce(1), path, 1, 2048)
+    assert records(pieces, *pieces.columns) == pieces_by_hand(rows, path, 2048)
+
+
 def test_documents_can_be_read_back_from_nearly_full_sequences(spark):
     chance = random.Random(2)
     rows = [(doc_id, prose(chance, int(chance.expovariate(1 / 60)))) for doc_id in range(500)] + odd_rows()[9:] * 20
@@ -77,6 +84,11 @@ def test_a_hot_length_is_packed_without_gaps_whatever_the_layout(spark):
     assert one == other and len(one) == 6000 and max(filled.values()) <= 100
 
 
+def test_placing_pieces_starts_no_python_workers(spark, capsys):
+    pack_pieces(spark.range(1, 60).selectExpr("id AS length"), 64).explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+
+
 def test_no_documents_make_no_sequences(spark):
     assert pack_documents(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, 64).isEmpty()
 
