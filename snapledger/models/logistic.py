@@ -25,7 +25,15 @@ class LogisticModel:
     weights: Mapping[str, float]
 
     def probability(self) -> Column:
-        terms = "".join(f" + {weight!r}D * {name}" for name, weight in self.weights.items())
+        return self._probability({})
+
+    def probability_bounds(self, unknown: Sequence[str]) -> tuple[Column, Column]:
+        """The least and the greatest probability that values from 0 to 1 of the `unknown` features can give."""
+        least, greatest = ({name: int(sign * self.weights.get(name, 0) > 0) for name in unknown} for sign in (-1, 1))
+        return self._probability(least), self._probability(greatest)
+
+    def _probability(self, fixed: Mapping[str, int]) -> Column:
+        terms = "".join(f" + {weight!r}D * {fixed.get(name, name)}" for name, weight in self.weights.items())
         return F.expr(f"1 / (1 + exp(-({self.intercept!r}D{terms})))")
 
 

@@ -1,6 +1,7 @@
 """Learning from reviewed pairs whether two name and address entries are the same party."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,10 @@ PAIR_SCORES = "pair_scores"
 # The named query trains on the pairs reviewed before this day and tests on the rest.
 QUERY_TEST_START = datetime.date(2024, 10, 1)
 
-_LIKENESSES = (
-    "within_one_edit",
-    "within_two_edits",
-    "name_trigrams",
-    "name_words",
-    "address_trigrams",
-    "same_postcode",
-)
-FEATURES = (*_LIKENESSES, "address_missing")
+NAME_FEATURES = ("within_one_edit", "within_two_edits", "name_trigrams", "name_words")
+ADDRESS_FEATURES = ("address_trigrams", "same_postcode", "address_missing")
+FEATURES = (*NAME_FEATURES, *ADDRESS_FEATURES)
+_LIKENESSES = tuple(name for name in FEATURES if name != "address_missing")
 
 # Features see plain forms and postcodes only, except that names up to this long are also compared as written.
 LONGEST_EXACT_NAME = 4
@@ -32,9 +28,17 @@ LONGEST_EXACT_NAME = 4
 
 def with_features(pairs: DataFrame) -> DataFrame:
     """Add FEATURES, from name_a, address_a, name_b and address_b. None of them depends on which side is which."""
-    sides = pairs.withColumns(
-        {f"plain_{field}_{side}": plain_form(f"{field}_{side}") for field in ("name", "address") for side in "ab"}
-    ).withColumns({f"words_{side}": sorted_words(f"plain_name_{side}") for side in "ab"})
+    forms = {f"plain_{field}_{side}": plain_form(f"{field}_{side}") for field in ("name", "address") for side in "ab"}
+    forms |= {f"postcode_{side}": postcode(f"address_{side}") for side in "ab"}
+    return with_features_of_forms(pairs.withColumns(forms)).drop(*forms)
+
+
+def with_features_of_forms(pairs: DataFrame, wanted: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the `wanted` features to pairs that are normalized already.
+
+    NAME_FEATURES need `name` and `plain_name`, the others `plain_address` and `postcode`, each ending in _a and in _b.
+    """
+    sides = pairs.withColumns({f"words_{side}": sorted_words(f"plain_name_{side}") for side in "ab"})
 
     def within(edits: int) -> str:
         close = f"levenshtein(plain_name_a, plain_name_b, {edits}) >= 0 OR levenshtein(words_a, words_b, {edits}) >= 0"
@@ -46,11 +50,11 @@ def with_features(pairs: DataFrame) -> DataFrame:
         "name_trigrams": jaccard(trigrams("words_a"), trigrams("words_b")),
         "name_words": jaccard(F.split("words_a", " "), F.split("words_b", " ")),
         "address_trigrams": jaccard(trigrams("plain_address_a"), trigrams("plain_address_b")),
-        "same_postcode": postcode("address_a") == postcode("address_b"),
+        "same_postcode": F.expr("postcode_a = postcode_b"),
         "address_missing": F.expr("plain_address_a = '' OR plain_address_b = ''"),
     }
-    numbers = (f"round(coalesce(double({name}), 0), 2) AS {name}" for name in FEATURES)
-    return sides.withColumns(features).selectExpr(*pairs.columns, *numbers)
+    numbers = (f"round(coalesce(double({name}), 0), 2) AS {name}" for name in wanted)
+    return sides.withColumns({name: features[name] for name in wanted}).selectExpr(*pairs.columns, *numbers)
 
 
 def train_matcher(featured_pairs: DataFrame) -> LogisticModel:

@@ -25,7 +25,7 @@ def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add to each row its `component`, named by its least node, and `component_rows`, the rows of `nodes` in it.
 
-    Nodes are texts. One without edges is a component of its own.
+    Nodes are texts or integers. One without edges is a component of its own.
     """
     labels = component_labels(edges).withColumnRenamed("node", node)
     labelled = nodes.join(labels, node, "left").withColumn("label", F.coalesce("label", node))

@@ -1,6 +1,8 @@
 """The learning jobs: held-out quality, no use of what they mustn't see, and lasting ids."""
 
 import datetime as dt
+import itertools
+import random
 from collections import defaultdict
 
 import pytest
@@ -8,10 +10,12 @@ from pyspark.sql import functions as F
 
 from snapledger.models import party_master
 from snapledger.models.aircraft_types import type_aliases, type_catalog
+from snapledger.models.logistic import LogisticModel
 from snapledger.models.manufacturers import doubtful_manufacturers, impute_manufacturers
 from snapledger.models.owner_change import QUERY_BASE_DAY, score_owner_changes
 from snapledger.models.party_master import ENTRIES, PARTIES, merge_snapshots, record_review_agreement
-from snapledger.models.party_match import QUERY_TEST_START, score_pairs, train_matcher, with_features
+from snapledger.models.party_match import FEATURES, QUERY_TEST_START, score_pairs, train_matcher, with_features
+from snapledger.operators.graphs import with_components
 from snapledger.operators.snapshots import Calendar, dated
 from snapledger.sources.store import Store
 from snapledger.sources.tables import read_table
@@ -187,6 +191,65 @@ def test_older_neighbours_at_one_address_do_not_split_a_match(spark, matcher, tm
     assert party["DUPONTEL Eloise"] == party["DUPONTEL Elodsa"] and len(set(party.values())) == 4
 
 
+def test_a_name_at_many_addresses_takes_few_edges_per_address(spark, tmp_path, monkeypatch):
+    edge_counts = []
+
+    def counting(nodes, node, edges):
+        edge_counts.append(edges.count())
+        return with_components(nodes, node, edges)
+
+    monkeypatch.setattr(party_master, "with_components", counting)
+    # The party and the model's weights are made up.
+    by_name = LogisticModel(-4.0, dict(zip(FEATURES, (2.5, 4.0, 2.0, -0.5, 0.3, -0.1, 0.0))))
+    rows = [
+        raw_row(DAY, owner_lessor=name, owner_address=f"{number} rue Haute, 75001 Ville")
+        for number, name in enumerate(["GRANDBAIL SA", "GRANDBAIL SAS"] * 100)
+    ]
+    store = Store(spark, tmp_path)
+    merge_snapshots(store, frame(spark, "registry_raw", rows), [DAY], by_name)
+    assert_same_rows(store.read(PARTIES).select("spellings", "mentions"), [(2, 200)])
+    assert sum(edge_counts) < 2 * len(rows)
+
+
+def test_parties_are_those_that_scoring_every_pair_of_a_block_gives(spark, tmp_path, monkeypatch):
+    def share_a_block(a, b):
+        words, places = ([sorted(entry[field].split()) for entry in (a, b)] for field in ("form", "place"))
+        patterns = [
+            {form[:at] + "*" + form[at + cut :] for at in range(len(form) + 1) for cut in (0, 1)}
+            for form in (a["form"], b["form"])
+        ]
+        are_neighbours = places[0] and places[0] == places[1] and set(words[0]) & set(words[1])
+        return words[0] == words[1] or patterns[0] & patterns[1] or are_neighbours
+
+    # The parties and weights are made up. The first model needs the address; the second finds some names enough, and
+    # meets the entries that the first left apart.
+    models = [
+        LogisticModel(-5.0, dict(zip(FEATURES, (1.0, 1.0, 1.0, 1.0, 3.0, 0.5, -1.0)))),
+        LogisticModel(-3.0, dict(zip(FEATURES, (1.0, 0.5, 2.0, 1.5, 1.0, -0.25, 0.75)))),
+    ]
+    monkeypatch.setattr(party_master, "_TILE_MEMBERS", 2)
+    stems = ["DUPONTEL", "Marchandise", "Vigoureux", "Bel"]
+    shapes = ["{} Eloise", "Éloise {}", "{} Elodse", "{} ELOISE.", "{} Marc", "{}", "{}!", "{}s"]
+    places = [None, "1 rue Haute, 75001 Ville", "Ville 75001, 1 rue Haute", "2 rue Haute, 75001 Ville", "9 quai Bas"]
+    parties = random.Random(3).sample([(s.format(stem), at) for stem in stems for s in shapes for at in places], 90)
+    pairs = [(*a, *b) for a, b in itertools.product(parties, repeat=2)]
+    featured = with_features(frame(spark, "name_a string, address_a string, name_b string, address_b string", pairs))
+
+    store, expected = Store(spark, tmp_path), {}
+    for date, model, arrivals in zip((DAY, DAY.replace(day=2)), models, (parties[:70], parties[70:])):
+        rows = [raw_row(date, owner_lessor=name, owner_address=at) for name, at in arrivals]
+        merge_snapshots(store, frame(spark, "registry_raw", rows), [date], model)
+        stored = {(row["name"], row["address"]): row for row in dicts(store.read(ENTRIES))}
+        expected |= {entry: stored[entry]["entry_id"] for entry in arrivals}
+        for pair in dicts(featured.where(model.probability() >= party_master.MATCH_PROBABILITY)):
+            a, b = ((pair[f"name_{side}"], pair[f"address_{side}"]) for side in "ab")
+            if a in arrivals and b in stored and share_a_block(stored[a], stored[b]):
+                older, newer = sorted((expected[a], expected[b]))
+                expected = {entry: older if party == newer else party for entry, party in expected.items()}
+        assert {entry: row["party_id"] for entry, row in stored.items()} == expected
+        assert 10 < len(set(expected.values())) < len(expected) - 10
+
+
 def test_party_ids_last_and_the_older_one_survives_a_merger(spark, matcher, tmp_path):
     store, home = Store(spark, tmp_path), "1 rue Haute, 75001 Ville"
 
