assign_ids: shuffle each row once instead of twice

Symptom: assign_ids wrote and read 664 MB of shuffle for 0.08 GB of input.
Evidence: Whole rows were shuffled to count their copies (321 MB, which folded 2,110,876 rows into 2,075,252) and again to number them (344 MB).
Fix: The count of rows per day now also finds crowded hash slots of the first column, at most 65,536 numbers to broadcast. Only their rows have their copies counted, in one more scan; all others go straight to their bucket. The ids are unchanged.
Effect: at 1 GB of input CPU 746 -> 583 s, shuffle 6.82 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.76 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 638 -> 176 MB; at 6 GB of input CPU 3098 -> 2336 s, shuffle 40.97 -> 20.89 GB, spill 17.48 -> 0.00 GB, read 4.21 -> 8.70 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 772 -> 285 MB; with hot keys, at 1 GB of input CPU 730 -> 536 s, shuffle 6.64 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.71 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 638 -> 176 MB.

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import listed
+from snapledger.functions.columns import listed, quoted
 
 # Part of the definition of the repeatable ids: other values give other ids.
 _BUCKETS = 65_536
 _COPIES_PER_CHUNK = 10_000
 
+_SLOTS = 1 << 16
+
 
 def with_ids(rows: DataFrame, after: int) -> DataFrame:
     """Add an `id` above `after`, without a shuffle. It depends on the layout, so add it right before a write."""
@@ -21,16 +23,22 @@ def with_repeatable_ids(rows: DataFrame, date: str, columns: Sequence[str], afte
     """id, `date` and `columns` of every row. Ids exceed `after`, rise with the date and depend only on the values.
 
     Each date has a fixed number of hash buckets, and each bucket a range of ids that could hold all of the date's rows,
-    so buckets are numbered independently. Copies of one row travel as counts and are spread over the buckets in chunks.
+    so buckets are numbered independently and a row is shuffled once, to its bucket. Only rows with a very frequent
+    value in the first of `columns` are counted before that, so that their copies spread over the buckets in chunks.
     """
+    slotted = rows.select(date, *columns).selectExpr("*", f"xxhash64({quoted(columns[0])}) & {_SLOTS - 1} AS _slot")
+    slot_sizes = slotted.groupBy(date, "_slot").agg(F.expr("count(*) AS _rows"))
     ranges = (
-        rows.groupBy(date)
-        .agg(F.expr("count(*) AS _room"))
+        slot_sizes.groupBy(date)
+        .agg(F.expr("sum(_rows) AS _room"))
         .selectExpr("*", f"{after}L + {_BUCKETS} * (sum(_room) OVER (ORDER BY {date}) - _room) AS _before")
     )
+    # At most `_SLOTS` numbers. In any other slot a row's copies fit in one chunk, so counting them would change no id.
+    crowded = F.broadcast(slot_sizes.where(f"_rows > {_COPIES_PER_CHUNK}").select("_slot").distinct())
+    counted = slotted.join(crowded, "_slot", "left_semi").groupBy(date, *columns).agg(F.expr("count(*) AS _copies"))
+    singles = slotted.join(crowded, "_slot", "left_anti").selectExpr("* EXCEPT (_slot)", "1L AS _copies")
     chunks = (
-        rows.groupBy(date, *columns)
-        .agg(F.expr("count(*) AS _copies"))
+        singles.unionByName(counted)
         .selectExpr("*", f"explode(sequence(0L, _copies - 1, {_COPIES_PER_CHUNK}L)) AS _skipped")
         .selectExpr(
             "*",
@@ -38,7 +46,7 @@ def with_repeatable_ids(rows: DataFrame, date: str, columns: Sequence[str], afte
             f"pmod(xxhash64({listed(columns)}, _skipped), {_BUCKETS}) AS _bucket",
         )
     )
-    in_bucket = f"PARTITION BY _bucket, {date} ORDER BY {listed(columns)}, _skipped ROWS UNBOUNDED PRECEDING"
+    in_bucket = f"PARTITION BY _bucket, {date} ORDER BY {listed(columns)} ROWS UNBOUNDED PRECEDING"
     return (
         chunks.selectExpr("*", f"sum(_size) OVER ({in_bucket}) AS _used")
         # `ranges` has one row per calendar day.

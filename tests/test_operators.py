@@ -3,7 +3,7 @@
 import datetime as dt
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from unittest.mock import Mock
 
@@ -81,6 +81,26 @@ def test_ids_do_not_depend_on_the_layout_even_with_very_many_copies(spark):
     assert_same_rows(with_repeatable_ids(rows.repartition(5), "day", ["v"], 10), numbered)
 
 
+def test_ids_follow_from_the_buckets_whatever_the_nulls_and_copies(spark):
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    copies = {(first, "full", "x"): 10_000, (first, "over", "x"): 10_001, (first, None, None): 20_001}
+    copies |= {(day, a, b): 2 for day in (first, second) for a in (None, "") for b in ("", "x")}
+    copies |= {(second, "over", "x"): 3} | {(second, str(number), None): 1 + number % 2 for number in range(2000)}
+    rows = list(Counter(copies).elements())
+
+    chunks = [(*row, at, min(count - at, 10_000)) for row, count in copies.items() for at in range(0, count, 10_000)]
+    bucketed = frame(spark, "day date, a string, b string, at bigint, size int", chunks).selectExpr(
+        "day", "pmod(xxhash64(a, b, at), 65536) AS bucket", "a", "b", "size"
+    )
+    room, used, expected = Counter(day for day, _, _ in rows), Counter(), []
+    for day, bucket, a, b, size in bucketed.orderBy("a", "b").collect():
+        before = 10 + 65_536 * room[first] * (day == second) + bucket * room[day] + used[day, bucket]
+        expected += [(before + place, day, a, b) for place in range(1, size + 1)]
+        used[day, bucket] += size
+    numbered = with_repeatable_ids(frame(spark, "day date, a string, b string", rows), "day", ["a", "b"], 10)
+    assert_same_rows(numbered, expected)
+
+
 def test_runs_continue_across_blocks(spark):
     size = POSITIONS_PER_BLOCK
     runs = [(0, 0), (2, 5), (size - 2, 3 * size + 1), (3 * size + 3, 4 * size - 1), (5 * size, 5 * size)]

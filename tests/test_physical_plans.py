@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from snapledger.operators.first_seen import insert_if_absent
 from snapledger.operators.groups import with_group_values
+from snapledger.operators.ids import with_repeatable_ids
 from snapledger.operators.mapping import apply_mapping
 from snapledger.operators.snapshots import dated, latest_snapshot
 from snapledger.plans.crawl import newest_headers
@@ -23,6 +24,7 @@ from snapledger.sources.csv_folders import land_snapshots, scan_snapshots
 from snapledger.sources.store import Change
 from snapledger.sources.tables import read_table
 from snapledger.streaming.job_monitor import failure_alerts
+from snapledger.views import records
 from tests.support.tables import assert_same_rows
 
 
@@ -98,6 +100,21 @@ def test_merging_into_first_seen_shuffles_each_side_once(large, awkward_dir, pla
     assert plan(insert_if_absent(stored, batch, RECORD, ["timestamp"])).count("Exchange") == 2
 
 
+def test_whole_rows_are_read_and_shuffled_once_to_get_their_ids(spark, awkward_dir, plan):
+    numbered = with_repeatable_ids(records(read_table(spark, awkward_dir, "registry_raw")), "snapshot_date", RECORD, 0)
+    numbered.collect()
+    executed = plan(numbered).partition("== Initial Plan ==")[0]
+    assert executed.count("Exchange hashpartitioning(_bucket") == 1
+    assert not re.search(r"Exchange hashpartitioning\(.*registration", executed)
+    assert len(re.findall("FileScan.*constructeur", executed)) == 1
+
+
+def test_the_copies_of_one_row_get_their_ids_in_many_tasks(large):
+    rows = large.range(400_000).selectExpr("DATE '2024-01-01' AS day", "if(id < 1000, string(id), NULL) AS v")
+    numbered = with_repeatable_ids(rows, "day", ["v"], 0)
+    assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 120_000
+
+
 def test_the_change_feed_takes_one_shuffle_and_no_sort(large, awkward_dir, plan):
     explained = plan(snapshot_diff(read_table(large, awkward_dir, "registry_raw")))
     assert explained.count("Exchange hashpartitioning") == 1
