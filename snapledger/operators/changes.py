@@ -16,14 +16,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import listed
-from snapledger.operators.groups import with_group_values
+from snapledger.operators.groups import varying_values, with_group_values
 from snapledger.operators.presence import at_positions, presence
 from snapledger.operators.snapshots import Calendar
+from snapledger.session import materialize
 
 
-def change_events(rows: DataFrame, calendar: Calendar, keys: Sequence[str]) -> DataFrame:
-    """An event whenever a combination of `keys` appears in or disappears from the snapshots in `rows`."""
-    return at_positions(presence(rows, calendar, keys), "held ^ shiftleft(held, 1)").selectExpr(
+def change_events(
+    rows: DataFrame, calendar: Calendar, keys: Sequence[str], varying_for: str | None = None
+) -> DataFrame:
+    """An event whenever a combination of `keys` appears in or disappears from the snapshots in `rows`.
+
+    `varying_for` may name the one of `keys` that identifies an entity and is never null. Events then carry only the
+    values that vary for their entity, with null for the others, and an entity for which nothing varies has no events.
+    """
+    words = presence(rows, calendar, keys)
+    if varying_for:
+        others = [key for key in keys if key != varying_for]
+        # Both tables are stored so that reading them twice doesn't fetch the shuffles behind them twice.
+        words = materialize(varying_values(materialize(words), [varying_for], others))
+    return at_positions(words, "held ^ shiftleft(held, 1)").selectExpr(
         "* EXCEPT (word, held, bit)", "position - 1 AS previous", "if(getbit(held, bit) = 1, 1L, -1L) AS delta"
     )
 

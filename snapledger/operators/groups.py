@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import listed
+from snapledger.functions.columns import listed, quoted
 
 SALTS = 1024
 
@@ -28,3 +28,19 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[
     groups = salted.groupBy(*keys).agg(F.expr("collect_set(_salt) AS _salts"), *aggregates)
     copies = groups.selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def varying_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Set each of `columns` to null in the groups whose rows all agree on it, and drop the groups that agree on all.
+
+    Null differs from every value. As in `with_group_values`, `rows` is read twice and its keys must not be null.
+    """
+    flags = {name: f"_varies_{place}" for place, name in enumerate(columns)}
+    varies = "min({0}) != max({0}) OR count({0}) NOT IN (0, count(*))"
+    aggregates = (F.expr(varies.format(quoted(name))).alias(flag) for name, flag in flags.items())
+    return (
+        with_group_values(rows, keys, columns, *aggregates)
+        .where(" OR ".join(flags.values()))
+        .withColumns({name: F.expr(f"if({flag}, {quoted(name)}, NULL)") for name, flag in flags.items()})
+        .drop(*flags.values())
+    )

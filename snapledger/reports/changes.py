@@ -60,7 +60,7 @@ def field_changes(raw: DataFrame) -> DataFrame:
     """Each aircraft's change log: the old and new set of values of every field that differs between two listings."""
     calendar = Calendar.of(raw)
     fields = {source: stored for source, stored in STORED_NAMES.items() if stored != "registration"}
-    value_spells = materialize(_value_spells(raw, calendar, fields))
+    value_spells = materialize(_value_spells(raw, calendar, fields, varying_only=True))
     return (
         members_at_changes(value_spells, calendar, ["registration", "field"], "value")
         .groupBy("registration", "field", "previous", "position")
@@ -118,9 +118,13 @@ def ownership_transfers(raw: DataFrame) -> DataFrame:
     )
 
 
-def _value_spells(raw: DataFrame, calendar: Calendar, fields: dict[str, str]) -> DataFrame:
-    """The spells of each registration, `field` and non-missing `value`, over the snapshots that list the aircraft."""
-    events = change_events(aircraft_entries(raw), calendar, ["registration", *fields.values()])
+def _value_spells(raw: DataFrame, calendar: Calendar, fields: dict[str, str], varying_only: bool = False) -> DataFrame:
+    """The spells of each registration, `field` and non-missing `value`, over the snapshots that list the aircraft.
+
+    `varying_only` leaves out the fields that are the same in all rows of their aircraft.
+    """
+    varying_for = "registration" if varying_only else None
+    events = change_events(aircraft_entries(raw), calendar, ["registration", *fields.values()], varying_for)
     values = ", ".join(f"'{field}', {column}" for field, column in fields.items())
     by_value = (
         skip_unlisted(events, "registration")
