@@ -126,13 +126,15 @@ def _value_spells(raw: DataFrame, calendar: Calendar, fields: dict[str, str], va
     varying_for = "registration" if varying_only else None
     events = change_events(aircraft_entries(raw), calendar, ["registration", *fields.values()], varying_for)
     values = ", ".join(f"'{field}', {column}" for field, column in fields.items())
+    # All that the last snapshot holds ends with it, so those ends are filled in afterwards instead of being shuffled.
     by_value = (
-        skip_unlisted(events, "registration")
+        skip_unlisted(events.where(f"position < {len(calendar)}"), "registration")
         .selectExpr("*", f"stack({len(fields)}, {values}) AS (field, value)")
         .where("value IS NOT NULL")
     )
     keys = ["registration", "field", "value"]
-    return spells(net_events(by_value, keys), keys)
+    changed = net_events(by_value, keys).where("delta != 0")
+    return spells(changed, keys).fillna({"last_held": len(calendar) - 1, "after": len(calendar)})
 
 
 def snapshot_diff_query(spark: SparkSession, data_dir: str) -> DataFrame:

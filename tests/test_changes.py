@@ -1,10 +1,10 @@
-"""The change log of fields, and what it leaves out on the way."""
+"""The change log and the spells of field values, and what they leave out on the way."""
 
 import datetime as dt
 import random
 
 from snapledger.operators.groups import varying_values
-from snapledger.reports.changes import field_changes, field_changes_query
+from snapledger.reports.changes import encumbrance_spells, field_changes, field_changes_query
 from tests.support.tables import assert_same_rows, defined_rows, frame, raw_row, write_tables
 
 # More snapshots than one word of presence bits holds.
@@ -39,6 +39,24 @@ def test_no_spells_are_built_for_fields_that_never_vary(spark):
     assert_same_rows(stored_spells.select("registration", "value"), [("F-SOLD", "A"), ("F-SOLD", "B")])
 
 
+def test_a_spell_that_never_ends_lasts_until_the_last_listing_of_its_aircraft(spark):
+    rows = [raw_row(day, registration="F-STAYS", creditor="C") for day in DAYS[:4]] * 2
+    rows += [raw_row(day, registration="F-LEAVES", creditor="C") for day in DAYS[:2]]
+    rows += [raw_row(day, registration="F-RETURNS", creditor="C") for day in (DAYS[0], DAYS[3])]
+    rows += [raw_row(DAYS[0], registration="F-FREED", creditor="C"), raw_row(DAYS[3], registration="F-FREED")]
+    rows += [raw_row(DAYS[3], registration=mark, creditor="C") for mark in ("F-NEW", "", None)]
+    assert_same_rows(
+        encumbrance_spells(frame(spark, "registry_raw", rows)).drop("kind", "party"),
+        [
+            ("F-STAYS", DAYS[0], DAYS[3], None, 3),
+            ("F-LEAVES", DAYS[0], DAYS[1], None, 1),
+            ("F-RETURNS", DAYS[0], DAYS[3], None, 3),
+            ("F-FREED", DAYS[0], DAYS[0], DAYS[3], 0),
+            ("F-NEW", DAYS[3], DAYS[3], None, 0),
+        ],
+    )
+
+
 def test_the_change_log_copes_with_gaps_missing_values_and_repeated_rows(spark, tmp_path):
     rng, rows = random.Random(6), []
     for mark in [None, "", *(f"F-{number}" for number in range(60))]:

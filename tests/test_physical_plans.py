@@ -17,7 +17,7 @@ from snapledger.plans.landing import scan_landed_files
 from snapledger.plans.ledger import FIRST_SEEN, Ledger
 from snapledger.plans.ordered_loads import load_orders
 from snapledger.register import RECORD, SOURCE_COLUMNS, STORED_NAMES
-from snapledger.reports.changes import snapshot_diff
+from snapledger.reports.changes import encumbrance_spells, snapshot_diff
 from snapledger.reports.estimates import frequent_parties
 from snapledger.sources.csv_bodies import read_rows
 from snapledger.sources.csv_folders import land_snapshots, scan_snapshots
@@ -121,6 +121,12 @@ def test_the_change_feed_takes_one_shuffle_and_no_sort(large, awkward_dir, plan)
     assert "Sort" not in explained
 
 
+def test_events_that_show_no_change_are_dropped_before_their_shuffle(large, awkward_dir, plan):
+    explained = plan(encumbrance_spells(read_table(large, awkward_dir, "registry_raw")))
+    assert re.search(r"Exchange hashpartitioning\(registration.*\n.*Filter .*NOT \(delta#\w+ = 0\)", explained)
+    assert re.search(r"Filter .*getbit.* < \d+\)", explained)
+
+
 def test_csv_bodies_are_parsed_once_in_the_jvm_without_a_shuffle(large, awkward_dir, plan):
     explained = plan(read_rows(read_table(large, awkward_dir, "landed_files"), SOURCE_COLUMNS))
     assert not re.search("Exchange|Python|Arrow|Filter .*regexp", explained)
