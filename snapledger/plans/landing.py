@@ -46,7 +46,7 @@ def snapshot_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_land_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every snapshot as CSV, land the newest again without its unmarked rows, and read all folders back."""
     raw, root = read_table(spark, data_dir, "registry_raw"), work_folder(spark, "landing")
-    land_snapshots(dated(raw), root)
-    newest = Calendar.of(raw).dates[-1:]
+    folders = land_snapshots(dated(raw), root)
+    newest = Calendar.of(folders).dates[-1:]
     land_snapshots(dated(on_dates(raw, newest)).where("immatriculation != ''"), root, newest)
     return scan_snapshots(spark, root, SOURCE_COLUMNS)

@@ -9,6 +9,7 @@ import datetime
 import uuid
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,8 @@ _READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mod
 _CURRENT = "current_landings"
 
 
-def land_snapshots(rows: DataFrame, root: str, days: Iterable[datetime.date] = (), **options: str) -> None:
-    """Write each row into the folder of its `snapshot_date`.
+def land_snapshots(rows: DataFrame, root: str, days: Iterable[datetime.date] = (), **options: str) -> DataFrame:
+    """Write each row into the folder of its `snapshot_date`, and give the year, month and day of each folder written.
 
     This replaces the days that occur in `rows` and those in `days`, which may be left without rows, and no others.
     """
@@ -52,6 +53,8 @@ def land_snapshots(rows: DataFrame, root: str, days: Iterable[datetime.date] = (
         current = change.marks.setdefault(_CURRENT, {})
         current.update({_day_folder(day): None for day in days})
         current.update({_day_folder(day): landing for day in landed.get["days"]})
+    schema = pa.schema(dict.fromkeys(FOLDER_COLUMNS, pa.string()))
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(list(map(folder_of, landed.get["days"])), schema))
 
 
 def scan_snapshots(spark: SparkSession, root: str, columns: Sequence[str], **options: str) -> DataFrame:

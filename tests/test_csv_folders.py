@@ -5,10 +5,13 @@ import itertools
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from snapledger.operators.snapshots import latest_snapshot
+from snapledger.plans import landing
 from snapledger.sources.csv_folders import land_snapshots, scan_snapshots
-from tests.support.tables import assert_same_rows, frame
+from snapledger.sources.tables import read_table
+from tests.support.tables import assert_same_rows, frame, raw_row, write_tables
 
 SCHEMA = "a string, b string, snapshot_date date"
 FIRST, SECOND = dt.date(2024, 9, 1), dt.date(2024, 9, 2)
@@ -36,6 +39,36 @@ def test_a_landing_replaces_only_its_days_and_only_if_it_completes(spark, tmp_pa
     assert_same_rows(read_back(spark, tmp_path), [("old", "1", "01")])
 
 
+def test_a_landing_names_the_folders_that_it_wrote(spark, tmp_path):
+    rows = frame(spark, SCHEMA, [(None, None, FIRST), ("x", "", SECOND), ("x", "", SECOND)])
+    assert_same_rows(land_snapshots(rows, tmp_path), [("2024", "Sep", "01"), ("2024", "Sep", "02")])
+    assert_same_rows(land_snapshots(rows.limit(0), tmp_path, days=[SECOND]), [])
+
+
+def test_the_register_is_read_only_once_for_each_landing(spark, tmp_path, monkeypatch):
+    rows = [raw_row(day, registration="F-A") for day in (FIRST, SECOND)]
+    rows_read = spark.sparkContext.accumulator(0)
+    count_row = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+
+    def read_counted(session, *table):
+        # Queries in the background read through the same function, each in a session of its own.
+        return read_table(session, *table).where(count_row() if session is spark else "true")
+
+    monkeypatch.setattr(landing, "read_table", read_counted)
+    assert landing.snapshot_land_query(spark, write_tables(tmp_path, registry_raw=rows)).count() == len(rows)
+    assert rows_read.value == 2 * len(rows)
+
+
+@pytest.mark.parametrize("marks", [[], ["F-A", "F-A"]])
+def test_only_the_newest_real_date_loses_its_unmarked_rows(spark, tmp_path, marks):
+    rows = [raw_row(SECOND, registration=mark) for mark in (None, "", "F-A")]
+    rows += [raw_row(dt.date(2024, 10, 1), registration=mark) for mark in (None, "", *marks)]
+    rows += [raw_row(FIRST, registration="F-B") | {"month": "Nov", "day": day} for day in ("31", "1", None)]
+    landed = landing.snapshot_land_query(spark, write_tables(tmp_path, registry_raw=rows))
+    expected = [(None, "Sep"), (None, "Sep"), ("F-A", "Sep"), *((mark, "Oct") for mark in marks)]
+    assert_same_rows(landed.select("immatriculation", "month"), expected)
+
+
 def test_folders_from_elsewhere_are_read_in_their_own_dialect(spark, tmp_path):
     folder = tmp_path / "year=2024" / "month=Sep" / "day=09"
     folder.mkdir(parents=True)
